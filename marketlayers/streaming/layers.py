@@ -94,9 +94,8 @@ def start_live_board(bronze: DataFrame, lake: Lake, interval: str | None = None)
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as quotes:
-            quoted_at = F.unix_micros("quoted_at")
-            recent = quotes.where(quoted_at >= quotes.agg(F.max(quoted_at) - DAY).first()[0])
+        with cached(batch.withColumn("micros", F.unix_micros("quoted_at"))) as quotes:
+            recent = quotes.where(F.col("micros") >= quotes.agg(F.max("micros") - DAY).first()[0])
             top = top_n(recent, TOP_SIZE, by_market_cap("id"))
             live_board(lake).overwrite_folders(
                 top.withColumn("current_price", F.round("current_price", 2))
