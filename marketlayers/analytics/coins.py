@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlayers.functions.frames import throughout
 from marketlayers.functions.times import ingested_at, week_start
 from marketlayers.operators.graph import connected_components
 from marketlayers.operators.ranking import by_market_cap, top_n
-from marketlayers.operators.series import calendar, usable_quotes
-from marketlayers.operators.timeline import runs
+from marketlayers.operators.series import calendar, coin_timeline, usable_quotes
 from marketlayers.runtime import staged
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_coin
@@ -50,7 +50,8 @@ def label_history(bronze: DataFrame) -> DataFrame:
         .groupBy("id", ingested_at().alias("observed_at"))
         .agg(F.min(label).alias("label"))
     )
-    return runs(labels, "id", "observed_at", "label").select(
+    versions = coin_timeline(bronze).runs(labels, "label")
+    return versions.select(
         "id",
         F.col("run").cast("int").alias("version"),
         "label.*",
@@ -82,7 +83,7 @@ def cohort_survival(bronze: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("active"),
         F.max("week").alias("last_week"),
     )
-    whole = calendar("cohort_week").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = throughout(calendar("cohort_week"))
     weeks = (F.datediff(F.max("last_week").over(whole), "cohort_week") / 7).cast("int")
 
     def active_after(weeks_since: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlayers.functions.times import ingested_at, utc_date, week_start
 from marketlayers.operators.ranking import by_market_cap, top_n
 from marketlayers.operators.silver import build_silver
-from marketlayers.operators.timeline import as_of
+from marketlayers.operators.timeline import Timeline
 
 
 def prices_as_of(lookups: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -19,12 +19,15 @@ def prices_as_of(lookups: DataFrame, bronze: DataFrame) -> DataFrame:
     A request must match the upper-cased ticker as written. Where coins share it in a snapshot,
     the largest answers. Requests for one ticker in one instant are answered once.
     """
-    quotes = build_silver(bronze).where(F.col("symbol").isNotNull()).withColumn("at", ingested_at())
+    named = F.col("symbol").isNotNull()
+    quotes = build_silver(bronze).where(named).withColumn("at", ingested_at())
     largest = top_n(quotes, 1, [*by_market_cap("id"), F.desc("current_price")], ["symbol", "at"])
-    questions = lookups.select("symbol", F.col("asked_at").alias("at")).distinct()
-    answers = as_of(
-        questions, largest.select("symbol", "at", "id", "current_price"), "symbol", "at"
-    ).select("symbol", F.col("at").alias("asked_at"), "earlier")
+    questions = lookups.where(named).select("symbol", F.col("asked_at").alias("at"))
+    answers = (
+        Timeline.of(questions.union(quotes.select("symbol", "at")), "symbol", "at")
+        .as_of(questions.distinct(), largest.select("symbol", "at", "id", "current_price"))
+        .select("symbol", F.col("at").alias("asked_at"), "earlier")
+    )
     return lookups.join(answers, ["symbol", "asked_at"], "left").select(
         "lookup_id",
         "symbol",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlayers.functions.frames import throughout
 from marketlayers.functions.numbers import exact_sum
-from marketlayers.functions.times import week_start
+from marketlayers.functions.times import ingestion_day, week_start
 from marketlayers.operators.gold import TOP_SIZE
 from marketlayers.operators.ranking import by_market_cap, greatest_per, ranked, top_n
 from marketlayers.operators.series import (
@@ -18,6 +20,7 @@ from marketlayers.operators.series import (
     day_before,
     usable_quotes,
 )
+from marketlayers.operators.skew import busy_keys
 
 # The smallest change that the dashboard's two decimals show as a gain or a loss.
 VISIBLE_CHANGE = 0.005
@@ -33,13 +36,19 @@ def _valued_closes(bronze: DataFrame) -> DataFrame:
     return closes.where(F.col("market_cap") > 0).select("day", "id", "market_cap")
 
 
+def _ranked_by_day(
+    bronze: DataFrame, closes: DataFrame, order: Sequence[Column], **running: Column
+) -> DataFrame:
+    """Rank the `closes` of `bronze`, spreading days over several tasks if any is too large for one."""
+    return ranked(closes, order, ["day"], running, split=bool(busy_keys(bronze, ingestion_day())))
+
+
 def breadth(bronze: DataFrame) -> DataFrame:
     """Per day: size, gainers and losers, and the mean, exact median and cap-weighted change."""
     change, cap = F.col("change_24h"), F.col("market_cap")
     closes = daily_closes(bronze, "market_cap", "change_24h").select("day", cap, change)
-    ordered = ranked(
-        closes, [change.asc_nulls_last()], ["day"], {"known": change.isNotNull().cast("int")}
-    )
+    known = change.isNotNull().cast("int")
+    ordered = _ranked_by_day(bronze, closes, [change.asc_nulls_last()], known=known)
     in_middle = F.abs(2 * F.col("rank") - F.col("known_total") - 1) <= 1
     weight = F.when((cap > 0) & change.isNotNull(), cap.cast("double"))
     return ordered.groupBy("day").agg(
@@ -56,9 +65,8 @@ def breadth(bronze: DataFrame) -> DataFrame:
 def concentration(bronze: DataFrame) -> DataFrame:
     """Per day, how much of the market its largest coins hold."""
     cap, rank = F.col("market_cap"), F.col("rank")
-    ordered = ranked(
-        _valued_closes(bronze), by_market_cap("id"), ["day"], {"held": cap.cast("decimal(20,0)")}
-    )
+    closes = _valued_closes(bronze)
+    ordered = _ranked_by_day(bronze, closes, by_market_cap("id"), held=cap.cast("decimal(20,0)"))
     share = cap / F.col("held_total").cast("double")
     nearly_all = 100 * F.col("held") >= 99 * F.col("held_total")
     return ordered.groupBy("day").agg(
@@ -85,7 +93,7 @@ def rank_changes(bronze: DataFrame) -> DataFrame:
     """Every coin's daily rank by market cap, and the places it gained since the day before."""
     closes = daily_closes(bronze, "market_cap").select("day", "id", "market_cap")
     return (
-        ranked(closes, by_market_cap("id"), ["day"])
+        _ranked_by_day(bronze, closes, by_market_cap("id"))
         .select(*closes.columns, F.col("rank").alias("cap_rank"))
         .withColumn("previous_rank", day_before("cap_rank"))
         .withColumn("places_gained", F.col("previous_rank") - F.col("cap_rank"))
@@ -95,7 +103,7 @@ def rank_changes(bronze: DataFrame) -> DataFrame:
 def spells_in_top(bronze: DataFrame, n: int = TOP_SIZE) -> DataFrame:
     """Each unbroken stay of a coin among the `n` largest. A day without any close breaks none."""
     members = top_n(daily_closes(bronze, "market_cap"), n, by_market_cap("id"), ["day"])
-    whole = calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = throughout(calendar())
     numbered = members.withColumns(
         {"market_day": F.dense_rank().over(calendar()), "latest": F.max("day").over(whole)}
     )
@@ -206,6 +214,6 @@ def tier_transitions(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("coins"))
     )
     week = F.col("week_start")
-    whole = calendar(week).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = throughout(calendar(week))
     inside = (week > F.min(week).over(whole)) & (week < F.max(week).over(whole))
     return moves.withColumn("inside", inside).where("inside").drop("inside")

@@ -17,15 +17,18 @@ from marketlayers.functions.times import (
     utc_date,
     week_start,
 )
-from marketlayers.operators import timeline
 from marketlayers.operators.ranking import greatest_per
 from marketlayers.operators.series import (
     coin_days,
+    coin_timeline,
     daily_closes,
     daily_volumes,
     log_return,
     observations,
 )
+from marketlayers.operators.sliding import trailing_extremes
+from marketlayers.operators.timeline import Timeline, following, greatest_before
+from marketlayers.runtime import staged
 
 # Coins trade on every day of the year.
 TRADING_DAYS = 365
@@ -97,7 +100,7 @@ def rolling_statistics(bronze: DataFrame) -> DataFrame:
 
 def trailing_range(bronze: DataFrame, hours: int = 24) -> DataFrame:
     """Every observed price with the high and low of the `hours` up to it, and record highs."""
-    ranges = timeline.trailing_extremes(observations(bronze), "id", "observed_at", "price", hours)
+    ranges = trailing_extremes(observations(bronze), "id", "observed_at", "price", hours)
     return ranges.select(
         "id",
         "observed_at",
@@ -126,9 +129,11 @@ def time_weighted_daily_price(bronze: DataFrame) -> DataFrame:
 
     A price holds until the next one, for 24 hours at most, and so falls on at most two days.
     """
-    held = timeline.scan(
-        observations(bronze), "id", "observed_at", {"until": timeline.following(F.col("observed_at"))}
-    ).where(F.col("until").isNotNull())
+    held = (
+        coin_timeline(bronze)
+        .scan(observations(bronze), {"until": following(F.col("observed_at"))})
+        .where(F.col("until").isNotNull())
+    )
     start = F.unix_micros("observed_at")
     end = F.least(F.unix_micros("until"), start + DAY)
     midnight = floor_micros("observed_at", DAY) + DAY
@@ -153,8 +158,8 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
     price, time = F.col("price"), F.col("observed_at")
     earliness = (-F.unix_micros(time)).alias("earliness")
     peaks = {
-        "peak": timeline.greatest_before(F.struct(price, earliness)),
-        "last_at_peak": timeline.greatest_before(F.struct(price, time)),
+        "peak": greatest_before(F.struct(price, earliness)),
+        "last_at_peak": greatest_before(F.struct(price, time)),
     }
     fell = price < F.col("peak.price")
     trough = F.struct(
@@ -166,7 +171,8 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
         price.alias("trough_price"),
     )
     falls = (
-        timeline.scan(observations(bronze), "id", "observed_at", peaks)
+        coin_timeline(bronze)
+        .scan(observations(bronze), peaks)
         .groupBy("id", F.col("last_at_peak.observed_at").alias("fall"))
         .agg(F.max(F.when(fell, trough)).alias("trough"), F.max(F.when(~fell, time)).alias("ended"))
     )
@@ -199,7 +205,10 @@ def volume_surges(
 def dollar_peg_breaks(bronze: DataFrame) -> DataFrame:
     """The episodes in which a coin that normally trades at one dollar was off that peg."""
     price = F.col("price")
-    seen = observations(bronze)
+    # Few coins ever cost a dollar, and that filter reaches the scan. Only theirs are shuffled.
+    at_dollar = bronze.where(F.col("current_price").between(*ON_PEG))
+    candidates = staged(at_dollar.select("id").distinct(), "peg-candidates")
+    seen = staged(observations(bronze.join(candidates, "id", "left_semi")), "peg-observations")
     pegged = (
         seen.groupBy("id")
         .agg(F.count("*").alias("prices"), F.count_if(price.between(*ON_PEG)).alias("on_peg"))
@@ -208,7 +217,8 @@ def dollar_peg_breaks(bronze: DataFrame) -> DataFrame:
     watched = seen.join(pegged, "id", "left_semi").withColumn("off_peg", ~price.between(*NEAR_PEG))
     extremes = {"lowest_price": (F.min, price), "highest_price": (F.max, price)}
     return (
-        timeline.runs(watched, "id", "observed_at", "off_peg", extremes)
+        Timeline.of(seen, "id", "observed_at")
+        .runs(watched, "off_peg", extremes)
         .where("off_peg")
         .withColumnRenamed("next_at", "recovered_at")
         .select("id", "started_at", "recovered_at", "observations", *extremes)

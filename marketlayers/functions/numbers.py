@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 # Groups: sign, whole digits, fraction digits, exponent.
 _NUMBER = r"^\s*([+-]?)(?=\.?\d)(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))?\s*\z"
-_INTEGER = r"^[+-]?\d++\z"
+_WITHOUT_EXPONENT = r"^[+-]?\d++(?:\.\d*+)?\z"
 
 _LONG_LIMIT = 2.0**63
 
@@ -37,7 +37,7 @@ def text_to_long(text: Column) -> Column:
     truncated = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
     magnitude = F.abs(text_to_double(text))
     return (
-        F.when(text.rlike(_INTEGER), text.try_cast("long"))
+        F.when(text.rlike(_WITHOUT_EXPONENT), F.substring_index(text, ".", 1).try_cast("long"))
         .when(magnitude < 0.5, 0)
         .when(magnitude <= _LONG_LIMIT, truncated.try_cast("long"))
     )

@@ -33,13 +33,15 @@ def instant(at: Moment) -> Column:
 
 
 def ingested_at() -> Column:
-    """When a row's snapshot was fetched."""
-    return F.concat(SNAPSHOT, F.lit("Z")).cast("timestamp")
+    """When a row's snapshot was fetched. A UTC session is spared looking up a zone per row."""
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    text = F.when(in_utc, F.col(SNAPSHOT)).otherwise(F.concat(SNAPSHOT, F.lit("Z")))
+    return text.cast("timestamp")
 
 
 def ingestion_day() -> Column:
     """The UTC date of a row's snapshot."""
-    return F.substring(SNAPSHOT, 1, 10).cast("date")
+    return F.col(SNAPSHOT).cast("date")
 
 
 def parse_iso(text: Column) -> Column:

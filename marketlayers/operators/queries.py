@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from marketlayers.functions import formatting
 from marketlayers.functions.times import ingested_at
 from marketlayers.operators import bronze, gold, silver, views
-from marketlayers.operators.responses import check_responses, distinct_responses, response_quotes
+from marketlayers.operators.responses import check_responses, distinct_responses
 from marketlayers.schema import CHANGE_24H, SNAPSHOT
 from marketlayers.sources.inputs import BRONZE_QUOTES, MARKET_RESPONSES, TEXT_QUOTES
 
 _EACH = (SNAPSHOT,)
 
 
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_responses(distinct_responses(MARKET_RESPONSES.read(spark, data_dir)))
+def _fetched_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = check_responses(distinct_responses(MARKET_RESPONSES.read(spark, data_dir)))
+    origin = ("response_id", "fetched_at")
+    return bronze.conform(checked.select(*origin, F.inline("coins")), by=origin)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,13 @@ def select_known_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coin of the good responses with the stamp of its snapshot."""
-    coins = _checked(spark, data_dir).select("response_id", "fetched_at", F.inline("coins"))
+    coins = _fetched_coins(spark, data_dir)
     return bronze.stamp_ingestion(coins, F.col("fetched_at")).select("response_id", "id", SNAPSHOT)
 
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows of the good responses, not stored."""
-    return response_quotes(_checked(spark, data_dir)).drop("fetched_at")
+    return bronze.build_bronze(_fetched_coins(spark, data_dir), F.col("fetched_at"), ["response_id"])
 
 
 def add_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,12 @@ def market_first_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return page.select(SNAPSHOT, "position", "id", "symbol", "name", "market_cap")
 
 
+def market_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runners-up of each snapshot: page 2 of its listing at 20 coins a page."""
+    page = bronze.market_page(BRONZE_QUOTES.read(spark, data_dir), per_page=20, page=2, by=_EACH)
+    return page.select(SNAPSHOT, "position", "id", "symbol", "name", "market_cap")
+
+
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that have a price and a market cap."""
     return silver.drop_incomplete(BRONZE_QUOTES.read(spark, data_dir))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlayers.functions.frames import before, so_far, throughout
 from marketlayers.runtime import checkpointed
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -37,17 +38,32 @@ def ranked(
     order: Sequence[Column],
     by: Sequence[str] = (),
     running: Mapping[str, Column] | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Number all rows of each group from 1 in `rank`, with the group's size in `rank_total`.
 
     Every entry of `running` adds a running sum under its name and the group's sum under
-    `<name>_total`. Neither these values nor the `by` columns may be null.
+    `<name>_total`. Neither these values nor the `by` columns may be null. Turn `split` off only
+    if every group is known to fit into one task.
+    """
+    sums = {"rank": F.lit(1), **(running or {})}
+    if split:
+        return _sums_over_slices(df, order, by, sums)
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumns(
+        {f"{name}_total": F.sum(value).over(throughout(in_order)) for name, value in sums.items()}
+        | {name: F.sum(value).over(so_far(in_order)) for name, value in sums.items()}
+    )
+
 
-    The rows are cut into ordered slices of similar size, so a large group spans many tasks. Each
-    slice counts for itself and adds the totals of the slices before it. The cuts come from a
+def _sums_over_slices(
+    df: DataFrame, order: Sequence[Column], by: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Cut the rows into ordered slices of similar size, so that a large group spans many tasks.
+
+    Each slice counts for itself and adds the totals of the slices before it. The cuts come from a
     sample, so the slices are checkpointed to keep them the same for both readers and on retries.
     """
-    sums = {"rank": F.lit(1), **(running or {})}
     # Ordering by source partition last lets the cuts fall inside a run of identical rows.
     sliced = checkpointed(
         df.withColumn(_SLICE, F.spark_partition_id())
@@ -55,24 +71,20 @@ def ranked(
         .withColumn(_SLICE, F.spark_partition_id())
     )
     slices = Window.partitionBy(*by).orderBy(_SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         sliced.groupBy(*by, _SLICE)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .select(
             *by,
             _SLICE,
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums),
+            *(F.sum(name).over(throughout(slices)).alias(f"{name}_total") for name in sums),
+            *(F.zeroifnull(F.sum(name).over(before(slices))).alias(name) for name in sums),
         )
     )
-    so_far = (
-        Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    within = so_far(Window.partitionBy(*by, _SLICE).orderBy(*order))
     return (
         sliced.join(offsets, [*by, _SLICE])
-        .withColumns({name: F.col(name) + F.sum(sums[name]).over(so_far) for name in sums})
+        .withColumns({name: F.col(name) + F.sum(sums[name]).over(within) for name in sums})
         .drop(_SLICE)
     )
 

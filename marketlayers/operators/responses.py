@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from marketlayers.operators.bronze import build_bronze, conform
-from marketlayers.schema import PAYLOAD_AS_TEXT, RESPONSE, STRING, require_columns
+from marketlayers.operators.bronze import conform, stamp_ingestion
+from marketlayers.schema import BRONZE, PAYLOAD_AS_TEXT, RESPONSE, SNAPSHOT, STRING, require_columns
 
 HTTP_OK = 200
 
@@ -73,7 +73,7 @@ def failed_responses(checked: DataFrame) -> DataFrame:
 
 
 def response_quotes(checked: DataFrame) -> DataFrame:
-    """One typed bronze row per coin of every good response, with its response and fetch time."""
-    origin = ("response_id", "fetched_at")
-    coins = conform(checked.select(*origin, F.inline("coins")), by=origin)
-    return build_bronze(coins, F.col("fetched_at"), by=origin)
+    """One typed bronze row per coin of every good response, with its `response_id`."""
+    stamped = stamp_ingestion(checked, F.col("fetched_at"))
+    coins = stamped.select("response_id", SNAPSHOT, F.inline("coins"))
+    return conform(coins, BRONZE, by=["response_id"])

@@ -2,7 +2,7 @@
 
 Each is an aggregate of bronze, so repeats and a heavily polled coin collapse before the shuffle.
 A daily series has at most one row per coin and day. Windows over one coin's days are therefore
-bounded by the calendar, while observations are not and go through `operators.timeline`.
+bounded by the calendar, while observations are not and go through a `Timeline`.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlayers.functions.times import ingested_at, ingestion_day
 from marketlayers.operators.ranking import greatest_per
 from marketlayers.operators.silver import blank_nans, drop_incomplete, keep_positive_prices
+from marketlayers.operators.timeline import Timeline
 from marketlayers.schema import CHANGE_24H
 
 
@@ -35,6 +36,11 @@ def observations(bronze: DataFrame) -> DataFrame:
     return usable_quotes(bronze).groupBy("id", "observed_at").agg(F.max("price").alias("price"))
 
 
+def coin_timeline(bronze: DataFrame) -> Timeline:
+    """The timeline on which to put the `observations` of the same rows in order."""
+    return Timeline.of(bronze.withColumn("observed_at", ingested_at()), "id", "observed_at")
+
+
 def daily_closes(bronze: DataFrame, *figures: str) -> DataFrame:
     """Each coin's last quote of a day: its `close_price` and the named further figures.
 

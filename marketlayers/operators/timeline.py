@@ -1,57 +1,30 @@
-"""Ordered computations over each key's whole history, without giving a key to one task.
+"""Ordered computations over each key's whole history, without giving a busy key to one task.
 
 The leading coin is in every fetch, so a window partitioned by coin would sort a large share of
-the data in a single task. Here a busy key's history is cut into one-hour blocks. Each block is
-reduced to a summary row, the summaries are combined in order (24 rows a day), and each block is
-then finished alone with what the other blocks contribute. The results are exact.
+the data in a single task. A `Timeline` cuts the history of such a key into blocks, at quantiles
+of time, so that a burst of polls is spread out too. Each block is reduced to a summary row, the
+summaries are combined in order, and each block is then finished alone with what the other blocks
+contribute. Where the cuts fall changes only the division of work, never the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlayers.functions.times import HOUR, floor_micros, shifted
-
-BUSY_ROWS_SETTING = "spark.marketlayers.busyKeyRows"
-DEFAULT_BUSY_ROWS = 10_000
-
-# Bounds the broadcast list of busy keys. Any other key holds under 1/10,000 of the rows, and its
-# history is simply processed as one block.
-_MOST_BUSY_KEYS = 10_000
+from marketlayers.functions.frames import before, so_far
+from marketlayers.operators.skew import block_count, busy_keys
 
 _BLOCK = "_block"
 _EDGE = "_edge"
 
 Aggregate = Callable[[Column | str], Column]
-
-
-def _in_blocks(df: DataFrame, key: str, time: str) -> DataFrame:
-    """Add the hour as the block of a busy key's rows; other keys have one block, null."""
-    threshold = int(df.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
-    busy = (
-        df.groupBy(F.col(key).alias("_busy_key"))
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > threshold)
-        .orderBy(F.desc("_rows"), "_busy_key")
-        .limit(_MOST_BUSY_KEYS)
-    )
-    return (
-        df.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("_busy_key")), "left")
-        .withColumn(_BLOCK, F.when(F.col("_rows").isNotNull(), floor_micros(time, HOUR)))
-        .drop("_busy_key", "_rows")
-    )
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+Measures = Mapping[str, tuple[Aggregate, Column]]
 
 
 @dataclass(frozen=True)
@@ -79,174 +52,164 @@ def following(value: Column) -> Scan:
 
 def greatest_before(value: Column) -> Scan:
     """The greatest value before a row."""
-    return Scan(value, lambda v, _: F.max(v), lambda name, w: F.max(name).over(_before(w)))
+    return Scan(value, lambda v, _: F.max(v), lambda name, w: F.max(name).over(before(w)))
 
 
-def scan(
-    df: DataFrame, key: str, time: str, scans: Mapping[str, Scan], then_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add a column for each of `scans`, taking each key's rows in time order.
+@dataclass(frozen=True)
+class Timeline:
+    """The `key` and `time` columns of a history, neither ever null, and how to divide its work.
 
-    At most one row of a key and time may have a value; `then_by` orders the rows of one time.
+    The rows of the `busy` keys are cut at `cuts`, in microseconds since the epoch.
     """
-    rows = _in_blocks(df, key, time).withColumns({name: s.value for name, s in scans.items()})
-    summaries = (
-        rows.where(F.col(_BLOCK).isNotNull())
-        .groupBy(key, _BLOCK)
-        .agg(
-            *(
-                s.summarise(F.col(name), F.when(F.col(name).isNotNull(), F.col(time))).alias(name)
-                for name, s in scans.items()
+
+    key: str
+    time: str
+    busy: Sequence[str] = ()
+    cuts: Sequence[int] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, time: str) -> Timeline:
+        """Measure `rows`. They may be the raw rows from which the history is yet to be reduced."""
+        busy = busy_keys(rows, key)
+        if not busy:
+            return cls(key, time)
+        blocks = block_count(rows.sparkSession)
+        shares = [n / blocks for n in range(1, blocks)]
+        moments = rows.where(F.col(key).isin(busy)).select(F.unix_micros(time).alias("micros"))
+        cuts = moments.approxQuantile("micros", shares, relativeError=0.1 / blocks)
+        return cls(key, time, busy, sorted({int(cut) for cut in cuts}))
+
+    def scan(
+        self, df: DataFrame, scans: Mapping[str, Scan], then_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add a column for each of `scans`, taking each key's rows in time order.
+
+        At most one row of a key and time may have a value; `then_by` orders the rows of one time.
+        """
+
+        def looks(window: WindowSpec) -> dict[str, Column]:
+            return {name: scan.look(name, window) for name, scan in scans.items()}
+
+        def summary(name: str) -> Column:
+            valued_at = F.when(F.col(name).isNotNull(), F.col(self.time))
+            return scans[name].summarise(F.col(name), valued_at).alias(name)
+
+        rows = df.withColumns({name: scan.value for name, scan in scans.items()})
+        if not self.busy:
+            return rows.withColumns(looks(Window.partitionBy(self.key).orderBy(self.time, *then_by)))
+
+        # What the other blocks contribute is placed in a block as an extra row at each end.
+        edges = (
+            self._in_blocks(rows.where(self._is_busy()))
+            .groupBy(self.key, _BLOCK)
+            .agg(*map(summary, scans))
+            .withColumns(looks(self._across_blocks()))
+            .withColumn(_EDGE, F.explode(F.lit([-1, 1])))
+        )
+        within = Window.partitionBy(self.key, _BLOCK).orderBy(_EDGE, self.time, *then_by)
+        return (
+            self._in_blocks(rows)
+            .withColumn(_EDGE, F.lit(0))
+            .unionByName(edges, allowMissingColumns=True)
+            .withColumns(looks(within))
+            .where(F.col(_EDGE) == 0)
+            .drop(_BLOCK, _EDGE)
+        )
+
+    def as_of(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
+        """Give each probe its key's facts next to it in time, as structs that are null if missing.
+
+        `earlier` is the latest fact at or before the probe and `later` the first one after it.
+        There may be one fact per key and time. The sides are merged in order, not paired.
+        """
+        fact = F.struct(*(name for name in facts.columns if name != self.key)).alias("_fact")
+        merged = probes.withColumn("_probe", F.lit(True)).unionByName(
+            facts.select(self.key, self.time, fact, F.lit(False).alias("_probe")),
+            allowMissingColumns=True,
+        )
+        neighbours = {"earlier": previous(F.col("_fact")), "later": following(F.col("_fact"))}
+        return self.scan(merged, neighbours, ["_probe"]).where("_probe").drop("_probe", "_fact")
+
+    def runs(self, df: DataFrame, state: str, measures: Measures | None = None) -> DataFrame:
+        """One row per maximal stretch of a key's consecutive rows with the same non-null `state`.
+
+        `run` counts from 1 per key; `started_at`, `ended_at` and `observations` describe the
+        stretch and `next_at` is the start of the next one. `measures` adds minima, maxima or sums.
+        There may be one row per key and time.
+        """
+        measures = {
+            "started_at": (F.min, F.col(self.time)),
+            "ended_at": (F.max, F.col(self.time)),
+            "observations": (F.sum, F.lit(1)),
+            **(measures or {}),
+        }
+        if not self.busy:
+            return self._runs_within(df, [self.key], state, measures)
+
+        whole = self._runs_within(df.where(~self._is_busy()), [self.key], state, measures)
+        blocks = self._in_blocks(df.where(self._is_busy()))
+        pieces = self._runs_within(blocks, [self.key, _BLOCK], state, measures)
+        stitched = (
+            self._numbered_across_blocks(pieces, state)
+            .groupBy(self.key, "run", state)
+            .agg(
+                *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+                F.max_by("next_at", "started_at").alias("next_at"),
             )
         )
-    )
-    # What the other blocks contribute is placed in a block as an extra row at each end.
-    across = Window.partitionBy(key).orderBy(_BLOCK)
-    edges = summaries.withColumns(
-        {name: s.look(name, across) for name, s in scans.items()}
-    ).withColumn(_EDGE, F.explode(F.lit([-1, 1])))
-    within = Window.partitionBy(key, _BLOCK).orderBy(_EDGE, time, *then_by)
-    return (
-        rows.withColumn(_EDGE, F.lit(0))
-        .unionByName(edges, allowMissingColumns=True)
-        .withColumns({name: s.look(name, within) for name, s in scans.items()})
-        .where(F.col(_EDGE) == 0)
-        .drop(_BLOCK, _EDGE)
-    )
-
-
-def as_of(probes: DataFrame, facts: DataFrame, key: str, time: str) -> DataFrame:
-    """Give each probe its key's facts next to it in time, as structs that are null if missing.
-
-    `earlier` is the latest fact at or before the probe and `later` the first one after it. There
-    may be one fact per key and time. Both sides are merged in order, so no pairs are formed.
-    """
-    fact = F.struct(*(name for name in facts.columns if name != key)).alias("_fact")
-    merged = probes.withColumn("_probe", F.lit(True)).unionByName(
-        facts.select(key, time, fact, F.lit(False).alias("_probe")), allowMissingColumns=True
-    )
-    neighbours = {"earlier": previous(F.col("_fact")), "later": following(F.col("_fact"))}
-    return scan(merged, key, time, neighbours, ["_probe"]).where("_probe").drop("_probe", "_fact")
-
-
-def runs(
-    df: DataFrame,
-    key: str,
-    time: str,
-    state: str,
-    measures: Mapping[str, tuple[Aggregate, Column]] | None = None,
-) -> DataFrame:
-    """One row per maximal stretch of a key's consecutive rows with the same non-null `state`.
-
-    `run` counts from 1 per key; `started_at`, `ended_at` and `observations` describe the stretch
-    and `next_at` is the start of the next one. `measures` adds minima, maxima or sums. There may
-    be one row per key and time.
-    """
-    measures = {
-        "started_at": (F.min, F.col(time)),
-        "ended_at": (F.max, F.col(time)),
-        "observations": (F.sum, F.lit(1)),
-        **(measures or {}),
-    }
-    within = Window.partitionBy(key, _BLOCK).orderBy(time)
-    starts = ~F.col(state).eqNullSafe(F.lag(state).over(within))
-    pieces = (
-        _in_blocks(df, key, time)
-        .withColumns({"_starts": starts, "next_at": F.lead(time).over(within)})
-        .withColumn("run", F.count_if("_starts").over(_so_far(within)))
-        .groupBy(key, _BLOCK, "run", state)
-        .agg(
-            *(combine(value).alias(name) for name, (combine, value) in measures.items()),
-            F.max_by("next_at", time).alias("next_at"),
+        return whole.unionByName(stitched)
+
+    def _is_busy(self) -> Column:
+        return F.col(self.key).isin(*self.busy)
+
+    def _across_blocks(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(_BLOCK)
+
+    def _in_blocks(self, df: DataFrame) -> DataFrame:
+        """Number the blocks of the busy keys. Any other key is one block."""
+        splits = [-math.inf, *self.cuts, math.inf]
+        cutter = Bucketizer(splits=splits, inputCol="_micros", outputCol=_BLOCK)
+        return (
+            cutter.transform(df.withColumn("_micros", F.unix_micros(self.time)))
+            .withColumn(_BLOCK, F.when(self._is_busy(), F.col(_BLOCK).cast("int")).otherwise(0))
+            .drop("_micros")
         )
-    )
-    stitched = (
-        _number_across_blocks(pieces.where(F.col(_BLOCK).isNotNull()), key, state)
-        .groupBy(key, "run", state)
-        .agg(
-            *(combine(name).alias(name) for name, (combine, _) in measures.items()),
-            F.max_by("next_at", "started_at").alias("next_at"),
+
+    def _runs_within(
+        self, df: DataFrame, group: Sequence[str], state: str, measures: Measures
+    ) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy(self.time)
+        starts = ~F.col(state).eqNullSafe(F.lag(state).over(in_order))
+        return (
+            df.withColumns({"_starts": starts, "next_at": F.lead(self.time).over(in_order)})
+            .withColumn("run", F.count_if("_starts").over(so_far(in_order)))
+            .groupBy(*group, "run", state)
+            .agg(
+                *(combine(value).alias(name) for name, (combine, value) in measures.items()),
+                F.max_by("next_at", self.time).alias("next_at"),
+            )
         )
-    )
-    return pieces.where(F.col(_BLOCK).isNull()).drop(_BLOCK).unionByName(stitched)
-
-
-def _number_across_blocks(pieces: DataFrame, key: str, state: str) -> DataFrame:
-    """Renumber runs found per block, so that the pieces of a run that spans blocks agree."""
-    blocks = pieces.groupBy(key, _BLOCK).agg(
-        F.min_by(state, "run").alias("first_state"),
-        F.max_by(state, "run").alias("last_state"),
-        F.max("run").alias("pieces"),
-        F.min("started_at").alias("started_at"),
-    )
-    across = Window.partitionBy(key).orderBy(_BLOCK)
-    continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
-    earlier_pieces = F.sum("pieces").over(_so_far(across)) - F.col("pieces")
-    context = blocks.withColumn("continues", continues).select(
-        key,
-        _BLOCK,
-        (earlier_pieces - F.count_if("continues").over(_so_far(across))).alias("_offset"),
-        F.lead("started_at").over(across).alias("_next_block_at"),
-    )
-    return pieces.join(context, [key, _BLOCK]).withColumns(
-        {"run": F.col("run") + F.col("_offset"), "next_at": F.coalesce("next_at", "_next_block_at")}
-    )
-
-
-def trailing_extremes(df: DataFrame, key: str, time: str, value: str, hours: int) -> DataFrame:
-    """For each row, `high`, `low` and `rows` of its key over (time - hours, time].
-
-    `earlier_high` is the greatest value before the row in the key's whole history. There may be
-    one row per key and time.
-
-    A sliding frame would aggregate the window afresh for every row. Instead the window is put
-    together from three parts, each found in linear time: the row's own hour so far, the whole
-    hours before it, and the rest of the hour in which the window opens. For that last part, every
-    row is copied forward to the moment at which it leaves the window.
-    """
-    rows = df.select(key, time, F.col(value).alias("_own"))
-    leaving = df.select(key, shifted(time, hours * HOUR).alias(time), F.col(value).alias("_old"))
-    hour = floor_micros(time, HOUR).alias(_BLOCK)
-
-    across = Window.partitionBy(key).orderBy(_BLOCK)
-    whole_hours = across.rangeBetween(-(hours - 1) * HOUR - 1, -1)
-    context = (
-        rows.groupBy(key, hour)
-        .agg(F.max("_own").alias("high"), F.min("_own").alias("low"), F.count("*").alias("rows"))
-        .select(
-            key,
+
+    def _numbered_across_blocks(self, pieces: DataFrame, state: str) -> DataFrame:
+        """Renumber runs found per block, so that the pieces of a run that spans blocks agree."""
+        blocks = pieces.groupBy(self.key, _BLOCK).agg(
+            F.min_by(state, "run").alias("first_state"),
+            F.max_by(state, "run").alias("last_state"),
+            F.max("run").alias("pieces"),
+            F.min("started_at").alias("started_at"),
+        )
+        across = self._across_blocks()
+        continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
+        earlier_pieces = F.sum("pieces").over(so_far(across)) - F.col("pieces")
+        context = blocks.withColumn("continues", continues).select(
+            self.key,
             _BLOCK,
-            F.max("high").over(whole_hours).alias("_high"),
-            F.min("low").over(whole_hours).alias("_low"),
-            F.coalesce(F.sum("rows").over(whole_hours), F.lit(0)).alias("_rows"),
-            F.max("high").over(_before(across)).alias("_record"),
+            (earlier_pieces - F.count_if("continues").over(so_far(across))).alias("_offset"),
+            F.lead("started_at").over(across).alias("_next_block_at"),
         )
-    )
-
-    # The context row has no time, so it comes first in its block.
-    block = Window.partitionBy(key, _BLOCK)
-    earlier = _before(block.orderBy(F.asc_nulls_first(time)))
-    not_left_yet = _before(block.orderBy(F.desc(time), F.asc_nulls_first("_old")))
-
-    def parts(aggregate: Aggregate, whole: str) -> list[Column]:
-        return [
-            aggregate("_own").over(earlier),
-            F.max(whole).over(earlier),
-            aggregate("_old").over(not_left_yet),
-        ]
-
-    return (
-        rows.unionByName(leaving, allowMissingColumns=True)
-        .select("*", hour)
-        .unionByName(context, allowMissingColumns=True)
-        .select(
-            key,
-            time,
-            F.col("_own").alias(value),
-            F.greatest("_own", *parts(F.max, "_high")).alias("high"),
-            F.least("_own", *parts(F.min, "_low")).alias("low"),
-            sum(parts(F.count, "_rows"), F.lit(1)).alias("rows"),
-            F.max(F.coalesce("_own", "_record")).over(earlier).alias("earlier_high"),
+        return pieces.join(context, [self.key, _BLOCK]).withColumns(
+            {
+                "run": F.col("run") + F.col("_offset"),
+                "next_at": F.coalesce("next_at", "_next_block_at"),
+            }
         )
-        .where(F.col(value).isNotNull())
-    )

@@ -31,15 +31,14 @@ def _log_deliveries(deliveries: DataFrame, lake: Lake) -> DataFrame:
 
 def _stored_revisions(keys: DataFrame, lake: Lake) -> DataFrame:
     """The winning logged deliveries for `keys`, with the full key of the snapshot they revise."""
-    folders = lake.deliveries.folders_of(keys)
-    revisions = latest_revisions(matching(lake.deliveries.read(folders), keys))
-    return revisions.join(snapshots_of(lake.bronze.read(folders)), SNAPSHOT, "left")
+    revisions = latest_revisions(matching(lake.deliveries.read_around(keys), keys))
+    return revisions.join(snapshots_of(lake.bronze.read_around(keys)), SNAPSHOT, "left")
 
 
 def with_stored_revisions(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Whole bronze snapshots as corrected so far, so that a rerun does not undo a merge."""
     keyed = with_snapshot_key(bronze)
-    if not lake.deliveries.folders():
+    if not lake.deliveries.exists():
         return keyed
     return apply_revisions(keyed, _stored_revisions(bronze.select(SNAPSHOT).distinct(), lake))
 

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from marketlayers.functions.times import Moment
+from marketlayers.operators.bronze import stamp_ingestion
 from marketlayers.plans.ingest import ingest
 from marketlayers.plans.transform import catch_up
 from marketlayers.sources.lake import Lake
@@ -47,10 +48,14 @@ def _step(name: str, steps: list[Step]) -> Iterator[None]:
 
 
 def refresh_layers(responses: DataFrame, lake: Lake, at: Moment = None) -> list[Step]:
-    """Ingest `responses`, then transform all stored bronze that has no gold yet."""
+    """Ingest `responses`, then transform what has no gold yet on the days of their fetches.
+
+    Other days are not opened, so a run costs the same however long the history is.
+    """
     steps: list[Step] = []
     with _step("ingest", steps):
         ingest(responses, lake)
     with _step("transform", steps):
-        catch_up(lake.bronze.read(), lake, at)
+        fetches = stamp_ingestion(responses, F.col("fetched_at"))
+        catch_up(lake.bronze.read_around(fetches), lake, at)
     return steps

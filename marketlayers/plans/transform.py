@@ -46,8 +46,8 @@ def last_uploaded_snapshot(bronze: DataFrame, objects: DataFrame) -> str:
     """
     require_columns(bronze, ["object_id", SNAPSHOT], "finding the last upload")
     files = objects.where(F.col("object_key").startswith("bronze/"))
-    contents = bronze.groupBy("object_id").agg(F.max(SNAPSHOT).alias(SNAPSHOT))
-    last = files.join(contents, "object_id").orderBy(F.desc("last_modified"), "object_key").first()
+    contents = files.join(bronze.select("object_id", SNAPSHOT).distinct(), "object_id")
+    last = contents.orderBy(F.desc("last_modified"), "object_key", F.desc(SNAPSHOT)).first()
     if last is None:
         raise NoBronzeError("no listed bronze file holds any rows; ingest responses first")
     log.info("the last bronze upload is %s", last.object_key)
@@ -111,7 +111,7 @@ def catch_up(bronze: DataFrame, lake: Lake, at: Moment = None, silver_only: bool
     `silver_only` stops one on purpose before gold.
     """
     require_columns(bronze, _NEEDED, "the transform")
-    finished = lake.market_stats.read().select(*SNAPSHOT_KEY)
+    finished = lake.market_stats.read_around(bronze).select(*SNAPSHOT_KEY)
     pending = staged(not_matching(snapshots_of(bronze), finished), "pending")
     outstanding = pending.count()
     log.info("%d snapshots are outstanding", outstanding)
@@ -119,7 +119,7 @@ def catch_up(bronze: DataFrame, lake: Lake, at: Moment = None, silver_only: bool
         return 0
 
     # A first backfill has nothing to leave out, which saves it a join over all rows.
-    if lake.market_stats.folders():
+    if lake.market_stats.exists():
         bronze = matching(with_snapshot_key(bronze), pending)
     lake.silver.complete(build_silver(with_stored_revisions(bronze, lake), at), SNAPSHOT_KEY)
     if not silver_only:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from marketlayers.functions.numbers import percent_change
 from marketlayers.functions.times import DAY, HOUR, micros_between, shifted
 from marketlayers.operators.ranking import greatest_per
-from marketlayers.operators.series import observations, usable_quotes
-from marketlayers.operators.timeline import as_of, following, previous, runs, scan
+from marketlayers.operators.series import coin_timeline, observations, usable_quotes
+from marketlayers.operators.timeline import following, previous
 
 
 def frozen_runs(bronze: DataFrame, min_hours: int = 48, min_observations: int = 3) -> DataFrame:
     """Stretches in which the feed kept repeating exactly one price for a coin."""
     return (
-        runs(observations(bronze), "id", "observed_at", "price")
+        coin_timeline(bronze)
+        .runs(observations(bronze), "price")
         .where(F.col("observations") >= min_observations)
         .where(micros_between("started_at", "ended_at") >= min_hours * HOUR)
         .withColumn("is_ongoing", F.col("next_at").isNull())
@@ -31,7 +32,8 @@ def isolated_spikes(bronze: DataFrame, factor: float = 2.0) -> DataFrame:
     down = (price < before / factor) & (price < after / factor)
     direction = F.when(up, "up").otherwise("down").alias("direction")
     return (
-        scan(observations(bronze), "id", "observed_at", neighbours)
+        coin_timeline(bronze)
+        .scan(observations(bronze), neighbours)
         .where(up | down)
         .select("id", "observed_at", direction, price, before, after)
     )
@@ -44,20 +46,24 @@ def reported_change_audit(bronze: DataFrame, max_difference: float = 1.0) -> Dat
     equally near ones, the earlier.
     """
     quotes = greatest_per(usable_quotes(bronze), ["id", "observed_at"], ["price", "change_24h"])
-    probes = quotes.withColumn("at", shifted("observed_at", -DAY))
-    history = quotes.select("id", F.col("observed_at").alias("at"), "price")
+    reported = F.col("change_24h")
+    a_day_earlier = quotes.where(reported.isNotNull()).withColumn(
+        "observed_at", shifted("observed_at", -DAY)
+    )
 
-    too_early, too_late = micros_between("earlier.at", "at"), micros_between("at", "later.at")
+    too_early = micros_between("earlier.observed_at", "observed_at")
+    too_late = micros_between("observed_at", "later.observed_at")
     nearest = F.least(too_early, too_late)
     baseline = F.when(too_early == nearest, F.col("earlier")).otherwise(F.col("later"))
-    reported, computed = F.col("change_24h"), percent_change(F.col("price"), baseline["price"])
+    computed = percent_change(F.col("price"), baseline["price"])
     return (
-        as_of(probes.where(reported.isNotNull()), history, "id", "at")
+        coin_timeline(bronze)
+        .as_of(a_day_earlier, quotes.drop("change_24h"))
         .where(nearest <= HOUR)
         .select(
             "id",
-            "observed_at",
-            baseline["at"].alias("baseline_at"),
+            shifted("observed_at", DAY).alias("observed_at"),
+            baseline["observed_at"].alias("baseline_at"),
             reported.alias("reported_change"),
             computed.alias("computed_change"),
             (F.abs(reported - computed) > max_difference).alias("disagrees"),

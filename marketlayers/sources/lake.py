@@ -14,7 +14,13 @@ from marketlayers.operators.bronze import snapshots_of
 from marketlayers.operators.gold import Gold
 from marketlayers.runtime import scratch_path
 from marketlayers.schema import LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, record
-from marketlayers.sources.table import Layout, Table, by_day_of, by_ingestion_day
+from marketlayers.sources.table import (
+    Layout,
+    Table,
+    by_ingestion_day,
+    by_ingestion_month,
+    by_month_of,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +45,11 @@ class Lake:
         )
         self.top20 = self.table("gold/top20", schema.TOP20)
         self.market_stats = self.table("gold/market_stats", schema.MARKET_STATS)
-        self.deliveries = self.table("late_deliveries", schema.DELIVERY)
+        self.deliveries = self.table("late_deliveries", schema.DELIVERY, by_ingestion_month)
         self.failed_responses = self.table(
             "quarantine/responses",
             record(schema.RESPONSE, reason=STRING),
-            by_day_of("fetched_at"),
+            by_month_of("fetched_at"),
             ["fetched_at"],
         )
 

@@ -32,6 +32,7 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def by_ingestion_day() -> dict[str, Column]:
@@ -42,6 +43,19 @@ def by_day_of(time: str) -> Layout:
     return lambda: date_parts(utc_date(time).cast("string"))
 
 
+def by_ingestion_month() -> dict[str, Column]:
+    return _without_day(by_ingestion_day())
+
+
+def by_month_of(time: str) -> Layout:
+    """For side tables, whose days would make many tiny files."""
+    return lambda: _without_day(by_day_of(time)())
+
+
+def _without_day(levels: dict[str, Column]) -> dict[str, Column]:
+    return {level: value for level, value in levels.items() if level != "day"}
+
+
 def by_coin() -> dict[str, Column]:
     return {"bucket": F.pmod(F.xxhash64("id"), F.lit(COIN_BUCKETS)).cast("string")}
 
@@ -54,15 +68,14 @@ class Table:
     layout: Layout = by_ingestion_day
     sort_by: Sequence[str] = (SNAPSHOT,)
 
+    def exists(self) -> bool:
+        return len(self._folder_statuses()) > 0
+
     def folders(self) -> list[str]:
         """The stored partition folders in order, relative to the table: one per day or bucket."""
-        levels = list(self.layout())
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(
-            self.path, "/".join(f"{level}=*" for level in levels)
-        )
-        files = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        found = (status.getPath().toString() for status in files.globStatus(pattern) or ())
-        return sorted("/".join(path.split("/")[-len(levels) :]) for path in found)
+        depth = len(self.layout())
+        paths = (status.getPath().toString() for status in self._folder_statuses())
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders in which `rows` belong."""
@@ -71,17 +84,21 @@ class Table:
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given folders. A table never written is empty."""
-        stored = set(self.folders())
-        wanted = stored if folders is None else stored & set(folders)
-        if not wanted:
+        if folders is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [f"{self.path}/{name}" for name in sorted(set(folders) & set(self.folders()))]
+        if not paths:
             return self._empty()
-        paths = [self.path] if wanted == stored else [f"{self.path}/{f}" for f in sorted(wanted)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        # By default Spark would start a task for every folder that it lists.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with settings(self.spark, {_LISTING_TASKS_SETTING: tasks}):
+            return reader.parquet(*paths).select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the folders in which `rows` belong."""
-        return self.read(self.folders_of(rows)) if self.folders() else self._empty()
+        return self.read(self.folders_of(rows)) if self.exists() else self._empty()
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -96,7 +113,7 @@ class Table:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the only rows stored under `keys`. A key without rows ends up with none."""
-        if not self.folders():
+        if not self.exists():
             self.append(rows)
             return
         with cached(keys.distinct()) as distinct_keys:
@@ -114,7 +131,7 @@ class Table:
 
     def complete(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store the keys of `rows` that are absent or were only partly written."""
-        if not self.folders():
+        if not self.exists():
             self.append(rows)
             return
         with cached(rows.groupBy(*key).count()) as expected:
@@ -123,6 +140,13 @@ class Table:
         if not unfinished.isEmpty():
             self.replace(unfinished, matching(rows, unfinished))
 
+    def _folder_statuses(self) -> Sequence:
+        """The partition folders as Hadoop lists them, which works for any store that Spark reads."""
+        levels = "/".join(f"{level}=*" for level in self.layout())
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, levels)
+        store = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return store.globStatus(pattern) or ()
+
     def _empty(self) -> DataFrame:
         return conform(self.spark.range(0).select(), self.schema).limit(0)
 

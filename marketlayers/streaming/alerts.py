@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.functions.times import ingestion_day
 from marketlayers.operators.series import observations
-from marketlayers.operators.timeline import previous, scan
+from marketlayers.operators.timeline import Timeline, previous
 from marketlayers.runtime import cached
 from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table, by_coin, by_day_of
+from marketlayers.sources.table import Table, by_coin, by_month_of
 from marketlayers.streaming.runner import start
 
 # A price over its predecessor raises an alert from these ratios outwards.
@@ -28,7 +28,7 @@ _ALERT = record(_OBSERVATION, previous_at=TIMESTAMP, previous_price=DOUBLE, rati
 
 
 def price_alerts(lake: Lake) -> Table:
-    return lake.table("alerts/price_jumps", _ALERT, by_day_of("observed_at"), ["observed_at"])
+    return lake.table("alerts/price_jumps", _ALERT, by_month_of("observed_at"), ["observed_at"])
 
 
 def _last_prices(lake: Lake) -> Table:
@@ -37,9 +37,13 @@ def _last_prices(lake: Lake) -> Table:
 
 def price_jumps(observed: DataFrame) -> DataFrame:
     """The observations that are ten percent or more from their coin's previous one."""
-    before = {"previous_at": previous(F.col("observed_at")), "previous_price": previous(F.col("price"))}
+    before = {
+        "previous_at": previous(F.col("observed_at")),
+        "previous_price": previous(F.col("price")),
+    }
     return (
-        scan(observed, "id", "observed_at", before)
+        Timeline.of(observed, "id", "observed_at")
+        .scan(observed, before)
         .withColumn("ratio", F.col("price") / F.col("previous_price"))
         .where((F.col("ratio") <= FALL) | (F.col("ratio") >= RISE))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlayers.functions.frames import before
 from marketlayers.functions.times import HOUR, floor_micros, micros_between
 from marketlayers.operators.keys import not_matching
 from marketlayers.operators.series import usable_quotes
@@ -49,7 +50,7 @@ def _pieces(sightings: DataFrame, batch_id: int) -> DataFrame:
 def _joined(pieces: DataFrame) -> DataFrame:
     """Merge the pieces that overlap or lie within the gap. A coin has about one a day at most."""
     in_order = Window.partitionBy("id").orderBy("started_at")
-    reach = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("last_seen_at").over(before(in_order))
     return (
         pieces.withColumn("after_gap", micros_between(reach, "started_at") > MAX_GAP)
         .withColumn("session", F.count_if("after_gap").over(in_order))
