@@ -10,6 +10,7 @@ from marketlayers.functions.times import ingested_at, week_start
 from marketlayers.operators.graph import connected_components
 from marketlayers.operators.ranking import by_market_cap, top_n
 from marketlayers.operators.series import calendar, coin_timeline, usable_quotes
+from marketlayers.operators.skew import join_totals
 from marketlayers.runtime import staged
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_coin
@@ -140,16 +141,20 @@ def identity_groups(bronze: DataFrame) -> DataFrame:
         (F.col("symbol") != "") & (F.col("name") != ""), F.array(F.upper("symbol"), F.upper("name"))
     )
     marks = labels.select("id", F.explode(F.array_compact(F.array(logo, label))).alias("mark"))
-    first_bearers = marks.groupBy("mark").agg(F.min("id").alias("id_b"))
-    edges = marks.join(first_bearers, "mark").select(F.col("id").alias("id_a"), "id_b")
+    shared = (
+        marks.groupBy("mark")
+        .agg(F.min("id").alias("id_b"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
+    )
+    edges = join_totals(marks, shared, ["mark"]).select(F.col("id").alias("id_a"), "id_b")
 
-    roots = connected_components(edges).withColumnRenamed("node", "id")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).count()
-    return (
+    linked = connected_components(edges).toDF("id", "group_id")
+    members = (
         labels.select("id")
         .distinct()
-        .join(roots, "id", "left")
-        .select("id", F.coalesce("root", "id").alias("group_id"))
-        .join(sizes, "group_id", "left")
-        .select("id", "group_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
+        .join(linked, "id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "id"))
+    )
+    return join_totals(members, linked.groupBy("group_id").count(), ["group_id"], "left").select(
+        "id", "group_id", (F.zeroifnull("count") + 1).alias("group_size")
     )

@@ -30,7 +30,8 @@ def tracked_correlations(bronze: DataFrame, coins: int = TRACKED_COINS) -> DataF
     closes = daily_closes(bronze, "market_cap")
     sizes = closes.groupBy("id").agg(F.max_by("market_cap", "day").alias("market_cap"))
     tracked = sizes.orderBy(*by_market_cap("id")).limit(coins).select("id")
-    returns = daily_returns(closes.join(F.broadcast(tracked), "id")).select("day", "id", "log_return")
+    tracked_closes = closes.join(F.broadcast(tracked), "id")
+    returns = daily_returns(tracked_closes).select("day", "id", "log_return")
     return (
         returns.toDF("day", "id_a", "return_a")
         .join(returns.toDF("day", "id_b", "return_b"), "day")
@@ -57,11 +58,8 @@ def market_beta(bronze: DataFrame) -> DataFrame:
     """Each coin's slope on, and correlation with, the return of the cap-weighted market."""
     weight = day_before(F.when(F.col("market_cap") > 0, F.col("market_cap").cast("double")))
     returns = daily_returns(daily_closes(bronze, "market_cap").withColumn("weight", weight))
-    market = (
-        returns.groupBy("day")
-        .agg((F.sum(F.col("weight") * F.col("log_return")) / F.sum("weight")).alias("market_return"))
-        .where(F.col("market_return").isNotNull())
-    )
+    weighted_mean = F.sum(F.col("weight") * F.col("log_return")) / F.sum("weight")
+    market = returns.groupBy("day").agg(weighted_mean.alias("market_return")).dropna()
     # One row per day, so the calendar bounds the broadcast.
     return (
         returns.join(F.broadcast(market), "day")

@@ -42,7 +42,7 @@ def popular_symbols(lookups: DataFrame, share: float = 0.01) -> DataFrame:
     """Each week's tickers with about `share` of its requests or more, from a frequent-items sketch.
 
     Every ticker with the full share is reported and none with under half of it. The sketch has a
-    fixed size, however many different tickers are asked for, and errs by under a tenth of the share.
+    fixed size, however many tickers are asked for, and errs by under a tenth of the share.
     """
     cut = 0.75 * share
     most, counters = math.ceil(2 / share), math.ceil(40 / share)
@@ -51,6 +51,7 @@ def popular_symbols(lookups: DataFrame, share: float = 0.01) -> DataFrame:
         lookups.where(F.col("symbol").isNotNull())
         .groupBy(week_start(utc_date("asked_at")).alias("week_start"))
         .agg(frequent.alias("frequent"), F.count("*").alias("week_lookups"))
-        .select("week_start", F.inline("frequent").alias("symbol", "estimated_lookups"), "week_lookups")
+        .select("week_start", F.inline("frequent"), "week_lookups")
+        .withColumnsRenamed({"item": "symbol", "count": "estimated_lookups"})
         .where(F.col("estimated_lookups") >= cut * F.col("week_lookups"))
     )

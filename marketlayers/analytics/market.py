@@ -39,7 +39,7 @@ def _valued_closes(bronze: DataFrame) -> DataFrame:
 def _ranked_by_day(
     bronze: DataFrame, closes: DataFrame, order: Sequence[Column], **running: Column
 ) -> DataFrame:
-    """Rank the `closes` of `bronze`, spreading days over several tasks if any is too large for one."""
+    """Rank the `closes` of `bronze`, spreading days over tasks if any is too large for one."""
     return ranked(closes, order, ["day"], running, split=bool(busy_keys(bronze, ingestion_day())))
 
 
@@ -139,7 +139,8 @@ def price_index(bronze: DataFrame, n: int = TOP_SIZE) -> DataFrame:
         .groupBy("day")
         .agg(F.sort_array(F.collect_list(F.when(F.col("market_cap") > 0, holding))).alias("basket"))
     )
-    held = baskets.select("day", F.coalesce(F.lag("basket").over(calendar()), F.array()).alias("held"))
+    previous_basket = F.lag("basket").over(calendar())
+    held = baskets.select("day", F.coalesce(previous_basket, F.array()).alias("held"))
 
     def is_priced(member: Column) -> Column:
         return member["priced_on"] == F.col("day")

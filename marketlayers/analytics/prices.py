@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlayers.functions.numbers import median_of, percent_change
 from marketlayers.functions.times import (
     DAY,
+    HOUR,
     SECOND,
     dates_between,
     floor_micros,
@@ -27,7 +28,7 @@ from marketlayers.operators.series import (
     observations,
 )
 from marketlayers.operators.sliding import trailing_extremes
-from marketlayers.operators.timeline import Timeline, following, greatest_before
+from marketlayers.operators.timeline import Timeline, following, of_earlier
 from marketlayers.runtime import staged
 
 # Coins trade on every day of the year.
@@ -59,8 +60,10 @@ def candles(bronze: DataFrame) -> DataFrame:
     )
     periods = {"day": F.col("day"), "week": week_start("day"), "month": F.trunc("day", "month")}
     grains = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
+    # A coin's days are brought together once, before they are tripled.
     return (
-        days.select("*", F.explode(grains).alias("grain", "period_start"))
+        days.repartition("id")
+        .select("*", F.explode(grains).alias("grain", "period_start"))
         .groupBy("id", "grain", "period_start")
         .agg(
             *candle_prices("day", "open_price", "high_price", "low_price", "close_price"),
@@ -100,8 +103,9 @@ def rolling_statistics(bronze: DataFrame) -> DataFrame:
 
 def trailing_range(bronze: DataFrame, hours: int = 24) -> DataFrame:
     """Every observed price with the high and low of the `hours` up to it, and record highs."""
-    ranges = trailing_extremes(observations(bronze), "id", "observed_at", "price", hours)
-    return ranges.select(
+    timeline, record = coin_timeline(bronze), of_earlier(F.max, F.col("price"))
+    prices = timeline.scan(observations(bronze), {"earlier_high": record})
+    return trailing_extremes(prices, timeline, "price", hours * HOUR).select(
         "id",
         "observed_at",
         "price",
@@ -158,8 +162,8 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
     price, time = F.col("price"), F.col("observed_at")
     earliness = (-F.unix_micros(time)).alias("earliness")
     peaks = {
-        "peak": greatest_before(F.struct(price, earliness)),
-        "last_at_peak": greatest_before(F.struct(price, time)),
+        "peak": of_earlier(F.max, F.struct(price, earliness)),
+        "last_at_peak": of_earlier(F.max, F.struct(price, time)),
     }
     fell = price < F.col("peak.price")
     trough = F.struct(
@@ -196,7 +200,8 @@ def volume_surges(
         # The minimum rules out most days without a sort.
         .where((F.size("history") >= min_history) & (volume >= factor * F.array_min("history")))
         .withColumn("history", F.sort_array("history"))
-        .withColumns({"usual_volume": median_of(F.col("history")), "history_days": F.size("history")})
+        .withColumn("usual_volume", median_of(F.col("history")))
+        .withColumn("history_days", F.size("history"))
         .where(volume >= factor * usual)
         .select("id", "day", volume, usual, "history_days", (volume / usual).alias("surge_ratio"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlayers.functions.times import parse_iso, seconds_between
@@ -69,11 +69,12 @@ def predict_delistings(bronze: DataFrame, folds: int = 3) -> Evaluated:
         "delisting-features",
     )
     examples, fold = days.where(~is_test_day(days)), F.col("fold")
-    held_out = (
-        F.when(fold == n, fit_probability(examples.where(fold != n), list(features), "delisted_soon"))
-        for n in range(folds)
-    )
-    probability = F.coalesce(*held_out).alias("probability")
+
+    def held_out(n: int) -> Column:
+        others = examples.where(fold != n)
+        return F.when(fold == n, fit_probability(others, list(features), "delisted_soon"))
+
+    probability = F.coalesce(*map(held_out, range(folds))).alias("probability")
     predictions = examples.select("id", "day", "delisted_soon", probability)
     quality = {"area_under_roc": area_under_roc(predictions, "delisted_soon")}
     log.info("delistings of held-out coins: %s", quality)

@@ -66,7 +66,7 @@ def fit_value(train: DataFrame, features: Sequence[str], target: Column) -> Colu
 
 
 def fit_probability(train: DataFrame, features: Sequence[str], outcome: str) -> Column:
-    """A logistic estimate of the chance of `outcome`; even odds if there is nothing to learn from."""
+    """A logistic estimate of the chance of `outcome`; even odds with nothing to learn from."""
     if train.isEmpty():
         return F.lit(0.5)
     examples = train.select(as_vector(features), F.col(outcome).cast("double").alias("label"))
@@ -75,7 +75,7 @@ def fit_probability(train: DataFrame, features: Sequence[str], outcome: str) ->
 
 
 def area_under_roc(predictions: DataFrame, outcome: str) -> float | None:
-    """How well `probability` ranks the rows with the outcome first; None unless both kinds occur."""
+    """How well `probability` ranks the rows with the outcome first; None without both kinds."""
     scored = predictions.select("probability", F.col(outcome).cast("double").alias("label"))
     if scored.select("label").distinct().count() < 2:
         return None

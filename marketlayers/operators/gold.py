@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.numbers import exact_sum
 from marketlayers.operators.ranking import by_market_cap, top_n
+from marketlayers.operators.silver import blank_dropped
 from marketlayers.schema import CHANGE_24H, SUMMARY, require_columns
 
 TOP_SIZE = 20
@@ -67,6 +68,11 @@ def market_stats(
     return rows.groupBy(*by).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
+def snapshot_stats(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`market_stats` straight from bronze in one scan, with a row for every `by` key in it."""
+    return market_stats(blank_dropped(bronze, by), by)
+
+
 def build_gold(
     silver: DataFrame,
     n: int = TOP_SIZE,

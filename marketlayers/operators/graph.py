@@ -8,24 +8,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlayers.operators.skew import join_totals
 from marketlayers.runtime import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every linked `node` with its component's smallest node as `root`; roots have no row.
 
+    Most nodes of a large group hang on a single smaller one. These leaves sit out the passes
+    that untangle the rest, and then follow their neighbour to its root.
+    """
+    downwards = edges.where(F.col("id_a") != F.col("id_b")).select(
+        F.greatest("id_a", "id_b").alias("node"), F.least("id_a", "id_b").alias("root")
+    )
+    links = staged(downwards.distinct(), "links")
+    inner = staged(_inner_nodes(links), "inner-nodes")
+    if inner.isEmpty():
+        return links
+    stars = _as_stars(links.join(inner, "node", "left_semi"))
+    leaves = links.join(inner, "node", "left_anti").join(stars.toDF("root", "top"), "root", "left")
+    return stars.unionByName(leaves.select("node", F.coalesce("top", "root").alias("root")))
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Rewire links until every node points straight at its component's smallest one.
+
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). Long chains shrink geometrically, and as each step is a minimum and a
     join, no task gathers a node's neighbours. Each pass is written out to cut its lineage.
     """
-    links = edges.where(F.col("id_a") != F.col("id_b")).select(
-        F.greatest("id_a", "id_b").alias("node"), F.least("id_a", "id_b").alias("root")
-    )
-    while True:
-        links = staged(links.distinct(), "links")
-        if _only_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    while not _inner_nodes(links).isEmpty():
+        links = staged(_small_star(_large_star(links)).distinct(), "links")
+    return links
 
 
 def _least_neighbours(links: DataFrame, called: str) -> DataFrame:
@@ -34,7 +48,7 @@ def _least_neighbours(links: DataFrame, called: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
-    return links.join(_least_neighbours(links, "root"), "root", "left").select(
+    return join_totals(links, _least_neighbours(links, "root"), ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
@@ -42,16 +56,16 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_neighbours(links, "node"), "node").select(
+    return join_totals(links, _least_neighbours(links, "node"), ["node"]).select(
         moved.alias("node"), F.col("least").alias("root")
     )
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a root takes part in no other link."""
-    ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "vertex"))
-    uses = ends.groupBy("vertex").agg(F.count("*").alias("links"), F.min("end").alias("end"))
-    return uses.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that point at a root and take part in another link too. Stars have none."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "node"))
+    uses = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("end").alias("end"))
+    return uses.where((F.col("end") == 0) & (F.col("links") > 1)).select("node")
 
 
 def _without_cycles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,8 @@ def stamp_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows of the good responses, not stored."""
-    return bronze.build_bronze(_fetched_coins(spark, data_dir), F.col("fetched_at"), ["response_id"])
+    coins = _fetched_coins(spark, data_dir)
+    return bronze.build_bronze(coins, F.col("fetched_at"), ["response_id"])
 
 
 def add_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +129,7 @@ def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market statistics of each snapshot, not stored."""
-    quotes = BRONZE_QUOTES.read(spark, data_dir)
-    return gold.market_stats(silver.build_silver(quotes), _EACH, snapshots=quotes)
+    return gold.snapshot_stats(BRONZE_QUOTES.read(spark, data_dir), _EACH)
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:

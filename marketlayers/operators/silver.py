@@ -95,6 +95,21 @@ def _drop_reason(bronze: DataFrame) -> Column:
     )
 
 
+def reaches_silver(bronze: DataFrame) -> Column:
+    """Whether cleaning keeps a bronze row."""
+    return _drop_reason(bronze).isNull()
+
+
+def blank_dropped(bronze: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Silver's id, price, market cap and change, all null in the rows that cleaning would drop.
+
+    Aggregates skip those nulls, yet a `by` key that loses every row keeps its group.
+    """
+    figures = ("id", "current_price", "market_cap", CHANGE_24H)
+    typed = blank_nans(cast_numerics(bronze.withColumn("_kept", reaches_silver(bronze))))
+    return typed.select(*by, *(F.when(F.col("_kept"), F.col(c)).alias(c) for c in figures))
+
+
 def dropped_quotes(bronze: DataFrame) -> DataFrame:
     """The bronze rows that do not reach silver, unchanged, with the first rule they break."""
     return bronze.withColumn("reason", _drop_reason(bronze)).where(F.col("reason").isNotNull())

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.functions.vectors import to_matrix, used_positions
+from marketlayers.operators.skew import join_totals
 from marketlayers.runtime import staged
 
 _WORDS = range(8)
@@ -80,7 +81,7 @@ def _candidates(
         .where(F.col("count") > 1)
         .select("band", "bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
-    tiled = members.join(shared, ["band", "bucket"])
+    tiled = join_totals(members, shared, ["band", "bucket"])
     own_tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
 
     def side(this: str, other: str, partners: Column) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Finding the keys whose rows are too many for one task."""
+"""Finding and joining the keys whose rows are too many for one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,14 @@ def busy_keys(rows: DataFrame, key: Column | str) -> list:
     )
     total = sum(found.rows for found in largest)
     return [found.key for found in largest if found.rows * blocks >= total]
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with an aggregate over the same key, so that a busy key can be split.
+
+    Adaptive execution splits a join's busy keys only if both sides come straight from a shuffle.
+    An aggregate would be joined where it lies, so its few rows are moved once more.
+    """
+    return rows.join(totals.hint("rebalance"), list(on), how)

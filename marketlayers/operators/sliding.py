@@ -2,71 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlayers.functions.frames import before
-from marketlayers.functions.times import HOUR, floor_micros, shifted
-
-_HOUR = "_hour"
+from marketlayers.functions.times import floor_micros, shifted
+from marketlayers.operators.timeline import Timeline, of_earlier, of_later
 
 
-def trailing_extremes(df: DataFrame, key: str, time: str, value: str, hours: int) -> DataFrame:
-    """For each row, `high`, `low` and `rows` of its key over (time - hours, time].
+def trailing_extremes(df: DataFrame, timeline: Timeline, value: str, span: int) -> DataFrame:
+    """Add `high`, `low` and `rows` of each row's key over the `span` microseconds up to the row.
 
-    `earlier_high` is the greatest value before the row in the key's whole history. There may be
-    one row per key and time.
+    There may be one row per key and time, and `value` may not be null.
 
-    A sliding frame would aggregate the window afresh for every row. Instead the window is put
-    together from three parts, each found in linear time: the row's own hour so far, the whole
-    hours before it, and the rest of the hour in which the window opens. For that last part, every
-    row is copied forward to the moment at which it leaves the window.
+    A sliding frame would aggregate the window afresh for every row. Instead, time is cut into
+    periods as long as the window (van Herk, 1992), so that a window is its own period so far and
+    the rest of the period before. To find that rest, every row is repeated at the moment at which
+    it leaves the window: the rest is the rows that are still to leave in this period.
     """
-    rows = df.select(key, time, F.col(value).alias("_own"))
-    leaving = df.select(key, shifted(time, hours * HOUR).alias(time), F.col(value).alias("_old"))
-    hour = floor_micros(time, HOUR).alias(_HOUR)
-
-    across = Window.partitionBy(key).orderBy(_HOUR)
-    whole_hours = across.rangeBetween(-(hours - 1) * HOUR - 1, -1)
-    context = (
-        rows.groupBy(key, hour)
-        .agg(F.max("_own").alias("high"), F.min("_own").alias("low"), F.count("*").alias("rows"))
-        .select(
-            key,
-            _HOUR,
-            F.max("high").over(whole_hours).alias("_high"),
-            F.min("low").over(whole_hours).alias("_low"),
-            F.coalesce(F.sum("rows").over(whole_hours), F.lit(0)).alias("_rows"),
-            F.max("high").over(before(across)).alias("_record"),
-        )
+    time, enters = timeline.time, F.col("_enters")
+    events = (
+        df.withColumn("_enters", F.explode(F.lit([False, True])))
+        .withColumn(time, F.when(enters, F.col(time)).otherwise(shifted(time, span)))
+        .withColumn("_period", floor_micros(time, span))
     )
-
-    # The context row has no time, so it comes first in its hour.
-    block = Window.partitionBy(key, _HOUR)
-    earlier = before(block.orderBy(F.asc_nulls_first(time)))
-    not_left_yet = before(block.orderBy(F.desc(time), F.asc_nulls_first("_old")))
-
-    def parts(aggregate: Callable[[str], Column], whole: str) -> list[Column]:
-        return [
-            aggregate("_own").over(earlier),
-            F.max(whole).over(earlier),
-            aggregate("_old").over(not_left_yet),
-        ]
-
+    entering, leaving = F.when(enters, F.col(value)), F.when(~enters, F.col(value))
+    parts = {
+        "_high_so_far": of_earlier(F.max, entering),
+        "_low_so_far": of_earlier(F.min, entering),
+        "_rows_so_far": of_earlier(F.sum, enters.cast("long")),
+        "_high_rest": of_later(F.max, leaving),
+        "_low_rest": of_later(F.min, leaving),
+        "_rows_rest": of_later(F.sum, (~enters).cast("long")),
+    }
     return (
-        rows.unionByName(leaving, allowMissingColumns=True)
-        .select("*", hour)
-        .unionByName(context, allowMissingColumns=True)
+        timeline.with_copies(span)
+        .scan(events, parts, then_by=["_enters"], within=["_period"])
+        .where(enters)
         .select(
-            key,
-            time,
-            F.col("_own").alias(value),
-            F.greatest("_own", *parts(F.max, "_high")).alias("high"),
-            F.least("_own", *parts(F.min, "_low")).alias("low"),
-            sum(parts(F.count, "_rows"), F.lit(1)).alias("rows"),
-            F.max(F.coalesce("_own", "_record")).over(earlier).alias("earlier_high"),
+            *df.columns,
+            F.greatest(value, "_high_so_far", "_high_rest").alias("high"),
+            F.least(value, "_low_so_far", "_low_rest").alias("low"),
+            (1 + F.zeroifnull("_rows_so_far") + F.zeroifnull("_rows_rest")).alias("rows"),
         )
-        .where(F.col(value).isNotNull())
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,11 +33,13 @@ class Scan:
 
     `summarise` reduces a block, given the value and the time of the rows that have one. `look`
     is the window expression over a named column, and serves for rows and for summaries alike.
+    Its window runs from the last row to the first if `backwards` is set.
     """
 
     value: Column
     summarise: Callable[[Column, Column], Column]
     look: Callable[[str, WindowSpec], Column]
+    backwards: bool = False
 
 
 def previous(value: Column) -> Scan:
@@ -50,9 +52,14 @@ def following(value: Column) -> Scan:
     return Scan(value, F.min_by, lambda name, w: F.expr(f"lead(`{name}`) IGNORE NULLS").over(w))
 
 
-def greatest_before(value: Column) -> Scan:
-    """The greatest value before a row."""
-    return Scan(value, lambda v, _: F.max(v), lambda name, w: F.max(name).over(before(w)))
+def of_earlier(aggregate: Aggregate, value: Column) -> Scan:
+    """The minimum, maximum or sum of the values before a row."""
+    return Scan(value, lambda v, _: aggregate(v), lambda name, w: aggregate(name).over(before(w)))
+
+
+def of_later(aggregate: Aggregate, value: Column) -> Scan:
+    """The minimum, maximum or sum of the values after a row."""
+    return replace(of_earlier(aggregate, value), backwards=True)
 
 
 @dataclass(frozen=True)
@@ -79,16 +86,31 @@ class Timeline:
         cuts = moments.approxQuantile("micros", shares, relativeError=0.1 / blocks)
         return cls(key, time, busy, sorted({int(cut) for cut in cuts}))
 
+    def with_copies(self, micros: int) -> Timeline:
+        """The timeline for these rows together with copies that are moved by `micros`."""
+        return replace(self, cuts=sorted({*self.cuts, *(cut + micros for cut in self.cuts)}))
+
     def scan(
-        self, df: DataFrame, scans: Mapping[str, Scan], then_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        scans: Mapping[str, Scan],
+        then_by: Sequence[str] = (),
+        within: Sequence[str] = (),
     ) -> DataFrame:
         """Add a column for each of `scans`, taking each key's rows in time order.
 
-        At most one row of a key and time may have a value; `then_by` orders the rows of one time.
+        `then_by` orders the rows of one time, of which at most one may have a value for
+        `previous` or `following`. A row sees only the rows that equal it in the `within` columns.
         """
-
-        def looks(window: WindowSpec) -> dict[str, Column]:
-            return {name: scan.look(name, window) for name, scan in scans.items()}
+        series = [self.key, *within]
+
+        def looks(group: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+            forwards = Window.partitionBy(*group).orderBy(*order)
+            backwards = Window.partitionBy(*group).orderBy(*map(F.desc, order))
+            return {
+                name: scan.look(name, backwards if scan.backwards else forwards)
+                for name, scan in scans.items()
+            }
 
         def summary(name: str) -> Column:
             valued_at = F.when(F.col(name).isNotNull(), F.col(self.time))
@@ -96,22 +118,21 @@ class Timeline:
 
         rows = df.withColumns({name: scan.value for name, scan in scans.items()})
         if not self.busy:
-            return rows.withColumns(looks(Window.partitionBy(self.key).orderBy(self.time, *then_by)))
+            return rows.withColumns(looks(series, [self.time, *then_by]))
 
         # What the other blocks contribute is placed in a block as an extra row at each end.
         edges = (
             self._in_blocks(rows.where(self._is_busy()))
-            .groupBy(self.key, _BLOCK)
+            .groupBy(*series, _BLOCK)
             .agg(*map(summary, scans))
-            .withColumns(looks(self._across_blocks()))
+            .withColumns(looks(series, [_BLOCK]))
             .withColumn(_EDGE, F.explode(F.lit([-1, 1])))
         )
-        within = Window.partitionBy(self.key, _BLOCK).orderBy(_EDGE, self.time, *then_by)
         return (
             self._in_blocks(rows)
             .withColumn(_EDGE, F.lit(0))
             .unionByName(edges, allowMissingColumns=True)
-            .withColumns(looks(within))
+            .withColumns(looks([*series, _BLOCK], [_EDGE, self.time, *then_by]))
             .where(F.col(_EDGE) == 0)
             .drop(_BLOCK, _EDGE)
         )
@@ -162,9 +183,6 @@ class Timeline:
     def _is_busy(self) -> Column:
         return F.col(self.key).isin(*self.busy)
 
-    def _across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(_BLOCK)
-
     def _in_blocks(self, df: DataFrame) -> DataFrame:
         """Number the blocks of the busy keys. Any other key is one block."""
         splits = [-math.inf, *self.cuts, math.inf]
@@ -198,7 +216,7 @@ class Timeline:
             F.max("run").alias("pieces"),
             F.min("started_at").alias("started_at"),
         )
-        across = self._across_blocks()
+        across = Window.partitionBy(self.key).orderBy(_BLOCK)
         continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
         earlier_pieces = F.sum("pieces").over(so_far(across)) - F.col("pieces")
         context = blocks.withColumn("continues", continues).select(

@@ -14,8 +14,8 @@ from marketlayers.schema import SNAPSHOT
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
 
-# About 256 MB of compressed bronze.
-ROWS_PER_FILE = 5_000_000
+# About 100 MB of compressed bronze, so that a file is one task's worth to its readers.
+ROWS_PER_FILE = 2_000_000
 
 
 class CompactionMismatchError(RuntimeError):

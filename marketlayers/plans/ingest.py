@@ -60,5 +60,5 @@ def store_checked(checked: DataFrame, lake: Lake) -> IngestReport:
         log.warning("failed responses are in %s: %s", lake.failed_responses.path, report.failures)
     if report.responses:
         lake.bronze.insert_new(response_quotes(checked), ["response_id"])
-    log.info("%d quotes of %d responses are in %s", report.quotes, report.responses, report.location)
+    log.info("%s has %d quotes of %d responses", report.location, report.quotes, report.responses)
     return report

@@ -14,13 +14,14 @@ from marketlayers.schema import SNAPSHOT, SNAPSHOT_KEY, STATISTICS
 from marketlayers.sources.lake import Lake
 
 
-def _stacked(layers: Mapping[str, DataFrame]) -> DataFrame:
+def stacked(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Several layers as one table, so that one aggregation measures them all without joins."""
     labelled = (rows.withColumn("layer", F.lit(name)) for name, rows in layers.items())
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def _row_count(layer: str) -> Column:
+def row_count(layer: str) -> Column:
+    """The aggregate that counts one layer of `stacked`."""
     return F.count_if(F.col("layer") == layer).alias(f"{layer}_rows")
 
 
@@ -29,9 +30,9 @@ def per_snapshot(lake: Lake) -> DataFrame:
     counted = {"bronze": lake.bronze, "silver": lake.silver, "top20": lake.top20}
     layers = {name: table.read().select(*SNAPSHOT_KEY) for name, table in counted.items()}
     return (
-        _stacked({**layers, "market_stats": lake.market_stats.read()})
+        stacked({**layers, "market_stats": lake.market_stats.read()})
         .groupBy("response_id", ingested_at().alias("fetched_at"))
-        .agg(*map(_row_count, counted), *(F.max(name).alias(name) for name in STATISTICS.names))
+        .agg(*map(row_count, counted), *(F.max(name).alias(name) for name in STATISTICS.names))
     )
 
 
@@ -43,7 +44,7 @@ def per_day(lake: Lake) -> DataFrame:
         "market_stats": lake.market_stats.read().select(SNAPSHOT),
     }
     return (
-        _stacked(layers)
+        stacked(layers)
         .groupBy(ingestion_day().alias("day"))
-        .agg(*map(_row_count, layers), exact_sum("market_cap").alias("top20_market_cap"))
+        .agg(*map(row_count, layers), exact_sum("market_cap").alias("top20_market_cap"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlayers.functions.times import Moment
 from marketlayers.operators.bronze import conform, snapshots_of, with_snapshot_key
 from marketlayers.operators.gold import build_gold, market_stats
-from marketlayers.operators.keys import matching
+from marketlayers.operators.keys import matching, not_matching
 from marketlayers.operators.revisions import QUOTE_KEY, apply_revisions, latest_revisions
 from marketlayers.operators.silver import build_silver
 from marketlayers.runtime import staged
@@ -57,13 +57,17 @@ def restate_gold(deliveries: DataFrame, bronze: DataFrame, lake: Lake) -> DataFr
     touched = _log_deliveries(deliveries, lake).select(SNAPSHOT).distinct()
     revisions = staged(_stored_revisions(touched, lake), "revisions")
     snapshots = snapshots_of(revisions)
-    fetched = matching(with_snapshot_key(bronze), snapshots)
 
-    revised = build_silver(apply_revisions(fetched, revisions))
-    silver = staged(revised.select(*SNAPSHOT_KEY, "id", *SUMMARY.names), "revised")
-    lake.write_gold(build_gold(silver, by=SNAPSHOT_KEY, snapshots=snapshots))
+    def gold_input(rows: DataFrame) -> DataFrame:
+        return build_silver(rows).select(*SNAPSHOT_KEY, "id", *SUMMARY.names)
 
-    before = market_stats(build_silver(fetched), SNAPSHOT_KEY, snapshots).select(
+    # Bronze is read once; both gold tables and the earlier figures come from this extract.
+    fetched = staged(gold_input(matching(with_snapshot_key(bronze), snapshots)), "touched")
+    untouched = not_matching(fetched, revisions.select(*QUOTE_KEY))
+    revised = untouched.unionByName(gold_input(revisions))
+    lake.write_gold(build_gold(revised, by=SNAPSHOT_KEY, snapshots=snapshots), snapshots)
+
+    before = market_stats(fetched, SNAPSHOT_KEY, snapshots).select(
         F.struct(*SNAPSHOT_KEY).alias("key"),
         F.col("total_coins").alias("previous_total_coins"),
         F.col("total_market_cap").alias("previous_total_market_cap"),

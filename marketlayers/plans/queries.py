@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlayers.operators.bronze import snapshots_of
 from marketlayers.operators.responses import check_responses, response_quotes
 from marketlayers.plans import current_quotes, inventory, late_quotes, refresh, transform
+from marketlayers.plans.catch_up import catch_up
 from marketlayers.plans.compaction import compact, compaction_summary
 from marketlayers.plans.dashboard import Dashboard
 from marketlayers.plans.ingest import ingest
@@ -94,8 +95,8 @@ def backfill_gold_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the layers hold per day after one run that stops before gold and one that finishes."""
     lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
-    transform.catch_up(bronze, lake, silver_only=True)
-    transform.catch_up(bronze, lake)
+    catch_up(bronze, lake, silver_only=True)
+    catch_up(bronze, lake)
     return inventory.per_day(lake)
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.times import Moment
 from marketlayers.operators.bronze import stamp_ingestion
+from marketlayers.plans.catch_up import catch_up
 from marketlayers.plans.ingest import ingest
-from marketlayers.plans.transform import catch_up
 from marketlayers.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def _step(name: str, steps: list[Step]) -> Iterator[None]:
 
 
 def refresh_layers(responses: DataFrame, lake: Lake, at: Moment = None) -> list[Step]:
-    """Ingest `responses`, then transform what has no gold yet on the days of their fetches.
+    """Ingest `responses`, then transform what is outstanding on the days of their fetches.
 
     Other days are not opened, so a run costs the same however long the history is.
     """

@@ -1,4 +1,4 @@
-"""Bronze into silver and gold: for chosen snapshots, or for all that are outstanding."""
+"""Chosen bronze snapshots into stored silver and gold."""
 
 from __future__ import annotations
 
@@ -8,20 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketlayers.functions.times import Moment
-from marketlayers.operators.bronze import snapshots_of, with_snapshot_key
-from marketlayers.operators.gold import Gold, build_gold
-from marketlayers.operators.keys import matching, not_matching
+from marketlayers.functions.times import Moment, ingestion_day
+from marketlayers.operators.gold import Gold, build_top, snapshot_stats
 from marketlayers.operators.silver import MEASURES, build_silver, layer_row_counts
 from marketlayers.operators.views import preview
 from marketlayers.plans.late_quotes import with_stored_revisions
-from marketlayers.runtime import cached, staged
+from marketlayers.runtime import cached
 from marketlayers.schema import SNAPSHOT, SNAPSHOT_KEY, require_columns
 from marketlayers.sources.lake import Lake, NoBronzeError
 
 log = logging.getLogger(__name__)
 
-_NEEDED = (SNAPSHOT, "id", "symbol", "name", *MEASURES, "last_updated")
+NEEDED = (SNAPSHOT, "id", "symbol", "name", *MEASURES, "last_updated")
+
+# So many of the last uploads are looked up by id before the whole listing is joined.
+RECENT_UPLOADS = 100
+
+# A file with fewer rows than this, about 25 MB, is worth a shuffle to avoid.
+_SMALL_FILE_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,19 +42,27 @@ class SnapshotReport:
     top_preview: list[Row]
 
 
-def last_uploaded_snapshot(bronze: DataFrame, objects: DataFrame) -> str:
+def last_uploaded_snapshot(
+    bronze: DataFrame, objects: DataFrame, recent: int = RECENT_UPLOADS
+) -> str:
     """The newest snapshot in the bronze file that was uploaded last.
 
     Old files get uploaded again, so this need not be the newest snapshot of all. Listed files
-    without rows are passed over.
+    without rows are passed over. The ids of the `recent` uploads reach the scan as a filter, and
+    only if all of these are empty is bronze joined with the listing.
     """
     require_columns(bronze, ["object_id", SNAPSHOT], "finding the last upload")
     files = objects.where(F.col("object_key").startswith("bronze/"))
-    contents = files.join(bronze.select("object_id", SNAPSHOT).distinct(), "object_id")
-    last = contents.orderBy(F.desc("last_modified"), "object_key", F.desc(SNAPSHOT)).first()
+    last_first = [F.desc("last_modified"), F.asc("object_key")]
+    contents = bronze.groupBy("object_id").agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+
+    ids = [file.object_id for file in files.orderBy(*last_first).take(recent)]
+    found = contents.where(F.col("object_id").isin(ids)).collect()
+    last = min(found, key=lambda file: ids.index(file.object_id), default=None)
+    last = last or files.join(contents, "object_id").orderBy(*last_first).first()
     if last is None:
         raise NoBronzeError("no listed bronze file holds any rows; ingest responses first")
-    log.info("the last bronze upload is %s", last.object_key)
+    log.info("the last bronze upload, object %d, holds snapshot %s", last.object_id, last[SNAPSHOT])
     return last[SNAPSHOT]
 
 
@@ -62,22 +74,45 @@ def newest_snapshot(bronze: DataFrame) -> DataFrame:
 
 def gold_of(bronze: DataFrame, lake: Lake) -> Gold:
     """Gold for every snapshot in `bronze`, without storing silver on the way."""
-    require_columns(bronze, _NEEDED, "the transform")
+    require_columns(bronze, NEEDED, "the transform")
     revised = with_stored_revisions(bronze, lake)
-    return build_gold(build_silver(revised), by=SNAPSHOT_KEY, snapshots=revised)
+    top = build_top(build_silver(revised), by=SNAPSHOT_KEY)
+    return Gold(top, snapshot_stats(revised, SNAPSHOT_KEY))
 
 
 def store_silver(bronze: DataFrame, lake: Lake, at: Moment = None) -> RowCounts:
     """Clean whole snapshots into stored silver, replacing what earlier runs stored for them."""
-    require_columns(bronze, _NEEDED, "the transform")
+    require_columns(bronze, NEEDED, "the transform")
     revised = with_stored_revisions(bronze, lake)
-    location = lake.write_silver(build_silver(revised, at), snapshots=bronze)
-    counted = layer_row_counts(revised).first()
-    counts = RowCounts(counted.bronze_rows, counted.silver_rows)
+    counts, lies_by_day = measure_bronze(revised)
+    location = lake.write_silver(build_silver(revised, at), bronze, shuffle=not lies_by_day)
     log.info("%d of %d bronze rows are in %s", counts.silver_rows, counts.bronze_rows, location)
     return counts
 
 
+def measure_bronze(bronze: DataFrame) -> tuple[RowCounts, bool]:
+    """The row counts, and whether bronze lies by day well enough to be cleaned without a shuffle.
+
+    Each task then writes a file for each day that it reads. That pays if there are tasks enough
+    for the cluster and the files come out large, or not many more than the days.
+    """
+    placed = bronze.withColumns({"_task": F.spark_partition_id(), "_day": ingestion_day()})
+    found = (
+        layer_row_counts(placed, ["_task", "_day"])
+        .agg(
+            F.zeroifnull(F.sum("bronze_rows")).alias("bronze_rows"),
+            F.zeroifnull(F.sum("silver_rows")).alias("silver_rows"),
+            F.count("*").alias("files"),
+            F.approx_count_distinct("_task", rsd=0.15).alias("tasks"),
+            F.approx_count_distinct("_day", rsd=0.15).alias("days"),
+        )
+        .first()
+    )
+    parallel = 2 * found.tasks >= bronze.sparkSession.sparkContext.defaultParallelism
+    few_files = found.files <= 2 * found.days + found.silver_rows / _SMALL_FILE_ROWS
+    return RowCounts(found.bronze_rows, found.silver_rows), parallel and few_files
+
+
 def transform(bronze: DataFrame, lake: Lake, at: Moment = None) -> RowCounts:
     """Replace silver and gold of the snapshots in `bronze`; other snapshots keep their rows."""
     counts = store_silver(bronze, lake, at)
@@ -89,7 +124,7 @@ def transform_snapshot(
     bronze: DataFrame, snapshot: str, lake: Lake, at: Moment = None
 ) -> SnapshotReport:
     """Transform the rows stamped `snapshot`, and preview what went in and what came out."""
-    require_columns(bronze, _NEEDED, "the transform")
+    require_columns(bronze, NEEDED, "the transform")
     with cached(bronze.where(F.col(SNAPSHOT) == snapshot)) as rows:
         bronze_preview = preview(rows).collect()
         if not bronze_preview:
@@ -100,31 +135,3 @@ def transform_snapshot(
     for title, shown in (("bronze", report.bronze_preview), ("the top 20", report.top_preview)):
         log.info("%s starts with:\n%s", title, "\n".join(map(str, shown)))
     return report
-
-
-def catch_up(bronze: DataFrame, lake: Lake, at: Moment = None, silver_only: bool = False) -> int:
-    """Transform every snapshot that is not finished, and return how many there were.
-
-    What is outstanding follows from the stored tables alone: a snapshot is finished once it has
-    its row of market statistics. Within each earlier layer, a snapshot that was stored whole is
-    left alone and one that was stored in part is replaced. So a run may stop anywhere, and
-    `silver_only` stops one on purpose before gold.
-    """
-    require_columns(bronze, _NEEDED, "the transform")
-    finished = lake.market_stats.read_around(bronze).select(*SNAPSHOT_KEY)
-    pending = staged(not_matching(snapshots_of(bronze), finished), "pending")
-    outstanding = pending.count()
-    log.info("%d snapshots are outstanding", outstanding)
-    if not outstanding:
-        return 0
-
-    # A first backfill has nothing to leave out, which saves it a join over all rows.
-    if lake.market_stats.exists():
-        bronze = matching(with_snapshot_key(bronze), pending)
-    lake.silver.complete(build_silver(with_stored_revisions(bronze, lake), at), SNAPSHOT_KEY)
-    if not silver_only:
-        silver = matching(lake.silver.read_around(pending), pending)
-        gold = build_gold(silver, by=SNAPSHOT_KEY, snapshots=pending)
-        lake.top20.complete(gold.top, SNAPSHOT_KEY)
-        lake.market_stats.append(gold.stats)
-    return outstanding

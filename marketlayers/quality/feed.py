@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from marketlayers.functions.numbers import nan_to_null
 from marketlayers.functions.times import (
@@ -88,20 +89,18 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     """Per day and payload column: missing values, exact distinct values and extremes."""
     # Longs have a slot of their own, since distinct ones can be the same double.
     slots = {"text": STRING, "number": DOUBLE, "whole": LONG}
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(
-                (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
-                for slot, kind in slots.items()
-            ),
+
+    def cell(field: StructField) -> Column:
+        filled = (
+            (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
+            for slot, kind in slots.items()
         )
-        for field in PAYLOAD
-    ]
+        return F.struct(F.lit(field.name).alias("column_name"), *filled)
+
     values = (
         blank_nans(conform(bronze, by=[SNAPSHOT]))
         .withColumn("day", ingestion_day())
-        .select("day", F.inline(F.array(*cells)))
+        .select("day", F.inline(F.array(*map(cell, PAYLOAD))))
         .groupBy("day", "column_name", *slots)
         .count()
     )

@@ -83,7 +83,8 @@ def missing_layer_days(objects: DataFrame) -> DataFrame:
 
 def _filed_under(time: str) -> Column:
     parts = date_parts(iso_text(time)).values()
-    return F.col("object_key").startswith(F.format_string("bronze/year=%s/month=%s/day=%s/", *parts))
+    folder = F.format_string("bronze/year=%s/month=%s/day=%s/", *parts)
+    return F.col("object_key").startswith(folder)
 
 
 def reconcile_bronze(bronze: DataFrame, objects: DataFrame) -> DataFrame:

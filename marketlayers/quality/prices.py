@@ -58,6 +58,7 @@ def reported_change_audit(bronze: DataFrame, max_difference: float = 1.0) -> Dat
     computed = percent_change(F.col("price"), baseline["price"])
     return (
         coin_timeline(bronze)
+        .with_copies(-DAY)
         .as_of(a_day_earlier, quotes.drop("change_24h"))
         .where(nearest <= HOUR)
         .select(

@@ -29,8 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/marketlayers/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder, below a folder named after the application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/marketlayers/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -46,6 +47,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's rough guess at the size of `df`, from its files. It errs upwards and runs no job."""
+    return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the actions inside the block. Lost blocks are rebuilt from lineage."""

@@ -72,22 +72,26 @@ class Lake:
         self.bronze.replace(snapshots_of(bronze), bronze)
         return self.bronze.path
 
-    def write_silver(self, silver: DataFrame, snapshots: DataFrame | None = None) -> str:
+    def write_silver(
+        self, silver: DataFrame, snapshots: DataFrame | None = None, shuffle: bool = True
+    ) -> str:
         """Store whole cleaned snapshots and return the location.
 
         Name the `snapshots` if some of them may have lost every row.
         """
-        self.silver.replace(snapshots_of(silver if snapshots is None else snapshots), silver)
+        keys = snapshots_of(silver if snapshots is None else snapshots)
+        self.silver.replace(keys, silver, shuffle)
         return self.silver.path
 
-    def write_gold(self, gold: Gold) -> str:
+    def write_gold(self, gold: Gold, snapshots: DataFrame | None = None) -> str:
         """Store both gold tables and return the location.
 
         The statistics go last and have a row for every snapshot, so they mark it as finished.
+        Naming the `snapshots` saves deriving them from there.
         """
-        snapshots = snapshots_of(gold.stats)
-        self.top20.replace(snapshots, gold.top)
-        self.market_stats.replace(snapshots, gold.stats)
+        keys = snapshots_of(gold.stats if snapshots is None else snapshots)
+        self.top20.replace(keys, gold.top)
+        self.market_stats.replace(keys, gold.stats)
         return f"{self.root}/gold"
 
     def read_latest_bronze(self) -> DataFrame:

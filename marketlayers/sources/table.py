@@ -8,7 +8,7 @@ partition overwrite. One writer at a time is assumed.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from marketlayers.functions.times import date_parts, utc_date
 from marketlayers.operators.bronze import conform
 from marketlayers.operators.keys import matching, not_matching
-from marketlayers.runtime import cached, settings, staged
+from marketlayers.runtime import cached, estimated_bytes, settings
 from marketlayers.schema import SNAPSHOT
 
 # A layout names a table's folder levels and derives each from a row.
@@ -26,12 +26,7 @@ Layout = Callable[[], dict[str, Column]]
 
 COIN_BUCKETS = 16
 
-# Rebalancing needs adaptive execution, which Spark turns off inside stateful streams. The low
-# minimum keeps a small write to many folders from creating all its files in one task.
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
+_MEGABYTE = 1024**2
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -60,8 +55,27 @@ def by_coin() -> dict[str, Column]:
     return {"bucket": F.pmod(F.xxhash64("id"), F.lit(COIN_BUCKETS)).cast("string")}
 
 
+def _write_settings(rows: DataFrame) -> dict[str, str]:
+    """Adaptive execution, which rebalancing needs, tuned so that a small write uses all cores.
+
+    A large write keeps the session's task size. Under it, a small write would create the files of
+    all its folders in one task, or leave its one large folder unsplit.
+    """
+    values = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    task_bytes = estimated_bytes(rows) // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+    if task_bytes < 64 * _MEGABYTE:
+        task_bytes = max(task_bytes, 4 * _MEGABYTE)
+        values["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(task_bytes)
+    return values
+
+
 @dataclass(frozen=True)
 class Table:
+    """The Parquet files under `path`, filed by `layout` and each sorted by `sort_by`."""
+
     spark: SparkSession
     path: str
     schema: StructType
@@ -73,21 +87,20 @@ class Table:
 
     def folders(self) -> list[str]:
         """The stored partition folders in order, relative to the table: one per day or bucket."""
-        depth = len(self.layout())
-        paths = (status.getPath().toString() for status in self._folder_statuses())
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return self._relative(status.getPath().toString() for status in self._folder_statuses())
+
+    def folder_name(self) -> Column:
+        """The partition folder in which a row belongs."""
+        parts = (F.concat(F.lit(f"{level}="), value) for level, value in self.layout().items())
+        return F.concat_ws("/", *parts)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders in which `rows` belong."""
-        parts = (F.concat(F.lit(f"{level}="), value) for level, value in self.layout().items())
-        return sorted(row[0] for row in rows.select(F.concat_ws("/", *parts)).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.folder_name()).distinct().collect())
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given folders. A table never written is empty."""
-        if folders is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            paths = [f"{self.path}/{name}" for name in sorted(set(folders) & set(self.folders()))]
+        paths = self._paths(folders)
         if not paths:
             return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -100,8 +113,9 @@ class Table:
         """The stored rows of the folders in which `rows` belong."""
         return self.read(self.folders_of(rows)) if self.exists() else self._empty()
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add `rows`. Turn `shuffle` off only if each of their tasks holds few folders."""
+        self._write(rows, "append", shuffle)
 
     def overwrite_folders(self, rows: DataFrame) -> None:
         """Make `rows` the content of the folders in which they belong; others stay as they are."""
@@ -109,39 +123,61 @@ class Table:
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet."""
-        self.append(not_matching(rows, self.read_around(rows).select(*key).distinct()))
+        self.append(self.unstored(rows, key))
+
+    def unstored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored yet. `rows` are read several times, so cache them.
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows stored under `keys`. A key without rows ends up with none."""
+        The stored keys are cut down to those of `rows` first. For a small batch, a large table
+        is then only scanned and not shuffled.
+        """
         if not self.exists():
-            self.append(rows)
-            return
-        with cached(keys.distinct()) as distinct_keys:
-            touched = self.folders_of(distinct_keys)
-            stored = self.read(touched)
-            if matching(stored, distinct_keys).isEmpty():
-                self.append(rows)
-                return
-            result = not_matching(stored, distinct_keys).unionByName(conform(rows, self.schema))
-            emptied = set(touched).intersection(self.folders()) - set(self.folders_of(result))
-            self.overwrite_folders(result)
-        # A dynamic overwrite skips the folders for which it has no rows.
-        for folder in sorted(emptied):
+            return rows
+        stored = matching(self.read_around(rows).select(*key), rows.select(*key).distinct())
+        return not_matching(rows, stored.distinct())
+
+    def replace(self, keys: DataFrame, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make `rows` the only rows stored under `keys`. A key without rows ends up with none.
+
+        If none of the keys is stored, this is an `append` and no file is rewritten.
+        """
+        if self.exists():
+            with cached(keys.distinct()) as distinct_keys:
+                touched = self.folders_of(distinct_keys)
+                stored = self.read(touched)
+                if not matching(stored, distinct_keys).isEmpty():
+                    kept = not_matching(stored, distinct_keys)
+                    old_files = set(stored.inputFiles())
+                    self.overwrite_folders(kept.unionByName(conform(rows, self.schema)))
+                    self._empty_skipped(touched, old_files)
+                    return
+        self.append(rows, shuffle)
+
+    def withdraw(self, keys: DataFrame) -> None:
+        """Leave no rows under `keys`."""
+        self.replace(keys, self._empty())
+
+    def _empty_skipped(self, folders: Collection[str], old_files: set[str]) -> None:
+        """An overwrite skips a folder for which it has no rows, which keeps its old files."""
+        skipped = old_files.intersection(self.read(folders).inputFiles())
+        for folder in self._relative({file.rpartition("/")[0] for file in skipped}):
             self._empty().write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def complete(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store the keys of `rows` that are absent or were only partly written."""
-        if not self.exists():
-            self.append(rows)
-            return
-        with cached(rows.groupBy(*key).count()) as expected:
-            stored = self.read_around(expected).groupBy(*key).count()
-            unfinished = staged(not_matching(expected, stored).select(*key), "unfinished")
-        if not unfinished.isEmpty():
-            self.replace(unfinished, matching(rows, unfinished))
+    def _paths(self, folders: Collection[str] | None) -> list[str]:
+        if folders is None:
+            return [self.path] if self.exists() else []
+        stored = self.folders()
+        wanted = sorted(set(folders).intersection(stored))
+        if wanted and wanted == stored:
+            return [self.path]
+        return [f"{self.path}/{name}" for name in wanted]
+
+    def _relative(self, folders: Iterable[str]) -> list[str]:
+        depth = len(self.layout())
+        return sorted("/".join(folder.split("/")[-depth:]) for folder in folders)
 
     def _folder_statuses(self) -> Sequence:
-        """The partition folders as Hadoop lists them, which works for any store that Spark reads."""
+        """The partition folders as Hadoop lists them, on any store that Spark can read."""
         levels = "/".join(f"{level}=*" for level in self.layout())
         pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, levels)
         store = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
@@ -150,14 +186,13 @@ class Table:
     def _empty(self) -> DataFrame:
         return conform(self.spark.range(0).select(), self.schema).limit(0)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Gather each folder's rows into few files, splitting a large folder over many tasks."""
+    def _write(self, rows: DataFrame, mode: str, shuffle: bool = True) -> None:
+        """The shuffle gathers a small folder's rows in one task and splits a large folder."""
         levels = self.layout()
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
+        with settings(rows.sparkSession, _write_settings(rows)):
+            filed = conform(rows, self.schema).withColumns(levels)
             (
-                conform(rows, self.schema)
-                .withColumns(levels)
-                .hint("rebalance", *levels)
+                (filed.hint("rebalance", *levels) if shuffle else filed)
                 .sortWithinPartitions(*levels, *self.sort_by)
                 .write.mode(mode)
                 .option("partitionOverwriteMode", "dynamic")

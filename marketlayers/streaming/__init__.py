@@ -1,8 +1,8 @@
 """Jobs that keep tables current as responses, bronze files and storage notices arrive.
 
 Files can land days late, so no job drops a row for being late. What a job must remember for that
-is kept in Spark's state store where it is small: a row per coin, snapshot or file. Where it would
-be a row per quote, it is kept in a dated table, of which a batch reads only the days it touches.
+is kept in Spark's state store where it is a row per coin or file. Where it is a row per snapshot or
+quote, it is kept in a dated table, of which a batch reads only the days that it touches.
 
 Every `start_*` function returns the running query. Without `interval` the query works off what
 has arrived and stops; started again on the same lake, it goes on where it left off.

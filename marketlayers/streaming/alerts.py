@@ -49,7 +49,9 @@ def price_jumps(observed: DataFrame) -> DataFrame:
     )
 
 
-def start_price_alerts(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_price_alerts(
+    bronze: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Append each price jump once. `bronze` must deliver whole snapshots in time order.
 
     Each coin's last price is kept in a table, since per-key state would send all of the leading

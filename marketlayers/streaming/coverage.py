@@ -73,7 +73,7 @@ def start_coverage(bronze: DataFrame, lake: Lake, interval: str | None = None) -
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as seen:
-            new = not_matching(seen, _sightings(lake).read_around(seen))
+            new = _sightings(lake).unstored(seen, _SIGHTING.names)
             sessions = _sessions(lake).read_around(seen)
             counted = sessions.where(F.col("batch_id") == batch_id).select("id")
             pieces = not_matching(_pieces(new, batch_id), counted)

@@ -1,4 +1,4 @@
-"""Bronze, silver and gold, kept current."""
+"""Bronze, silver and the top 20, kept current."""
 
 from __future__ import annotations
 
@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.functions.times import DAY
-from marketlayers.operators.bronze import with_snapshot_key
-from marketlayers.operators.gold import TOP_SIZE, market_stats
+from marketlayers.operators.gold import TOP_SIZE
 from marketlayers.operators.ranking import by_market_cap, top_n
 from marketlayers.operators.responses import response_quotes
 from marketlayers.operators.series import usable_quotes
 from marketlayers.operators.silver import build_silver
 from marketlayers.plans.ingest import check_distinct, store_checked
 from marketlayers.runtime import cached
-from marketlayers.schema import DOUBLE, INT, LONG, SNAPSHOT_KEY, STRING, TIMESTAMP, record
+from marketlayers.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
 from marketlayers.streaming.runner import start
@@ -45,24 +44,6 @@ def start_ingest(responses: DataFrame, lake: Lake, interval: str | None = None)
     return start(responses.writeStream.foreachBatch(store), lake, "ingest", interval)
 
 
-def start_market_stats(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Update a snapshot's stored statistics whenever more of its rows arrive."""
-    rows = with_snapshot_key(bronze)
-    stats = market_stats(build_silver(rows), SNAPSHOT_KEY, snapshots=rows)
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as changed:
-            live_market_stats(lake).replace(changed.select(*SNAPSHOT_KEY), changed)
-
-    writer = stats.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, lake, "market_stats", interval)
-
-
-def live_market_stats(lake: Lake) -> Table:
-    """The streamed statistics. They are kept apart from those that mark a snapshot as finished."""
-    return lake.table("gold/live/market_stats", lake.market_stats.schema)
-
-
 def _newest_quotes(bronze: DataFrame) -> DataFrame:
     """Each coin's newest quote, then by highest price, highest cap and smallest ticker."""
     # The minimum of this struct is that quote; `~cap` reverses the order without overflow.

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlayers.functions.times import ingested_at
-from marketlayers.schema import PAYLOAD
+from marketlayers.schema import PAYLOAD, SNAPSHOT, STATISTICS
 from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, MARKET_RESPONSES
 from marketlayers.sources.lake import Lake
-from marketlayers.streaming import alerts, coverage, layers, updates, uploads
+from marketlayers.streaming import alerts, coverage, layers, statistics, updates, uploads
 
 
 def stream_responses_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def stream_responses_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's market statistics, kept current as its files arrive."""
     lake = Lake.scratch(spark)
-    layers.start_market_stats(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
-    return layers.live_market_stats(lake).read().drop("response_id")
+    statistics.start_market_stats(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
+    return statistics.live_market_stats(lake).read().select(SNAPSHOT, *STATISTICS.names)
 
 
 def stream_live_top20(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def hourly_candles(lake: Lake) -> Table:
 
 
 def quotes_set_aside(lake: Lake) -> Table:
-    """The quotes that entered no candle. A folder per batch lets a repeated batch replace itself."""
+    """The quotes that entered no candle. With a folder per batch, a repeat replaces itself."""
     columns = record(BRONZE, reason=STRING, batch_id=LONG)
     return lake.table("candles/set_aside", columns, lambda: {"batch": F.col("batch_id")})
 
@@ -51,7 +51,7 @@ def _candle_updates(lake: Lake) -> Table:
 
 
 def _timed_quotes(bronze: DataFrame, hours: int) -> DataFrame:
-    """Usable quotes with `updated_at`, and a `reason` if that is not within `hours` of the fetch."""
+    """Usable quotes with `updated_at`, and a `reason` unless it is within `hours` of the fetch."""
     age = micros_between("updated_at", "observed_at")
     reason = F.when(F.abs(age) <= hours * HOUR, None).otherwise(
         F.when(age > 0, "too_late").when(age < 0, "in_the_future").otherwise("no_update_time")
@@ -64,10 +64,6 @@ def _timed_quotes(bronze: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def _distinct_updates(timed: DataFrame) -> DataFrame:
-    return timed.where(F.col("reason").isNull()).select(*_UPDATE.names).distinct()
-
-
 def start_distinct_updates(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
@@ -86,6 +82,10 @@ def _hour_start() -> Column:
     return F.timestamp_micros(floor_micros("updated_at", HOUR)).alias("hour_start")
 
 
+def _highest_prices(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy("id", "updated_at").agg(F.max("current_price").alias("current_price"))
+
+
 def start_hourly_candles(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
@@ -99,15 +99,14 @@ def start_hourly_candles(
     def store(batch: DataFrame, batch_id: int) -> None:
         aside = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
         quotes_set_aside(lake).overwrite_folders(aside)
-        with cached(_distinct_updates(batch).select("*", _hour_start())) as updates:
-            hours = updates.select("id", "hour_start").distinct()
-            earlier = _candle_updates(lake).read_around(updates).select("*", _hour_start())
+        with cached(_highest_prices(batch.where(F.col("reason").isNull()))) as updates:
+            hours = updates.select("id", _hour_start()).distinct()
+            stored = _candle_updates(lake).read_around(updates).select("*", _hour_start())
+            earlier = matching(stored, hours).drop("hour_start")
             candles = (
-                updates.unionByName(matching(earlier, hours))
-                .groupBy("id", "hour_start", "updated_at")
-                .agg(F.max("current_price").alias("price"))
-                .groupBy("id", "hour_start")
-                .agg(*candle_prices("updated_at", "price"), F.count("*").alias("updates"))
+                _highest_prices(updates.unionByName(earlier))
+                .groupBy("id", _hour_start())
+                .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
             )
             hourly_candles(lake).replace(hours, candles)
             _candle_updates(lake).insert_new(updates, _UPDATE.names)

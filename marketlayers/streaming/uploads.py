@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +31,12 @@ def _path(lake: Lake) -> str:
     return f"{lake.root}/upload_delays"
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
+
+
 def start_upload_delays(
     bronze: DataFrame,
     notices: DataFrame,
@@ -40,13 +49,14 @@ def start_upload_delays(
     The state holds a row per file. By default it is kept, so that any order of arrival gives the
     same result; `max_lateness`, like "14 days", lets older state go and ignores later arrivals.
     """
-    rows = bronze.select("object_id", SNAPSHOT, ingested_at().alias("fetched_at"))
+    # A stream removes repeats only after its shuffle, which would send a huge file to one task.
+    rows = bronze.select("object_id", SNAPSHOT)
+    rows = rows.mapInArrow(_without_repeats, rows.schema).withColumn("fetched_at", ingested_at())
     notices = notices.select(F.col("object_id").alias("listed_id"), "object_key", "last_modified")
     if max_lateness:
         rows = rows.withWatermark("fetched_at", max_lateness)
         notices = notices.withWatermark("last_modified", max_lateness)
-    # A stream has no partial deduplication, so a huge file is first reduced per input split.
-    files = rows.withColumn("split", F.spark_partition_id()).distinct().drop("split").distinct()
+    files = rows.distinct()
 
     # The range tells Spark when state can go. It has a day to spare for changes of the clock.
     fetched_at = F.col("fetched_at")

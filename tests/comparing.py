@@ -23,7 +23,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return pa.table(database.sql(statement))
 
 
