@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlayers.analytics import coins, correlation, lookups, market, prices, trends
+from marketlayers.analytics import coins, correlation, lookups, market, prices, splits, trends
 from marketlayers.sources.inputs import BRONZE_QUOTES, PRICE_LOOKUPS
 from marketlayers.sources.lake import Lake
 
@@ -34,6 +34,11 @@ def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.filled_daily_prices(BRONZE_QUOTES.read(spark, data_dir))
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close in today's units, with the days on which a coin was split."""
+    return splits.split_adjusted_prices(BRONZE_QUOTES.read(spark, data_dir))
+
+
 def time_weighted_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's daily mean price, weighted by how long each price held."""
     return prices.time_weighted_daily_price(BRONZE_QUOTES.read(spark, data_dir))

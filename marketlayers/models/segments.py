@@ -33,19 +33,21 @@ def behaviour(bronze: DataFrame) -> DataFrame:
 
 
 def _standardised(coins: DataFrame) -> list[Column]:
-    """The features at mean 0 and variance 1. One that varies only by rounding error becomes 0."""
+    """The features at mean 0 and variance 1, without those that vary only by rounding error."""
     moments = coins.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     return [
-        (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(FEATURES, moments)
+        if spread is not None and spread > 1e-12
     ]
 
 
 def cluster_coins(bronze: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Each coin's behaviour with its k-means `cluster`, in which all features weigh the same."""
     coins = staged(behaviour(bronze), "behaviour")
-    if coins.isEmpty():
+    features = _standardised(coins)
+    if not features:
         return coins.withColumn("cluster", F.lit(0))
-    points = coins.select("*", as_vector(_standardised(coins)))
+    points = coins.select("*", as_vector(features))
     search = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster")
     return search.fit(points).transform(points).drop("features")

@@ -16,7 +16,7 @@ def latest_revisions(deliveries: DataFrame) -> DataFrame:
     """The last delivery for each snapshot and coin. One without a coin id revises nothing."""
     newest_first = [F.desc("delivered_at"), F.desc("delivery_id")]
     named = deliveries.where(F.col("id").isNotNull())
-    return top_n(named, 1, newest_first, QUOTE_KEY).drop("position", "delivered_at")
+    return top_n(named, 1, newest_first, QUOTE_KEY).drop("position")
 
 
 def apply_revisions(bronze: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlayers.functions.times import date_parts, dates_between, ingested_at, iso_text
+from marketlayers.functions.times import (
+    date_parts,
+    dates_between,
+    ingested_at,
+    iso_text,
+    seconds_between,
+)
 from marketlayers.operators.series import calendar
+from marketlayers.operators.timeline import Timeline
 
 # The keys of each layer's data files, in the order in which a run writes the layers.
 _DATE = r"year=(?!0000)(\d{4})/month=(\d{2})/day=(\d{2})"
@@ -81,6 +88,30 @@ def missing_layer_days(objects: DataFrame) -> DataFrame:
     )
 
 
+def publication_delays(objects: DataFrame) -> DataFrame:
+    """Per day, how long bronze files waited from their upload until the next gold top 20.
+
+    The dashboard cannot show a fetch any sooner. `waiting_files` have no later gold yet.
+    """
+    store, layer = F.lit("lake").alias("store"), F.col("layer")
+    files = data_files(objects).select(store, "layer", "day", "last_modified")
+    uploads = files.where(layer == "bronze").groupBy("store", "day", "last_modified").count()
+    publications = files.where(layer == "top20").select("store", "last_modified").distinct()
+    wait, count = seconds_between("last_modified", "later.last_modified"), F.col("count")
+    published = F.sum(F.when(wait.isNotNull(), count))
+    return (
+        Timeline.of(objects.select(store, "last_modified"), "store", "last_modified")
+        .as_of(uploads, publications)
+        .groupBy("day")
+        .agg(
+            F.sum(count).alias("bronze_files"),
+            (F.sum(count) - F.zeroifnull(published)).alias("waiting_files"),
+            (F.sum(wait * count) / published).alias("mean_wait_seconds"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )
+
+
 def _filed_under(time: str) -> Column:
     parts = date_parts(iso_text(time)).values()
     folder = F.format_string("bronze/year=%s/month=%s/day=%s/", *parts)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlayers.quality import feed, listing, prices
-from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, MARKET_RESPONSES
+from marketlayers.quality import deliveries, feed, fetches, listing, prices
+from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, LATE_QUOTES, MARKET_RESPONSES
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,22 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.schema_drift(MARKET_RESPONSES.read(spark, data_dir))
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken stretch of failed fetches, and when the feed recovered."""
+    return fetches.feed_outages(MARKET_RESPONSES.read(spark, data_dir))
+
+
+def unanswered_coin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coins that were polled by id but left out of a good response."""
+    return fetches.unanswered_coins(MARKET_RESPONSES.read(spark, data_dir))
+
+
+def late_quote_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the quotes that merging the late ones would insert, update or delete."""
+    late = LATE_QUOTES.read(spark, data_dir)
+    return deliveries.late_quote_effects(late, BRONZE_QUOTES.read(spark, data_dir))
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values and extremes per day and payload column."""
     return feed.column_profile(BRONZE_QUOTES.read(spark, data_dir))
@@ -43,6 +59,11 @@ def missing_layer_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.missing_layer_days(LAKE_OBJECTS.read(spark, data_dir))
 
 
+def gold_publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long uploaded bronze files waited for the next gold top 20."""
+    return listing.publication_delays(LAKE_OBJECTS.read(spark, data_dir))
+
+
 def reconcile_bronze_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze files that vanished, hold no rows or lie in the wrong date folder."""
     objects = LAKE_OBJECTS.read(spark, data_dir)

@@ -111,6 +111,20 @@ silver AS (
     WHERE current_price > 0 AND market_cap IS NOT NULL
 ),
 
+text_silver AS (
+    SELECT q.* REPLACE (
+               upper(symbol) AS symbol, price.as_double AS current_price, cap.as_long AS market_cap,
+               volume.as_long AS total_volume, daily.as_double AS price_change_percentage_24h,
+               updated_at AS last_updated)
+    FROM text_quotes q
+    JOIN numbers price ON price.text = q.current_price
+    LEFT JOIN numbers cap ON cap.text = q.market_cap
+    LEFT JOIN numbers volume ON volume.text = q.total_volume
+    LEFT JOIN numbers daily ON daily.text = q.price_change_percentage_24h
+    LEFT JOIN update_times ON update_times.text = q.last_updated
+    WHERE price.as_double > 0 AND q.market_cap IS NOT NULL
+),
+
 unrounded_top20 AS (
     SELECT ingestion_timestamp,
            (row_number() OVER (
@@ -125,8 +139,8 @@ unrounded_top20 AS (
 -- Rounding goes through the shortest decimal text, so that 1.005 is a half.
 top20 AS (
     SELECT * REPLACE (
-        round(current_price::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS current_price,
-        round(price_change_percentage_24h::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE
+        round(current_price::VARCHAR::DECIMAL(38, 19), 2)::DOUBLE AS current_price,
+        round(price_change_percentage_24h::VARCHAR::DECIMAL(38, 19), 2)::DOUBLE
             AS price_change_percentage_24h)
     FROM unrounded_top20
 ),

@@ -1,6 +1,6 @@
 SELECT (row_number() OVER (ORDER BY market_cap DESC, id))::INT AS position, id,
        upper(symbol) AS symbol,
-       round(current_price::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS current_price,
+       round(current_price::VARCHAR::DECIMAL(38, 19), 2)::DOUBLE AS current_price,
        market_cap, observed_at AS quoted_at
 FROM (
     FROM usable

@@ -68,6 +68,8 @@ def start_upload_delays(
         .withColumn("delay_seconds", seconds_between(fetched_at, "last_modified"))
         .where((delay > REFRESH_SECONDS) & (delay <= MAX_DELAY_DAYS * 86_400))
         .select(*_DELAY.names)
+        # A notice may come twice. Removing its repeats here keeps state only for delayed files.
+        .distinct()
     )
     writer = delayed.writeStream.format("parquet").option("path", _path(lake))
     return start(writer, lake, "upload_delays", interval)
