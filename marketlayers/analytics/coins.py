@@ -9,8 +9,10 @@ from marketlayers.functions.frames import throughout
 from marketlayers.functions.times import ingested_at, week_start
 from marketlayers.operators.graph import connected_components
 from marketlayers.operators.ranking import by_market_cap, top_n
-from marketlayers.operators.series import calendar, coin_timeline, usable_quotes
+from marketlayers.operators.runs import runs
+from marketlayers.operators.series import calendar, usable_quotes
 from marketlayers.operators.skew import join_totals
+from marketlayers.operators.timeline import Timeline
 from marketlayers.runtime import staged
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_coin
@@ -46,13 +48,8 @@ def symbol_collisions(bronze: DataFrame) -> DataFrame:
 def label_history(bronze: DataFrame) -> DataFrame:
     """Each coin's tickers and names with their periods of validity, whatever its figures were."""
     label = F.struct(F.upper("symbol").alias("symbol"), "name")
-    labels = (
-        bronze.dropna(subset=["id", "symbol", "name"])
-        .groupBy("id", ingested_at().alias("observed_at"))
-        .agg(F.min(label).alias("label"))
-    )
-    versions = coin_timeline(bronze).runs(labels, "label")
-    return versions.select(
+    named = bronze.dropna(subset=["id", "symbol", "name"]).withColumn("observed_at", ingested_at())
+    return runs(Timeline.of(named, "id", "observed_at", label=F.min(label)), "label").select(
         "id",
         F.col("run").cast("int").alias("version"),
         "label.*",

@@ -8,33 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.functions.times import ingested_at, utc_date, week_start
-from marketlayers.operators.ranking import by_market_cap, top_n
+from marketlayers.operators.as_of import as_of_join
 from marketlayers.operators.silver import build_silver
-from marketlayers.operators.timeline import Timeline
 
 
 def prices_as_of(lookups: DataFrame, bronze: DataFrame) -> DataFrame:
     """Answer each request with the price known when it was asked; null if there was none.
 
     A request must match the upper-cased ticker as written. Where coins share it in a snapshot,
-    the largest answers. Requests for one ticker in one instant are answered once.
+    the largest answers, then the one with the smallest id, then the one with the highest price.
     """
-    named = F.col("symbol").isNotNull()
-    quotes = build_silver(bronze).where(named).withColumn("at", ingested_at())
-    largest = top_n(quotes, 1, [*by_market_cap("id"), F.desc("current_price")], ["symbol", "at"])
-    questions = lookups.where(named).select("symbol", F.col("asked_at").alias("at"))
-    answers = (
-        Timeline.of(questions.union(quotes.select("symbol", "at")), "symbol", "at")
-        .as_of(questions.distinct(), largest.select("symbol", "at", "id", "current_price"))
-        .select("symbol", F.col("at").alias("asked_at"), "earlier")
+    # The least of these structs is that coin; `~cap` reverses the order without overflow.
+    quote = F.struct(
+        F.bitwise_not("market_cap").alias("cap"),
+        F.isnull("id").alias("unnamed"),
+        "id",
+        (-F.col("current_price")).alias("price"),
+        F.col("asked_at").alias("quoted_at"),
     )
-    return lookups.join(answers, ["symbol", "asked_at"], "left").select(
+    quotes = build_silver(bronze).withColumn("asked_at", ingested_at()).withColumn("fact", quote)
+    return as_of_join(lookups, quotes, "symbol", "asked_at").select(
         "lookup_id",
         "symbol",
         "asked_at",
-        "earlier.id",
-        "earlier.current_price",
-        F.col("earlier.at").alias("quoted_at"),
+        "fact.id",
+        (-F.col("fact.price")).alias("current_price"),
+        "fact.quoted_at",
     )
 
 

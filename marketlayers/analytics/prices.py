@@ -19,16 +19,19 @@ from marketlayers.functions.times import (
     week_start,
 )
 from marketlayers.operators.ranking import greatest_per
+from marketlayers.operators.runs import runs
 from marketlayers.operators.series import (
     coin_days,
-    coin_timeline,
     daily_closes,
     daily_volumes,
     log_return,
     observations,
+    price_timeline,
+    usable_quotes,
 )
+from marketlayers.operators.skew import join_totals
 from marketlayers.operators.sliding import trailing_extremes
-from marketlayers.operators.timeline import Timeline, following, of_earlier
+from marketlayers.operators.timeline import following, of_earlier
 from marketlayers.runtime import staged
 
 # Coins trade on every day of the year.
@@ -103,9 +106,9 @@ def rolling_statistics(bronze: DataFrame) -> DataFrame:
 
 def trailing_range(bronze: DataFrame, hours: int = 24) -> DataFrame:
     """Every observed price with the high and low of the `hours` up to it, and record highs."""
-    timeline, record = coin_timeline(bronze), of_earlier(F.max, F.col("price"))
-    prices = timeline.scan(observations(bronze), {"earlier_high": record})
-    return trailing_extremes(prices, timeline, "price", hours * HOUR).select(
+    record = of_earlier(F.max, F.col("price"))
+    prices = price_timeline(usable_quotes(bronze)).scan(earlier_high=record)
+    return trailing_extremes(prices, "price", hours * HOUR).select(
         "id",
         "observed_at",
         "price",
@@ -134,8 +137,9 @@ def time_weighted_daily_price(bronze: DataFrame) -> DataFrame:
     A price holds until the next one, for 24 hours at most, and so falls on at most two days.
     """
     held = (
-        coin_timeline(bronze)
-        .scan(observations(bronze), {"until": following(F.col("observed_at"))})
+        price_timeline(usable_quotes(bronze))
+        .scan(until=following(F.col("observed_at")))
+        .rows()
         .where(F.col("until").isNotNull())
     )
     start = F.unix_micros("observed_at")
@@ -161,10 +165,6 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
     """
     price, time = F.col("price"), F.col("observed_at")
     earliness = (-F.unix_micros(time)).alias("earliness")
-    peaks = {
-        "peak": of_earlier(F.max, F.struct(price, earliness)),
-        "last_at_peak": of_earlier(F.max, F.struct(price, time)),
-    }
     fell = price < F.col("peak.price")
     trough = F.struct(
         (1 - price / F.col("peak.price")).alias("drawdown"),
@@ -175,8 +175,12 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
         price.alias("trough_price"),
     )
     falls = (
-        coin_timeline(bronze)
-        .scan(observations(bronze), peaks)
+        price_timeline(usable_quotes(bronze))
+        .scan(
+            peak=of_earlier(F.max, F.struct(price, earliness)),
+            last_at_peak=of_earlier(F.max, F.struct(price, time)),
+        )
+        .rows()
         .groupBy("id", F.col("last_at_peak.observed_at").alias("fall"))
         .agg(F.max(F.when(fell, trough)).alias("trough"), F.max(F.when(~fell, time)).alias("ended"))
     )
@@ -219,12 +223,9 @@ def dollar_peg_breaks(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("prices"), F.count_if(price.between(*ON_PEG)).alias("on_peg"))
         .where((F.col("prices") >= 10) & (10 * F.col("on_peg") >= 7 * F.col("prices")))
     )
-    watched = seen.join(pegged, "id", "left_semi").withColumn("off_peg", ~price.between(*NEAR_PEG))
+    watched = price_timeline(seen).with_columns(off_peg=~price.between(*NEAR_PEG))
     extremes = {"lowest_price": (F.min, price), "highest_price": (F.max, price)}
-    return (
-        Timeline.of(seen, "id", "observed_at")
-        .runs(watched, "off_peg", extremes)
-        .where("off_peg")
-        .withColumnRenamed("next_at", "recovered_at")
-        .select("id", "started_at", "recovered_at", "observations", *extremes)
+    episodes = runs(watched, "off_peg", **extremes).where("off_peg")
+    return join_totals(episodes, pegged, ["id"], "left_semi").select(
+        "id", "started_at", F.col("next_at").alias("recovered_at"), "observations", *extremes
     )

@@ -36,9 +36,9 @@ def observations(bronze: DataFrame) -> DataFrame:
     return usable_quotes(bronze).groupBy("id", "observed_at").agg(F.max("price").alias("price"))
 
 
-def coin_timeline(bronze: DataFrame) -> Timeline:
-    """The timeline on which to put the `observations` of the same rows in order."""
-    return Timeline.of(bronze.withColumn("observed_at", ingested_at()), "id", "observed_at")
+def price_timeline(quotes: DataFrame) -> Timeline:
+    """Each coin's `observations` in time order, from usable quotes."""
+    return Timeline.of(quotes, "id", "observed_at", price=F.max("price"))
 
 
 def daily_closes(bronze: DataFrame, *figures: str) -> DataFrame:

@@ -23,24 +23,23 @@ def block_count(spark: SparkSession) -> int:
 
 
 def busy_keys(rows: DataFrame, key: Column | str) -> list:
-    """The values of `key` that need splitting: every other one fits into a single block.
+    """The values of `key` that need splitting: those with half a task's share of all rows or more.
 
-    This reads one column and collects at most `block_count` keys, whatever the table's size.
+    Only counts are shuffled, and fewer than `block_count` keys are collected at any table size.
     """
     spark = rows.sparkSession
-    blocks = block_count(spark)
+    shares = block_count(spark) // 2
     largest = (
         rows.select(key)
         .toDF("key")
-        .where(F.col("key").isNotNull())
         .groupBy("key")
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("key").alias("rows"))
         .where(F.col("rows") > int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS))))
         .orderBy(F.desc("rows"), "key")
-        .take(blocks)
+        .take(shares)
     )
-    total = sum(found.rows for found in largest)
-    return [found.key for found in largest if found.rows * blocks >= total]
+    total = rows.count() if largest else 0
+    return [found.key for found in largest if found.rows * shares >= total]
 
 
 def join_totals(

@@ -5,41 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlayers.functions.times import floor_micros, shifted
+from marketlayers.functions.times import floor_micros
 from marketlayers.operators.timeline import Timeline, of_earlier, of_later
 
 
-def trailing_extremes(df: DataFrame, timeline: Timeline, value: str, span: int) -> DataFrame:
-    """Add `high`, `low` and `rows` of each row's key over the `span` microseconds up to the row.
-
-    There may be one row per key and time, and `value` may not be null.
+def trailing_extremes(timeline: Timeline, value: str, span: int) -> DataFrame:
+    """Every row with `high`, `low` and `rows` of its key over the `span` microseconds up to it.
 
     A sliding frame would aggregate the window afresh for every row. Instead, time is cut into
     periods as long as the window (van Herk, 1992), so that a window is its own period so far and
     the rest of the period before. To find that rest, every row is repeated at the moment at which
     it leaves the window: the rest is the rows that are still to leave in this period.
     """
-    time, enters = timeline.time, F.col("_enters")
-    events = (
-        df.withColumn("_enters", F.explode(F.lit([False, True])))
-        .withColumn(time, F.when(enters, F.col(time)).otherwise(shifted(time, span)))
-        .withColumn("_period", floor_micros(time, span))
-    )
+    enters = F.col("is_original")
     entering, leaving = F.when(enters, F.col(value)), F.when(~enters, F.col(value))
-    parts = {
-        "_high_so_far": of_earlier(F.max, entering),
-        "_low_so_far": of_earlier(F.min, entering),
-        "_rows_so_far": of_earlier(F.sum, enters.cast("long")),
-        "_high_rest": of_later(F.max, leaving),
-        "_low_rest": of_later(F.min, leaving),
-        "_rows_rest": of_later(F.sum, (~enters).cast("long")),
-    }
     return (
         timeline.with_copies(span)
-        .scan(events, parts, then_by=["_enters"], within=["_period"])
+        .with_columns(_period=floor_micros(timeline.time, span))
+        .scan(
+            within=["_period"],
+            _high_so_far=of_earlier(F.max, entering),
+            _low_so_far=of_earlier(F.min, entering),
+            _rows_so_far=of_earlier(F.sum, enters.cast("long")),
+            _high_rest=of_later(F.max, leaving),
+            _low_rest=of_later(F.min, leaving),
+            _rows_rest=of_later(F.sum, (~enters).cast("long")),
+        )
+        .rows()
         .where(enters)
         .select(
-            *df.columns,
+            *timeline.quiet.columns,
             F.greatest(value, "_high_so_far", "_high_rest").alias("high"),
             F.least(value, "_low_so_far", "_low_rest").alias("low"),
             (1 + F.zeroifnull("_rows_so_far") + F.zeroifnull("_rows_rest")).alias("rows"),

@@ -1,30 +1,34 @@
 """Ordered computations over each key's whole history, without giving a busy key to one task.
 
 The leading coin is in every fetch, so a window partitioned by coin would sort a large share of
-the data in a single task. A `Timeline` cuts the history of such a key into blocks, at quantiles
-of time, so that a burst of polls is spread out too. Each block is reduced to a summary row, the
-summaries are combined in order, and each block is then finished alone with what the other blocks
-contribute. Where the cuts fall changes only the division of work, never the result.
+the data in a single task. A `Timeline` therefore counts the keys' rows and treats two kinds apart:
+
+- A quiet key fits into a task. Its rows are shuffled once, and every later step stays in place.
+- A busy key is reduced before its shuffle and cut into blocks at quantiles of time, so that a
+  burst of polls is spread out too. Each block is summarised in one row, the summaries are
+  combined in order, and each block is then finished alone with what the others contribute.
+
+Which keys are busy and where the cuts fall changes only the division of work, never the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlayers.functions.frames import before, so_far
+from marketlayers.functions.frames import before
+from marketlayers.functions.times import shifted
 from marketlayers.operators.skew import block_count, busy_keys
 
-_BLOCK = "_block"
+BLOCK = "_block"
 _EDGE = "_edge"
 
 Aggregate = Callable[[Column | str], Column]
-Measures = Mapping[str, tuple[Aggregate, Column]]
 
 
 @dataclass(frozen=True)
@@ -43,12 +47,12 @@ class Scan:
 
 
 def previous(value: Column) -> Scan:
-    """The nearest non-null value before a row."""
+    """The nearest non-null value before a row. A key may have only one value at a time."""
     return Scan(value, F.max_by, lambda name, w: F.expr(f"lag(`{name}`) IGNORE NULLS").over(w))
 
 
 def following(value: Column) -> Scan:
-    """The nearest non-null value after a row."""
+    """The nearest non-null value after a row. A key may have only one value at a time."""
     return Scan(value, F.min_by, lambda name, w: F.expr(f"lead(`{name}`) IGNORE NULLS").over(w))
 
 
@@ -64,49 +68,63 @@ def of_later(aggregate: Aggregate, value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The `key` and `time` columns of a history, neither ever null, and how to divide its work.
+    """Rows in the order of `time` and then `ties` within each `key`; none of these is ever null.
 
-    The rows of the `busy` keys are cut at `cuts`, in microseconds since the epoch.
+    `quiet` holds the rows of the keys that fit into a task. `busy` holds the others, if there are
+    any, which are cut at `cuts`, in microseconds since the epoch.
     """
 
     key: str
     time: str
-    busy: Sequence[str] = ()
+    quiet: DataFrame
+    busy: DataFrame | None = None
     cuts: Sequence[int] = ()
+    ties: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, time: str) -> Timeline:
-        """Measure `rows`. They may be the raw rows from which the history is yet to be reduced."""
-        busy = busy_keys(rows, key)
-        if not busy:
-            return cls(key, time)
+    def of(cls, rows: DataFrame, key: str, time: str, **figures: Column) -> Timeline:
+        """Reduce `rows` to one per key and time, with the aggregates named in `figures`."""
+
+        def reduced(part: DataFrame) -> DataFrame:
+            return part.groupBy(key, time).agg(*(f.alias(name) for name, f in figures.items()))
+
+        keys = busy_keys(rows, key)
+        if not keys:
+            return cls(key, time, reduced(rows.repartition(key)))
+
+        is_busy = F.col(key).isin(keys)
+        quiet, busy = rows.where(~is_busy).repartition(key), rows.where(is_busy)
         blocks = block_count(rows.sparkSession)
-        shares = [n / blocks for n in range(1, blocks)]
-        moments = rows.where(F.col(key).isin(busy)).select(F.unix_micros(time).alias("micros"))
-        cuts = moments.approxQuantile("micros", shares, relativeError=0.1 / blocks)
-        return cls(key, time, busy, sorted({int(cut) for cut in cuts}))
+        cuts = busy.select(F.unix_micros(time).alias("micros")).approxQuantile(
+            "micros", [n / blocks for n in range(1, blocks)], relativeError=0.1 / blocks
+        )
+        return cls(key, time, reduced(quiet), reduced(busy), sorted(set(map(int, cuts))))
+
+    def rows(self) -> DataFrame:
+        return self.quiet if self.busy is None else self.quiet.unionByName(self.busy)
+
+    def with_columns(self, **columns: Column) -> Timeline:
+        """Add or replace columns that each row computes for itself."""
+        busy = None if self.busy is None else self.busy.withColumns(columns)
+        return replace(self, quiet=self.quiet.withColumns(columns), busy=busy)
 
     def with_copies(self, micros: int) -> Timeline:
-        """The timeline for these rows together with copies that are moved by `micros`."""
-        return replace(self, cuts=sorted({*self.cuts, *(cut + micros for cut in self.cuts)}))
-
-    def scan(
-        self,
-        df: DataFrame,
-        scans: Mapping[str, Scan],
-        then_by: Sequence[str] = (),
-        within: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add a column for each of `scans`, taking each key's rows in time order.
-
-        `then_by` orders the rows of one time, of which at most one may have a value for
-        `previous` or `following`. A row sees only the rows that equal it in the `within` columns.
-        """
-        series = [self.key, *within]
+        """Repeat every row `micros` later, where it can see the rows of that moment.
 
-        def looks(group: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-            forwards = Window.partitionBy(*group).orderBy(*order)
-            backwards = Window.partitionBy(*group).orderBy(*map(F.desc, order))
+        `is_original` is false in the copy, which comes before an original of the same time.
+        """
+        time = F.when(F.col("is_original"), F.col(self.time)).otherwise(shifted(self.time, micros))
+        doubled = self.with_columns(is_original=F.explode(F.lit([False, True])))
+        cuts = sorted({*self.cuts, *(cut + micros for cut in self.cuts)})
+        return replace(doubled.with_columns(**{self.time: time}), cuts=cuts, ties=["is_original"])
+
+    def scan(self, within: Sequence[str] = (), **scans: Scan) -> Timeline:
+        """Add a column for each of `scans`. A row sees only rows with equal `within` columns."""
+        series, order = [self.key, *within], [self.time, *self.ties]
+
+        def looks(group: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
+            forwards = Window.partitionBy(*group).orderBy(*by)
+            backwards = Window.partitionBy(*group).orderBy(*map(F.desc, by))
             return {
                 name: scan.look(name, backwards if scan.backwards else forwards)
                 for name, scan in scans.items()
@@ -116,118 +134,31 @@ class Timeline:
             valued_at = F.when(F.col(name).isNotNull(), F.col(self.time))
             return scans[name].summarise(F.col(name), valued_at).alias(name)
 
-        rows = df.withColumns({name: scan.value for name, scan in scans.items()})
-        if not self.busy:
-            return rows.withColumns(looks(series, [self.time, *then_by]))
+        valued = self.with_columns(**{name: scan.value for name, scan in scans.items()})
+        quiet = valued.quiet.withColumns(looks(series, order))
+        if self.busy is None:
+            return replace(self, quiet=quiet)
 
         # What the other blocks contribute is placed in a block as an extra row at each end.
+        blocks = valued.busy_in_blocks()
         edges = (
-            self._in_blocks(rows.where(self._is_busy()))
-            .groupBy(*series, _BLOCK)
+            blocks.groupBy(*series, BLOCK)
             .agg(*map(summary, scans))
-            .withColumns(looks(series, [_BLOCK]))
+            .withColumns(looks(series, [BLOCK]))
             .withColumn(_EDGE, F.explode(F.lit([-1, 1])))
         )
-        return (
-            self._in_blocks(rows)
-            .withColumn(_EDGE, F.lit(0))
+        busy = (
+            blocks.withColumn(_EDGE, F.lit(0))
             .unionByName(edges, allowMissingColumns=True)
-            .withColumns(looks([*series, _BLOCK], [_EDGE, self.time, *then_by]))
+            .withColumns(looks([*series, BLOCK], [_EDGE, *order]))
             .where(F.col(_EDGE) == 0)
-            .drop(_BLOCK, _EDGE)
-        )
-
-    def as_of(self, probes: DataFrame, facts: DataFrame) -> DataFrame:
-        """Give each probe its key's facts next to it in time, as structs that are null if missing.
-
-        `earlier` is the latest fact at or before the probe and `later` the first one after it.
-        There may be one fact per key and time. The sides are merged in order, not paired.
-        """
-        fact = F.struct(*(name for name in facts.columns if name != self.key)).alias("_fact")
-        merged = probes.withColumn("_probe", F.lit(True)).unionByName(
-            facts.select(self.key, self.time, fact, F.lit(False).alias("_probe")),
-            allowMissingColumns=True,
+            .drop(BLOCK, _EDGE)
         )
-        neighbours = {"earlier": previous(F.col("_fact")), "later": following(F.col("_fact"))}
-        return self.scan(merged, neighbours, ["_probe"]).where("_probe").drop("_probe", "_fact")
+        return replace(self, quiet=quiet, busy=busy)
 
-    def runs(self, df: DataFrame, state: str, measures: Measures | None = None) -> DataFrame:
-        """One row per maximal stretch of a key's consecutive rows with the same non-null `state`.
-
-        `run` counts from 1 per key; `started_at`, `ended_at` and `observations` describe the
-        stretch and `next_at` is the start of the next one. `measures` adds minima, maxima or sums.
-        There may be one row per key and time.
-        """
-        measures = {
-            "started_at": (F.min, F.col(self.time)),
-            "ended_at": (F.max, F.col(self.time)),
-            "observations": (F.sum, F.lit(1)),
-            **(measures or {}),
-        }
-        if not self.busy:
-            return self._runs_within(df, [self.key], state, measures)
-
-        whole = self._runs_within(df.where(~self._is_busy()), [self.key], state, measures)
-        blocks = self._in_blocks(df.where(self._is_busy()))
-        pieces = self._runs_within(blocks, [self.key, _BLOCK], state, measures)
-        stitched = (
-            self._numbered_across_blocks(pieces, state)
-            .groupBy(self.key, "run", state)
-            .agg(
-                *(combine(name).alias(name) for name, (combine, _) in measures.items()),
-                F.max_by("next_at", "started_at").alias("next_at"),
-            )
-        )
-        return whole.unionByName(stitched)
-
-    def _is_busy(self) -> Column:
-        return F.col(self.key).isin(*self.busy)
-
-    def _in_blocks(self, df: DataFrame) -> DataFrame:
-        """Number the blocks of the busy keys. Any other key is one block."""
+    def busy_in_blocks(self) -> DataFrame:
+        """The rows of the busy keys with the number of their `BLOCK`, found by binary search."""
         splits = [-math.inf, *self.cuts, math.inf]
-        cutter = Bucketizer(splits=splits, inputCol="_micros", outputCol=_BLOCK)
-        return (
-            cutter.transform(df.withColumn("_micros", F.unix_micros(self.time)))
-            .withColumn(_BLOCK, F.when(self._is_busy(), F.col(_BLOCK).cast("int")).otherwise(0))
-            .drop("_micros")
-        )
-
-    def _runs_within(
-        self, df: DataFrame, group: Sequence[str], state: str, measures: Measures
-    ) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy(self.time)
-        starts = ~F.col(state).eqNullSafe(F.lag(state).over(in_order))
-        return (
-            df.withColumns({"_starts": starts, "next_at": F.lead(self.time).over(in_order)})
-            .withColumn("run", F.count_if("_starts").over(so_far(in_order)))
-            .groupBy(*group, "run", state)
-            .agg(
-                *(combine(value).alias(name) for name, (combine, value) in measures.items()),
-                F.max_by("next_at", self.time).alias("next_at"),
-            )
-        )
-
-    def _numbered_across_blocks(self, pieces: DataFrame, state: str) -> DataFrame:
-        """Renumber runs found per block, so that the pieces of a run that spans blocks agree."""
-        blocks = pieces.groupBy(self.key, _BLOCK).agg(
-            F.min_by(state, "run").alias("first_state"),
-            F.max_by(state, "run").alias("last_state"),
-            F.max("run").alias("pieces"),
-            F.min("started_at").alias("started_at"),
-        )
-        across = Window.partitionBy(self.key).orderBy(_BLOCK)
-        continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
-        earlier_pieces = F.sum("pieces").over(so_far(across)) - F.col("pieces")
-        context = blocks.withColumn("continues", continues).select(
-            self.key,
-            _BLOCK,
-            (earlier_pieces - F.count_if("continues").over(so_far(across))).alias("_offset"),
-            F.lead("started_at").over(across).alias("_next_block_at"),
-        )
-        return pieces.join(context, [self.key, _BLOCK]).withColumns(
-            {
-                "run": F.col("run") + F.col("_offset"),
-                "next_at": F.coalesce("next_at", "_next_block_at"),
-            }
-        )
+        cutter = Bucketizer(splits=splits, inputCol="_micros", outputCol=BLOCK)
+        timed = self.busy.withColumn("_micros", F.unix_micros(self.time))
+        return cutter.transform(timed).withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_micros")

@@ -20,6 +20,7 @@ from marketlayers.operators.bronze import conform
 from marketlayers.operators.responses import check_responses, distinct_responses
 from marketlayers.operators.series import calendar
 from marketlayers.operators.silver import blank_nans, build_silver
+from marketlayers.runtime import staged
 from marketlayers.schema import DOUBLE, LONG, PAYLOAD, SNAPSHOT, STRING
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -117,8 +118,14 @@ def column_profile(bronze: DataFrame) -> DataFrame:
 
 
 def repeated_coins(bronze: DataFrame) -> DataFrame:
-    """Coins that a snapshot holds, and gold counts, more than once. One variant means copies."""
-    variants = bronze.where(F.col("id").isNotNull()).groupBy(SNAPSHOT, *PAYLOAD.names).count()
+    """Coins that a snapshot holds, and gold counts, more than once. One variant means copies.
+
+    Hashes of the keys are counted first, so that whole rows are compared only where one repeats.
+    """
+    named = bronze.where(F.col("id").isNotNull()).withColumn("_hash", F.xxhash64(SNAPSHOT, "id"))
+    repeated = named.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    suspects = named.join(staged(repeated, "repeated"), "_hash", "left_semi")
+    variants = suspects.groupBy(SNAPSHOT, *PAYLOAD.names).count()
     return (
         variants.groupBy(SNAPSHOT, "id")
         .agg(

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.operators.responses import check_responses, distinct_responses
+from marketlayers.operators.runs import runs
 from marketlayers.operators.timeline import Timeline
+from marketlayers.runtime import staged
 
 
 def feed_outages(responses: DataFrame) -> DataFrame:
@@ -15,15 +17,14 @@ def feed_outages(responses: DataFrame) -> DataFrame:
     Responses fetched in the same instant count as one fetch, which failed if all of them did.
     """
     host = F.coalesce(F.try_parse_url("request_url", F.lit("HOST")), F.lit(""))
-    by_host = responses.withColumn("host", host)
-    fetches = (
-        check_responses(by_host)
-        .groupBy("host", "fetched_at")
-        .agg(F.bool_and(F.col("reason").isNotNull()).alias("failed"))
+    failed = F.col("reason").isNotNull().alias("failed")
+    # Written out so that the bodies are parsed only once.
+    outcomes = check_responses(responses).select(host.alias("host"), "fetched_at", failed)
+    fetches = Timeline.of(
+        staged(outcomes, "outcomes"), "host", "fetched_at", failed=F.bool_and("failed")
     )
     return (
-        Timeline.of(by_host, "host", "fetched_at")
-        .runs(fetches, "failed")
+        runs(fetches, "failed")
         .where("failed")
         .select(
             "host",

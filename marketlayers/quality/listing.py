@@ -12,8 +12,9 @@ from marketlayers.functions.times import (
     iso_text,
     seconds_between,
 )
+from marketlayers.operators.as_of import as_of_join
 from marketlayers.operators.series import calendar
-from marketlayers.operators.timeline import Timeline
+from marketlayers.runtime import staged
 
 # The keys of each layer's data files, in the order in which a run writes the layers.
 _DATE = r"year=(?!0000)(\d{4})/month=(\d{2})/day=(\d{2})"
@@ -93,20 +94,20 @@ def publication_delays(objects: DataFrame) -> DataFrame:
 
     The dashboard cannot show a fetch any sooner. `waiting_files` have no later gold yet.
     """
-    store, layer = F.lit("lake").alias("store"), F.col("layer")
-    files = data_files(objects).select(store, "layer", "day", "last_modified")
-    uploads = files.where(layer == "bronze").groupBy("store", "day", "last_modified").count()
-    publications = files.where(layer == "top20").select("store", "last_modified").distinct()
-    wait, count = seconds_between("last_modified", "later.last_modified"), F.col("count")
-    published = F.sum(F.when(wait.isNotNull(), count))
+    layer, uploaded = F.col("layer"), F.col("last_modified")
+    listed = staged(data_files(objects).select(layer, "day", uploaded), "data-files")
+    # All files lie on one timeline, which is split like any other busy key.
+    files = listed.withColumn("store", F.lit("lake"))
+    uploads = files.where(layer == "bronze")
+    publications = files.where(layer == "top20").withColumn("fact", uploaded)
+    wait = seconds_between(uploaded, "fact")
     return (
-        Timeline.of(objects.select(store, "last_modified"), "store", "last_modified")
-        .as_of(uploads, publications)
+        as_of_join(uploads, publications, "store", "last_modified", forwards=True)
         .groupBy("day")
         .agg(
-            F.sum(count).alias("bronze_files"),
-            (F.sum(count) - F.zeroifnull(published)).alias("waiting_files"),
-            (F.sum(wait * count) / published).alias("mean_wait_seconds"),
+            F.count("*").alias("bronze_files"),
+            F.count_if(wait.isNull()).alias("waiting_files"),
+            F.avg(wait).alias("mean_wait_seconds"),
             F.max(wait).alias("longest_wait_seconds"),
         )
     )

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.numbers import percent_change
 from marketlayers.functions.times import DAY, HOUR, micros_between, shifted
-from marketlayers.operators.ranking import greatest_per
-from marketlayers.operators.series import coin_timeline, observations, usable_quotes
-from marketlayers.operators.timeline import following, previous
+from marketlayers.operators.runs import runs
+from marketlayers.operators.series import price_timeline, usable_quotes
+from marketlayers.operators.timeline import Timeline, following, previous
 
 
 def frozen_runs(bronze: DataFrame, min_hours: int = 48, min_observations: int = 3) -> DataFrame:
     """Stretches in which the feed kept repeating exactly one price for a coin."""
     return (
-        coin_timeline(bronze)
-        .runs(observations(bronze), "price")
+        runs(price_timeline(usable_quotes(bronze)), "price")
         .where(F.col("observations") >= min_observations)
         .where(micros_between("started_at", "ended_at") >= min_hours * HOUR)
         .withColumn("is_ongoing", F.col("next_at").isNull())
@@ -27,13 +26,13 @@ def frozen_runs(bronze: DataFrame, min_hours: int = 48, min_observations: int =
 def isolated_spikes(bronze: DataFrame, factor: float = 2.0) -> DataFrame:
     """Prices that are more than `factor` times above, or below, both of their neighbours."""
     price, before, after = F.col("price"), F.col("previous_price"), F.col("next_price")
-    neighbours = {"previous_price": previous(price), "next_price": following(price)}
     up = (price > before * factor) & (price > after * factor)
     down = (price < before / factor) & (price < after / factor)
     direction = F.when(up, "up").otherwise("down").alias("direction")
     return (
-        coin_timeline(bronze)
-        .scan(observations(bronze), neighbours)
+        price_timeline(usable_quotes(bronze))
+        .scan(previous_price=previous(price), next_price=following(price))
+        .rows()
         .where(up | down)
         .select("id", "observed_at", direction, price, before, after)
     )
@@ -45,22 +44,23 @@ def reported_change_audit(bronze: DataFrame, max_difference: float = 1.0) -> Dat
     The baseline is the coin's quote nearest to 24 hours before and at most an hour off; of two
     equally near ones, the earlier.
     """
-    quotes = greatest_per(usable_quotes(bronze), ["id", "observed_at"], ["price", "change_24h"])
-    reported = F.col("change_24h")
-    a_day_earlier = quotes.where(reported.isNotNull()).withColumn(
-        "observed_at", shifted("observed_at", -DAY)
-    )
+    kept = F.max(F.struct("price", "change_24h"))
+    price, reported = F.col("kept.price"), F.col("kept.change_24h")
+    is_original = F.col("is_original")
+    stored = F.when(is_original, F.struct("observed_at", price.alias("price")))
 
+    # Each quote's copy lies a day earlier, between the two quotes that could be its baseline.
     too_early = micros_between("earlier.observed_at", "observed_at")
     too_late = micros_between("observed_at", "later.observed_at")
     nearest = F.least(too_early, too_late)
     baseline = F.when(too_early == nearest, F.col("earlier")).otherwise(F.col("later"))
-    computed = percent_change(F.col("price"), baseline["price"])
+    computed = percent_change(price, baseline["price"])
     return (
-        coin_timeline(bronze)
+        Timeline.of(usable_quotes(bronze), "id", "observed_at", kept=kept)
         .with_copies(-DAY)
-        .as_of(a_day_earlier, quotes.drop("change_24h"))
-        .where(nearest <= HOUR)
+        .scan(earlier=previous(stored), later=following(stored))
+        .rows()
+        .where(~is_original & reported.isNotNull() & (nearest <= HOUR))
         .select(
             "id",
             shifted("observed_at", DAY).alias("observed_at"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.functions.times import ingestion_day
-from marketlayers.operators.series import observations
-from marketlayers.operators.timeline import Timeline, previous
+from marketlayers.operators.series import observations, price_timeline
+from marketlayers.operators.timeline import previous
 from marketlayers.runtime import cached
 from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
@@ -37,13 +37,10 @@ def _last_prices(lake: Lake) -> Table:
 
 def price_jumps(observed: DataFrame) -> DataFrame:
     """The observations that are ten percent or more from their coin's previous one."""
-    before = {
-        "previous_at": previous(F.col("observed_at")),
-        "previous_price": previous(F.col("price")),
-    }
     return (
-        Timeline.of(observed, "id", "observed_at")
-        .scan(observed, before)
+        price_timeline(observed)
+        .scan(previous_at=previous(F.col("observed_at")), previous_price=previous(F.col("price")))
+        .rows()
         .withColumn("ratio", F.col("price") / F.col("previous_price"))
         .where((F.col("ratio") <= FALL) | (F.col("ratio") >= RISE))
     )

@@ -19,7 +19,14 @@ from tests.odd_market import write_odd_market
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session({"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4"})
+    session = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        }
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

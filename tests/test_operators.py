@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlayers.functions.times import HOUR
 from marketlayers.operators.graph import connected_components, spanning_forest
 from marketlayers.operators.ranking import ranked
+from marketlayers.operators.runs import runs
 from marketlayers.operators.similarity import similar_pairs
 from marketlayers.operators.sliding import trailing_extremes
 from marketlayers.operators.timeline import Timeline, following, of_earlier, of_later, previous
@@ -54,21 +55,27 @@ def events(spark):
     return frame(spark, rows, record(key=STRING, at=TIMESTAMP, minute=LONG, value=LONG))
 
 
+def timeline_of(events):
+    twice = events.union(events)
+    return Timeline.of(twice, "key", "at", minute=F.max("minute"), value=F.max("value"))
+
+
 @pytest.fixture(params=["whole", "split"])
-def timeline(request, events, split_keys):
-    return Timeline.of(events, "key", "at") if request.param == "split" else Timeline("key", "at")
+def timeline(request, events):
+    if request.param == "split":
+        request.getfixturevalue("split_keys")
+    return timeline_of(events)
 
 
 def test_only_the_busy_key_is_split_and_it_reaches_several_tasks(events, split_keys):
-    timeline = Timeline.of(events, "key", "at")
-    scanned = timeline.scan(events, {"before": previous(F.col("value"))})
-    tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("before").alias("rows"))
+    busy = timeline_of(events).scan(before=previous(F.col("value"))).busy
+    tasks = busy.groupBy("key", F.spark_partition_id()).agg(F.count("before").alias("rows"))
 
-    assert timeline.busy == ["busy"]
-    assert max(rows_of(tasks, "rows"))[0] < 0.6 * len(HISTORIES["busy"])
+    keys, rows = zip(*rows_of(tasks, "key", "rows"))
+    assert set(keys) == {"busy"} and max(rows) < 0.6 * len(HISTORIES["busy"])
 
 
-def test_scans_see_across_blocks(events, timeline):
+def test_scans_see_across_blocks(timeline):
     value = F.col("value")
     rare = F.when(F.col("minute") % 50 == 0, F.col("minute"))
     scans = {
@@ -89,36 +96,35 @@ def test_scans_see_across_blocks(events, timeline):
         for key, history in HISTORIES.items()
         for n, (minute, _) in enumerate(history)
     ]
-    assert_rows(timeline.scan(events, scans).select("key", "minute", *scans), expected)
+    assert_rows(timeline.scan(**scans).rows().select("key", "minute", *scans), expected)
 
 
-def test_runs_are_stitched_across_blocks(events, timeline):
+def test_runs_are_stitched_across_blocks(timeline):
     def state(event):
         minute, value = event
         return 0 if 2900 < minute < 3150 else value
 
     expected = []
     for key, history in HISTORIES.items():
-        runs = [list(run) for _, run in itertools.groupby(history, state)]
-        expected += [
-            (key, n, len(run), run[-1][0], n == len(runs)) for n, run in enumerate(runs, 1)
-        ]
+        stretches = [list(run) for _, run in itertools.groupby(history, state)]
+        for n, run in enumerate(stretches, 1):
+            expected.append((key, n, len(run), run[-1][0], n == len(stretches)))
 
-    states = events.withColumn("state", F.expr("if(minute > 2900 AND minute < 3150, 0, value)"))
-    found = timeline.runs(states, "state", {"last": (F.max, F.col("minute"))})
+    states = timeline.with_columns(state=F.expr("if(minute > 2900 AND minute < 3150, 0, value)"))
+    found = runs(states, "state", last=(F.max, F.col("minute")))
     assert_rows(found.select("key", "run", "observations", "last", F.isnull("next_at")), expected)
 
 
 @pytest.mark.parametrize("hours", [1, 24])
-def test_trailing_extremes(events, timeline, hours):
+def test_trailing_extremes(timeline, hours):
     expected = []
     for key, history in HISTORIES.items():
         for minute, _ in history:
             window = [v * m % 101 for m, v in history if minute - 60 * hours < m <= minute]
             expected.append((key, minute, max(window), min(window), len(window)))
 
-    varied = events.withColumn("value", F.col("value") * F.col("minute") % 101)
-    found = trailing_extremes(varied, timeline, "value", hours * HOUR)
+    varied = timeline.with_columns(value=F.col("value") * F.col("minute") % 101)
+    found = trailing_extremes(varied, "value", hours * HOUR)
     assert_rows(found.select("key", "minute", "high", "low", "rows"), expected)
 
 

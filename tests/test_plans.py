@@ -60,6 +60,21 @@ def test_price_reports_read_four_columns(query_plan, name):
     assert read == {"id:string,current_price:double,market_cap:bigint,ingestion_timestamp:string"}
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "frozen_price_runs",
+        "isolated_price_spikes",
+        "max_drawdown",
+        "reported_change_audit",
+        "time_weighted_daily_price",
+        "trailing_24h_range",
+    ],
+)
+def test_quiet_coins_are_shuffled_once(query_plan, name):
+    assert query_plan(name).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["price_lookups_as_of", "reported_change_audit"])
 def test_matching_by_time_pairs_no_rows(query_plan, split_keys, name):
     assert not re.search(r"Cartesian|NestedLoop|Join .* (<=|>=) ", query_plan(name))
