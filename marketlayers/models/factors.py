@@ -16,6 +16,8 @@ from marketlayers.functions.vectors import to_matrix
 from marketlayers.operators.series import return_vectors
 from marketlayers.runtime import staged
 
+_COLUMNS = "factor int, day date, loading double, explained_share double"
+
 
 def _day_by_day_products(vectors: DataFrame, days: np.ndarray) -> np.ndarray:
     """The sum of all vectors' outer products. Its size follows the calendar, not the market."""
@@ -45,16 +47,17 @@ def return_factors(bronze: DataFrame, factors: int = 3) -> DataFrame:
     vectors = staged(return_vectors(bronze, MIN_RETURNS), "return-vectors")
     used = vectors.select(F.explode("positions")).distinct().collect()
     days = np.sort([row[0] for row in used])
-    rows = []
-    if len(days):
-        products = _day_by_day_products(vectors, days)
-        shares, directions = np.linalg.eigh(products / np.trace(products))
-        for factor in range(1, min(factors, len(days)) + 1):
-            loadings = directions[:, -factor]
-            loadings = loadings * np.sign(loadings[np.abs(loadings).argmax()])
-            share = max(float(shares[-factor]), 0.0)
-            rows += [(factor, int(day), float(value), share) for day, value in zip(days, loadings)]
-    columns = "factor int, day int, loading double, explained_share double"
-    return bronze.sparkSession.createDataFrame(rows, columns).withColumn(
-        "day", F.date_from_unix_date("day")
-    )
+    if not len(days):
+        return bronze.sparkSession.createDataFrame([], _COLUMNS)
+
+    products = _day_by_day_products(vectors, days)
+    shares, directions = np.linalg.eigh(products / np.trace(products))
+    shares, loadings = shares[::-1][:factors], directions.T[::-1][:factors]
+    largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
+    columns = {
+        "factor": np.repeat(np.arange(len(shares)) + 1, len(days)),
+        "day": np.tile(days.astype("datetime64[D]"), len(shares)),
+        "loading": (loadings * np.sign(largest)).ravel(),
+        "explained_share": np.repeat(shares.clip(min=0), len(days)),
+    }
+    return bronze.sparkSession.createDataFrame(pa.table(columns), _COLUMNS)

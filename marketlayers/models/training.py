@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlayers.operators.series import coin_days
@@ -19,6 +18,8 @@ TEST_DAYS = 14
 # A slight ridge keeps a fit finite when features are collinear or separate the outcomes.
 _RIDGE = 1e-3
 
+_ROC_STEPS = 100_000
+
 
 class Evaluated(NamedTuple):
     """Predictions for held-out rows, and their quality; a figure is None if it is undefined."""
@@ -75,8 +76,15 @@ def fit_probability(train: DataFrame, features: Sequence[str], outcome: str) ->
 
 
 def area_under_roc(predictions: DataFrame, outcome: str) -> float | None:
-    """How well `probability` ranks the rows with the outcome first; None without both kinds."""
-    scored = predictions.select("probability", F.col(outcome).cast("double").alias("label"))
-    if scored.select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    """The chance that a row with the outcome has a higher `probability` than one without it.
+
+    Rows are counted per step of probability rather than sorted, and those of one step are ties.
+    The result is None unless both kinds of row occur.
+    """
+    steps = predictions.groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step")).agg(
+        F.count_if(F.col(outcome)).cast("double").alias("hits"),
+        F.count_if(~F.col(outcome)).cast("double").alias("misses"),
+    )
+    beaten = F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2
+    area = F.try_divide(F.sum(F.col("hits") * F.col("beaten")), F.sum("hits") * F.sum("misses"))
+    return steps.withColumn("beaten", beaten).agg(area).first()[0]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from marketlayers.functions.numbers import convert
 from marketlayers.functions.times import Moment, date_parts, instant, iso_text
@@ -25,13 +25,15 @@ def select_known_columns(
 def conform(df: DataFrame, schema: StructType = PAYLOAD, by: Sequence[str] = ()) -> DataFrame:
     """Keep `by` and exactly the columns of `schema`; absent or unreadable values are null."""
     types = {field.name: field.dataType for field in df.schema}
-    columns = [
-        convert(F.col(field.name), types[field.name], field.dataType)
-        if field.name in types
-        else convert(F.lit(None), NullType(), field.dataType)
-        for field in schema
-    ]
-    return df.select(*by, *(column.alias(name) for column, name in zip(columns, schema.names)))
+
+    def column(name: str, wanted: DataType) -> Column | str:
+        if name not in types:
+            return F.lit(None).cast(wanted).alias(name)
+        if types[name] == wanted:
+            return name
+        return convert(F.col(name), types[name], wanted).alias(name)
+
+    return df.select(*by, *(column(field.name, field.dataType) for field in schema))
 
 
 def stamp_ingestion(df: DataFrame, at: Moment = None) -> DataFrame:

@@ -3,8 +3,9 @@
 Each vector gets a sketch of the sides on which it lies of random hyperplanes; two vectors differ
 in a share of the bits that is proportional to their angle (Charikar, "Similarity Estimation
 Techniques from Rounding Algorithms", 2002). A band is a random choice of bits, and vectors meet
-if they agree in all bits of some band. Only sketches are shuffled for that. The vectors are
-fetched for the pairs whose whole sketches are close, and their exact similarity decides.
+if they agree in all bits of some band. Only distinct sketches are shuffled for that, so a crowd of
+copies counts as one. The vectors are fetched for the sketches that are equal or close in all their
+bits, and their exact similarity decides.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.functions.vectors import to_matrix, used_positions
-from marketlayers.operators.skew import join_totals
+from marketlayers.operators.skew import block_count, join_totals, shuffle_partitions
 from marketlayers.runtime import staged
 
 _WORDS = range(8)
 _BITS = 64 * len(_WORDS)
 _SEED = 20_260_105
 
-# A crowded bucket is cut into tiles of about this many vectors, and a task compares two tiles.
+# A crowded bucket is cut into tiles of about this many sketches, and a task compares two tiles.
 TILE_SIZE = 1_000
 
 
@@ -67,14 +68,14 @@ def plan_bands(vectors: int, threshold: float, miss_rate: float) -> tuple[list[l
     return [mask.tolist() for mask in masks], max_distance
 
 
-def _candidates(
-    sketched: DataFrame, masks: list[list[int]], max_distance: int, tile_size: int
+def _close_sketches(
+    sketches: DataFrame, masks: list[list[int]], max_distance: int, tile_size: int
 ) -> DataFrame:
-    """Each pair that meets in some band and has close sketches, once."""
+    """Each pair of sketches that meets in some band and is close, once, with the cells of both."""
     all_masks = F.from_json(F.lit(str(masks)), "array<array<long>>")
-    banded = sketched.select("id", "sketch", F.posexplode(all_masks).alias("band", "mask"))
+    banded = sketches.select("sketch", "cells", F.posexplode(all_masks).alias("band", "mask"))
     band_bits = (F.col("sketch")[i].bitwiseAND(F.col("mask")[i]) for i in _WORDS)
-    members = banded.select("id", "sketch", "band", F.xxhash64(*band_bits).alias("bucket"))
+    members = banded.select("sketch", "cells", "band", F.xxhash64(*band_bits).alias("bucket"))
     shared = (
         members.groupBy("band", "bucket")
         .count()
@@ -82,7 +83,7 @@ def _candidates(
         .select("band", "bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
     tiled = join_totals(members, shared, ["band", "bucket"])
-    own_tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    own_tile = F.pmod(F.xxhash64("sketch"), F.col("tiles"))
 
     def side(this: str, other: str, partners: Column) -> DataFrame:
         return tiled.select(
@@ -90,8 +91,8 @@ def _candidates(
             "bucket",
             own_tile.alias(f"tile_{this}"),
             F.explode(partners).alias(f"tile_{other}"),
-            F.col("id").alias(f"id_{this}"),
             F.col("sketch").alias(f"sketch_{this}"),
+            F.col("cells").alias(f"cells_{this}"),
         )
 
     left = side("a", "b", F.sequence(own_tile, F.col("tiles") - 1))
@@ -103,13 +104,26 @@ def _candidates(
     )
     return (
         left.join(right, ["band", "bucket", "tile_a", "tile_b"])
-        .where((F.col("tile_a") < F.col("tile_b")) | (F.col("id_a") < F.col("id_b")))
+        .where((F.col("tile_a") < F.col("tile_b")) | (F.col("sketch_a") < F.col("sketch_b")))
         .where(sum(map(F.bit_count, differing)) <= max_distance)
         .where(~met_before)
-        .select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+        .select("sketch_a", "cells_a", "sketch_b", "cells_b")
     )
 
 
+def _vector_pairs(sketch_pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The vectors behind each pair of sketches, fetched cell by cell to spread a crowd out."""
+    pairs = (
+        sketch_pairs.withColumn("cell_a", F.explode("cells_a"))
+        .repartition(shuffle_partitions(sketched.sparkSession), "sketch_a", "cell_a")
+        .withColumn("cell_b", F.explode("cells_b"))
+    )
+    for side in "ab":
+        vectors = sketched.toDF(*(f"{name}_{side}" for name in sketched.columns))
+        pairs = pairs.join(vectors, [f"sketch_{side}", f"cell_{side}"])
+    return pairs.where((F.col("sketch_a") != F.col("sketch_b")) | (F.col("id_a") < F.col("id_b")))
+
+
 def similar_pairs(
     vectors: DataFrame, threshold: float, miss_rate: float = 0.01, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -121,14 +135,23 @@ def similar_pairs(
     if not (0.5 <= threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must be from 0.5 to below 1, and miss_rate between 0 and 1")
     sketch = F.arrow_udf(_sketches, "array<long>")("positions", "values")
-    sketched = staged(vectors.withColumn("sketch", sketch), "sketches")
-    pairs = _candidates(sketched, *plan_bands(sketched.count(), threshold, miss_rate), tile_size)
-    for side in "ab":
-        named = (F.col(name).alias(f"{name}_{side}") for name in ("id", "positions", "values"))
-        pairs = pairs.join(sketched.select(*named), f"id_{side}")
+    cell = F.pmod(F.xxhash64("id"), F.lit(block_count(vectors.sparkSession)))
+    sketched = staged(vectors.withColumns({"sketch": sketch, "cell": cell}), "sketched")
+    sketches = sketched.groupBy("sketch").agg(
+        F.collect_set("cell").alias("cells"), F.count("*").alias("vectors")
+    )
+    masks, max_distance = plan_bands(sketched.count(), threshold, miss_rate)
+    close = _close_sketches(sketches, masks, max_distance, tile_size)
+    equal = sketches.where(F.col("vectors") > 1).select("sketch", "cells", "sketch", "cells")
+
     # Marked as non-deterministic so that the filter does not compute it a second time.
     cosine = F.arrow_udf(_dot_products, "double").asNondeterministic()
-    similarity = cosine("positions_a", "values_a", "positions_b", "values_b")
-    return pairs.select("id_a", "id_b", similarity.alias("similarity")).where(
-        F.col("similarity") >= threshold
+    return (
+        _vector_pairs(close.union(equal), sketched)
+        .select(
+            F.least("id_a", "id_b").alias("id_a"),
+            F.greatest("id_a", "id_b").alias("id_b"),
+            cosine("positions_a", "values_a", "positions_b", "values_b").alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
     )

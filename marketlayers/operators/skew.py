@@ -16,10 +16,13 @@ _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 50_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def block_count(spark: SparkSession) -> int:
     """Into how many blocks of equal size a table is cut to keep all tasks of a shuffle busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
+    return min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
 
 
 def busy_keys(rows: DataFrame, key: Column | str) -> list:
@@ -29,17 +32,12 @@ def busy_keys(rows: DataFrame, key: Column | str) -> list:
     """
     spark = rows.sparkSession
     shares = block_count(spark) // 2
-    largest = (
-        rows.select(key)
-        .toDF("key")
-        .groupBy("key")
-        .agg(F.count("key").alias("rows"))
-        .where(F.col("rows") > int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS))))
-        .orderBy(F.desc("rows"), "key")
-        .take(shares)
-    )
-    total = rows.count() if largest else 0
-    return [found.key for found in largest if found.rows * shares >= total]
+    least = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    counts = rows.groupBy(key).count().toDF("key", "rows")
+    # Both branches read the same shuffle of counts, so the rows are scanned once.
+    is_busy = F.col("rows") * shares >= counts.agg(F.sum("rows")).scalar()
+    found = counts.where(F.col("rows") > least).where(is_busy).collect()
+    return sorted(row.key for row in found if row.key is not None)
 
 
 def join_totals(

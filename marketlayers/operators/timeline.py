@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marketlayers.functions.frames import before
 from marketlayers.functions.times import shifted
 from marketlayers.operators.skew import block_count, busy_keys
+from marketlayers.runtime import staged
 
 BLOCK = "_block"
 _EDGE = "_edge"
@@ -93,12 +94,14 @@ class Timeline:
             return cls(key, time, reduced(rows.repartition(key)))
 
         is_busy = F.col(key).isin(keys)
-        quiet, busy = rows.where(~is_busy).repartition(key), rows.where(is_busy)
+        # The cuts, the summaries and the blocks all read these rows.
+        busy = staged(reduced(rows.where(is_busy)), "busy-keys")
         blocks = block_count(rows.sparkSession)
         cuts = busy.select(F.unix_micros(time).alias("micros")).approxQuantile(
             "micros", [n / blocks for n in range(1, blocks)], relativeError=0.1 / blocks
         )
-        return cls(key, time, reduced(quiet), reduced(busy), sorted(set(map(int, cuts))))
+        quiet = reduced(rows.where(~is_busy).repartition(key))
+        return cls(key, time, quiet, busy, sorted(set(map(int, cuts))))
 
     def rows(self) -> DataFrame:
         return self.quiet if self.busy is None else self.quiet.unionByName(self.busy)

@@ -123,7 +123,11 @@ class Table:
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet."""
-        self.append(self.unstored(rows, key))
+        if not self.exists():
+            self.append(rows)
+            return
+        with cached(rows):
+            self.append(self.unstored(rows, key))
 
     def unstored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. `rows` are read several times, so cache them.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.functions.times import ingestion_day
-from marketlayers.operators.series import observations, price_timeline
-from marketlayers.operators.timeline import previous
-from marketlayers.runtime import cached
+from marketlayers.operators.ranking import greatest_per
+from marketlayers.operators.series import usable_quotes
+from marketlayers.operators.timeline import Timeline, previous
 from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
 from marketlayers.sources.lake import Lake
@@ -35,14 +35,15 @@ def _last_prices(lake: Lake) -> Table:
     return lake.table("alerts/last_prices", _OBSERVATION, by_coin, ["id"])
 
 
-def price_jumps(observed: DataFrame) -> DataFrame:
-    """The observations that are ten percent or more from their coin's previous one."""
+def _price_jumps(prices: DataFrame) -> DataFrame:
+    """The observations, not yet `is_known`, that are ten percent or more from the previous one."""
+    figures = {"price": F.max("price"), "is_known": F.bool_or("is_known")}
     return (
-        price_timeline(observed)
+        Timeline.of(prices, "id", "observed_at", **figures)
         .scan(previous_at=previous(F.col("observed_at")), previous_price=previous(F.col("price")))
         .rows()
         .withColumn("ratio", F.col("price") / F.col("previous_price"))
-        .where((F.col("ratio") <= FALL) | (F.col("ratio") >= RISE))
+        .where(~F.col("is_known") & ((F.col("ratio") <= FALL) | (F.col("ratio") >= RISE)))
     )
 
 
@@ -52,27 +53,15 @@ def start_price_alerts(
     """Append each price jump once. `bronze` must deliver whole snapshots in time order.
 
     Each coin's last price is kept in a table, since per-key state would send all of the leading
-    coin's rows to one task. It is updated after the alerts are stored, and observations that are
-    not newer than it are ignored, so a repeated batch neither loses nor doubles an alert.
+    coin's rows to one task. It is updated only after the alerts are stored, and an alert is never
+    stored twice, so a repeated batch neither loses nor doubles one.
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(observations(batch)) as observed:
-            known = _last_prices(lake).read_around(observed)
-            since = known.select("id", F.col("observed_at").alias("since"))
-            series = (
-                observed.join(since, "id", "left")
-                .where(F.col("since").isNull() | (F.col("observed_at") > F.col("since")))
-                .drop("since")
-                .unionByName(known)
-            )
-            with cached(price_jumps(series)) as jumps:
-                price_alerts(lake).insert_new(jumps, ["id", "observed_at"])
-            latest = series.groupBy("id").agg(
-                F.max("observed_at").alias("observed_at"),
-                F.max_by("price", "observed_at").alias("price"),
-            )
-            _last_prices(lake).overwrite_folders(latest)
+        arrived = usable_quotes(batch).select(*_OBSERVATION.names, F.lit(False).alias("is_known"))
+        prices = arrived.unionByName(_last_prices(lake).read().withColumn("is_known", F.lit(True)))
+        price_alerts(lake).insert_new(_price_jumps(prices), ["id", "observed_at"])
+        _last_prices(lake).overwrite_folders(greatest_per(prices, ["id"], ["observed_at", "price"]))
 
     writer = bronze.select(*_NEEDED).writeStream.foreachBatch(store)
     return start(writer, lake, "price_alerts", interval)

@@ -11,7 +11,6 @@ from marketlayers.functions.numbers import exact_sum
 from marketlayers.operators.bronze import with_snapshot_key
 from marketlayers.operators.keys import not_matching
 from marketlayers.operators.silver import blank_dropped
-from marketlayers.runtime import cached
 from marketlayers.schema import CHANGE_24H, DOUBLE, LONG, MARKET_STATS, SNAPSHOT_KEY, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
@@ -71,10 +70,10 @@ def start_market_stats(
     table = live_market_stats(lake)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_running_figures(batch, batch_id)) as arrived:
-            stored = table.read_around(arrived).select(*arrived.columns)
-            counted = stored.where(F.col("batch_id") == batch_id).select(*SNAPSHOT_KEY)
-            table.overwrite_folders(_combined(stored.unionByName(not_matching(arrived, counted))))
+        arrived = _running_figures(batch, batch_id)
+        stored = table.read_around(batch).select(*arrived.columns)
+        counted = stored.where(F.col("batch_id") == batch_id).select(*SNAPSHOT_KEY)
+        table.overwrite_folders(_combined(stored.unionByName(not_matching(arrived, counted))))
 
     rows = blank_dropped(with_snapshot_key(bronze), SNAPSHOT_KEY)
     return start(rows.writeStream.foreachBatch(store), lake, "market_stats", interval)

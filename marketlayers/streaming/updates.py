@@ -70,8 +70,7 @@ def start_distinct_updates(
     """Append each coin's price at an update time once, however many polls and batches repeat it."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as updates:
-            price_updates(lake).insert_new(updates, _UPDATE.names)
+        price_updates(lake).insert_new(batch.distinct(), _UPDATE.names)
 
     timely = _timed_quotes(bronze, UPDATE_TOLERANCE).where(F.col("reason").isNull())
     writer = timely.select(*_UPDATE.names).writeStream.foreachBatch(store)
@@ -86,6 +85,14 @@ def _highest_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("id", "updated_at").agg(F.max("current_price").alias("current_price"))
 
 
+def _with_stored_updates(updates: DataFrame, hours: DataFrame, lake: Lake) -> DataFrame:
+    """All updates of the coins' `hours`: those of this batch and those of earlier ones."""
+    if not _candle_updates(lake).exists():
+        return updates
+    stored = _candle_updates(lake).read_around(updates).select("*", _hour_start())
+    return _highest_prices(updates.unionByName(matching(stored, hours).drop("hour_start")))
+
+
 def start_hourly_candles(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
@@ -101,10 +108,8 @@ def start_hourly_candles(
         quotes_set_aside(lake).overwrite_folders(aside)
         with cached(_highest_prices(batch.where(F.col("reason").isNull()))) as updates:
             hours = updates.select("id", _hour_start()).distinct()
-            stored = _candle_updates(lake).read_around(updates).select("*", _hour_start())
-            earlier = matching(stored, hours).drop("hour_start")
             candles = (
-                _highest_prices(updates.unionByName(earlier))
+                _with_stored_updates(updates, hours, lake)
                 .groupBy("id", _hour_start())
                 .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
             )
