@@ -1,4 +1,8 @@
-"""The reports, run on a folder of input tables."""
+"""The reports, run on a folder of input tables.
+
+Reports on prices use the quotes that pass cleaning and name their coin. A coin's *observation* is
+its highest price in one fetch, and its *close* is its last quote of a UTC day.
+"""
 
 from __future__ import annotations
 
@@ -10,152 +14,261 @@ from marketlayers.sources.lake import Lake
 
 
 def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly open, high, low and close prices per coin."""
+    """Daily, weekly and monthly open, high, low and close prices per coin.
+
+    Weeks start on Monday, and a period without an observation has no candle.
+    """
     return prices.candles(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each close's change over 1, 7 and 30 days, computed from the history."""
+    """Each close's change over 1, 7 and 30 days, computed from the history.
+
+    The feed often omits its own weekly change. Changes are in percent, and null unless the coin has
+    a close on exactly that earlier day.
+    """
     return prices.period_returns(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def rolling_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's 7-day and 30-day moving averages and its annualised volatility."""
+    """Each coin's 7-day and 30-day moving averages and its annualised volatility.
+
+    Periods are calendar days, and missing days are skipped. Volatility is the standard deviation of
+    the daily log returns of 30 days.
+    """
     return prices.rolling_statistics(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def trailing_24h_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observed price with its 24-hour high and low, and whether it set a record."""
+    """Every observed price with its 24-hour high and low, and whether it set a record.
+
+    The range includes the observation itself but not one exactly 24 hours old. A record is above
+    every earlier price of the coin.
+    """
     return prices.trailing_range(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily series per coin, carrying the last close over missing days."""
+    """A gapless daily series per coin, carrying the last close over missing days.
+
+    Charts and joins by date need a row for every day. `days_stale` is the age of the figures, and
+    the series ends with the coin's last close.
+    """
     return prices.filled_daily_prices(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every close in today's units, with the days on which a coin was split."""
+    """Every close in today's units, with the days on which a coin was split.
+
+    Unadjusted, a hundredfold split reads as a 99% loss in every return and drawdown.
+    """
     return splits.split_adjusted_prices(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def time_weighted_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's daily mean price, weighted by how long each price held."""
+    """Each coin's daily mean price, weighted by how long each price held.
+
+    Polls come in bursts, which would bias a plain mean. `covered_seconds` says for how much of the
+    day a price was known; none holds for over 24 hours.
+    """
     return prices.time_weighted_daily_price(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's worst fall from a peak, and when it recovered."""
+    """Each coin's worst fall from a peak, and when it recovered.
+
+    The fall is a share of the peak. Recovery is the first later price at or above the peak, and a
+    coin that never fell has 0 and no dates.
+    """
     return prices.max_drawdown(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a coin traded at least five times its usual volume."""
+    """Days on which a coin traded at least five times its usual volume.
+
+    Usual is the median of the 30 days before, of which at least ten must have a volume.
+    """
     return prices.volume_surges(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def dollar_peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes in which one-dollar coins were off their peg."""
+    """The episodes in which one-dollar coins were off their peg.
+
+    A coin is pegged if 70% of at least ten prices are within a cent of a dollar. An episode lasts
+    while its price is more than two cents off.
+    """
     return prices.dollar_peg_breaks(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def exponential_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two exponential moving averages and the relative strength for every close."""
+    """Two exponential moving averages and the relative strength for every close.
+
+    The averages span 12 and 26 closes. Strength is the smoothed gains as a percentage of gains and
+    losses over 14 closes. Missing days are skipped.
+    """
     return trends.trend_signals(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def daily_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, gainers, losers and typical change of the whole market per day."""
+    """Size, gainers, losers and typical change of the whole market per day.
+
+    Gold describes one fetch and the dashboard only its top 20. Here every coin counts once, by its
+    close, and is a gainer if the dashboard's rounding would show a gain.
+    """
     return market.breadth(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the market that the leader, the top 10 and the top 20 hold each day."""
+    """The share of the market that the leader, the top 10 and the top 20 hold each day.
+
+    It tells how much of the market the dashboard's top 20 stands for. The sum of squared shares and
+    the number of coins that hold 99% describe the rest.
+    """
     return market.concentration(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and ten biggest losers."""
+    """Each day's ten biggest gainers and ten biggest losers.
+
+    They are taken from the whole market, by the feed's 24-hour change at each coin's close.
+    """
     return market.top_movers(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def daily_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every coin's daily rank by market cap and how far it climbed or fell."""
+    """Every coin's daily rank by market cap and how far it climbed or fell.
+
+    Equal caps are ordered by id, so no rank is shared. The comparison is with the calendar day
+    before, and null if the coin had no close then.
+    """
     return market.rank_changes(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def spells_in_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each coin entered and left the top 20."""
+    """When each coin entered and left the top 20.
+
+    Membership is decided by daily closes. A day on which nothing was collected ends no spell.
+    """
     return market.spells_in_top(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def price_index_of_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cap-weighted price index of the top 20, with its members renewed daily."""
+    """A cap-weighted price index of the top 20, with its members renewed daily.
+
+    It starts at 1000. Members and weights are those of the previous market day, so the index
+    follows a holding that could have been bought.
+    """
     return market.price_index(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily weights for the whole market in which no coin has more than ten percent."""
+    """Daily weights for the whole market in which no coin has more than ten percent.
+
+    Plain weights by market cap are dominated by one coin. Its excess goes to the others in
+    proportion, until none is over the limit.
+    """
     return market.capped_weights(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def cap_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coins that move between size tiers, appear or disappear, week by week."""
+    """Coins that move between size tiers, appear or disappear, week by week.
+
+    By its last quote of a week, a coin is large from a billion dollars, mid from ten million and
+    otherwise small.
+    """
     return market.tier_transitions(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers that several coins share on a day, and the coin that a lookup finds."""
+    """Tickers that several coins share on a day, and the coin that a lookup finds.
+
+    A lookup by ticker takes the largest of them. The runner-up shows how close that call is.
+    """
     return coins.symbol_collisions(BRONZE_QUOTES.read(spark, data_dir))
 
 
-def coin_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of every coin's tickers and names with their periods of validity."""
+def coin_label_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored table of every coin's tickers and names with their periods of validity.
+
+    It gives the label that a coin had at any time. A label that comes back starts a new version,
+    and the current version has no `valid_to`.
+    """
     bronze = BRONZE_QUOTES.read(spark, data_dir)
-    return coins.store_label_history(bronze, Lake.scratch(spark)).read()
+    return coins.store_label_history(bronze, Lake(spark, root)).read()
 
 
 def listing_cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new coins are still quoted in later weeks."""
+    """How many of each week's new coins are still quoted in later weeks.
+
+    A coin that returns after an absence counts again, and weeks without any survivor are listed.
+    """
     return coins.cohort_survival(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def approx_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct coins per day, trailing week and month, and so far."""
+    """Estimated distinct coins per day, trailing week and month, and so far.
+
+    It shows how the coverage of the market grows. The estimates have a standard error below 1%.
+    """
     return coins.distinct_coins(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def coin_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids under which one asset has been listed, linked by logos and labels."""
+    """The ids under which one asset has been listed, linked by logos and labels.
+
+    An asset that moves to a new id would otherwise lose its history. A shared ticker alone links
+    nothing, and a group is named by its smallest id.
+    """
     return coins.identity_groups(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def tracked_coin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix of the 100 largest coins' daily returns."""
+    """The correlation matrix of the 100 largest coins' daily returns.
+
+    Each pair is measured over the days that both have, at least 20. The correlation is null if
+    either coin's return never varies on them.
+    """
     return correlation.tracked_correlations(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def correlation_spanning_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree of the strongest correlations among the 100 largest coins."""
+    """The tree of the strongest correlations among the 100 largest coins.
+
+    It reduces the matrix to at most 99 links that can be drawn as a map of the market.
+    """
     return correlation.correlation_tree(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def coin_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each coin's daily returns follow the whole market."""
+    """How strongly each coin's daily returns follow the whole market.
+
+    The market's return weights coins by their cap of the day before. A coin needs 20 returns.
+    """
     return correlation.market_beta(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def approx_comoving_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of coins that move almost identically, such as bridged copies."""
+    """Pairs of coins that move almost identically, such as bridged copies.
+
+    Such copies inflate the total market cap. Every pair returned has a cosine of at least 0.9
+    between its daily returns, and each true pair is found with a chance of 99% or more.
+    """
     return correlation.comoving_coins(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def price_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price request answered with the price known when it was asked."""
+    """Every price request answered with the price known when it was asked.
+
+    The answer is the ticker's latest silver quote at or before the request, however old.
+    """
     requests = PRICE_LOOKUPS.read(spark, data_dir)
     return lookups.prices_as_of(requests, BRONZE_QUOTES.read(spark, data_dir))
 
 
 def approx_popular_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's most requested tickers."""
+    """Each week's most requested tickers.
+
+    They are the candidates for the dashboard's headline. Case is ignored, and every ticker with 1%
+    of its week's requests is among them.
+    """
     return lookups.popular_symbols(PRICE_LOOKUPS.read(spark, data_dir))

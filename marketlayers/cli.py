@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -106,18 +107,27 @@ def _watch_uploads(spark: SparkSession, args: Namespace) -> None:
     bronze = stream_parquet(spark, args.source, BRONZE_QUOTES.columns)
     notices = stream_parquet(spark, args.notices, STORED_OBJECT)
     lake = Lake(spark, args.lake)
-    uploads.start_upload_delays(bronze, notices, lake, args.interval).awaitTermination()
+    query = uploads.start_upload_delays(bronze, notices, lake, args.interval, args.max_lateness)
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a folder of input tables; store its result or print the first rows."""
-    result = QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.name]
+    lake = {"root": args.lake} if "root" in inspect.signature(query).parameters else {}
+    result = query(spark, args.data, **lake)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(truncate=40)
 
 
+def _listing(name: str | None) -> str:
+    if name:
+        return inspect.getdoc(QUERIES[name])
+    return "\n".join(f"{key:32}{query.__doc__.splitlines()[0]}" for key, query in QUERIES.items())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="marketlayers", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -146,6 +156,7 @@ def _parser() -> ArgumentParser:
     stream, watch = job("stream", _stream), job("watch-uploads", _watch_uploads)
     stream.add_argument("name", choices=["ingest", "alerts", *_BRONZE_STREAMS])
     watch.add_argument("--notices", required=True, help="where storage notices arrive")
+    watch.add_argument("--max-lateness", help='like "14 days"; lets older files leave the state')
     for reader in (stream, watch):
         reader.add_argument("--source", required=True, help="where responses or bronze arrive")
         reader.add_argument("--interval", help='like "5 minutes"; without it, stop when caught up')
@@ -153,8 +164,10 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--lake", help="where a job or stream keeps its tables; scratch by default")
     query.add_argument("--out", help="a new folder for the result, as Parquet")
-    commands.add_parser("list", help="Name every query and say what it returns.")
+    listing = commands.add_parser("list", help="Name every query, or explain one.")
+    listing.add_argument("name", nargs="?", choices=QUERIES, metavar="name")
     return parser
 
 
@@ -162,8 +175,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{query.__doc__}")
+        print(_listing(args.name))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -9,35 +9,59 @@ from marketlayers.sources.inputs import BRONZE_QUOTES
 
 
 def forecast_next_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's log volume on the last 14 days, as forecast the day before and as it came."""
+    """Each coin's log volume on the last 14 days, as forecast the day before and as it came.
+
+    A linear model learns from the days before those. Its error is logged beside that of simply
+    repeating the previous day.
+    """
     return forecasts.forecast_volume(BRONZE_QUOTES.read(spark, data_dir)).predictions
 
 
 def predict_large_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the last 14 days, each coin's chance of moving over five percent, and whether it did."""
+    """For the last 14 days, each coin's chance of moving over five percent, and whether it did.
+
+    A logistic model learns from the days before those, and its area under the ROC curve is logged.
+    """
     return forecasts.predict_large_moves(BRONZE_QUOTES.read(spark, data_dir)).predictions
 
 
 def predict_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's daily chance of vanishing within a week, from a model that never saw it."""
+    """Each coin's daily chance of vanishing within a week, from a model that never saw it.
+
+    It uses only what was quoted up to that day. The held-out area under the ROC curve is logged.
+    """
     return delistings.predict_delistings(BRONZE_QUOTES.read(spark, data_dir)).predictions
 
 
 def cluster_coins_by_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All coins in five groups by size, liquidity and price movement."""
+    """All coins in five groups by size, liquidity and price movement.
+
+    The groups give each coin peers to be compared with. A coin needs ten complete quotes.
+    """
     return segments.cluster_coins(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def market_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three daily patterns that explain the most of all coins' returns."""
+    """The three daily patterns that explain the most of all coins' returns.
+
+    The first is usually the market as a whole, and its share says how much coins move together.
+    """
     return factors.return_factors(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silver row scored by how unlike a normal quote it is."""
+    """Every silver row scored by how unlike a normal quote it is.
+
+    Fixed rules look at one figure at a time. This weighs price, cap, volume, supply and freshness
+    together, and names the one that stands out most.
+    """
     return anomalies.score_quotes(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def detect_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every market day as calm or turbulent, with the days on which that changed."""
+    """Every market day as calm or turbulent, with the days on which that changed.
+
+    A hidden Markov model learns the two states from the size of all coins' moves, their breadth and
+    their volume.
+    """
     return regimes.detect_regimes(BRONZE_QUOTES.read(spark, data_dir))

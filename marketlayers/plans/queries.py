@@ -1,6 +1,7 @@
 """The batch jobs run on a folder of input tables.
 
-Each starts a new lake in the shared folder and returns what it reads back from there.
+Each works on the lake at `root`, where it is safe to run again, or else on a new lake in the
+shared folder. It returns what it reads back from there.
 """
 
 from __future__ import annotations
@@ -20,123 +21,199 @@ from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, LATE_QUOTES
 from marketlayers.sources.lake import Lake
 
 
-def ingest_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that ingesting the saved responses stores."""
-    lake = Lake.scratch(spark)
+def ingest_responses_to_bronze(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The bronze rows that ingesting the saved responses stores.
+
+    A response counts once, and only with status 200 and a JSON array of objects. Its known fields
+    are typed but not cleaned, so that silver can always be rebuilt. The others are quarantined.
+    """
+    lake = Lake(spark, root)
     ingest(MARKET_RESPONSES.read(spark, data_dir), lake)
     return lake.bronze.read().select("response_id", *BRONZE.names)
 
 
-def transform_latest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored top 20 after transforming the snapshot that was uploaded last."""
-    lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
+def transform_latest_bronze(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The stored top 20 after transforming the snapshot that was uploaded last.
+
+    This is the run that follows a fetch. It takes the snapshot's rows from all of its files, stores
+    silver and both gold tables, and logs row counts and five-row previews.
+    """
+    lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     snapshot = transform.last_uploaded_snapshot(bronze, LAKE_OBJECTS.read(spark, data_dir))
     transform.transform_snapshot(bronze, snapshot, lake)
     return lake.top20.read().select("position", *SUMMARY.names)
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each layer holds for every good response after a full run."""
-    lake = Lake.scratch(spark)
+def refresh_all_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What each layer holds for every good response after a full run.
+
+    Ingest and transform run as steps, and a failed one stops the run. The counts and statistics are
+    measured from the stored files, so they show what the run really left behind.
+    """
+    lake = Lake(spark, root)
     refresh.refresh_layers(MARKET_RESPONSES.read(spark, data_dir), lake)
     return inventory.per_snapshot(lake)
 
 
-def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored top 20 of every good response after a full run."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, root)
     refresh.refresh_layers(MARKET_RESPONSES.read(spark, data_dir), lake)
     return lake.top20.read()
 
 
-def _dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
-    lake = Lake.scratch(spark)
+def _dashboard(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    lake = Lake(spark, root)
     newest = transform.newest_snapshot(BRONZE_QUOTES.read(spark, data_dir))
     lake.write_gold(transform.gold_of(newest, lake))
     return Dashboard.load(lake)
 
 
-def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four headline figures of the newest snapshot, as text."""
-    return _dashboard(spark, data_dir).headline()
+def dashboard_headline(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The four headline figures of the newest snapshot, as text.
+
+    They are the BTC and ETH prices, the gainers among the top 20 and their mean change. A ticker
+    that is not in the top 20 gives null.
+    """
+    return _dashboard(spark, data_dir, root).headline()
 
 
-def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the market cap and 24-hour change charts for the newest snapshot."""
-    return _dashboard(spark, data_dir).charts()
+def dashboard_charts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The bars of the market cap and 24-hour change charts for the newest snapshot.
 
+    The first chart has the ten largest coins in billions by name, the second all 20 by ticker.
+    """
+    return _dashboard(spark, data_dir, root).charts()
 
-def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formatted top 20 of the newest snapshot."""
-    return _dashboard(spark, data_dir).rows()
 
+def dashboard_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The formatted top 20 of the newest snapshot.
 
-def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored silver for the whole history."""
-    lake = Lake.scratch(spark)
+    `Dashboard.table` gives the same rows in order and under the page's headings.
+    """
+    return _dashboard(spark, data_dir, root).rows()
+
+
+def backfill_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stored silver for the whole history.
+
+    A row needs a price above zero and any market cap. Repeats and null ids stay, and an unreadable
+    update time becomes null. Run it to start a lake or after a change of the cleaning rules.
+    """
+    lake = Lake(spark, root)
     transform.store_silver(BRONZE_QUOTES.read(spark, data_dir), lake)
     return lake.silver.read().select(*SILVER.names)
 
 
-def backfill_gold_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored top 20 of every snapshot in the history."""
-    lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
+def backfill_gold_top20(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored top 20 of every snapshot in the history.
+
+    Ties in market cap go by ticker, name and then the figures, so that a rerun gives the same
+    table. Price and change are rounded to two decimals after the ranking.
+    """
+    lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     lake.top20.replace(snapshots_of(bronze), transform.gold_of(bronze, lake).top)
     return lake.top20.read().drop("response_id")
 
 
-def backfill_gold_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored market statistics of every snapshot in the history."""
-    lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
+def backfill_gold_market_stats(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The stored market statistics of every snapshot in the history.
+
+    They cover all silver rows, unrounded. A snapshot that loses every row still gets its own.
+    """
+    lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     lake.market_stats.replace(snapshots_of(bronze), transform.gold_of(bronze, lake).stats)
     return lake.market_stats.read().select(SNAPSHOT, *STATISTICS.names)
 
 
-def resume_stopped_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the layers hold per day after one run that stops before gold and one that finishes."""
-    lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
+def resume_stopped_transform(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """What the layers hold per day after one run that stops before gold and one that finishes.
+
+    The second run learns what is outstanding from the stored tables alone, and leaves the silver of
+    the first untouched.
+    """
+    lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     catch_up(bronze, lake, silver_only=True)
     catch_up(bronze, lake)
     return inventory.per_day(lake)
 
 
-def merge_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored silver after the late quotes are merged into it."""
-    lake = Lake.scratch(spark)
+def merge_late_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stored silver after the late quotes are merged into it.
+
+    The last delivery for a snapshot and coin replaces all rows of that quote, or adds it. If that
+    delivery fails cleaning, the quote is deleted. `delivery_id` is null in untouched rows.
+    """
+    lake = Lake(spark, root)
     transform.store_silver(BRONZE_QUOTES.read(spark, data_dir), lake)
     late_quotes.merge_into_silver(LATE_QUOTES.read(spark, data_dir), lake)
     figures = ("current_price", "market_cap", "total_volume", CHANGE_24H)
     return lake.silver.read().select(SNAPSHOT, "id", "symbol", "name", *figures, "delivery_id")
 
 
-def restate_gold_after_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restated statistics of the snapshots that late quotes touch."""
-    lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
+def restate_gold_after_late_quotes(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The restated statistics of the snapshots that late quotes touch.
+
+    Both gold tables are replaced for those snapshots only. The `previous_` columns give the figures
+    from bronze alone, to show how far published numbers have moved.
+    """
+    lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     lake.write_gold(transform.gold_of(bronze, lake))
     restated = late_quotes.restate_gold(LATE_QUOTES.read(spark, data_dir), bronze, lake)
     return restated.drop("response_id")
 
 
-def upsert_current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coin's newest quote after the saved responses are upserted over the history."""
-    lake = Lake.scratch(spark)
+def upsert_current_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each coin's newest quote after the saved responses are upserted over the history.
+
+    This spares readers of current prices a search of the history. `outcome` says whether the
+    responses inserted the coin, updated it, or held nothing newer, so that it was kept.
+    """
+    lake = Lake(spark, root)
     current_quotes.start_current_quotes(BRONZE_QUOTES.read(spark, data_dir), lake)
     fetched = response_quotes(check_responses(MARKET_RESPONSES.read(spark, data_dir)))
     current_quotes.upsert_quotes(fetched, lake)
     return current_quotes.current_quotes(lake).read()
 
 
-def quarantine_failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses to fetch again, each with the reason why it failed."""
+def quarantine_failed_responses(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The responses to fetch again, each with the reason why it failed.
+
+    The reasons, in the order of checking: no_response, bad_status, empty_body, malformed_json,
+    wrong_shape and no_coins. The stored table also keeps the bodies.
+    """
     responses = MARKET_RESPONSES.read(spark, data_dir)
-    return quarantine_responses(responses, Lake.scratch(spark)).read().drop("body")
+    return quarantine_responses(responses, Lake(spark, root)).read().drop("body")
+
+
+def quarantine_dropped_quotes(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The bronze rows that cleaning drops, each with the rule that dropped it.
 
+    They are stored unchanged, and together with silver they account for every bronze row.
+    """
+    return quarantine_quotes(BRONZE_QUOTES.read(spark, data_dir), Lake(spark, root)).read()
 
-def quarantine_dropped_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that cleaning drops, each with the rule that dropped it."""
-    return quarantine_quotes(BRONZE_QUOTES.read(spark, data_dir), Lake.scratch(spark)).read()
 
+def compact_bronze_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Rows and files per day after compacting the whole history.
 
-def compact_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and files per day after compacting the whole history."""
-    return compaction_summary(compact(BRONZE_QUOTES.read(spark, data_dir), Lake.scratch(spark)))
+    A file per fetch makes every scan slow. The copy has a few large files per day and is checked
+    against its source, which is left as it is.
+    """
+    return compaction_summary(compact(BRONZE_QUOTES.read(spark, data_dir), Lake(spark, root)))

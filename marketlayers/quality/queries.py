@@ -9,12 +9,19 @@ from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, LATE_QUOTES
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields the feed sent each day and with which types."""
+    """Which fields the feed sent each day and with which types.
+
+    Ingest turns a vanished or retyped field into nulls without failing, so this is where such a
+    change shows up.
+    """
     return feed.schema_drift(MARKET_RESPONSES.read(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken stretch of failed fetches, and when the feed recovered."""
+    """Each unbroken stretch of failed fetches, and when the feed recovered.
+
+    It tells a feed that was down from a collector that did not ask, which `collection_gaps` cannot.
+    """
     return fetches.feed_outages(MARKET_RESPONSES.read(spark, data_dir))
 
 
@@ -30,32 +37,52 @@ def late_quote_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values and extremes per day and payload column."""
+    """Missing values, distinct values and extremes per day and payload column.
+
+    All rows count, uncleaned, so that a change in the feed is seen before cleaning hides it.
+    """
     return feed.column_profile(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def repeated_coins_in_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coins that occur more than once in a snapshot, as plain copies or in conflict."""
+    """Coins that occur more than once in a snapshot, as plain copies or in conflict.
+
+    Cleaning keeps repeats, so gold counts these coins twice. `variants` is 1 for plain copies.
+    """
     return feed.repeated_coins(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of more than an hour without any snapshot."""
+    """Stretches of more than an hour without any snapshot.
+
+    The sizes of the snapshots on either side show whether collection came back in full.
+    """
     return feed.collection_gaps(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def approx_quote_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the estimated median and tail of how old quotes were when fetched."""
+    """Per day, the estimated median and tail of how old quotes were when fetched.
+
+    Age is the seconds from the feed's own update time to the fetch. A rising tail means that the
+    feed serves stale prices.
+    """
     return feed.quote_age_quantiles(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def latest_gold_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gold table and day, whether the file with the greatest key is the newest one."""
+    """Per gold table and day, whether the file with the greatest key is the newest one.
+
+    A reader of the collector's store takes the greatest key, but a day's files have random names.
+    `is_stale` marks the days on which that reader gets old figures.
+    """
     return listing.latest_gold_files(LAKE_OBJECTS.read(spark, data_dir))
 
 
 def missing_layer_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files per layer and day, with the first layer that a stopped or skipped run left out."""
+    """Files per layer and day, with the first layer that a stopped or skipped run left out.
+
+    Days without any file are listed too. These are the days to backfill.
+    """
     return listing.missing_layer_days(LAKE_OBJECTS.read(spark, data_dir))
 
 
@@ -65,26 +92,42 @@ def gold_publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_bronze_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze files that vanished, hold no rows or lie in the wrong date folder."""
+    """Bronze files that vanished, hold no rows or lie in the wrong date folder.
+
+    Rows and listing are matched by object id. A scan by date folder would miss a misfiled file.
+    """
     objects = LAKE_OBJECTS.read(spark, data_dir)
     return listing.reconcile_bronze(BRONZE_QUOTES.read(spark, data_dir), objects)
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of two days or more in which a coin's price never changed."""
+    """Stretches of two days or more in which a coin's price never changed.
+
+    A stretch needs three observations. Such prices pass cleaning, but usually mean that the feed
+    has stopped pricing the coin.
+    """
     return prices.frozen_runs(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def isolated_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-off prices over twice, or under half, both neighbouring ones."""
+    """One-off prices over twice, or under half, both neighbouring ones.
+
+    These glitches pass cleaning and distort highs, lows and returns.
+    """
     return prices.isolated_spikes(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's 24-hour change checked against the price stored a day earlier."""
+    """The feed's 24-hour change checked against the price stored a day earlier.
+
+    Gold publishes that change on trust. `disagrees` marks differences of over a percentage point.
+    """
     return prices.reported_change_audit(BRONZE_QUOTES.read(spark, data_dir))
 
 
 def market_cap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per coin, whether its market cap agrees with price times circulating supply."""
+    """Per coin, whether its market cap agrees with price times circulating supply.
+
+    The cap decides the ranking. A quote is a mismatch if it is more than 5% off.
+    """
     return prices.market_cap_consistency(BRONZE_QUOTES.read(spark, data_dir))

@@ -36,9 +36,10 @@ class Lake:
     thousands of tiny files a day.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        """Open the lake at `root`, or without one a new lake in the cluster's shared folder."""
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = scratch_path(spark, "lake") if root is None else str(root).rstrip("/")
         self.bronze = self.table("bronze", record(schema.BRONZE, response_id=LONG))
         self.silver = self.table(
             "silver", record(schema.SILVER, response_id=LONG, delivery_id=LONG)
@@ -53,11 +54,6 @@ class Lake:
             ["fetched_at"],
         )
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "lake"))
-
     def table(
         self,
         name: str,

@@ -14,13 +14,13 @@ from marketlayers.sources.lake import Lake
 
 
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
+    lake = Lake(spark)
     lake.write_bronze(BRONZE_QUOTES.read(spark, data_dir))
     return lake
 
 
 def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    lake, bronze = Lake.scratch(spark), BRONZE_QUOTES.read(spark, data_dir)
+    lake, bronze = Lake(spark), BRONZE_QUOTES.read(spark, data_dir)
     lake.write_gold(build_gold(build_silver(bronze), by=[SNAPSHOT], snapshots=bronze))
     return lake
 
@@ -43,7 +43,7 @@ def read_latest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned history as read back, stamped as if processed when it was fetched."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark)
     lake.write_silver(build_silver(BRONZE_QUOTES.read(spark, data_dir), ingested_at()))
     return lake.silver.read().select(*SILVER.names)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlayers.functions.times import ingestion_day
+from marketlayers.functions.times import ingestion_day, iso_text
 from marketlayers.operators.ranking import greatest_per
 from marketlayers.operators.series import usable_quotes
 from marketlayers.operators.timeline import Timeline, previous
@@ -70,15 +70,24 @@ def start_price_alerts(
 def replay_history(bronze: DataFrame, lake: Lake, deliveries: int = 2) -> None:
     """Bring the alerts up to date from stored history, whose files are in no particular order.
 
-    Runs of whole days are copied to the stream's inbox, oldest first, and the stream works off
-    each before the next one lands.
+    The snapshots that are newer than the last prices are copied to the stream's inbox in runs of
+    whole days, oldest first, and the stream works off each run before the next one lands.
     """
-    days = sorted(row[0] for row in bronze.select(ingestion_day()).distinct().collect())
     quotes, inbox = bronze.select(*_NEEDED), f"{lake.root}/alerts/inbox"
+
+    def work_off_inbox() -> None:
+        arrivals = stream_parquet(lake.spark, inbox, quotes.schema, batch_bytes=None)
+        start_price_alerts(arrivals, lake).awaitTermination()
+
+    if _last_prices(lake).exists():
+        work_off_inbox()
+        seen_until = _last_prices(lake).read().agg(iso_text(F.max("observed_at"))).first()[0]
+        quotes = quotes.where(F.col(SNAPSHOT) > seen_until)
+
+    days = sorted(row[0] for row in quotes.select(ingestion_day()).distinct().collect())
     step = max(1, math.ceil(len(days) / deliveries))
     for period in (days[first : first + step] for first in range(0, len(days), step)):
         begin, end = period[0].isoformat(), (period[-1] + timedelta(days=1)).isoformat()
         due = quotes.where((F.col(SNAPSHOT) >= begin) & (F.col(SNAPSHOT) < end))
         due.write.mode("append").parquet(inbox)
-        arrivals = stream_parquet(lake.spark, inbox, quotes.schema, batch_bytes=None)
-        start_price_alerts(arrivals, lake).awaitTermination()
+        work_off_inbox()

@@ -1,6 +1,7 @@
 """The streams run over a folder of input tables until nothing is left.
 
-Each starts a new lake in the shared folder and returns the table that it leaves there.
+Each works on the lake at `root`, where it resumes after a stop, or else on a new lake in the
+shared folder. It returns the table that it leaves there.
 """
 
 from __future__ import annotations
@@ -14,59 +15,94 @@ from marketlayers.sources.lake import Lake
 from marketlayers.streaming import alerts, coverage, layers, statistics, updates, uploads
 
 
-def stream_responses_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after ingesting and cleaning the responses as they arrive, each once."""
-    lake = Lake.scratch(spark)
+def stream_responses_to_silver(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Silver after ingesting and cleaning the responses as they arrive, each once.
+
+    Failed responses are quarantined without stopping the stream.
+    """
+    lake = Lake(spark, root)
     layers.start_ingest(MARKET_RESPONSES.stream(spark, data_dir), lake).awaitTermination()
     fetched_at = ingested_at().alias("fetched_at")
     return lake.silver.read().select("response_id", fetched_at, *PAYLOAD.names)
 
 
-def stream_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot's market statistics, kept current as its files arrive."""
-    lake = Lake.scratch(spark)
+def stream_market_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every snapshot's market statistics, kept current as its files arrive.
+
+    A sweep's files can land days apart, so a snapshot is never closed to further rows.
+    """
+    lake = Lake(spark, root)
     statistics.start_market_stats(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
     return statistics.live_market_stats(lake).read().select(SNAPSHOT, *STATISTICS.names)
 
 
-def stream_live_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live top 20 from each coin's newest quote."""
-    lake = Lake.scratch(spark)
+def stream_live_top20(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The live top 20 from each coin's newest quote.
+
+    Most fetches hold only a few coins, so no single snapshot gives this view. A coin that is more
+    than 24 hours behind the newest quote drops out.
+    """
+    lake = Lake(spark, root)
     layers.start_live_board(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
     return layers.live_board(lake).read()
 
 
-def stream_distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's real price updates, each once however many polls saw it."""
-    lake = Lake.scratch(spark)
+def stream_distinct_updates(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The feed's real price updates, each once however many polls saw it.
+
+    An update is a coin, an update time and a price. Times that are unreadable or over 24 hours from
+    the fetch are not trusted.
+    """
+    lake = Lake(spark, root)
     updates.start_distinct_updates(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
     return updates.price_updates(lake).read()
 
 
-def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly candles by the feed's own update time."""
-    lake = Lake.scratch(spark)
+def stream_hourly_candles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly candles by the feed's own update time.
+
+    Quotes whose update time is unreadable or over two hours from their fetch go to a side table.
+    """
+    lake = Lake(spark, root)
     updates.start_hourly_candles(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
     return updates.hourly_candles(lake).read()
 
 
-def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every move of ten percent or more, with the history replayed in time order."""
-    lake = Lake.scratch(spark)
+def stream_price_jump_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """An alert for every move of ten percent or more, with the history replayed in time order.
+
+    Each observation is compared with the coin's previous one, however old that is.
+    """
+    lake = Lake(spark, root)
     alerts.replay_history(BRONZE_QUOTES.read(spark, data_dir), lake)
     return alerts.price_alerts(lake).read()
 
 
-def stream_coverage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods in which each coin was quoted, and which are still open."""
-    lake = Lake.scratch(spark)
+def stream_coverage_sessions(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The unbroken periods in which each coin was quoted, and which are still open.
+
+    A silence of more than 36 hours ends a period, so a coin without an open one has gone quiet.
+    """
+    lake = Lake(spark, root)
     coverage.start_coverage(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
     return coverage.coverage_sessions(lake)
 
 
-def stream_upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze files that landed more than one dashboard refresh after their fetch."""
-    lake = Lake.scratch(spark)
+def stream_upload_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The bronze files that landed more than one dashboard refresh after their fetch.
+
+    Rows and storage notices are matched whichever comes first. Delays run from five minutes to
+    seven days.
+    """
+    lake = Lake(spark, root)
     bronze, notices = BRONZE_QUOTES.stream(spark, data_dir), LAKE_OBJECTS.stream(spark, data_dir)
     uploads.start_upload_delays(bronze, notices, lake).awaitTermination()
     return uploads.upload_delays(lake)

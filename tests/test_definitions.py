@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from datetime import datetime, timezone
 
 import pytest
@@ -27,11 +28,15 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_split_keys_in_another_time_zone(spark, odd_dir, split_keys, name):
-    expected = run_sql(STATEMENTS[name], odd_dir)
+def test_on_odd_rows_with_split_keys_in_another_time_zone(spark, odd_dir, lake, split_keys, name):
+    """A job or stream runs twice on one lake, and must leave the same rows both times."""
+    query, expected = QUERIES[name], run_sql(STATEMENTS[name], odd_dir)
+    runs = [{"root": lake.root}] * 2 if "root" in inspect.signature(query).parameters else [{}]
+
     assert len(expected), "the odd market gives this query nothing to find"
     with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_same(QUERIES[name](spark, odd_dir), expected)
+        for arguments in runs:
+            assert_same(query(spark, odd_dir, **arguments), expected)
 
 
 @pytest.mark.parametrize("name", STAMPED)
