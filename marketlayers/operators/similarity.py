@@ -82,7 +82,8 @@ def _close_sketches(
         .where(F.col("count") > 1)
         .select("band", "bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
-    tiled = join_totals(members, shared, ["band", "bucket"])
+    # Spark does not know how much an explode grows a table, and might broadcast these.
+    tiled = join_totals(members.hint("merge"), shared, ["band", "bucket"])
     own_tile = F.pmod(F.xxhash64("sketch"), F.col("tiles"))
 
     def side(this: str, other: str, partners: Column) -> DataFrame:
@@ -103,7 +104,7 @@ def _close_sketches(
         lambda mask: reduce(operator.and_, (differing[i].bitwiseAND(mask[i]) == 0 for i in _WORDS)),
     )
     return (
-        left.join(right, ["band", "bucket", "tile_a", "tile_b"])
+        left.join(right.hint("merge"), ["band", "bucket", "tile_a", "tile_b"])
         .where((F.col("tile_a") < F.col("tile_b")) | (F.col("sketch_a") < F.col("sketch_b")))
         .where(sum(map(F.bit_count, differing)) <= max_distance)
         .where(~met_before)

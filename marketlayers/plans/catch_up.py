@@ -69,12 +69,9 @@ def _row_counts(bronze: DataFrame, lake: Lake) -> DataFrame:
 def _find_work(bronze: DataFrame, lake: Lake) -> list[_Work]:
     """What silver, the top 20 and the market statistics lack, in this order."""
     counts = staged(_row_counts(bronze, lake), "row-counts")
-    wrong_silver = F.col("silver_rows") != F.col("due_rows")
-    wrong = {
-        "silver": wrong_silver,
-        "top20": wrong_silver | (F.col("top20_rows") != F.least("due_rows", F.lit(TOP_SIZE))),
-        "market_stats": wrong_silver | (F.col("market_stats_rows") != 1),
-    }
+    wrong = {"silver": F.col("silver_rows") != F.col("due_rows")}
+    wrong["top20"] = wrong["silver"] | (F.col("top20_rows") != F.least("due_rows", F.lit(TOP_SIZE)))
+    wrong["market_stats"] = wrong["top20"] | (F.col("market_stats_rows") != 1)
     # A stored snapshot that is not in `bronze` is not this run's to judge.
     lacking = {layer: (F.col("bronze_rows") > 0) & test for layer, test in wrong.items()}
     is_empty = F.col("due_rows") + F.col("silver_rows") == 0

@@ -52,7 +52,7 @@ def compact(bronze: DataFrame, lake: Lake, rows_per_file: int = ROWS_PER_FILE) -
     files = source.select("_day", F.ceil(F.col("rows") / rows_per_file).alias("_files"))
     # The source partition is hashed in, so that a mass of identical rows is dealt out too.
     share = F.pmod(F.xxhash64(_row_hash(bronze), F.spark_partition_id()), F.col("_files"))
-    levels = table.layout()
+    levels = table.levels
     (
         bronze.withColumn("_day", ingestion_day())
         .join(F.broadcast(files), "_day")

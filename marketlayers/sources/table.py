@@ -10,6 +10,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,10 @@ class Table:
     layout: Layout = by_ingestion_day
     sort_by: Sequence[str] = (SNAPSHOT,)
 
+    @cached_property
+    def levels(self) -> dict[str, Column]:
+        return self.layout()
+
     def exists(self) -> bool:
         return len(self._folder_statuses()) > 0
 
@@ -91,7 +96,7 @@ class Table:
 
     def folder_name(self) -> Column:
         """The partition folder in which a row belongs."""
-        parts = (F.concat(F.lit(f"{level}="), value) for level, value in self.layout().items())
+        parts = (F.concat(F.lit(f"{level}="), value) for level, value in self.levels.items())
         return F.concat_ws("/", *parts)
 
     def folders_of(self, rows: DataFrame) -> list[str]:
@@ -177,12 +182,12 @@ class Table:
         return [f"{self.path}/{name}" for name in wanted]
 
     def _relative(self, folders: Iterable[str]) -> list[str]:
-        depth = len(self.layout())
+        depth = len(self.levels)
         return sorted("/".join(folder.split("/")[-depth:]) for folder in folders)
 
     def _folder_statuses(self) -> Sequence:
         """The partition folders as Hadoop lists them, on any store that Spark can read."""
-        levels = "/".join(f"{level}=*" for level in self.layout())
+        levels = "/".join(f"{level}=*" for level in self.levels)
         pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, levels)
         store = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
         return store.globStatus(pattern) or ()
@@ -192,7 +197,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, shuffle: bool = True) -> None:
         """The shuffle gathers a small folder's rows in one task and splits a large folder."""
-        levels = self.layout()
+        levels = self.levels
         with settings(rows.sparkSession, _write_settings(rows)):
             filed = conform(rows, self.schema).withColumns(levels)
             (
