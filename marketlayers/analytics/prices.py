@@ -18,6 +18,7 @@ from marketlayers.functions.times import (
     utc_date,
     week_start,
 )
+from marketlayers.operators.keys import narrowed_to
 from marketlayers.operators.ranking import greatest_per
 from marketlayers.operators.runs import runs
 from marketlayers.operators.series import (
@@ -216,8 +217,8 @@ def dollar_peg_breaks(bronze: DataFrame) -> DataFrame:
     price = F.col("price")
     # Few coins ever cost a dollar, and that filter reaches the scan. Only theirs are shuffled.
     at_dollar = bronze.where(F.col("current_price").between(*ON_PEG))
-    candidates = staged(at_dollar.select("id").distinct(), "peg-candidates")
-    seen = staged(observations(bronze.join(candidates, "id", "left_semi")), "peg-observations")
+    candidates = narrowed_to(bronze, at_dollar.select("id").distinct())
+    seen = staged(observations(candidates), "peg-observations")
     pegged = (
         seen.groupBy("id")
         .agg(F.count("*").alias("prices"), F.count_if(price.between(*ON_PEG)).alias("on_peg"))

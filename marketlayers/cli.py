@@ -20,7 +20,7 @@ from marketlayers.plans.refresh import StepFailedError, refresh_layers
 from marketlayers.plans.transform import transform_snapshot
 from marketlayers.schema import RESPONSE, SNAPSHOT, STORED_OBJECT, MissingColumnsError, record
 from marketlayers.session import build_session
-from marketlayers.sources.files import read_drifted, read_newest_file
+from marketlayers.sources.files import read_drifted, read_newest_file, read_payload_responses
 from marketlayers.sources.inputs import BRONZE_QUOTES, stream_parquet
 from marketlayers.sources.lake import Lake, NoBronzeError
 from marketlayers.streaming import alerts, coverage, layers, statistics, updates, uploads
@@ -37,25 +37,34 @@ _BRONZE_STREAMS = {
 }
 
 
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.payloads:
+        return read_payload_responses(spark, args.payloads)
+    return spark.read.parquet(args.responses)
+
+
 def _bronze(lake: Lake, args: Namespace) -> DataFrame:
     return read_drifted(lake.spark, args.bronze) if args.bronze else lake.bronze.read()
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest saved responses and bring silver and gold up to date."""
-    refresh_layers(spark.read.parquet(args.responses), Lake(spark, args.lake))
+    refresh_layers(_responses(spark, args), Lake(spark, args.lake))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store saved responses as bronze and quarantine the failed ones."""
-    ingest(spark.read.parquet(args.responses), Lake(spark, args.lake))
+    ingest(_responses(spark, args), Lake(spark, args.lake))
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Transform the lake's newest snapshot, or that of the newest file in --bronze."""
     lake = Lake(spark, args.lake)
-    newest = read_newest_file(spark, args.bronze) if args.bronze else lake.read_latest_bronze()
-    transform_snapshot(_bronze(lake, args), newest.agg(F.max(SNAPSHOT)).first()[0], lake)
+    if args.bronze:
+        newest, bronze = read_newest_file(spark, args.bronze), read_drifted(spark, args.bronze)
+    else:
+        newest = bronze = lake.read_latest_bronze()
+    transform_snapshot(bronze, newest.agg(F.max(SNAPSHOT)).first()[0], lake)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -68,7 +77,8 @@ def _merge_late(spark: SparkSession, args: Namespace) -> None:
     """Merge late quotes into silver and restate the gold that they touch."""
     lake, deliveries = Lake(spark, args.lake), spark.read.parquet(args.deliveries)
     merge_into_silver(deliveries, lake)
-    restate_gold(deliveries, _bronze(lake, args), lake)
+    bronze = _bronze(lake, args) if args.bronze else lake.bronze.read_around(deliveries)
+    restate_gold(deliveries, bronze, lake)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +153,9 @@ def _parser() -> ArgumentParser:
         return added
 
     for reader in (job("refresh", _refresh), job("ingest", _ingest)):
-        reader.add_argument("--responses", required=True, help="saved responses, as Parquet")
+        source = reader.add_mutually_exclusive_group(required=True)
+        source.add_argument("--responses", help="saved responses, as Parquet")
+        source.add_argument("--payloads", help="saved bodies, as a JSON file per fetch")
 
     readers = [job("transform", _transform), job("catch-up", _catch_up), job("compact", _compact)]
     merge = job("merge-late", _merge_late)

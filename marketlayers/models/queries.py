@@ -61,7 +61,7 @@ def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market day as calm or turbulent, with the days on which that changed.
 
-    A hidden Markov model learns the two states from the size of all coins' moves, their breadth and
-    their volume.
+    A hidden Markov model learns the two states from how widely the market's return, breadth and
+    volume swing, and from how far the coins' moves lie apart.
     """
     return regimes.detect_regimes(BRONZE_QUOTES.read(spark, data_dir))

@@ -7,73 +7,100 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlayers.models.training import clipped, mean_over
-from marketlayers.operators.series import daily_closes, log_return
-
-# Pseudo-counts for the transitions: before any evidence, a phase is expected to last ten days.
-_PRIOR_TRANSITIONS = np.array([[9.0, 1.0], [1.0, 9.0]])
+from marketlayers.models.training import clipped
+from marketlayers.operators.series import daily_closes, day_before, log_return
+
+# The daily figures that the model learns from. The first is a level, which may differ between the
+# states. The others swing around zero, and only how widely they do so may differ.
+_SIGNALS = ("dispersion", "mean_return", "breadth", "volume_change")
+# A signal that varies by less than this is not blown up to weigh as much as the others.
+_LEAST_SPREADS = (0.5, 0.005, 0.2, 0.25)
+
+# Pseudo-counts for the transitions: before any evidence, a phase is expected to last 20 days.
+_PRIOR_TRANSITIONS = np.array([[95.0, 5.0], [5.0, 95.0]])
+# Each state starts from this many ordinary days, so that it cannot shrink onto a few odd ones.
+_PRIOR_DAYS = 5
+# Added to every variance, so that signals which nearly repeat each other do not count twice.
+_NOISE = 0.1
+# No day counts as more than this many standard deviations, so one crash is not a state of its own.
+_MAX_DEVIATION = 2.5
 _MAX_PASSES = 200
 
 
 def market_days(bronze: DataFrame) -> DataFrame:
     """All coins' returns and volumes reduced to one row a day.
 
-    `unrest` is the mean move in units of each coin's own usual move, so it does not depend on
-    which coins were quoted. `breadth` is the share of risers less that of fallers.
-    `volume_pressure` is the mean log volume over each coin's recent level, net of the weekday.
+    Moves are measured in units of each coin's own usual move, so that it does not matter which
+    coins were quoted. `unrest` is their mean size and `dispersion` their spread around the market.
+    `breadth` is the share of risers less that of fallers, and `volume_change` the mean change in
+    log volume from the day before, net of what is usual for the weekday.
     """
-    move, volume = F.abs("log_return"), F.log("total_volume")
-    coins = (
-        daily_closes(bronze, "total_volume")
-        .withColumn("log_return", log_return())
-        .withColumn("log_return", clipped(F.col("log_return"), 0.3))
-        .withColumn("unrest", F.try_divide(move, F.avg(move).over(Window.partitionBy("id"))))
-        .withColumn("pressure", volume - mean_over(volume, -27, 0))
-    )
+    change, volume = F.col("log_return"), F.log("total_volume")
+    usual_move = F.avg(F.abs(change)).over(Window.partitionBy("id"))
     days = (
-        coins.where(F.col("log_return").isNotNull())
+        daily_closes(bronze, "total_volume")
+        .withColumns({"log_return": log_return(), "volume_change": volume - day_before(volume)})
+        .where(change.isNotNull())
+        .withColumn("log_return", clipped(change, 0.3))
+        .withColumn("move", clipped(F.try_divide(change, usual_move), 6.0))
         .groupBy("day")
         .agg(
             F.count("*").alias("coins"),
-            F.avg("log_return").alias("mean_return"),
-            F.avg("unrest").alias("unrest"),
-            F.avg(F.signum("log_return")).alias("breadth"),
-            F.avg(clipped(F.col("pressure"), 2.0)).alias("volume_pressure"),
+            F.avg(change).alias("mean_return"),
+            F.avg(F.abs("move")).alias("unrest"),
+            F.stddev_samp("move").alias("dispersion"),
+            F.avg(F.signum(change)).alias("breadth"),
+            F.avg(clipped(F.col("volume_change"), 2.0)).alias("volume_change"),
         )
     )
-    weekday_effect = F.avg("volume_pressure").over(Window.partitionBy(F.weekday("day")))
-    return days.withColumn("volume_pressure", F.col("volume_pressure") - weekday_effect).fillna(0.0)
+    weekday_effect = F.avg("volume_change").over(Window.partitionBy(F.weekday("day")))
+    return days.withColumn("volume_change", F.col("volume_change") - weekday_effect).fillna(0.0)
+
+
+def _standardised_signals(days: pa.Table) -> np.ndarray:
+    """A row per day. A day that missed most coins says little, so it is drawn to the middle."""
+    signals = np.column_stack([days[name] for name in _SIGNALS])
+    coins = days["coins"].to_numpy()
+    coverage = (coins / np.median(coins)).clip(max=1)
+    offsets = (signals - np.average(signals, axis=0, weights=coverage)) * coverage[:, None]
+    spreads = np.maximum(offsets.std(axis=0), _LEAST_SPREADS)
+    return (offsets / spreads).clip(-_MAX_DEVIATION, _MAX_DEVIATION)
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _likelihoods(signs: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """How well each state explains each day, for Gaussians that share their covariance."""
-    means = (states.T @ signs) / (states.sum(axis=0)[:, None] + 1e-9)
-    offsets = signs[:, None, :] - means
-    covariance = np.einsum("ds,dsi,dsj->ij", states, offsets, offsets) / len(signs)
-    precision = np.linalg.inv(covariance + 0.01 * np.eye(signs.shape[1]))
-    distances = np.einsum("dsi,ij,dsj->ds", offsets, precision, offsets)
-    return np.exp((distances.min(axis=1, keepdims=True) - distances) / 2)
+def _likelihoods(signals: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """How well each state explains each day, as a Gaussian fitted to the days that it holds."""
+    ordinary = signals.T @ signals / len(signals)
+    surprises = []
+    for weights in states.T:
+        days, offsets = weights.sum() + _PRIOR_DAYS, signals.copy()
+        offsets[:, 0] -= weights @ signals[:, 0] / days
+        covariance = ((weights * offsets.T) @ offsets + _PRIOR_DAYS * ordinary) / days
+        covariance += _NOISE * np.eye(len(ordinary))
+        distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        surprises.append((distances + np.linalg.slogdet(covariance)[1]) / 2)
+    return np.exp(np.min(surprises, axis=0) - surprises).T
 
 
-def turbulence(signs: np.ndarray) -> np.ndarray:
+def turbulence(days: pa.Table) -> np.ndarray:
     """Each day's chance of being turbulent, from a two-state hidden Markov model.
 
-    `signs` has a row per day, and the turbulent state is the one that is higher in its first
-    column. The model is fitted with the Baum-Welch algorithm.
+    `days` are the market days in order. The model is fitted with the Baum-Welch algorithm,
+    starting from the weeks of high and low unrest; the state that ends up with more is turbulent.
     """
-    if len(signs) < 2 or np.ptp(signs[:, 0]) < 1e-9:
-        return np.zeros(len(signs))
-    signs = (signs - signs.mean(axis=0)) / (signs.std(axis=0) + 1e-9)
-    states = np.eye(2)[(signs[:, 0] > 0).astype(int)]
+    unrest = days["unrest"].to_numpy()
+    if len(days) < 2 or np.ptp(unrest) < 1e-9:
+        return np.zeros(len(days))
+    signals, excess = _standardised_signals(days), unrest - unrest.mean()
+    states = np.eye(2)[(np.convolve(excess, np.ones(7))[3:-3] > 0).astype(int)]
     transitions = _normalised(_PRIOR_TRANSITIONS)
     for _ in range(_MAX_PASSES):
-        likely = _likelihoods(signs, states)
+        likely = _likelihoods(signals, states)
         past, future = _normalised(likely), np.ones_like(likely)
-        for day in range(1, len(signs)):
+        for day in range(1, len(signals)):
             past[day] = _normalised(past[day - 1] @ transitions * likely[day])
             future[-day - 1] = _normalised(transitions @ (likely[-day] * future[-day]))
         steps = past[:-1, :, None] * transitions * (likely * future)[1:, None, :]
@@ -82,7 +109,7 @@ def turbulence(signs: np.ndarray) -> np.ndarray:
         earlier, states = states, _normalised(past * future)
         if np.abs(states - earlier).max() < 1e-7:
             break
-    return states[:, (signs[:, 0] @ states).argmax()]
+    return states[:, (excess @ states).argmax()]
 
 
 def detect_regimes(bronze: DataFrame) -> DataFrame:
@@ -91,8 +118,7 @@ def detect_regimes(bronze: DataFrame) -> DataFrame:
     Only the daily rows are collected for the fit, so their number follows the calendar.
     """
     days = market_days(bronze).toArrow().sort_by("day")
-    one_sidedness = np.abs(days["breadth"].to_numpy())
-    chance = turbulence(np.column_stack([days["unrest"], one_sidedness, days["volume_pressure"]]))
+    chance = turbulence(days)
     turbulent = chance > 0.5
     changed = np.diff(turbulent, prepend=turbulent[:1])
     started = np.maximum.accumulate(np.where(changed, np.arange(len(days)), 0))

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     inner = staged(_inner_nodes(links), "inner-nodes")
     if inner.isEmpty():
         return links
-    stars = _as_stars(links.join(inner, "node", "left_semi"))
+    stars = _as_stars(staged(links.join(inner, "node", "left_semi"), "links"))
     leaves = links.join(inner, "node", "left_anti").join(stars.toDF("root", "top"), "root", "left")
     return stars.unionByName(leaves.select("node", F.coalesce("top", "root").alias("root")))
 

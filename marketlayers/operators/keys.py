@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlayers.runtime import staged
+
+# So many short keys make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _filtering_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
@@ -20,3 +25,15 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
     return _filtering_join(rows, keys, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The rows with one of the non-null `keys`, or all rows if there are over `most` of those.
+
+    This is for a filter that only saves later work. The keys are counted before they are
+    broadcast, and beyond the limit the filter is skipped, since it would cost a shuffle itself.
+    """
+    keys = staged(keys, "keys")
+    if keys.count() > most:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -17,10 +17,10 @@ from marketlayers.functions.times import (
     utc_date,
 )
 from marketlayers.operators.bronze import conform
+from marketlayers.operators.keys import narrowed_to
 from marketlayers.operators.responses import check_responses, distinct_responses
 from marketlayers.operators.series import calendar
 from marketlayers.operators.silver import blank_nans, build_silver
-from marketlayers.runtime import staged
 from marketlayers.schema import DOUBLE, LONG, PAYLOAD, SNAPSHOT, STRING
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -124,8 +124,7 @@ def repeated_coins(bronze: DataFrame) -> DataFrame:
     """
     named = bronze.where(F.col("id").isNotNull()).withColumn("_hash", F.xxhash64(SNAPSHOT, "id"))
     repeated = named.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    suspects = named.join(staged(repeated, "repeated"), "_hash", "left_semi")
-    variants = suspects.groupBy(SNAPSHOT, *PAYLOAD.names).count()
+    variants = narrowed_to(named, repeated).groupBy(SNAPSHOT, *PAYLOAD.names).count()
     return (
         variants.groupBy(SNAPSHOT, "id")
         .agg(

@@ -31,6 +31,18 @@ def read_payloads(spark: SparkSession, path: str, separator: str | None = None)
     return conform(check_responses(payloads).select(F.inline("coins")))
 
 
+def read_payload_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Payload files as responses for ingest, each fetched when its file was last modified."""
+    file, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64(file, modified).alias("response_id"),
+        modified.alias("fetched_at"),
+        file.alias("request_url"),
+        F.lit(HTTP_OK).alias("status_code"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Any layer with the columns that its files have, and its date folders as padded text."""
     layer = spark.read.parquet(path, mergeSchema=True)

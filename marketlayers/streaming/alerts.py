@@ -17,7 +17,7 @@ from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_coin, by_month_of
-from marketlayers.streaming.runner import start
+from marketlayers.streaming.runner import start_storing
 
 # A price over its predecessor raises an alert from these ratios outwards.
 FALL, RISE = 0.9, 1.1
@@ -47,24 +47,23 @@ def _price_jumps(prices: DataFrame) -> DataFrame:
     )
 
 
+def _store(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
+    """The last prices move on only once the alerts are stored, so a stop cannot lose an alert."""
+    arrived = usable_quotes(batch).select(*_OBSERVATION.names, F.lit(False).alias("is_known"))
+    prices = arrived.unionByName(_last_prices(lake).read().withColumn("is_known", F.lit(True)))
+    price_alerts(lake).insert_new(_price_jumps(prices), ["id", "observed_at"])
+    _last_prices(lake).overwrite_folders(greatest_per(prices, ["id"], ["observed_at", "price"]))
+
+
 def start_price_alerts(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Append each price jump once. `bronze` must deliver whole snapshots in time order.
 
     Each coin's last price is kept in a table, since per-key state would send all of the leading
-    coin's rows to one task. It is updated only after the alerts are stored, and an alert is never
-    stored twice, so a repeated batch neither loses nor doubles one.
+    coin's rows to one task.
     """
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        arrived = usable_quotes(batch).select(*_OBSERVATION.names, F.lit(False).alias("is_known"))
-        prices = arrived.unionByName(_last_prices(lake).read().withColumn("is_known", F.lit(True)))
-        price_alerts(lake).insert_new(_price_jumps(prices), ["id", "observed_at"])
-        _last_prices(lake).overwrite_folders(greatest_per(prices, ["id"], ["observed_at", "price"]))
-
-    writer = bronze.select(*_NEEDED).writeStream.foreachBatch(store)
-    return start(writer, lake, "price_alerts", interval)
+    return start_storing(bronze.select(*_NEEDED), _store, lake, "price_alerts", interval)
 
 
 def replay_history(bronze: DataFrame, lake: Lake, deliveries: int = 2) -> None:

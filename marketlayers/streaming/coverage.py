@@ -14,7 +14,7 @@ from marketlayers.runtime import cached
 from marketlayers.schema import LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_coin, by_day_of
-from marketlayers.streaming.runner import start
+from marketlayers.streaming.runner import start_storing
 
 # Small coins come once a day, so a longer silence means that a daily sweep missed the coin.
 MAX_GAP = 36 * HOUR
@@ -64,24 +64,25 @@ def _joined(pieces: DataFrame) -> DataFrame:
     )
 
 
-def start_coverage(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep the sessions current. A late quote may extend one or join two.
+def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    """Count the sightings that are not stored yet, and only then store them.
 
-    Only sightings that are not stored yet are counted. A session notes the last batch that went
-    into it, so a batch that is repeated after a stop is not counted again.
+    A session notes the last batch that went into it, so a batch that was stopped between the two
+    writes is not counted again.
     """
+    with cached(batch.distinct()) as seen:
+        new = _sightings(lake).unstored(seen, _SIGHTING.names)
+        sessions = _sessions(lake).read_around(seen)
+        counted = sessions.where(F.col("batch_id") == batch_id).select("id")
+        pieces = not_matching(_pieces(new, batch_id), counted)
+        _sessions(lake).overwrite_folders(_joined(sessions.unionByName(pieces)))
+        _sightings(lake).append(new)
+
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as seen:
-            new = _sightings(lake).unstored(seen, _SIGHTING.names)
-            sessions = _sessions(lake).read_around(seen)
-            counted = sessions.where(F.col("batch_id") == batch_id).select("id")
-            pieces = not_matching(_pieces(new, batch_id), counted)
-            _sessions(lake).overwrite_folders(_joined(sessions.unionByName(pieces)))
-            _sightings(lake).append(new)
-
-    writer = usable_quotes(bronze).select(*_SIGHTING.names).writeStream.foreachBatch(store)
-    return start(writer, lake, "coverage", interval)
+def start_coverage(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Keep the sessions current. A late quote may extend one or join two."""
+    sightings = usable_quotes(bronze).select(*_SIGHTING.names)
+    return start_storing(sightings, _store, lake, "coverage", interval)
 
 
 def coverage_sessions(lake: Lake) -> DataFrame:

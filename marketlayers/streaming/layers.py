@@ -17,7 +17,7 @@ from marketlayers.runtime import cached
 from marketlayers.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
-from marketlayers.streaming.runner import start
+from marketlayers.streaming.runner import start_storing
 
 _BOARD = record(
     position=INT,
@@ -29,19 +29,19 @@ _BOARD = record(
 )
 
 
+def _store_responses(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
+    with cached(check_distinct(batch)) as checked:
+        store_checked(checked, lake)
+        lake.silver.insert_new(build_silver(response_quotes(checked)), ["response_id"])
+
+
 def start_ingest(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append each good response to bronze and silver once, and quarantine the failed ones.
 
     A copy has the fetch time of its original, so it is recognised from that day's stored rows
     however much later it arrives. The same check makes a repeated batch harmless.
     """
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        with cached(check_distinct(batch)) as checked:
-            store_checked(checked, lake)
-            lake.silver.insert_new(build_silver(response_quotes(checked)), ["response_id"])
-
-    return start(responses.writeStream.foreachBatch(store), lake, "ingest", interval)
+    return start_storing(responses, _store_responses, lake, "ingest", interval)
 
 
 def _newest_quotes(bronze: DataFrame) -> DataFrame:
@@ -68,22 +68,21 @@ def _newest_quotes(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _publish_board(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
+    with cached(batch.withColumn("micros", F.unix_micros("quoted_at"))) as quotes:
+        recent = quotes.where(F.col("micros") >= quotes.agg(F.max("micros") - DAY).first()[0])
+        top = top_n(recent, TOP_SIZE, by_market_cap("id"))
+        rounded = top.withColumn("current_price", F.round("current_price", 2))
+        live_board(lake).overwrite_folders(rounded)
+
+
 def start_live_board(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """After every batch, publish the 20 largest coins among those quoted in the last 24 hours.
 
     All coins stay in the state, so that the next one can move up when a member's cap falls.
     """
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.withColumn("micros", F.unix_micros("quoted_at"))) as quotes:
-            recent = quotes.where(F.col("micros") >= quotes.agg(F.max("micros") - DAY).first()[0])
-            top = top_n(recent, TOP_SIZE, by_market_cap("id"))
-            live_board(lake).overwrite_folders(
-                top.withColumn("current_price", F.round("current_price", 2))
-            )
-
-    writer = _newest_quotes(bronze).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, lake, "live_board", interval)
+    quotes = _newest_quotes(bronze)
+    return start_storing(quotes, _publish_board, lake, "live_board", interval, mode="complete")
 
 
 def live_board(lake: Lake) -> Table:

@@ -14,7 +14,7 @@ from marketlayers.operators.silver import blank_dropped
 from marketlayers.schema import CHANGE_24H, DOUBLE, LONG, MARKET_STATS, SNAPSHOT_KEY, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
-from marketlayers.streaming.runner import start
+from marketlayers.streaming.runner import start_storing
 
 # Beside its statistics, a snapshot keeps the sums to which later rows are added.
 _COLUMNS = record(
@@ -59,21 +59,20 @@ def _combined(parts: DataFrame) -> DataFrame:
     )
 
 
+def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    """A snapshot notes the last batch that went into it, so a repeat is not counted again."""
+    table, arrived = live_market_stats(lake), _running_figures(batch, batch_id)
+    stored = table.read_around(batch).select(*arrived.columns)
+    counted = stored.where(F.col("batch_id") == batch_id).select(*SNAPSHOT_KEY)
+    table.overwrite_folders(_combined(stored.unionByName(not_matching(arrived, counted))))
+
+
 def start_market_stats(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Add arriving rows to the stored statistics of their snapshots, however late they come.
 
     The table is the only state, so nothing is held for snapshots that a batch does not touch.
-    A snapshot notes the last batch that went into it, so a repeated batch is not counted again.
     """
-    table = live_market_stats(lake)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = _running_figures(batch, batch_id)
-        stored = table.read_around(batch).select(*arrived.columns)
-        counted = stored.where(F.col("batch_id") == batch_id).select(*SNAPSHOT_KEY)
-        table.overwrite_folders(_combined(stored.unionByName(not_matching(arrived, counted))))
-
     rows = blank_dropped(with_snapshot_key(bronze), SNAPSHOT_KEY)
-    return start(rows.writeStream.foreachBatch(store), lake, "market_stats", interval)
+    return start_storing(rows, _store, lake, "market_stats", interval)

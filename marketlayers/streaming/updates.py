@@ -14,7 +14,7 @@ from marketlayers.runtime import cached
 from marketlayers.schema import BRONZE, CHANGE_24H, DOUBLE, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_day_of
-from marketlayers.streaming.runner import start
+from marketlayers.streaming.runner import start_storing
 
 # How many hours a quote's update time may lie before or after its fetch.
 UPDATE_TOLERANCE = 24
@@ -64,17 +64,17 @@ def _timed_quotes(bronze: DataFrame, hours: int) -> DataFrame:
     )
 
 
+def _store_updates(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
+    price_updates(lake).insert_new(batch.distinct(), _UPDATE.names)
+
+
 def start_distinct_updates(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Append each coin's price at an update time once, however many polls and batches repeat it."""
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        price_updates(lake).insert_new(batch.distinct(), _UPDATE.names)
-
     timely = _timed_quotes(bronze, UPDATE_TOLERANCE).where(F.col("reason").isNull())
-    writer = timely.select(*_UPDATE.names).writeStream.foreachBatch(store)
-    return start(writer, lake, "distinct_updates", interval)
+    updates = timely.select(*_UPDATE.names)
+    return start_storing(updates, _store_updates, lake, "distinct_updates", interval)
 
 
 def _hour_start() -> Column:
@@ -93,6 +93,20 @@ def _with_stored_updates(updates: DataFrame, hours: DataFrame, lake: Lake) -> Da
     return _highest_prices(updates.unionByName(matching(stored, hours).drop("hour_start")))
 
 
+def _store_candles(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    aside = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+    quotes_set_aside(lake).overwrite_folders(aside)
+    with cached(_highest_prices(batch.where(F.col("reason").isNull()))) as updates:
+        hours = updates.select("id", _hour_start()).distinct()
+        candles = (
+            _with_stored_updates(updates, hours, lake)
+            .groupBy("id", _hour_start())
+            .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
+        )
+        hourly_candles(lake).replace(hours, candles)
+        _candle_updates(lake).insert_new(updates, _UPDATE.names)
+
+
 def start_hourly_candles(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
@@ -102,19 +116,5 @@ def start_hourly_candles(
     minimum could not undo. The updates are therefore stored, and the hours that a batch touches
     are rebuilt from them.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        aside = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-        quotes_set_aside(lake).overwrite_folders(aside)
-        with cached(_highest_prices(batch.where(F.col("reason").isNull()))) as updates:
-            hours = updates.select("id", _hour_start()).distinct()
-            candles = (
-                _with_stored_updates(updates, hours, lake)
-                .groupBy("id", _hour_start())
-                .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
-            )
-            hourly_candles(lake).replace(hours, candles)
-            _candle_updates(lake).insert_new(updates, _UPDATE.names)
-
-    writer = _timed_quotes(bronze, CANDLE_TOLERANCE).writeStream.foreachBatch(store)
-    return start(writer, lake, "hourly_candles", interval)
+    quotes = _timed_quotes(bronze, CANDLE_TOLERANCE)
+    return start_storing(quotes, _store_candles, lake, "hourly_candles", interval)

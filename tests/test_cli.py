@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 from marketlayers.catalog import QUERIES
 from marketlayers.cli import main
 from marketlayers.schema import DELIVERY, RESPONSE, SNAPSHOT
 from marketlayers.streaming.layers import live_board
-from tests.building import coin, delivery, quote, response, stamp, write_file
+from tests.building import coin, delivery, moment, quote, response, stamp, write_file
 from tests.comparing import rows_of
 
 
@@ -27,6 +30,16 @@ def test_refresh_merge_and_dashboard(lake, tmp_path, capsys):
     assert lake.market_stats.read().count() == 1
 
 
+def test_payload_files_become_snapshots_of_their_own_time(lake, tmp_path):
+    payload = tmp_path / "payload.json"
+    payload.write_text(json.dumps([coin("btc")], indent=2))
+    os.utime(payload, (moment(3).timestamp(),) * 2)
+
+    for _ in range(2):
+        assert run("ingest", "--lake", lake.root, "--payloads", payload) == 0
+    assert rows_of(lake.bronze.read(), SNAPSHOT, "id") == [(stamp(3), "btc")]
+
+
 def test_one_stream_can_feed_the_next(lake, tmp_path):
     write_file(tmp_path / "inbox/1.parquet", [response(1, 1, [coin("btc")])], RESPONSE)
 

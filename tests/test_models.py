@@ -17,6 +17,7 @@ from marketlayers.models.factors import return_factors
 from marketlayers.models.forecasts import forecast_volume, predict_large_moves
 from marketlayers.models.regimes import detect_regimes
 from marketlayers.models.segments import FEATURES, cluster_coins
+from marketlayers.schema import SNAPSHOT
 from marketlayers.sources.inputs import BRONZE_QUOTES
 from tests import brute_force
 from tests.building import frame, quote, stamp
@@ -156,6 +157,19 @@ def test_a_planted_turbulent_phase_is_dated(spark):
     assert dated == [(stamp(24 * 25)[:10], "turbulent"), (stamp(24 * 40)[:10], "calm")]
 
 
+def test_quiet_days_do_not_break_a_phase_of_market_wide_swings(spark):
+    draw = Random(2)
+    swings = [draw.gauss(0, 0.04 if 40 <= day < 80 else 0.01) for day in range(120)]
+    levels = {stamp(24 * day): level for day, level in enumerate(np.exp(np.cumsum(swings)))}
+    rows = random_walks(coins=30, days=120, volatility=lambda day: 0.02)
+    for row in rows:
+        row["current_price"] *= levels[row[SNAPSHOT]]
+
+    days = to_pandas(detect_regimes(frame(spark, rows)).orderBy("day"))
+    planted = ["turbulent" if 40 <= day < 80 else "calm" for day in range(1, 120)]
+    assert days.is_change.sum() == 2 and (days.regime == planted).mean() >= 0.9
+
+
 @pytest.mark.parametrize(
     "model",
     [

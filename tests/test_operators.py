@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.times import HOUR
 from marketlayers.operators.graph import connected_components, spanning_forest
+from marketlayers.operators.keys import narrowed_to
 from marketlayers.operators.ranking import ranked
 from marketlayers.operators.runs import runs
 from marketlayers.operators.similarity import similar_pairs
@@ -140,6 +141,13 @@ def test_ranks_and_running_sums_with_many_ties(events, split):
     assert_rows(found.select("key", "rank", "rank_total", "held", "held_total"), expected)
 
 
+def test_keys_are_broadcast_only_up_to_their_limit(events):
+    keys = events.select("key").where(F.col("key") != "busy").distinct()
+
+    assert set(rows_of(narrowed_to(events, keys, most=2), "key")) == {("quiet",), ("single",)}
+    assert narrowed_to(events, keys, most=1) is events
+
+
 def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
     draw = Random(2)
     nodes = [f"n{number:03}" for number in draw.sample(range(600), 600)]

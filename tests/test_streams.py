@@ -27,7 +27,8 @@ class Inbox:
 
     def deliver(self, rows):
         self.files += 1
-        write_file(self.folder / f"{self.files}.parquet", rows, self.columns)
+        write_file(self.folder / "_incomplete", rows, self.columns)
+        (self.folder / "_incomplete").rename(self.folder / f"{self.files}.parquet")
 
     def stream(self):
         return stream_parquet(self.spark, str(self.folder), self.columns)
@@ -127,6 +128,27 @@ def test_a_limit_on_lateness_lets_old_uploads_leave_the_state(spark, tmp_path, l
     assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
 
 
+def test_streams_run_side_by_side_and_leave_the_session_as_it_was(spark, inbox, lake):
+    before = spark.conf.getAll
+    inbox.deliver([quote(0, "a")])
+    starts = (statistics.start_market_stats, coverage.start_coverage, alerts.start_price_alerts)
+    queries = [start(inbox.stream(), lake, "1 second") for start in starts]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        inbox.deliver([quote(1, "a", price=2.0)])
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+    assert spark.conf.getAll == before
+    assert statistics.live_market_stats(lake).read().count() == 2
+    assert_rows(coverage.coverage_sessions(lake).select("snapshots"), [(2,)])
+    assert_rows(alerts.price_alerts(lake).read().select("ratio"), [(2.0,)])
+
+
 def test_a_late_quote_joins_two_sessions(inbox, lake):
     for hours, sessions in (([0, 72], [(1, False), (1, True)]), ([36, 72], [(3, True)])):
         inbox.deliver(quote(hour, "a") for hour in hours)
