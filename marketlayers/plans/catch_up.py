@@ -72,7 +72,7 @@ def _find_work(bronze: DataFrame, lake: Lake) -> list[_Work]:
     wrong = {"silver": F.col("silver_rows") != F.col("due_rows")}
     wrong["top20"] = wrong["silver"] | (F.col("top20_rows") != F.least("due_rows", F.lit(TOP_SIZE)))
     wrong["market_stats"] = wrong["top20"] | (F.col("market_stats_rows") != 1)
-    # A stored snapshot that is not in `bronze` is not this run's to judge.
+    # A stored snapshot that is not in `bronze` is left as it is.
     lacking = {layer: (F.col("bronze_rows") > 0) & test for layer, test in wrong.items()}
     is_empty = F.col("due_rows") + F.col("silver_rows") == 0
 

@@ -11,6 +11,7 @@ import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ def by_coin() -> dict[str, Column]:
     return {"bucket": F.pmod(F.xxhash64("id"), F.lit(COIN_BUCKETS)).cast("string")}
 
 
+def in_one_folder() -> dict[str, Column]:
+    """For a table that is always replaced whole: the new folder is swapped in once complete."""
+    return {"version": F.lit("current")}
+
+
 def _write_settings(rows: DataFrame) -> dict[str, str]:
     """Adaptive execution, which rebalancing needs, tuned so that a small write uses all cores.
 
@@ -126,29 +132,26 @@ class Table:
         """Make `rows` the content of the folders in which they belong; others stay as they are."""
         self._write(rows, "overwrite")
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet."""
-        if not self.exists():
-            self.append(rows)
-            return
-        with cached(rows):
-            self.append(self.unstored(rows, key))
-
-    def unstored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. `rows` are read several times, so cache them.
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
+        """Append the rows whose key is not stored yet, and return the folders of all `rows`.
 
         The stored keys are cut down to those of `rows` first. For a small batch, a large table
         is then only scanned and not shuffled.
         """
         if not self.exists():
-            return rows
-        stored = matching(self.read_around(rows).select(*key), rows.select(*key).distinct())
-        return not_matching(rows, stored.distinct())
+            self.append(rows)
+            return self.folders()
+        with cached(rows):
+            folders = self.folders_of(rows)
+            stored = matching(self.read(folders).select(*key), rows.select(*key).distinct())
+            self.append(not_matching(rows, stored.distinct()))
+        return folders
 
     def replace(self, keys: DataFrame, rows: DataFrame, shuffle: bool = True) -> None:
         """Make `rows` the only rows stored under `keys`. A key without rows ends up with none.
 
-        If none of the keys is stored, this is an `append` and no file is rewritten.
+        Every row must have one of the keys. If none of them is stored, this is an `append` and
+        no file is rewritten.
         """
         if self.exists():
             with cached(keys.distinct()) as distinct_keys:
@@ -168,8 +171,9 @@ class Table:
 
     def _empty_skipped(self, folders: Collection[str], old_files: set[str]) -> None:
         """An overwrite skips a folder for which it has no rows, which keeps its old files."""
-        skipped = old_files.intersection(self.read(folders).inputFiles())
-        for folder in self._relative({file.rpartition("/")[0] for file in skipped}):
+        files = set(self.read(folders).inputFiles())
+        skipped = set(map(dirname, files)) - set(map(dirname, files - old_files))
+        for folder in self._relative(skipped):
             self._empty().write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _paths(self, folders: Collection[str] | None) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from marketlayers.operators.timeline import Timeline, previous
 from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table, by_coin, by_month_of
+from marketlayers.sources.table import Table, by_month_of
+from marketlayers.streaming.carried import CarriedRows
 from marketlayers.streaming.runner import start_storing
 
 # A price over its predecessor raises an alert from these ratios outwards.
@@ -31,8 +33,8 @@ def price_alerts(lake: Lake) -> Table:
     return lake.table("alerts/price_jumps", _ALERT, by_month_of("observed_at"), ["observed_at"])
 
 
-def _last_prices(lake: Lake) -> Table:
-    return lake.table("alerts/last_prices", _OBSERVATION, by_coin, ["id"])
+def _last_prices(lake: Lake) -> CarriedRows:
+    return CarriedRows(lake, "alerts/last_prices", _OBSERVATION)
 
 
 def _price_jumps(prices: DataFrame) -> DataFrame:
@@ -47,25 +49,28 @@ def _price_jumps(prices: DataFrame) -> DataFrame:
     )
 
 
-def _store(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
-    """The last prices move on only once the alerts are stored, so a stop cannot lose an alert."""
+def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    last_prices = _last_prices(lake)
     arrived = usable_quotes(batch).select(*_OBSERVATION.names, F.lit(False).alias("is_known"))
-    prices = arrived.unionByName(_last_prices(lake).read().withColumn("is_known", F.lit(True)))
+    known = last_prices.taken_over(batch_id).withColumn("is_known", F.lit(True))
+    prices = arrived.unionByName(known)
     price_alerts(lake).insert_new(_price_jumps(prices), ["id", "observed_at"])
-    _last_prices(lake).overwrite_folders(greatest_per(prices, ["id"], ["observed_at", "price"]))
+    last_prices.hand_on(greatest_per(prices, ["id"], ["observed_at", "price"]), batch_id)
 
 
 def start_price_alerts(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each price jump once. `bronze` must deliver whole snapshots in time order.
-
-    Each coin's last price is kept in a table, since per-key state would send all of the leading
-    coin's rows to one task.
-    """
+    """Append each price jump once. `bronze` must deliver whole snapshots in time order."""
     return start_storing(bronze.select(*_NEEDED), _store, lake, "price_alerts", interval)
 
 
+def _deliver(quotes: DataFrame, inbox: str) -> None:
+    """Add a folder to the inbox. A dynamic overwrite moves it in whole; an append would not."""
+    writer = quotes.withColumn("delivery", F.lit(str(uuid.uuid4()))).write.partitionBy("delivery")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(inbox)
+
+
 def replay_history(bronze: DataFrame, lake: Lake, deliveries: int = 2) -> None:
     """Bring the alerts up to date from stored history, whose files are in no particular order.
 
@@ -78,15 +83,15 @@ def replay_history(bronze: DataFrame, lake: Lake, deliveries: int = 2) -> None:
         arrivals = stream_parquet(lake.spark, inbox, quotes.schema, batch_bytes=None)
         start_price_alerts(arrivals, lake).awaitTermination()
 
-    if _last_prices(lake).exists():
+    # An earlier replay may have stopped with rows still in the inbox.
+    if not _last_prices(lake).of_both_turns().isEmpty():
         work_off_inbox()
-        seen_until = _last_prices(lake).read().agg(iso_text(F.max("observed_at"))).first()[0]
-        quotes = quotes.where(F.col(SNAPSHOT) > seen_until)
+        newest = _last_prices(lake).of_both_turns().agg(iso_text(F.max("observed_at")))
+        quotes = quotes.where(F.col(SNAPSHOT) > newest.first()[0])
 
     days = sorted(row[0] for row in quotes.select(ingestion_day()).distinct().collect())
     step = max(1, math.ceil(len(days) / deliveries))
     for period in (days[first : first + step] for first in range(0, len(days), step)):
         begin, end = period[0].isoformat(), (period[-1] + timedelta(days=1)).isoformat()
-        due = quotes.where((F.col(SNAPSHOT) >= begin) & (F.col(SNAPSHOT) < end))
-        due.write.mode("append").parquet(inbox)
+        _deliver(quotes.where((F.col(SNAPSHOT) >= begin) & (F.col(SNAPSHOT) < end)), inbox)
         work_off_inbox()

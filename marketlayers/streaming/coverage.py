@@ -5,35 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from marketlayers.functions.frames import before
 from marketlayers.functions.times import HOUR, floor_micros, micros_between
-from marketlayers.operators.keys import not_matching
 from marketlayers.operators.series import usable_quotes
-from marketlayers.runtime import cached
 from marketlayers.schema import LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table, by_coin, by_day_of
+from marketlayers.sources.table import Table, by_day_of, in_one_folder
+from marketlayers.streaming.carried import CarriedRows
 from marketlayers.streaming.runner import start_storing
 
 # Small coins come once a day, so a longer silence means that a daily sweep missed the coin.
 MAX_GAP = 36 * HOUR
 
 _SIGHTING = record(id=STRING, observed_at=TIMESTAMP)
-_SESSION = record(
-    id=STRING, started_at=TIMESTAMP, last_seen_at=TIMESTAMP, snapshots=LONG, batch_id=LONG
-)
+_SESSION = record(id=STRING, started_at=TIMESTAMP, last_seen_at=TIMESTAMP, snapshots=LONG)
 
 
-def _sightings(lake: Lake) -> Table:
-    return lake.table("coverage/sightings", _SIGHTING, by_day_of("observed_at"), ["observed_at"])
+def coverage_sessions(lake: Lake) -> Table:
+    """The sessions. One is open until the rest of the market is a gap ahead of it."""
+    columns = record(_SESSION, is_open=BooleanType())
+    return lake.table("coverage/sessions", columns, in_one_folder, ["id", "started_at"])
 
 
-def _sessions(lake: Lake) -> Table:
-    return lake.table("coverage/sessions", _SESSION, by_coin, ["id", "started_at"])
+def _first_seen(sightings: DataFrame, batch_id: int, lake: Lake) -> DataFrame:
+    """Store the sightings, and return those that no earlier batch has had."""
+    columns = record(_SIGHTING, batch_id=LONG)
+    table = lake.table("coverage/sightings", columns, by_day_of("observed_at"), ["observed_at"])
+    arrived = sightings.distinct().withColumn("batch_id", F.lit(batch_id))
+    days = table.insert_new(arrived, _SIGHTING.names)
+    return table.read(days).where(F.col("batch_id") == batch_id)
 
 
-def _pieces(sightings: DataFrame, batch_id: int) -> DataFrame:
+def _pieces(sightings: DataFrame) -> DataFrame:
     """Sightings as pieces of sessions: no gap fits into a period of the gap's own length."""
     return (
         sightings.groupBy("id", floor_micros("observed_at", MAX_GAP))
@@ -42,7 +47,6 @@ def _pieces(sightings: DataFrame, batch_id: int) -> DataFrame:
             F.max("observed_at").alias("last_seen_at"),
             F.count("*").alias("snapshots"),
         )
-        .withColumn("batch_id", F.lit(batch_id))
         .select(*_SESSION.names)
     )
 
@@ -59,34 +63,19 @@ def _joined(pieces: DataFrame) -> DataFrame:
             F.min("started_at").alias("started_at"),
             F.max("last_seen_at").alias("last_seen_at"),
             F.sum("snapshots").alias("snapshots"),
-            F.max("batch_id").alias("batch_id"),
         )
     )
 
 
 def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
-    """Count the sightings that are not stored yet, and only then store them.
-
-    A session notes the last batch that went into it, so a batch that was stopped between the two
-    writes is not counted again.
-    """
-    with cached(batch.distinct()) as seen:
-        new = _sightings(lake).unstored(seen, _SIGHTING.names)
-        sessions = _sessions(lake).read_around(seen)
-        counted = sessions.where(F.col("batch_id") == batch_id).select("id")
-        pieces = not_matching(_pieces(new, batch_id), counted)
-        _sessions(lake).overwrite_folders(_joined(sessions.unionByName(pieces)))
-        _sightings(lake).append(new)
+    carried = CarriedRows(lake, "coverage/carried", _SESSION)
+    pieces = carried.taken_over(batch_id).unionByName(_pieces(_first_seen(batch, batch_id, lake)))
+    sessions = carried.hand_on(_joined(pieces), batch_id)
+    silence = micros_between("last_seen_at", sessions.agg(F.max("last_seen_at")).scalar())
+    coverage_sessions(lake).overwrite_folders(sessions.withColumn("is_open", silence <= MAX_GAP))
 
 
 def start_coverage(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the sessions current. A late quote may extend one or join two."""
     sightings = usable_quotes(bronze).select(*_SIGHTING.names)
     return start_storing(sightings, _store, lake, "coverage", interval)
-
-
-def coverage_sessions(lake: Lake) -> DataFrame:
-    """The stored sessions. One is open until the rest of the market is a gap ahead of it."""
-    sessions = _sessions(lake).read().drop("batch_id")
-    newest = sessions.agg(F.max("last_seen_at")).scalar()
-    return sessions.withColumn("is_open", micros_between("last_seen_at", newest) <= MAX_GAP)

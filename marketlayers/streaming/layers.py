@@ -16,7 +16,7 @@ from marketlayers.plans.ingest import check_distinct, store_checked
 from marketlayers.runtime import cached
 from marketlayers.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table
+from marketlayers.sources.table import Table, in_one_folder
 from marketlayers.streaming.runner import start_storing
 
 _BOARD = record(
@@ -86,5 +86,4 @@ def start_live_board(bronze: DataFrame, lake: Lake, interval: str | None = None)
 
 
 def live_board(lake: Lake) -> Table:
-    """The board lies in one partition folder, so a new one is swapped in only when complete."""
-    return lake.table("gold/live/top20", _BOARD, lambda: {"board": F.lit("current")}, ["position"])
+    return lake.table("gold/live/top20", _BOARD, in_one_folder, ["position"])

@@ -5,66 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
 
 from marketlayers.functions.numbers import exact_sum
 from marketlayers.operators.bronze import with_snapshot_key
-from marketlayers.operators.keys import not_matching
 from marketlayers.operators.silver import blank_dropped
-from marketlayers.schema import CHANGE_24H, DOUBLE, LONG, MARKET_STATS, SNAPSHOT_KEY, record
+from marketlayers.schema import CHANGE_24H, MARKET_STATS, SNAPSHOT_KEY
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
 from marketlayers.streaming.runner import start_storing
 
-# Beside its statistics, a snapshot keeps the sums to which later rows are added.
-_COLUMNS = record(
-    MARKET_STATS, market_cap_sum=DecimalType(38), change_sum=DOUBLE, changes=LONG, batch_id=LONG
-)
-
-# How the running figures of two parts of a snapshot are combined.
-_COMBINE = {
-    "total_coins": F.sum,
-    "market_cap_sum": F.sum,
-    "change_sum": F.sum,
-    "changes": F.sum,
-    "highest_price": F.max,
-    "lowest_price": F.min,
-    "batch_id": F.max,
-}
-
 
 def live_market_stats(lake: Lake) -> Table:
     """The streamed statistics. They are kept apart from those that mark a snapshot as finished."""
-    return lake.table("gold/live/market_stats", _COLUMNS)
+    return lake.table("gold/live/market_stats", MARKET_STATS)
 
 
-def _running_figures(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.groupBy(*SNAPSHOT_KEY).agg(
-        F.count("id").alias("total_coins"),
-        exact_sum("market_cap").alias("market_cap_sum"),
+def _parts(batch: DataFrame, batch_id: int) -> DataFrame:
+    """What one batch adds to each snapshot, as figures that can be combined."""
+    return batch.groupBy(*SNAPSHOT_KEY).agg(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.count("id").alias("coins"),
+        exact_sum("market_cap").alias("market_cap"),
         F.sum(CHANGE_24H).alias("change_sum"),
         F.count(CHANGE_24H).alias("changes"),
         F.max("current_price").alias("highest_price"),
         F.min("current_price").alias("lowest_price"),
-        F.lit(batch_id).alias("batch_id"),
     )
 
 
 def _combined(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy(*SNAPSHOT_KEY)
-        .agg(*(combine(name).alias(name) for name, combine in _COMBINE.items()))
-        .withColumn("total_market_cap", F.col("market_cap_sum").try_cast("long"))
-        .withColumn("avg_24h_change", F.try_divide("change_sum", "changes"))
+    return parts.groupBy(*SNAPSHOT_KEY).agg(
+        F.sum("coins").alias("total_coins"),
+        F.sum("market_cap").try_cast("long").alias("total_market_cap"),
+        F.try_divide(F.sum("change_sum"), F.sum("changes")).alias("avg_24h_change"),
+        F.max("highest_price").alias("highest_price"),
+        F.min("lowest_price").alias("lowest_price"),
     )
 
 
 def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
-    """A snapshot notes the last batch that went into it, so a repeat is not counted again."""
-    table, arrived = live_market_stats(lake), _running_figures(batch, batch_id)
-    stored = table.read_around(batch).select(*arrived.columns)
-    counted = stored.where(F.col("batch_id") == batch_id).select(*SNAPSHOT_KEY)
-    table.overwrite_folders(_combined(stored.unionByName(not_matching(arrived, counted))))
+    arrived = _parts(batch, batch_id)
+    parts = lake.table("gold/live/market_stats_parts", arrived.schema)
+    days = parts.insert_new(arrived, [*SNAPSHOT_KEY, "batch_id"])
+    live_market_stats(lake).overwrite_folders(_combined(parts.read(days)))
 
 
 def start_market_stats(
@@ -72,7 +55,8 @@ def start_market_stats(
 ) -> StreamingQuery:
     """Add arriving rows to the stored statistics of their snapshots, however late they come.
 
-    The table is the only state, so nothing is held for snapshots that a batch does not touch.
+    Each batch stores its part of a snapshot's sums, and the days that it touches are rebuilt from
+    their parts. Nothing is held in memory for the other snapshots.
     """
     rows = blank_dropped(with_snapshot_key(bronze), SNAPSHOT_KEY)
     return start_storing(rows, _store, lake, "market_stats", interval)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.analytics.prices import candle_prices
 from marketlayers.functions.times import HOUR, floor_micros, micros_between, parse_iso
-from marketlayers.operators.keys import matching
 from marketlayers.operators.series import usable_quotes
-from marketlayers.runtime import cached
 from marketlayers.schema import BRONZE, CHANGE_24H, DOUBLE, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_day_of
@@ -46,10 +44,6 @@ def quotes_set_aside(lake: Lake) -> Table:
     return lake.table("candles/set_aside", columns, lambda: {"batch": F.col("batch_id")})
 
 
-def _candle_updates(lake: Lake) -> Table:
-    return lake.table("candles/updates", _UPDATE, by_day_of("updated_at"), ["updated_at"])
-
-
 def _timed_quotes(bronze: DataFrame, hours: int) -> DataFrame:
     """Usable quotes with `updated_at`, and a `reason` unless it is within `hours` of the fetch."""
     age = micros_between("updated_at", "observed_at")
@@ -77,34 +71,27 @@ def start_distinct_updates(
     return start_storing(updates, _store_updates, lake, "distinct_updates", interval)
 
 
-def _hour_start() -> Column:
-    return F.timestamp_micros(floor_micros("updated_at", HOUR)).alias("hour_start")
-
-
 def _highest_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("id", "updated_at").agg(F.max("current_price").alias("current_price"))
 
 
-def _with_stored_updates(updates: DataFrame, hours: DataFrame, lake: Lake) -> DataFrame:
-    """All updates of the coins' `hours`: those of this batch and those of earlier ones."""
-    if not _candle_updates(lake).exists():
-        return updates
-    stored = _candle_updates(lake).read_around(updates).select("*", _hour_start())
-    return _highest_prices(updates.unionByName(matching(stored, hours).drop("hour_start")))
+def _candles(updates: DataFrame) -> DataFrame:
+    hour_start = F.timestamp_micros(floor_micros("updated_at", HOUR))
+    return (
+        _highest_prices(updates)
+        .groupBy("id", hour_start.alias("hour_start"))
+        .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
+    )
 
 
 def _store_candles(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    timely = batch.where(F.col("reason").isNull())
     aside = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+    updates = lake.table("candles/updates", _UPDATE, by_day_of("updated_at"), ["updated_at"])
+
     quotes_set_aside(lake).overwrite_folders(aside)
-    with cached(_highest_prices(batch.where(F.col("reason").isNull()))) as updates:
-        hours = updates.select("id", _hour_start()).distinct()
-        candles = (
-            _with_stored_updates(updates, hours, lake)
-            .groupBy("id", _hour_start())
-            .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
-        )
-        hourly_candles(lake).replace(hours, candles)
-        _candle_updates(lake).insert_new(updates, _UPDATE.names)
+    days = updates.insert_new(_highest_prices(timely), _UPDATE.names)
+    hourly_candles(lake).overwrite_folders(_candles(updates.read(days)))
 
 
 def start_hourly_candles(
@@ -113,7 +100,7 @@ def start_hourly_candles(
     """Keep hourly candles by update time, the unfinished hours included.
 
     A later batch can raise the price of an update and so lift a candle's low, which a running
-    minimum could not undo. The updates are therefore stored, and the hours that a batch touches
+    minimum could not undo. The updates are therefore stored, and the days that a batch touches
     are rebuilt from them.
     """
     quotes = _timed_quotes(bronze, CANDLE_TOLERANCE)

@@ -86,14 +86,22 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_after(writes: int) -> Iterator[None]:
-    """Inside the block, stop whatever runs as soon as it has made so many writes to tables."""
+def stopping_after(writes: int, mid_swap: bool = False) -> Iterator[None]:
+    """Inside the block, stop whatever runs as soon as it has made so many writes to tables.
+
+    With `mid_swap`, a last write that replaces folders is left with the old files gone and the
+    new ones not yet in place.
+    """
     write, made = Table._write, []
 
-    def write_then_stop(table: Table, *args: object) -> None:
-        write(table, *args)
+    def write_then_stop(table: Table, rows: DataFrame, mode: str, *args: object) -> None:
+        before = data_files(table.path)
+        write(table, rows, mode, *args)
         made.append(table.path)
         if len(made) == writes:
+            if mid_swap and mode == "overwrite":
+                for file in data_files(table.path) - before:
+                    file.unlink()
             raise Stopped(table.path)
 
     with mock.patch.object(Table, "_write", write_then_stop):

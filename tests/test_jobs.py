@@ -175,6 +175,15 @@ def test_a_snapshot_that_grew_is_redone_even_if_that_is_stopped(spark, lake, fin
     assert_same_layers(lake, finished)
 
 
+def test_catching_up_rebuilds_a_day_that_a_stopped_rewrite_lost(spark, lake, finished):
+    catch_up(frame(spark, HISTORY), lake)
+    with stopping_after(1, mid_swap=True), pytest.raises(Stopped):
+        transform_snapshot(frame(spark, HISTORY), stamp(2), lake)
+
+    assert catch_up(frame(spark, HISTORY), lake) == Outstanding(2, 2, 2)
+    assert_same_layers(lake, finished)
+
+
 def test_catching_up_leaves_snapshots_that_it_was_not_given(spark, lake, finished):
     catch_up(frame(spark, HISTORY[:25]), lake)
     assert catch_up(frame(spark, HISTORY[25:]), lake) == Outstanding(2, 2, 3)

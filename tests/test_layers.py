@@ -20,6 +20,7 @@ from marketlayers.schema import (
     MissingColumnsError,
     record,
 )
+from tests import odd_market
 from tests.building import coin, frame, moment, quote
 from tests.comparing import assert_rows, assert_same, rows_of
 
@@ -124,6 +125,16 @@ def test_gold_of_nothing(edge_bronze):
     assert rows_of(views.headline_metrics(top)) == [(None, None, "0 / 0", None)]
 
 
+def test_a_history_gives_each_snapshot_its_own_gold_however_it_is_partitioned(spark):
+    stamps = sorted({row[SNAPSHOT] for row in odd_market.bronze_quotes()})[:3]
+    silver = build_silver(frame(spark, odd_market.bronze_quotes()))
+    history = build_gold(silver.repartition(7), by=[SNAPSHOT])
+
+    for is_snapshot in (F.col(SNAPSHOT) == each for each in stamps):
+        for together, alone in zip(history, build_gold(silver.where(is_snapshot))):
+            assert_same(together.where(is_snapshot).drop(SNAPSHOT), alone)
+
+
 def test_only_the_final_total_has_to_fit_into_64_bits(spark):
     largest = 2**63 - 1
     rows = [quote(hour, "a", cap=largest) for hour in (0, 0, 1, 1)] + [quote(1, "b", cap=-largest)]

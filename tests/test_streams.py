@@ -40,13 +40,14 @@ def shuffled_halves(rows):
 
 
 def run_with_stops(start, inbox, lake, deliveries, writes):
-    """Run the first delivery through, and stop the second after each of its writes in turn."""
+    """Run the first delivery through, and stop the second at each write and after the last."""
     first, second = deliveries
     inbox.deliver(first)
     start(inbox.stream(), lake).awaitTermination()
     inbox.deliver(second)
-    for made in range(1, writes + 1):
-        with stopping_after(made), pytest.raises(StreamingQueryException, match="Stopped"):
+    stops = [stopping_after(made, mid_swap=True) for made in range(1, writes + 1)]
+    for stop in (*stops, stopping_after(writes)):
+        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
             start(inbox.stream(), lake).awaitTermination()
     start(inbox.stream(), lake).awaitTermination()
 
@@ -68,10 +69,11 @@ def assert_as_stated(odd_dir):
 @pytest.mark.parametrize(
     ("name", "start", "table", "writes"),
     [
-        ("stream_market_stats", statistics.start_market_stats, statistics.live_market_stats, 1),
+        ("stream_market_stats", statistics.start_market_stats, statistics.live_market_stats, 2),
         ("stream_live_top20", layers.start_live_board, layers.live_board, 1),
         ("stream_distinct_updates", updates.start_distinct_updates, updates.price_updates, 1),
         ("stream_hourly_candles", updates.start_hourly_candles, updates.hourly_candles, 3),
+        ("stream_coverage_sessions", coverage.start_coverage, coverage.coverage_sessions, 3),
     ],
 )
 def test_bronze_in_any_order(inbox, lake, assert_as_stated, name, start, table, writes):
@@ -79,12 +81,6 @@ def test_bronze_in_any_order(inbox, lake, assert_as_stated, name, start, table,
     assert_as_stated(table(lake).read(), name)
 
 
-def test_coverage_in_any_order(inbox, lake, assert_as_stated):
-    deliveries = shuffled_halves(odd_market.bronze_quotes())
-    run_with_stops(coverage.start_coverage, inbox, lake, deliveries, writes=2)
-    assert_as_stated(coverage.coverage_sessions(lake), "stream_coverage_sessions")
-
-
 def test_responses_with_copies_far_apart(spark, tmp_path, lake, assert_as_stated):
     first, second = shuffled_halves(odd_market.market_responses())
     inbox = Inbox(spark, tmp_path / "inbox", RESPONSE)
@@ -145,7 +141,7 @@ def test_streams_run_side_by_side_and_leave_the_session_as_it_was(spark, inbox,
 
     assert spark.conf.getAll == before
     assert statistics.live_market_stats(lake).read().count() == 2
-    assert_rows(coverage.coverage_sessions(lake).select("snapshots"), [(2,)])
+    assert_rows(coverage.coverage_sessions(lake).read().select("snapshots"), [(2,)])
     assert_rows(alerts.price_alerts(lake).read().select("ratio"), [(2.0,)])
 
 
@@ -153,7 +149,8 @@ def test_a_late_quote_joins_two_sessions(inbox, lake):
     for hours, sessions in (([0, 72], [(1, False), (1, True)]), ([36, 72], [(3, True)])):
         inbox.deliver(quote(hour, "a") for hour in hours)
         coverage.start_coverage(inbox.stream(), lake).awaitTermination()
-        assert_rows(coverage.coverage_sessions(lake).select("snapshots", "is_open"), sessions)
+        stored = coverage.coverage_sessions(lake).read()
+        assert_rows(stored.select("snapshots", "is_open"), sessions)
 
 
 def test_a_later_batch_can_lift_a_candles_low(inbox, lake):
