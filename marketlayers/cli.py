@@ -6,13 +6,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.catalog import QUERIES
+from marketlayers.plans.audit import AuditFailedError, damaged_days, rebuild_days
 from marketlayers.plans.catch_up import catch_up
-from marketlayers.plans.compaction import compact
+from marketlayers.plans.compaction import CompactionMismatchError, compact
 from marketlayers.plans.dashboard import Dashboard
 from marketlayers.plans.ingest import ingest
 from marketlayers.plans.late_quotes import merge_into_silver, restate_gold
@@ -23,6 +25,7 @@ from marketlayers.session import build_session
 from marketlayers.sources.files import read_drifted, read_newest_file, read_payload_responses
 from marketlayers.sources.inputs import BRONZE_QUOTES, stream_parquet
 from marketlayers.sources.lake import Lake, NoBronzeError
+from marketlayers.sources.table import ForeignTableError
 from marketlayers.streaming import alerts, coverage, layers, statistics, updates, uploads
 
 log = logging.getLogger("marketlayers")
@@ -36,6 +39,16 @@ _BRONZE_STREAMS = {
     "coverage": coverage.start_coverage,
 }
 
+# Failures that their message explains, without a traceback.
+_EXPLAINED = (
+    AuditFailedError,
+    CompactionMismatchError,
+    ForeignTableError,
+    MissingColumnsError,
+    NoBronzeError,
+    StepFailedError,
+)
+
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.payloads:
@@ -81,6 +94,18 @@ def _merge_late(spark: SparkSession, args: Namespace) -> None:
     restate_gold(deliveries, bronze, lake)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check silver and gold against bronze and the late quotes, value by value."""
+    lake = Lake(spark, args.lake)
+    bronze = _bronze(lake, args)
+    days = damaged_days(bronze, lake, args.since)
+    if days and args.repair:
+        rebuild_days(bronze, lake, days)
+        days = damaged_days(bronze, lake, days[0])
+    if days:
+        raise AuditFailedError(f"the layers differ from bronze on {', '.join(map(str, days))}")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Copy bronze into a few large files per day and check the copy."""
     lake = Lake(spark, args.lake)
@@ -160,7 +185,10 @@ def _parser() -> ArgumentParser:
     readers = [job("transform", _transform), job("catch-up", _catch_up), job("compact", _compact)]
     merge = job("merge-late", _merge_late)
     merge.add_argument("--deliveries", required=True, help="late quotes, as Parquet")
-    for reader in (*readers, merge):
+    audit = job("audit", _audit)
+    audit.add_argument("--since", type=date.fromisoformat, help="the first day, like 2026-01-05")
+    audit.add_argument("--repair", action="store_true", help="rebuild the days that differ")
+    for reader in (*readers, merge, audit):
         reader.add_argument("--bronze", help="bronze files to read in place of the lake's own")
 
     job("dashboard", _dashboard)
@@ -194,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (MissingColumnsError, NoBronzeError, StepFailedError) as error:
+    except _EXPLAINED as error:
         log.error("%s", error)
         return 1
     return 0

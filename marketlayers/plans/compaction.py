@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlayers.functions.checksums import row_hash
 from marketlayers.functions.numbers import exact_sum
 from marketlayers.functions.times import ingestion_day
-from marketlayers.runtime import staged
+from marketlayers.runtime import settings, staged
 from marketlayers.schema import SNAPSHOT
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
@@ -22,15 +23,10 @@ class CompactionMismatchError(RuntimeError):
     """The rewritten files of some day do not hold the same rows as the source."""
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    # The hash skips nulls, so it is also told where they are.
-    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-
-
 def _fingerprints(rows: DataFrame) -> DataFrame:
     """Per day, the row count and a checksum of all values that ignores the order of rows."""
     return (
-        rows.select(ingestion_day().alias("_day"), _row_hash(rows).alias("hash"))
+        rows.select(ingestion_day().alias("_day"), row_hash(rows.columns).alias("hash"))
         .groupBy("_day")
         .agg(F.count("*").alias("rows"), exact_sum("hash").alias("checksum"))
     )
@@ -51,21 +47,15 @@ def compact(bronze: DataFrame, lake: Lake, rows_per_file: int = ROWS_PER_FILE) -
     # One row per day, so the calendar bounds the broadcast.
     files = source.select("_day", F.ceil(F.col("rows") / rows_per_file).alias("_files"))
     # The source partition is hashed in, so that a mass of identical rows is dealt out too.
-    share = F.pmod(F.xxhash64(_row_hash(bronze), F.spark_partition_id()), F.col("_files"))
-    levels = table.levels
-    (
+    share = F.pmod(F.xxhash64(row_hash(bronze.columns), F.spark_partition_id()), F.col("_files"))
+    dealt = (
         bronze.withColumn("_day", ingestion_day())
         .join(F.broadcast(files), "_day")
         .withColumn("_share", share)
         .repartition(tasks, "_day", "_share")
-        .select(*bronze.columns)
-        .withColumns(levels)
-        .sortWithinPartitions(*levels, SNAPSHOT)
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=2 * rows_per_file)
-        .partitionBy(*levels)
-        .parquet(table.path)
     )
+    with settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": str(2 * rows_per_file)}):
+        table.overwrite_folders(dealt, shuffle=False)
 
     days = source.select(F.col("_day").cast("string").alias(SNAPSHOT))
     wrong = expected - set(_fingerprints(table.read_around(days)).collect())

@@ -35,12 +35,18 @@ def _stored_revisions(keys: DataFrame, lake: Lake) -> DataFrame:
     return revisions.join(snapshots_of(lake.bronze.read_around(keys)), SNAPSHOT, "left")
 
 
-def with_stored_revisions(bronze: DataFrame, lake: Lake) -> DataFrame:
-    """Whole bronze snapshots as corrected so far, so that a rerun does not undo a merge."""
+def with_stored_revisions(
+    bronze: DataFrame, lake: Lake, snapshots: DataFrame | None = None
+) -> DataFrame:
+    """Whole bronze snapshots as corrected so far, so that a rerun does not undo a merge.
+
+    The revisions are those of `snapshots`, which may name some that `bronze` lacks.
+    """
     keyed = with_snapshot_key(bronze)
     if not lake.deliveries.exists():
         return keyed
-    return apply_revisions(keyed, _stored_revisions(bronze.select(SNAPSHOT).distinct(), lake))
+    stamps = (bronze if snapshots is None else snapshots).select(SNAPSHOT).distinct()
+    return apply_revisions(keyed, _stored_revisions(stamps, lake))
 
 
 def merge_into_silver(deliveries: DataFrame, lake: Lake, at: Moment = None) -> None:

@@ -7,6 +7,7 @@ shared folder. It returns what it reads back from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlayers.operators.bronze import snapshots_of
 from marketlayers.operators.responses import check_responses, response_quotes
@@ -45,7 +46,7 @@ def transform_latest_bronze(
     lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     snapshot = transform.last_uploaded_snapshot(bronze, LAKE_OBJECTS.read(spark, data_dir))
     transform.transform_snapshot(bronze, snapshot, lake)
-    return lake.top20.read().select("position", *SUMMARY.names)
+    return lake.top20.read().where(F.col(SNAPSHOT) == snapshot).select("position", *SUMMARY.names)
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def refresh_layers(spark: SparkSession, data_dir: str, root: str | None = None)
     return lake.top20.read()
 
 
-def _dashboard(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+def _dashboard(spark: SparkSession, data_dir: str, root: str | None) -> Dashboard:
     lake = Lake(spark, root)
     newest = transform.newest_snapshot(BRONZE_QUOTES.read(spark, data_dir))
     lake.write_gold(transform.gold_of(newest, lake))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -95,6 +96,8 @@ def read_drifted(spark: SparkSession, folder: str, schema: StructType = BRONZE)
     """
     files = _parquet_files(spark, folder).select("path", "uri")
     shapes = files.mapInArrow(_with_footer_schema, "path string, shape string")
-    groups = shapes.groupBy("shape").agg(F.collect_list("path").alias("paths")).collect()
-    scans = [conform(spark.read.parquet(*group.paths), schema) for group in groups]
+    groups = defaultdict(list)
+    for path, shape in shapes.select("path", F.xxhash64("shape")).collect():
+        groups[shape].append(path)
+    scans = [conform(spark.read.parquet(*paths), schema) for paths in groups.values()]
     return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)

@@ -2,7 +2,8 @@
 
 A table is plain Parquet in `name=value` folders, which any reader can scan. New keys are
 appended. Changed keys cost a rewrite of the folders they lie in, through Spark's dynamic
-partition overwrite. One writer at a time is assumed.
+partition overwrite. That is refused in a table which some other tool started. One writer at a
+time is assumed.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from posixpath import dirname
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlayers.functions.times import date_parts, utc_date
 from marketlayers.operators.bronze import conform
-from marketlayers.operators.keys import matching, not_matching
+from marketlayers.operators.keys import MAX_BROADCAST_KEYS, matching, not_matching
 from marketlayers.runtime import cached, estimated_bytes, settings
 from marketlayers.schema import SNAPSHOT
 
@@ -28,10 +30,17 @@ Layout = Callable[[], dict[str, Column]]
 
 COIN_BUCKETS = 16
 
+# An empty file at the top of every table that this library started. Scans pass over it.
+OWNER_MARK = "_MARKETLAYERS"
+
 _MEGABYTE = 1024**2
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class ForeignTableError(RuntimeError):
+    """A write would replace folders of a table that this library did not start."""
+
+
 def by_ingestion_day() -> dict[str, Column]:
     return date_parts(SNAPSHOT)
 
@@ -79,6 +88,11 @@ def _write_settings(rows: DataFrame) -> dict[str, str]:
     return values
 
 
+def _is_well_filed(files: int, folders: int, size: int) -> bool:
+    """Whether files are large and few enough to be rewritten one by one rather than merged."""
+    return size >= files * _MEGABYTE and files <= 4 * folders + size / (25 * _MEGABYTE)
+
+
 @dataclass(frozen=True)
 class Table:
     """The Parquet files under `path`, filed by `layout` and each sorted by `sort_by`."""
@@ -128,9 +142,9 @@ class Table:
         """Add `rows`. Turn `shuffle` off only if each of their tasks holds few folders."""
         self._write(rows, "append", shuffle)
 
-    def overwrite_folders(self, rows: DataFrame) -> None:
+    def overwrite_folders(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Make `rows` the content of the folders in which they belong; others stay as they are."""
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", shuffle)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Append the rows whose key is not stored yet, and return the folders of all `rows`.
@@ -155,13 +169,7 @@ class Table:
         """
         if self.exists():
             with cached(keys.distinct()) as distinct_keys:
-                touched = self.folders_of(distinct_keys)
-                stored = self.read(touched)
-                if not matching(stored, distinct_keys).isEmpty():
-                    kept = not_matching(stored, distinct_keys)
-                    old_files = set(stored.inputFiles())
-                    self.overwrite_folders(kept.unionByName(conform(rows, self.schema)))
-                    self._empty_skipped(touched, old_files)
+                if self._rewrite(distinct_keys, conform(rows, self.schema)):
                     return
         self.append(rows, shuffle)
 
@@ -169,6 +177,27 @@ class Table:
         """Leave no rows under `keys`."""
         self.replace(keys, self._empty())
 
+    def _rewrite(self, keys: DataFrame, rows: DataFrame) -> bool:
+        """Swap the stored rows of `keys` for `rows`. Returns False, unwritten, if there are none.
+
+        The rows that stay already lie by folder. If the keys are few enough to broadcast, they go
+        straight from their old file into a new one and only `rows` are shuffled.
+        """
+        touched = dict(keys.groupBy(self.folder_name()).count().collect())
+        few_keys = sum(touched.values()) <= MAX_BROADCAST_KEYS
+        stored, replaced = self.read(touched), F.broadcast(keys) if few_keys else keys
+        if matching(stored, replaced).isEmpty():
+            return False
+
+        kept, old_files = not_matching(stored, replaced), set(stored.inputFiles())
+        if few_keys and _is_well_filed(len(old_files), len(touched), estimated_bytes(stored)):
+            gathered = self._filed(rows, shuffle=True).select(*self.schema.names)
+            self.overwrite_folders(kept.unionByName(gathered), shuffle=False)
+        else:
+            self.overwrite_folders(kept.unionByName(rows))
+        self._empty_skipped(touched, old_files)
+        return True
+
     def _empty_skipped(self, folders: Collection[str], old_files: set[str]) -> None:
         """An overwrite skips a folder for which it has no rows, which keeps its old files."""
         files = set(self.read(folders).inputFiles())
@@ -192,20 +221,46 @@ class Table:
     def _folder_statuses(self) -> Sequence:
         """The partition folders as Hadoop lists them, on any store that Spark can read."""
         levels = "/".join(f"{level}=*" for level in self.levels)
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, levels)
-        store = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        return store.globStatus(pattern) or ()
+        return self._store.globStatus(self._inside(levels)) or ()
+
+    def _inside(self, name: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)
+
+    @cached_property
+    def _store(self) -> JavaObject:
+        hadoop_settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._inside(OWNER_MARK).getFileSystem(hadoop_settings)
+
+    def _claim(self, mode: str) -> None:
+        """Mark a new table as this library's, and refuse to overwrite one that is not.
+
+        Collectors use the same folder names, and a rewrite would lose their extra columns.
+        """
+        mark = self._inside(OWNER_MARK)
+        if self._store.exists(mark):
+            return
+        if not self.exists():
+            self._store.createNewFile(mark)
+        elif mode == "overwrite":
+            raise ForeignTableError(
+                f"{self.path} was started by another tool, so its files are not replaced; "
+                f"use another lake, or hand the table over with an empty file {OWNER_MARK} in it"
+            )
 
     def _empty(self) -> DataFrame:
         return conform(self.spark.range(0).select(), self.schema).limit(0)
 
-    def _write(self, rows: DataFrame, mode: str, shuffle: bool = True) -> None:
+    def _filed(self, rows: DataFrame, shuffle: bool) -> DataFrame:
         """The shuffle gathers a small folder's rows in one task and splits a large folder."""
+        filed = conform(rows, self.schema).withColumns(self.levels)
+        return filed.hint("rebalance", *self.levels) if shuffle else filed
+
+    def _write(self, rows: DataFrame, mode: str, shuffle: bool) -> None:
+        self._claim(mode)
         levels = self.levels
         with settings(rows.sparkSession, _write_settings(rows)):
-            filed = conform(rows, self.schema).withColumns(levels)
             (
-                (filed.hint("rebalance", *levels) if shuffle else filed)
+                self._filed(rows, shuffle)
                 .sortWithinPartitions(*levels, *self.sort_by)
                 .write.mode(mode)
                 .option("partitionOverwriteMode", "dynamic")

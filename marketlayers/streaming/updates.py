@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.analytics.prices import candle_prices
 from marketlayers.functions.times import HOUR, floor_micros, micros_between, parse_iso
+from marketlayers.operators.bronze import conform
 from marketlayers.operators.series import usable_quotes
+from marketlayers.runtime import cached
 from marketlayers.schema import BRONZE, CHANGE_24H, DOUBLE, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_day_of
@@ -85,12 +87,12 @@ def _candles(updates: DataFrame) -> DataFrame:
 
 
 def _store_candles(batch: DataFrame, batch_id: int, lake: Lake) -> None:
-    timely = batch.where(F.col("reason").isNull())
-    aside = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
     updates = lake.table("candles/updates", _UPDATE, by_day_of("updated_at"), ["updated_at"])
-
-    quotes_set_aside(lake).overwrite_folders(aside)
-    days = updates.insert_new(_highest_prices(timely), _UPDATE.names)
+    with cached(batch):
+        aside = batch.where(F.col("aside").isNotNull()).select("aside.*")
+        quotes_set_aside(lake).overwrite_folders(aside.withColumn("batch_id", F.lit(batch_id)))
+        timely = batch.where(F.col("reason").isNull())
+        days = updates.insert_new(_highest_prices(timely), _UPDATE.names)
     hourly_candles(lake).overwrite_folders(_candles(updates.read(days)))
 
 
@@ -103,5 +105,8 @@ def start_hourly_candles(
     minimum could not undo. The updates are therefore stored, and the days that a batch touches
     are rebuilt from them.
     """
-    quotes = _timed_quotes(bronze, CANDLE_TOLERANCE)
+    # Only the quotes set aside keep all their columns, so that a batch is cheap to cache.
+    aside = F.when(F.col("reason").isNotNull(), F.struct(*BRONZE.names, "reason")).alias("aside")
+    quotes = _timed_quotes(conform(bronze, BRONZE), CANDLE_TOLERANCE)
+    quotes = quotes.select(*_UPDATE.names, "reason", aside)
     return start_storing(quotes, _store_candles, lake, "hourly_candles", interval)

@@ -16,6 +16,7 @@ from marketlayers.plans.dashboard import Dashboard
 from marketlayers.plans.ingest import IngestReport, ingest
 from marketlayers.plans.late_quotes import merge_into_silver, restate_gold
 from marketlayers.plans.quarantine import quarantine_quotes, quarantine_responses
+from marketlayers.plans.queries import transform_latest_bronze
 from marketlayers.plans.refresh import StepFailedError, refresh_layers
 from marketlayers.plans.transform import (
     RowCounts,
@@ -134,6 +135,12 @@ def test_transforming_a_snapshot_again_replaces_only_its_output(spark, lake, fin
     assert_same_layers(lake, finished)
 
 
+def test_the_latest_top_table_leaves_out_the_other_snapshots_of_a_lake(spark, lake, odd_dir):
+    transform(frame(spark, [quote(-500, "older")]), lake)
+    on_lasting_lake = transform_latest_bronze(spark, odd_dir, lake.root)
+    assert_same(on_lasting_lake, transform_latest_bronze(spark, odd_dir))
+
+
 def test_a_transform_that_cannot_work_writes_nothing(spark, lake):
     with pytest.raises(MissingColumnsError, match="name"):
         transform(frame(spark, HISTORY).drop("name"), lake)

@@ -13,6 +13,7 @@ from marketlayers.runtime import CHECKPOINT_SETTING, shared_folder
 from marketlayers.schema import BRONZE, CHANGE_7D, LONG, SNAPSHOT, STRING, record
 from marketlayers.sources import files
 from marketlayers.sources.lake import NoBronzeError
+from marketlayers.sources.table import OWNER_MARK, ForeignTableError, Table
 from tests.building import data_files, frame, quote, stamp, write_file
 from tests.comparing import assert_rows, rows_of
 
@@ -53,6 +54,47 @@ def test_a_day_can_lose_its_last_row(spark, lake):
     assert rows_of(lake.read_latest_bronze(), "id") == [("a",)]
 
 
+def test_files_of_a_table_that_another_tool_started_are_never_replaced(spark, lake):
+    theirs = Path(lake.bronze.path, "year=2025/month=10/day=06/coins.parquet")
+    write_file(theirs, [quote(1, "a")])
+
+    lake.write_bronze(frame(spark, [quote(2, "b")]))
+    with pytest.raises(ForeignTableError, match=OWNER_MARK):
+        lake.write_bronze(frame(spark, [quote(1, "x")]))
+    with pytest.raises(ForeignTableError):
+        lake.bronze.withdraw(frame(spark, [quote(1, "a"), quote(2, "b")]).select(SNAPSHOT))
+    assert theirs.exists()
+
+    Path(lake.bronze.path, OWNER_MARK).touch()
+    lake.write_bronze(frame(spark, [quote(1, "x")]))
+    assert_rows(lake.bronze.read().select("id"), [("x",), ("b",)])
+
+
+@pytest.mark.parametrize(("most_keys", "shuffled"), [(3, False), (2, True)])
+def test_large_files_are_rewritten_in_place_if_the_keys_are_few(spark, lake, most_keys, shuffled):
+    # Hashes do not compress, so each of the two days gets a file of some megabytes.
+    coins = spark.range(100_000).selectExpr(
+        "string(id) AS id",
+        "sha2(string(id), 256) AS name",
+        f"if(id % 2 = 0, '{stamp(1)}', '{stamp(25)}') AS {SNAPSHOT}",
+    )
+    lake.bronze.append(coins)
+    changed = frame(spark, [quote(1, "0", 7.0), quote(1, "new", 8.0)])
+    keys = frame(spark, [quote(1, "0"), quote(1, "new"), quote(25, "1")]).select(SNAPSHOT, "id")
+
+    with (
+        mock.patch("marketlayers.sources.table.MAX_BROADCAST_KEYS", most_keys),
+        mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write,
+    ):
+        lake.bronze.replace(keys, changed)
+
+    stored = lake.bronze.read()
+    assert write.call_args.args[2:] == ("overwrite", shuffled)
+    assert stored.count() == stored.select("id").distinct().count() == 100_000
+    concerned = stored.where("id IN ('0', '1', 'new')").select("id", "current_price")
+    assert_rows(concerned, [("0", 7.0), ("new", 8.0)])
+
+
 def test_what_a_killed_write_left_behind_is_not_published(spark, lake):
     task = Path(lake.bronze.path, "_temporary/0/task_1_m_0/year=2025/month=10/day=06")
     write_file(task / "part-0.parquet", [quote(1, "a")])
