@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlayers.functions.times import ingested_at, utc_date, week_start
+from marketlayers.functions.times import ingested_at, seconds_between, utc_date, week_start
 from marketlayers.operators.as_of import as_of_join
 from marketlayers.operators.silver import build_silver
 
@@ -37,6 +37,29 @@ def prices_as_of(lookups: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def service_levels(lookups: DataFrame, bronze: DataFrame, fresh_seconds: int = 300) -> DataFrame:
+    """Per day, how many requests got a fresh price, a stale one or none.
+
+    A `malformed` request has no ticker or one that is not in upper case, so no quote could ever
+    answer it. An `unquoted` one came before the first quote of its ticker, if there is any.
+    """
+    age, symbol = seconds_between("quoted_at", "asked_at"), F.col("symbol")
+    malformed = symbol.isNull() | (symbol != F.upper(symbol))
+    return (
+        prices_as_of(lookups, bronze)
+        .groupBy(utc_date("asked_at").alias("day"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(age <= fresh_seconds).alias("fresh"),
+            F.count_if(age > fresh_seconds).alias("stale"),
+            F.count_if(age.isNull() & ~malformed).alias("unquoted"),
+            F.count_if(age.isNull() & malformed).alias("malformed"),
+            F.avg(age).alias("mean_age_seconds"),
+            F.max(age).alias("greatest_age_seconds"),
+        )
+    )
+
+
 def popular_symbols(lookups: DataFrame, share: float = 0.01) -> DataFrame:
     """Each week's tickers with about `share` of its requests or more, from a frequent-items sketch.
 

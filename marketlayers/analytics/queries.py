@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlayers.analytics import coins, correlation, lookups, market, prices, splits, trends
+from marketlayers.analytics import (
+    attribution,
+    coins,
+    correlation,
+    lookups,
+    market,
+    prices,
+    splits,
+    trends,
+)
 from marketlayers.sources.inputs import BRONZE_QUOTES, PRICE_LOOKUPS
 from marketlayers.sources.lake import Lake
 
@@ -127,6 +136,15 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.concentration(BRONZE_QUOTES.read(spark, data_dir))
 
 
+def market_cap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change in total market cap, split into prices, supply, entries and exits.
+
+    The total also falls when a sweep misses coins. This tells such a day from a real fall: the
+    previous total plus both effects and the entries, less the exits, is the day's total.
+    """
+    return attribution.market_cap_attribution(BRONZE_QUOTES.read(spark, data_dir))
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and ten biggest losers.
 
@@ -265,6 +283,16 @@ def price_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.prices_as_of(requests, BRONZE_QUOTES.read(spark, data_dir))
 
 
+def lookup_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many price requests got a fresh answer, a stale one or none.
+
+    An answer is fresh within the dashboard's five minutes. Many stale ones mean that the tickers
+    which readers ask for are polled too seldom.
+    """
+    requests = PRICE_LOOKUPS.read(spark, data_dir)
+    return lookups.service_levels(requests, BRONZE_QUOTES.read(spark, data_dir))
+
+
 def approx_popular_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's most requested tickers.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from marketlayers.models.training import (
     feature_columns,
     fit_probability,
     is_test_day,
+    last_day,
     mean_over,
 )
 from marketlayers.operators.ranking import greatest_per
@@ -40,12 +43,10 @@ def _activity(bronze: DataFrame) -> DataFrame:
     )
 
 
-def predict_delistings(bronze: DataFrame, folds: int = 3) -> Evaluated:
-    """For every coin and day, the chance that the coin is last quoted within a week.
+def _active_days(bronze: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each coin's days with `delisted_soon` and features up to that day, and the features' names.
 
-    Trading dries up and quotes go stale before a coin vanishes. The coins are divided into
-    `folds`, and each is scored by a model trained on the others. The last two weeks are left
-    out, because a coin that is silent there may yet come back.
+    Trading dries up and quotes go stale before a coin vanishes.
     """
     ever = Window.unboundedPreceding
     features = {
@@ -58,24 +59,40 @@ def predict_delistings(bronze: DataFrame, folds: int = 3) -> Evaluated:
         "staleness_trend": mean_over("staleness", -6, 0) - mean_over("staleness", ever, 0),
     }
     days_left = F.datediff(F.max("day").over(Window.partitionBy("id")), "day")
-    days = staged(
-        _activity(bronze).select(
-            "id",
-            "day",
-            (days_left <= HORIZON_DAYS).alias("delisted_soon"),
-            F.pmod(F.xxhash64("id"), F.lit(folds)).alias("fold"),
-            *feature_columns(features),
-        ),
-        "delisting-features",
-    )
-    examples, fold = days.where(~is_test_day(days)), F.col("fold")
+    outcome = (days_left <= HORIZON_DAYS).alias("delisted_soon")
+    days = _activity(bronze).select("id", "day", outcome, *feature_columns(features))
+    return staged(days, "delisting-features"), list(features)
+
+
+def predict_delistings(bronze: DataFrame, folds: int = 3) -> Evaluated:
+    """For every coin and day, the chance that the coin is last quoted within a week.
 
+    The coins are divided into `folds`, and each is scored by a model trained on the others. The
+    last two weeks are left out, because a coin that is silent there may yet come back.
+    """
+    days, features = _active_days(bronze)
+    examples, fold = days.where(~is_test_day(days)), F.pmod(F.xxhash64("id"), F.lit(folds))
+
+    @inheritable_thread_target(bronze.sparkSession)
     def held_out(n: int) -> Column:
         others = examples.where(fold != n)
-        return F.when(fold == n, fit_probability(others, list(features), "delisted_soon"))
+        return F.when(fold == n, fit_probability(others, features, "delisted_soon"))
 
-    probability = F.coalesce(*map(held_out, range(folds))).alias("probability")
+    # A fit is many short jobs in a row, so the folds fill each other's pauses.
+    with ThreadPoolExecutor(folds) as fits:
+        probability = F.coalesce(*fits.map(held_out, range(folds))).alias("probability")
     predictions = examples.select("id", "day", "delisted_soon", probability)
     quality = {"area_under_roc": area_under_roc(predictions, "delisted_soon")}
     log.info("delistings of held-out coins: %s", quality)
     return Evaluated(predictions, quality)
+
+
+def delisting_watchlist(bronze: DataFrame) -> DataFrame:
+    """Every coin of the latest day with the chance that it is last quoted within a week.
+
+    One model learns from all coins' days before the last two weeks, whose outcome is settled.
+    """
+    days, features = _active_days(bronze)
+    probability = fit_probability(days.where(~is_test_day(days)), features, "delisted_soon")
+    latest = days.where(F.col("day") == last_day(days))
+    return latest.select("id", "day", probability.alias("probability"))

@@ -1,4 +1,4 @@
-"""Next-day forecasts, trained on the days before the last two weeks and tested on those."""
+"""Next-day forecasts: tested on the last two weeks, and made for the day that is still to come."""
 
 from __future__ import annotations
 
@@ -15,9 +15,10 @@ from marketlayers.models.training import (
     fit_probability,
     fit_value,
     is_test_day,
+    last_day,
     mean_over,
 )
-from marketlayers.operators.series import daily_closes, daily_volumes, day_before
+from marketlayers.operators.series import coin_days, daily_closes, daily_volumes, day_before
 from marketlayers.runtime import staged
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,8 @@ log = logging.getLogger(__name__)
 ORDINARY_MOVE = (0.95, 1.05)
 
 
-def _root_mean_squared_error(estimate: str) -> Column:
-    return F.sqrt(F.avg(F.pow(F.col(estimate) - F.col("actual_log_volume"), 2)))
-
-
-def forecast_volume(bronze: DataFrame) -> Evaluated:
-    """Forecast each coin's log volume a day ahead, and compare with repeating the day before.
+def _volume_days(volumes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each day's log volume beside features of the days before, and the features' names.
 
     Volume falls back towards its recent levels, follows the coin's size and dips at weekends.
     """
@@ -41,28 +38,22 @@ def forecast_volume(bronze: DataFrame) -> Evaluated:
         "cap_growth": clipped(day_before("log_cap") - mean_over("log_cap", -28, -1), 1.0),
         **{f"weekday_{n}": F.weekday("day") == n for n in range(1, 7)},
     }
-    days = staged(
-        daily_volumes(bronze, "market_cap")
-        .withColumns({"actual_log_volume": F.log("volume"), "log_cap": F.log("market_cap")})
+    days = (
+        volumes.withColumns({"actual_log_volume": F.log("volume"), "log_cap": F.log("market_cap")})
         .withColumn("previous_log_volume", day_before(actual))
-        .select("id", "day", before, actual, *feature_columns(features)),
-        "volume-features",
-    )
-    examples, is_test = days.where(before.isNotNull()), is_test_day(days)
-    change = fit_value(examples.where(~is_test), list(features), actual - before)
-    predictions = examples.where(is_test).select(
-        "id", "day", before, actual, (before + change).alias("predicted_log_volume")
+        .select("id", "day", before, actual, *feature_columns(features))
     )
-    errors = predictions.agg(
-        _root_mean_squared_error("predicted_log_volume").alias("rmse"),
-        _root_mean_squared_error("previous_log_volume").alias("baseline_rmse"),
-    ).first()
-    log.info("volume forecast on the test days: %s", errors.asDict())
-    return Evaluated(predictions, errors.asDict())
+    return staged(days, "volume-features"), list(features)
 
 
-def predict_large_moves(bronze: DataFrame) -> Evaluated:
-    """The chance that a coin closes more than five percent from the day before.
+def _fit_volume(train: DataFrame, features: list[str]) -> Column:
+    before = F.col("previous_log_volume")
+    change = F.col("actual_log_volume") - before
+    return before + fit_value(train.where(change.isNotNull()), features, change)
+
+
+def _move_days(closes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Whether each day moved far, beside features of the days before, and the features' names.
 
     Large moves cluster, so the features are the sizes of the coin's moves over several periods.
     """
@@ -75,19 +66,77 @@ def predict_large_moves(bronze: DataFrame) -> Evaluated:
         "large_share": mean_over(F.col("large_move").cast("int"), -28, -1),
     }
     ratio = F.col("ratio")
-    days = staged(
-        daily_closes(bronze)
-        .withColumn("ratio", F.col("close_price") / day_before("close_price"))
+    days = (
+        closes.withColumn("ratio", F.col("close_price") / day_before("close_price"))
         .withColumn("large_move", ~ratio.between(*ORDINARY_MOVE))
         .withColumn("move", clipped(F.abs(F.log(ratio)), 0.25))
-        .select("id", "day", "large_move", *feature_columns(features)),
-        "move-features",
+        .select("id", "day", "large_move", *feature_columns(features))
     )
-    examples, is_test = days.where(F.col("large_move").isNotNull()), is_test_day(days)
-    probability = fit_probability(examples.where(~is_test), list(features), "large_move")
-    predictions = examples.where(is_test).select(
-        "id", "day", "large_move", probability.alias("probability")
+    return staged(days, "move-features"), list(features)
+
+
+def _fit_moves(train: DataFrame, features: list[str]) -> Column:
+    return fit_probability(train.where(F.col("large_move").isNotNull()), features, "large_move")
+
+
+def _root_mean_squared_error(estimate: str) -> Column:
+    return F.sqrt(F.avg(F.pow(F.col(estimate) - F.col("actual_log_volume"), 2)))
+
+
+def forecast_volume(bronze: DataFrame) -> Evaluated:
+    """Forecast each coin's log volume a day ahead, and compare with repeating the day before."""
+    days, features = _volume_days(daily_volumes(bronze, "market_cap"))
+    is_test, before = is_test_day(days), F.col("previous_log_volume")
+    predicted = _fit_volume(days.where(~is_test), features).alias("predicted_log_volume")
+    predictions = days.where(is_test & before.isNotNull()).select(
+        "id", "day", before, "actual_log_volume", predicted
+    )
+    errors = predictions.agg(
+        _root_mean_squared_error("predicted_log_volume").alias("rmse"),
+        _root_mean_squared_error("previous_log_volume").alias("baseline_rmse"),
+    ).first()
+    log.info("volume forecast on the test days: %s", errors.asDict())
+    return Evaluated(predictions, errors.asDict())
+
+
+def predict_large_moves(bronze: DataFrame) -> Evaluated:
+    """The chance that a coin closes more than five percent from the day before."""
+    days, features = _move_days(daily_closes(bronze))
+    is_test = is_test_day(days)
+    probability = _fit_moves(days.where(~is_test), features).alias("probability")
+    predictions = days.where(is_test & F.col("large_move").isNotNull()).select(
+        "id", "day", "large_move", probability
     )
     quality = {"area_under_roc": area_under_roc(predictions, "large_move")}
     log.info("large moves on the test days: %s", quality)
     return Evaluated(predictions, quality)
+
+
+def _with_next_day(series: DataFrame) -> DataFrame:
+    """A daily series in which each coin's last day is followed by one without figures."""
+    figures = [name for name in series.columns if name not in ("id", "day")]
+    is_last = F.lead("day").over(coin_days()).isNull()
+    return (
+        series.withColumn("reach", is_last.cast("int"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "reach")))
+        .select(
+            "id",
+            F.date_add("day", "ahead").alias("day"),
+            *(F.when(F.col("ahead") == 0, F.col(name)).alias(name) for name in figures),
+        )
+    )
+
+
+def next_day_outlook(bronze: DataFrame) -> DataFrame:
+    """Both forecasts for the day after the history, for every coin that closed on its last day.
+
+    The models learn from all days. A coin that did not trade on the last day has no volume.
+    """
+    moves, move_features = _move_days(_with_next_day(daily_closes(bronze)))
+    volumes, volume_features = _volume_days(_with_next_day(daily_volumes(bronze, "market_cap")))
+    probability = _fit_moves(moves, move_features).alias("large_move_probability")
+    volume = _fit_volume(volumes, volume_features).alias("predicted_log_volume")
+
+    is_next = F.col("day") == last_day(moves)
+    chances = moves.where(is_next).select("id", "day", probability)
+    return chances.join(volumes.where(is_next).select("id", volume), "id", "left")

@@ -33,6 +33,23 @@ def predict_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
     return delistings.predict_delistings(BRONZE_QUOTES.read(spark, data_dir)).predictions
 
 
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's expected log volume and chance of a large move on the day after the history.
+
+    These are the models of `forecast_next_day_volume` and `predict_large_moves`, trained on all
+    days and put to use. Run it once the last day's sweep has landed.
+    """
+    return forecasts.next_day_outlook(BRONZE_QUOTES.read(spark, data_dir))
+
+
+def delisting_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin quoted on the latest day, with its chance of vanishing within a week.
+
+    It applies the model that `predict_delistings` tests to the coins whose fate is still open.
+    """
+    return delistings.delisting_watchlist(BRONZE_QUOTES.read(spark, data_dir))
+
+
 def cluster_coins_by_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coins in five groups by size, liquidity and price movement.
 

@@ -43,10 +43,14 @@ def feature_columns(features: Mapping[str, Column]) -> list[Column]:
     return [F.coalesce(f.cast("double"), F.lit(0.0)).alias(name) for name, f in features.items()]
 
 
+def last_day(days: DataFrame) -> Column:
+    """The latest `day` of `days` as a constant, so that a filter on it reaches the scan."""
+    return F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+
+
 def is_test_day(days: DataFrame) -> Column:
     """Whether a row's `day` is among the last `TEST_DAYS` calendar days of `days`."""
-    latest = days.agg(F.max("day")).first()[0]
-    return F.col("day") > F.date_sub(F.lit(latest).cast("date"), TEST_DAYS)
+    return F.col("day") > F.date_sub(last_day(days), TEST_DAYS)
 
 
 def as_vector(features: Sequence[Column | str]) -> Column:

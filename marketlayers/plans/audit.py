@@ -43,10 +43,16 @@ def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
     return rows if since is None else rows.where(F.col(SNAPSHOT) >= since.isoformat())
 
 
+def _stored(table: Table, since: date | None) -> DataFrame:
+    """The rows from `since` on. The folders of earlier days or months are not opened."""
+    first = "" if since is None else f"{since:year=%Y/month=%m/day=%d}"
+    folders = [name for name in table.folders() if name >= first[: len(name)]]
+    return _from_day(table.read(folders), since)
+
+
 def _revised(bronze: DataFrame, lake: Lake, since: date | None) -> DataFrame:
     require_columns(bronze, NEEDED, "the audit")
-    delivered = _from_day(lake.deliveries.read(), since)
-    return with_stored_revisions(_from_day(bronze, since), lake, delivered)
+    return with_stored_revisions(_from_day(bronze, since), lake, _stored(lake.deliveries, since))
 
 
 def _gold(revised: DataFrame) -> Gold:
@@ -81,8 +87,7 @@ def audit_layers(bronze: DataFrame, lake: Lake, since: date | None = None) -> Da
     gold = _gold(revised)
 
     def both_sides(due: DataFrame, table: Table) -> DataFrame:
-        stored = _from_day(table.read(), since)
-        return _checksums(due, table, 1).unionByName(_checksums(stored, table, -1))
+        return _checksums(due, table, 1).unionByName(_checksums(_stored(table, since), table, -1))
 
     layers = {
         "silver": both_sides(build_silver(revised), lake.silver),

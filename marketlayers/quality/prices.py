@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.numbers import percent_change
 from marketlayers.functions.times import DAY, HOUR, micros_between, shifted
+from marketlayers.operators.gold import round_measures, top_by_market_cap
 from marketlayers.operators.runs import runs
 from marketlayers.operators.series import price_timeline, usable_quotes
+from marketlayers.operators.silver import build_silver
 from marketlayers.operators.timeline import Timeline, following, previous
+from marketlayers.schema import SNAPSHOT
 
 
 def frozen_runs(bronze: DataFrame, min_hours: int = 48, min_observations: int = 3) -> DataFrame:
@@ -88,3 +91,25 @@ def market_cap_consistency(bronze: DataFrame, low: float = 0.95, high: float = 1
             F.max(F.when(mismatch, F.col("observed_at"))).alias("last_mismatch_at"),
         )
     )
+
+
+def rounding_losses(bronze: DataFrame, scale: int = 2, tolerance: float = 0.001) -> DataFrame:
+    """The tickers whose price in some top table is off by over `tolerance` through rounding.
+
+    The error is relative to the true price, so it is 1 where a price is shown as zero.
+    """
+    top = top_by_market_cap(build_silver(bronze), by=[SNAPSHOT])
+    shown, true = F.col("current_price"), F.col("true_price")
+    error = F.abs(shown - true) / true
+    return (
+        round_measures(top.withColumn("true_price", shown), scale)
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("published"),
+            F.count_if(error > tolerance).alias("distorted"),
+            F.count_if(shown == 0).alias("shown_as_zero"),
+            F.max(error).alias("worst_error"),
+            F.min(true).alias("lowest_price"),
+        )
+        .where(F.col("distorted") > 0)
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlayers.quality import deliveries, feed, fetches, listing, prices
+from marketlayers.quality import completeness, deliveries, feed, fetches, listing, prices
 from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, LATE_QUOTES, MARKET_RESPONSES
 
 
@@ -60,6 +60,15 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.collection_gaps(BRONZE_QUOTES.read(spark, data_dir))
 
 
+def daily_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of the listed coins that was quoted.
+
+    Polls go on when the daily sweep fails, so `collection_gaps` sees nothing, yet that day's
+    totals and ranks lack most of the market. A coin is listed from its first quote to its last.
+    """
+    return completeness.market_coverage(BRONZE_QUOTES.read(spark, data_dir))
+
+
 def approx_quote_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the estimated median and tail of how old quotes were when fetched.
 
@@ -131,3 +140,11 @@ def market_cap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     The cap decides the ranking. A quote is a mismatch if it is more than 5% off.
     """
     return prices.market_cap_consistency(BRONZE_QUOTES.read(spark, data_dir))
+
+
+def gold_rounding_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers whose published price is over 0.1% off because gold rounds to cents.
+
+    The dashboard shows four decimals of that rounded price, and under half a cent shows as zero.
+    """
+    return prices.rounding_losses(BRONZE_QUOTES.read(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from marketlayers.definitions import standalone
 from marketlayers.functions.times import ingestion_day
 from marketlayers.models.anomalies import score_quotes
-from marketlayers.models.delistings import predict_delistings
+from marketlayers.models.delistings import delisting_watchlist, predict_delistings
 from marketlayers.models.factors import return_factors
-from marketlayers.models.forecasts import forecast_volume, predict_large_moves
+from marketlayers.models.forecasts import forecast_volume, next_day_outlook, predict_large_moves
 from marketlayers.models.regimes import detect_regimes
 from marketlayers.models.segments import FEATURES, cluster_coins
 from marketlayers.schema import SNAPSHOT
@@ -100,6 +101,45 @@ def test_a_forecast_does_not_see_its_own_day(sample_bronze, forecast, estimate):
     np.testing.assert_allclose(estimates(changed), estimates(sample_bronze), rtol=1e-6)
 
 
+def test_the_outlook_is_what_the_tested_models_said_of_their_first_test_day(sample_bronze):
+    cut = sample_bronze.agg(F.max(ingestion_day())).first()[0] - timedelta(days=14)
+    outlook = to_pandas(next_day_outlook(sample_bronze.where(ingestion_day() <= cut)))
+    key = ["id", "day"]
+    volumes = to_pandas(forecast_volume(sample_bronze).predictions).merge(outlook, on=key)
+    moves = to_pandas(predict_large_moves(sample_bronze).predictions).merge(outlook, on=key)
+
+    assert set(outlook.day) == {cut + timedelta(days=1)} and outlook.id.is_unique
+    assert min(len(volumes), len(moves)) > 0.8 * len(outlook)
+    np.testing.assert_allclose(volumes.predicted_log_volume_x, volumes.predicted_log_volume_y)
+    np.testing.assert_allclose(moves.probability, moves.large_move_probability, atol=1e-4)
+
+
+def test_the_outlook_covers_the_coins_of_the_last_day_even_untraded_ones(spark):
+    rows = random_walks(coins=2, days=10, volatility=lambda day: 0.05)
+    rows += [quote(0, "gone"), quote(24 * 9, "untraded", total_volume=0.0), quote(24 * 9, None)]
+    outlook = to_pandas(next_day_outlook(frame(spark, rows * 2)).orderBy("id"))
+
+    assert list(outlook.id) == ["c0", "c1", "untraded"]
+    assert list(np.isfinite(outlook.predicted_log_volume)) == [True, True, False]
+    assert outlook.large_move_probability.between(0, 1).all()
+    assert next_day_outlook(frame(spark, [])).isEmpty()
+
+
+def test_the_watchlist_puts_a_fading_coin_first(spark):
+    # Made-up coins. Trading dries up in the week before each one's last day, and the history
+    # ends on day 59, when the fate of the one that lasts until day 62 is still open.
+    draw, ends = Random(3), [*range(20, 45, 2), 62, *range(100, 120)]
+    rows = [
+        quote(24 * day, f"c{end}", total_volume=draw.uniform(4, 6) / (9 if end - day <= 7 else 1))
+        for end in ends
+        for day in range(min(end + 1, 60))
+    ]
+    watched = to_pandas(delisting_watchlist(frame(spark, rows))).set_index("id").probability
+
+    assert set(watched.index) == {f"c{end}" for end in ends if end >= 59}
+    assert watched["c62"] > 0.5 > watched.drop("c62").max()
+
+
 def test_clusters_are_tight_and_each_coin_is_in_its_nearest(sample_bronze, sample_dir):
     statement = """
         SELECT id, avg(ln(market_cap)) AS log_cap,
@@ -176,6 +216,7 @@ def test_quiet_days_do_not_break_a_phase_of_market_wide_swings(spark):
         forecast_volume,
         predict_large_moves,
         predict_delistings,
+        delisting_watchlist,
         cluster_coins,
         return_factors,
         score_quotes,
