@@ -63,7 +63,7 @@ def store_label_history(bronze: DataFrame, lake: Lake) -> Table:
     """Rebuild the stored coin history from the whole of bronze."""
     history = label_history(bronze)
     table = lake.table("coin_history", history.schema, by_coin, ["id", "version"])
-    table.overwrite_folders(history)
+    table.rebuild(history)
     return table
 
 

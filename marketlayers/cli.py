@@ -15,6 +15,7 @@ from marketlayers.catalog import QUERIES
 from marketlayers.plans.audit import AuditFailedError, damaged_days, rebuild_days
 from marketlayers.plans.catch_up import catch_up
 from marketlayers.plans.compaction import CompactionMismatchError, compact
+from marketlayers.plans.daily_reports import DAILY_REPORTS, publish_reports, store_closes
 from marketlayers.plans.dashboard import Dashboard
 from marketlayers.plans.ingest import ingest
 from marketlayers.plans.late_quotes import merge_into_silver, restate_gold
@@ -104,6 +105,14 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
         days = damaged_days(bronze, lake, days[0])
     if days:
         raise AuditFailedError(f"the layers differ from bronze on {', '.join(map(str, days))}")
+    log.info("silver and gold agree with bronze")
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Bring the daily closes up to date and publish the daily reports from them."""
+    lake = Lake(spark, args.lake)
+    store_closes(_bronze(lake, args), lake, args.since)
+    publish_reports(lake, args.only or DAILY_REPORTS)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -185,10 +194,14 @@ def _parser() -> ArgumentParser:
     readers = [job("transform", _transform), job("catch-up", _catch_up), job("compact", _compact)]
     merge = job("merge-late", _merge_late)
     merge.add_argument("--deliveries", required=True, help="late quotes, as Parquet")
-    audit = job("audit", _audit)
-    audit.add_argument("--since", type=date.fromisoformat, help="the first day, like 2026-01-05")
+    audit, report = job("audit", _audit), job("report", _report)
     audit.add_argument("--repair", action="store_true", help="rebuild the days that differ")
-    for reader in (*readers, merge, audit):
+    report.add_argument(
+        "--only", nargs="+", choices=DAILY_REPORTS, metavar="name", help="some of: %(choices)s"
+    )
+    for reader in (audit, report):
+        reader.add_argument("--since", type=date.fromisoformat, help="the first day to read")
+    for reader in (*readers, merge, audit, report):
         reader.add_argument("--bronze", help="bronze files to read in place of the lake's own")
 
     job("dashboard", _dashboard)

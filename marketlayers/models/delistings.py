@@ -73,14 +73,15 @@ def predict_delistings(bronze: DataFrame, folds: int = 3) -> Evaluated:
     days, features = _active_days(bronze)
     examples, fold = days.where(~is_test_day(days)), F.pmod(F.xxhash64("id"), F.lit(folds))
 
-    @inheritable_thread_target(bronze.sparkSession)
     def held_out(n: int) -> Column:
         others = examples.where(fold != n)
         return F.when(fold == n, fit_probability(others, features, "delisted_soon"))
 
     # A fit is many short jobs in a row, so the folds fill each other's pauses.
-    with ThreadPoolExecutor(folds) as fits:
-        probability = F.coalesce(*fits.map(held_out, range(folds))).alias("probability")
+    spark = bronze.sparkSession
+    with ThreadPoolExecutor(folds) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(held_out), n) for n in range(folds)]
+    probability = F.coalesce(*(fit.result() for fit in fits)).alias("probability")
     predictions = examples.select("id", "day", "delisted_soon", probability)
     quality = {"area_under_roc": area_under_roc(predictions, "delisted_soon")}
     log.info("delistings of held-out coins: %s", quality)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def market_page(
     return listing.where(F.col("position") > (page - 1) * per_page)
 
 
+def fetched_since(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows from `day` on, or all. Stamps are compared as text, which reaches the scan."""
+    return rows if day is None else rows.where(F.col(SNAPSHOT) >= day.isoformat())
+
+
 def with_snapshot_key(rows: DataFrame) -> DataFrame:
     """Give rows that did not come from saved responses their null `response_id`."""
     if "response_id" in rows.columns:

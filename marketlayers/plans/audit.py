@@ -21,9 +21,9 @@ from marketlayers.operators.bronze import conform
 from marketlayers.operators.gold import Gold, build_top, snapshot_stats
 from marketlayers.operators.silver import build_silver
 from marketlayers.plans.inventory import stacked
-from marketlayers.plans.late_quotes import with_stored_revisions
+from marketlayers.plans.late_quotes import revised_since
 from marketlayers.plans.transform import NEEDED
-from marketlayers.schema import SNAPSHOT, SNAPSHOT_KEY, require_columns
+from marketlayers.schema import SNAPSHOT_KEY, require_columns
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table
 
@@ -38,23 +38,6 @@ class AuditFailedError(RuntimeError):
     """Stored silver or gold is not what bronze and the late quotes call for."""
 
 
-def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
-    """The stamp is compared as text, so that Parquet's statistics rule out older files."""
-    return rows if since is None else rows.where(F.col(SNAPSHOT) >= since.isoformat())
-
-
-def _stored(table: Table, since: date | None) -> DataFrame:
-    """The rows from `since` on. The folders of earlier days or months are not opened."""
-    first = "" if since is None else f"{since:year=%Y/month=%m/day=%d}"
-    folders = [name for name in table.folders() if name >= first[: len(name)]]
-    return _from_day(table.read(folders), since)
-
-
-def _revised(bronze: DataFrame, lake: Lake, since: date | None) -> DataFrame:
-    require_columns(bronze, NEEDED, "the audit")
-    return with_stored_revisions(_from_day(bronze, since), lake, _stored(lake.deliveries, since))
-
-
 def _gold(revised: DataFrame) -> Gold:
     top = build_top(build_silver(revised), by=SNAPSHOT_KEY)
     return Gold(top, snapshot_stats(revised, SNAPSHOT_KEY))
@@ -83,11 +66,13 @@ def audit_layers(bronze: DataFrame, lake: Lake, since: date | None = None) -> Da
 
     `bronze` must hold all snapshots of the lake from the day `since` on, or else all of them.
     """
-    revised = _revised(bronze, lake, since)
+    require_columns(bronze, NEEDED, "the audit")
+    revised = revised_since(bronze, lake, since)
     gold = _gold(revised)
 
     def both_sides(due: DataFrame, table: Table) -> DataFrame:
-        return _checksums(due, table, 1).unionByName(_checksums(_stored(table, since), table, -1))
+        stored = table.read_since(since)
+        return _checksums(due, table, 1).unionByName(_checksums(stored, table, -1))
 
     layers = {
         "silver": both_sides(build_silver(revised), lake.silver),
@@ -124,7 +109,8 @@ def rebuild_days(bronze: DataFrame, lake: Lake, days: Collection[date], at: Mome
     """
     if not days:
         return
-    revised = _revised(bronze, lake, min(days)).where(ingestion_day().isin(list(days)))
+    require_columns(bronze, NEEDED, "the transform")
+    revised = revised_since(bronze, lake, min(days)).where(ingestion_day().isin(list(days)))
     lake.write_silver(build_silver(revised, at), revised)
     lake.write_gold(_gold(revised), revised)
     log.info("rebuilt silver and gold of %d days", len(days))

@@ -7,11 +7,13 @@ removed the quote, and the order, batching and repetition of deliveries do not m
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlayers.functions.times import Moment
-from marketlayers.operators.bronze import conform, snapshots_of, with_snapshot_key
+from marketlayers.operators.bronze import conform, fetched_since, snapshots_of, with_snapshot_key
 from marketlayers.operators.gold import build_gold, market_stats
 from marketlayers.operators.keys import matching, not_matching
 from marketlayers.operators.revisions import QUOTE_KEY, apply_revisions, latest_revisions
@@ -49,6 +51,11 @@ def with_stored_revisions(
     return apply_revisions(keyed, _stored_revisions(stamps, lake))
 
 
+def revised_since(bronze: DataFrame, lake: Lake, day: date | None) -> DataFrame:
+    """The corrected history from `day` on, or all of it, with the snapshots that only came late."""
+    return with_stored_revisions(fetched_since(bronze, day), lake, lake.deliveries.read_since(day))
+
+
 def merge_into_silver(deliveries: DataFrame, lake: Lake, at: Moment = None) -> None:
     """Update, insert or delete silver quotes. A winner that fails cleaning deletes its quote."""
     revisions = staged(_stored_revisions(_log_deliveries(deliveries, lake), lake), "revisions")

@@ -14,6 +14,7 @@ from marketlayers.operators.responses import check_responses, response_quotes
 from marketlayers.plans import current_quotes, inventory, late_quotes, refresh, transform
 from marketlayers.plans.catch_up import catch_up
 from marketlayers.plans.compaction import compact, compaction_summary
+from marketlayers.plans.daily_reports import store_closes
 from marketlayers.plans.dashboard import Dashboard
 from marketlayers.plans.ingest import ingest
 from marketlayers.plans.quarantine import quarantine_quotes, quarantine_responses
@@ -187,6 +188,14 @@ def upsert_current_quotes(spark: SparkSession, data_dir: str, root: str | None =
     return current_quotes.current_quotes(lake).read()
 
 
+def store_daily_closes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored table of each coin's last usable quote of every day.
+
+    The daily reports give the same results from it as from bronze, which is many times larger.
+    """
+    return store_closes(BRONZE_QUOTES.read(spark, data_dir), Lake(spark, root)).read()
+
+
 def quarantine_failed_responses(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from posixpath import dirname
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlayers.functions.times import date_parts, utc_date
-from marketlayers.operators.bronze import conform
+from marketlayers.operators.bronze import conform, fetched_since
 from marketlayers.operators.keys import MAX_BROADCAST_KEYS, matching, not_matching
 from marketlayers.runtime import cached, estimated_bytes, settings
 from marketlayers.schema import SNAPSHOT
@@ -138,6 +139,12 @@ class Table:
         """The stored rows of the folders in which `rows` belong."""
         return self.read(self.folders_of(rows)) if self.exists() else self._empty()
 
+    def read_since(self, day: date | None) -> DataFrame:
+        """The rows fetched from `day` on, or all. Earlier days or months are not opened."""
+        first = "" if day is None else f"{day:year=%Y/month=%m/day=%d}"
+        folders = [name for name in self.folders() if name >= first[: len(name)]]
+        return fetched_since(self.read(folders), day)
+
     def append(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Add `rows`. Turn `shuffle` off only if each of their tasks holds few folders."""
         self._write(rows, "append", shuffle)
@@ -146,6 +153,15 @@ class Table:
         """Make `rows` the content of the folders in which they belong; others stay as they are."""
         self._write(rows, "overwrite", shuffle)
 
+    def rebuild(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
+        """Make `rows` the content of the table, or of `folders`. One without rows is emptied."""
+        folders = self.folders() if folders is None else folders
+        old_files = set(self.read(folders).inputFiles())
+        # A single folder has nothing to gather, wherever its rows lie.
+        self.overwrite_folders(rows, shuffle=self.layout is not in_one_folder)
+        if old_files:
+            self._empty_skipped(folders, old_files)
+
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Append the rows whose key is not stored yet, and return the folders of all `rows`.
 
