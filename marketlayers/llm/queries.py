@@ -9,9 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlayers.llm import decontamination, packing, simhash, substrings, toxicity
+from marketlayers.llm import (
+    decontamination,
+    language_model,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+)
 from marketlayers.llm.frames import read_table, texts_of
 
+URL_RULES = (
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts_of(read_table(spark, data_dir, "documents"))
@@ -21,6 +37,14 @@ def _fold(count: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model; a seventh is held out of it."""
+    docs, held_out = _documents(spark, data_dir), _fold(7).eqNullSafe(2)
+    model = language_model.train_language_model(docs.where(~held_out))
+    scores = language_model.score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = packing.cut_into_pieces(_documents(spark, data_dir))
@@ -34,6 +58,14 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text; a third of the labels is held out."""
+    docs, held_out = _documents(spark, data_dir), _fold(3).eqNullSafe(1)
+    model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word repeats, and a digest of those that stay."""
     kept = substrings.remove_repeated_passages(_documents(spark, data_dir))
@@ -62,3 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     chain = toxicity.train_on_toxic_flag(docs, read_table(spark, data_dir, "labels"))
     return toxicity.score_toxicity(docs, chain)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for each page: by a rule, or else by trees that learned from the rules."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
