@@ -232,11 +232,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tokens, different = vocabulary.value.tokens, vocabulary.value.distinct_tokens
     found, found_logs = F.zeroifnull("found"), F.zeroifnull("found_logs")
     log_total = F.col("n_tokens") * math.log10(tokens + different + 1)
+    log_end = math.log10(vocabulary.value.totals[END])
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + found + int(tokens > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + found_logs - log_total).alias("base_score"),
+        (F.col("log_counts") + found_logs + log_end - log_total).alias("base_score"),
         (F.col("network") + F.col("within") + found_logs).alias("score"),
     )
