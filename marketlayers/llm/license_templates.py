@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# A statement that grants nothing.
+RESERVED = "LicenseRef-Proprietary"
+
 _GNU = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
@@ -84,7 +87,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0.", _MPL_HEADER),
     "Unlicense": (_UNLICENSE_TEXT,),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
-    "LicenseRef-Proprietary": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
     **{
         key: (
             f"This work is licensed under the {name}, version {version}.",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.llm import frames
-from marketlayers.llm.license_templates import TEMPLATES
+from marketlayers.llm.license_templates import RESERVED, TEMPLATES
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -106,8 +106,9 @@ def _folder() -> Column:
 
 
 def _strongest() -> Column:
-    """Of several findings the one with most evidence, so that a grant outweighs a bare reservation."""
-    return F.min(F.struct(-F.col("evidence"), "license", "similarity", "evidence", "path"))
+    """The finding with most evidence. Many grants open by reserving all rights, so that is last."""
+    rank = (F.col("license") == RESERVED, -F.col("evidence"))
+    return F.min(F.struct(*rank, "license", "similarity", "evidence", "path"))
 
 
 def stated_licenses(files: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
@@ -149,7 +150,7 @@ def scan_licenses(
     `origin` is `header` or `license_file` for the file's own statement, `inherited` for that of
     `license_path`, and `none` if there is neither. A licence file that reaches `threshold` with no
     template counts as `UNRECOGNISED`, and hides the licences further up. Of several statements in
-    one file or folder, the one with the most matching wording wins, then the first by name.
+    one file or folder, the grant with the most matching wording wins, then the first by name.
 
     Rows that share a path are one file and get the same answer. A row without a path is in no
     folder, and has only what its own text states. `templates` has `license` and `text`; pass the
@@ -170,6 +171,7 @@ def scan_licenses(
         .unionByName(loose, allowMissingColumns=True)
         .join(stated, "path", "left")
     )
+    rows = rows.withColumn("license", F.coalesce("license", F.when(_is_license_file(), UNRECOGNISED)))
     own, inherited = F.col("license").isNotNull(), F.col("inherited")
     given = F.when(F.col("folder").isNotNull(), F.col("path"))
     origin = (
