@@ -1,8 +1,8 @@
 """Checking by content that stored silver and gold are what bronze and the late quotes call for.
 
-`catch_up` compares row counts, which is cheap but blind to a changed value: gold that was not
-restated after a merge, or layers built under older cleaning rules. The audit builds the layers
-afresh without storing them and compares a checksum per day, so no rows are joined.
+`catch_up` compares row counts, which is cheap but blind to a value that changed without a logged
+delivery, as in layers built under older cleaning rules. The audit builds the layers afresh
+without storing them and compares a checksum per day, so no rows are joined.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Transforming whatever is outstanding, wherever an earlier run stopped.
 
-No record of progress is kept that could disagree with the data. Each snapshot's rows are counted
-in every layer and compared with what its bronze rows call for. That finds snapshots that were
-never stored, that were stored in part, and that have grown by a file which landed late.
+Each snapshot's rows are counted in every layer and compared with what its bronze rows call for.
+That finds snapshots that were never stored, that were stored in part, and that have grown by a file
+which landed late. A revised value changes no count, so those are found from the log of deliveries.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ from marketlayers.operators.gold import TOP_SIZE, build_top, market_stats
 from marketlayers.operators.keys import matching
 from marketlayers.operators.silver import reaches_silver
 from marketlayers.plans.inventory import row_count, stacked
-from marketlayers.plans.late_quotes import with_stored_revisions
+from marketlayers.plans.late_quotes import (
+    merge_into_silver,
+    stored_revisions,
+    unrestated_deliveries,
+    with_stored_revisions,
+)
 from marketlayers.plans.transform import NEEDED, store_silver
 from marketlayers.runtime import staged
-from marketlayers.schema import SNAPSHOT_KEY, require_columns
+from marketlayers.schema import SNAPSHOT, SNAPSHOT_KEY, require_columns
 from marketlayers.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -52,13 +57,31 @@ class _Work:
         return rows if self.is_everything else matching(rows, self.snapshots)
 
 
-def _row_counts(bronze: DataFrame, lake: Lake) -> DataFrame:
+def _finish_merges(lake: Lake, at: Moment) -> DataFrame | None:
+    """Merge the deliveries that a stopped run left unrestated, and return them if there are any.
+
+    They may be of any day, since a snapshot can consist of nothing but late quotes.
+    """
+    deliveries = unrestated_deliveries(lake)
+    if deliveries is None:
+        return None
+    deliveries = staged(deliveries, "unrestated")
+    merge_into_silver(deliveries, lake, at)
+    return deliveries
+
+
+def _row_counts(bronze: DataFrame, lake: Lake, merged: DataFrame | None) -> DataFrame:
     """For each snapshot on the days of `bronze`: its rows in every layer, and its `due_rows`."""
     tables = {"silver": lake.silver, "top20": lake.top20, "market_stats": lake.market_stats}
     started = any(table.exists() for table in tables.values())
     days = lake.silver.folders_of(bronze) if started else []
     revised = with_stored_revisions(bronze, lake)
+    unrestated = revised.limit(0)
+    if merged is not None:
+        days += lake.silver.folders_of(merged)
+        unrestated = stored_revisions(merged.select(SNAPSHOT).distinct(), lake)
     layers = {
+        "unrestated": unrestated.select(*SNAPSHOT_KEY),
         "bronze": revised.select(*SNAPSHOT_KEY, reaches_silver(revised).alias("due")),
         **{name: table.read(days).select(*SNAPSHOT_KEY) for name, table in tables.items()},
     }
@@ -66,14 +89,16 @@ def _row_counts(bronze: DataFrame, lake: Lake) -> DataFrame:
     return stacked(layers).groupBy(*SNAPSHOT_KEY).agg(*map(row_count, layers), due_rows)
 
 
-def _find_work(bronze: DataFrame, lake: Lake) -> list[_Work]:
+def _find_work(bronze: DataFrame, lake: Lake, merged: DataFrame | None) -> list[_Work]:
     """What silver, the top 20 and the market statistics lack, in this order."""
-    counts = staged(_row_counts(bronze, lake), "row-counts")
+    counts = staged(_row_counts(bronze, lake, merged), "row-counts")
     wrong = {"silver": F.col("silver_rows") != F.col("due_rows")}
     wrong["top20"] = wrong["silver"] | (F.col("top20_rows") != F.least("due_rows", F.lit(TOP_SIZE)))
     wrong["market_stats"] = wrong["top20"] | (F.col("market_stats_rows") != 1)
     # A stored snapshot that is not in `bronze` is left as it is.
     lacking = {layer: (F.col("bronze_rows") > 0) & test for layer, test in wrong.items()}
+    for layer in ("top20", "market_stats"):
+        lacking[layer] |= F.col("unrestated_rows") > 0
     is_empty = F.col("due_rows") + F.col("silver_rows") == 0
 
     def tally(layer: str) -> Column:
@@ -99,7 +124,8 @@ def catch_up(
     `silver_only` stops the run before gold; the next run goes on from there.
     """
     require_columns(bronze, NEEDED, "the transform")
-    silver, top, stats = _find_work(bronze, lake)
+    merged = _finish_merges(lake, at)
+    silver, top, stats = _find_work(bronze, lake, merged)
     outstanding = Outstanding(silver.count, top.count, stats.count)
     log.info("snapshots to transform: %s", outstanding)
 
@@ -118,4 +144,6 @@ def catch_up(
         lake.top20.append(build_top(stored_silver(top), by=SNAPSHOT_KEY))
     if stats.count:
         lake.market_stats.append(market_stats(stored_silver(stats), SNAPSHOT_KEY, stats.snapshots))
+    if merged is not None:
+        lake.restated.append(merged)
     return outstanding

@@ -22,7 +22,7 @@ _PRECEDENCE = ("quoted_at", "current_price", "market_cap")
 
 def current_quotes(lake: Lake) -> Table:
     """One row per coin. `outcome` says whether upserts have kept, updated or inserted it."""
-    return lake.table("current_quotes", _COLUMNS, by_coin, ["id"])
+    return lake.table("current_quotes", _COLUMNS, by_coin, ["id"], durable=True)
 
 
 def _newest_per_coin(bronze: DataFrame) -> DataFrame:
@@ -58,4 +58,5 @@ def _merge(bronze: DataFrame, lake: Lake, new_coin: str, newer_quote: str) -> No
             .join(newest.select("id", quote.alias("incoming")), "id", "full")
             .select("id", F.greatest(stored, incoming).alias("quote"), outcome.alias("outcome"))
         )
-        table.overwrite_folders(merged.select("id", "quote.*", "outcome"))
+        write = table.overwrite_folders if table.exists() else table.append
+        write(merged.select("id", "quote.*", "outcome"))

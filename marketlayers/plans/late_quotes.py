@@ -3,6 +3,9 @@
 Bronze stays as it was fetched. Deliveries are logged beside it, and the winner for a quote is
 always chosen from that log. So an older delivery cannot undo a newer one, not even one that
 removed the quote, and the order, batching and repetition of deliveries do not matter.
+
+A delivery is logged before anything else changes, and noted as restated once gold has taken it in.
+In between it marks its snapshot as unfinished, so `catch_up` completes a merge that was stopped.
 """
 
 from __future__ import annotations
@@ -17,21 +20,25 @@ from marketlayers.operators.bronze import conform, fetched_since, snapshots_of,
 from marketlayers.operators.gold import build_gold, market_stats
 from marketlayers.operators.keys import matching, not_matching
 from marketlayers.operators.revisions import QUOTE_KEY, apply_revisions, latest_revisions
-from marketlayers.operators.silver import build_silver
+from marketlayers.operators.silver import build_silver, reaches_silver
 from marketlayers.runtime import staged
 from marketlayers.schema import DELIVERY, SNAPSHOT, SNAPSHOT_KEY, SUMMARY, require_columns
 from marketlayers.sources.lake import Lake
 
 
+def _named(deliveries: DataFrame) -> DataFrame:
+    return conform(deliveries, DELIVERY).where(F.col("id").isNotNull())
+
+
 def _log_deliveries(deliveries: DataFrame, lake: Lake) -> DataFrame:
     """Add new deliveries to the log, and return the quotes that the deliveries concern."""
     require_columns(deliveries, ["delivery_id", "delivered_at", *QUOTE_KEY], "merging deliveries")
-    named = conform(deliveries, DELIVERY).where(F.col("id").isNotNull())
+    named = _named(deliveries)
     lake.deliveries.insert_new(named.distinct(), ["delivery_id"])
     return named.select(*QUOTE_KEY).distinct()
 
 
-def _stored_revisions(keys: DataFrame, lake: Lake) -> DataFrame:
+def stored_revisions(keys: DataFrame, lake: Lake) -> DataFrame:
     """The winning logged deliveries for `keys`, with the full key of the snapshot they revise."""
     revisions = latest_revisions(matching(lake.deliveries.read_around(keys), keys))
     return revisions.join(snapshots_of(lake.bronze.read_around(keys)), SNAPSHOT, "left")
@@ -48,7 +55,7 @@ def with_stored_revisions(
     if not lake.deliveries.exists():
         return keyed
     stamps = (bronze if snapshots is None else snapshots).select(SNAPSHOT).distinct()
-    return apply_revisions(keyed, _stored_revisions(stamps, lake))
+    return apply_revisions(keyed, stored_revisions(stamps, lake))
 
 
 def revised_since(bronze: DataFrame, lake: Lake, day: date | None) -> DataFrame:
@@ -58,8 +65,24 @@ def revised_since(bronze: DataFrame, lake: Lake, day: date | None) -> DataFrame:
 
 def merge_into_silver(deliveries: DataFrame, lake: Lake, at: Moment = None) -> None:
     """Update, insert or delete silver quotes. A winner that fails cleaning deletes its quote."""
-    revisions = staged(_stored_revisions(_log_deliveries(deliveries, lake), lake), "revisions")
-    lake.silver.replace(revisions.select(*QUOTE_KEY), build_silver(revisions, at))
+    revisions = staged(stored_revisions(_log_deliveries(deliveries, lake), lake), "revisions")
+    kept = build_silver(revisions, at).withColumn("is_withdrawn", F.lit(False))
+    withdrawn = revisions.where(~reaches_silver(revisions)).select(
+        *SNAPSHOT_KEY, "id", "delivery_id", "delivered_at", F.lit(True).alias("is_withdrawn")
+    )
+    changes = kept.unionByName(withdrawn, allowMissingColumns=True)
+    lake.silver.revisions.insert_new(changes, ["delivery_id"])
+
+
+def unrestated_deliveries(lake: Lake) -> DataFrame | None:
+    """The logged deliveries that gold may not have taken in, or None if there are none.
+
+    Only logged ones are ever noted, so the files' row counts settle the usual case.
+    """
+    logged, restated = lake.deliveries.read(), lake.restated.read()
+    if not lake.deliveries.exists() or logged.count() == restated.count():
+        return None
+    return not_matching(logged, restated)
 
 
 def restate_gold(deliveries: DataFrame, bronze: DataFrame, lake: Lake) -> DataFrame:
@@ -68,7 +91,7 @@ def restate_gold(deliveries: DataFrame, bronze: DataFrame, lake: Lake) -> DataFr
     Returns their stored statistics beside the coin count and market cap from bronze alone.
     """
     touched = _log_deliveries(deliveries, lake).select(SNAPSHOT).distinct()
-    revisions = staged(_stored_revisions(touched, lake), "revisions")
+    revisions = staged(stored_revisions(touched, lake), "revisions")
     snapshots = snapshots_of(revisions)
 
     def gold_input(rows: DataFrame) -> DataFrame:
@@ -79,6 +102,7 @@ def restate_gold(deliveries: DataFrame, bronze: DataFrame, lake: Lake) -> DataFr
     untouched = not_matching(fetched, revisions.select(*QUOTE_KEY))
     revised = untouched.unionByName(gold_input(revisions))
     lake.write_gold(build_gold(revised, by=SNAPSHOT_KEY, snapshots=snapshots), snapshots)
+    lake.restated.insert_new(_named(deliveries).distinct(), ["delivery_id"])
 
     before = market_stats(fetched, SNAPSHOT_KEY, snapshots).select(
         F.struct(*SNAPSHOT_KEY).alias("key"),

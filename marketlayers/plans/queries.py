@@ -6,6 +6,8 @@ shared folder. It returns what it reads back from there.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from marketlayers.plans.quarantine import quarantine_quotes, quarantine_response
 from marketlayers.schema import BRONZE, CHANGE_24H, SILVER, SNAPSHOT, STATISTICS, SUMMARY
 from marketlayers.sources.inputs import BRONZE_QUOTES, LAKE_OBJECTS, LATE_QUOTES, MARKET_RESPONSES
 from marketlayers.sources.lake import Lake
+from marketlayers.sources.table import day_folder
 
 
 def ingest_responses_to_bronze(
@@ -47,7 +50,8 @@ def transform_latest_bronze(
     lake, bronze = Lake(spark, root), BRONZE_QUOTES.read(spark, data_dir)
     snapshot = transform.last_uploaded_snapshot(bronze, LAKE_OBJECTS.read(spark, data_dir))
     transform.transform_snapshot(bronze, snapshot, lake)
-    return lake.top20.read().where(F.col(SNAPSHOT) == snapshot).select("position", *SUMMARY.names)
+    top = lake.top20.read([day_folder(date.fromisoformat(snapshot[:10]))])
+    return top.where(F.col(SNAPSHOT) == snapshot).select("position", *SUMMARY.names)
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

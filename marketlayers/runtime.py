@@ -55,6 +55,9 @@ def estimated_bytes(df: DataFrame) -> int:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the actions inside the block. Lost blocks are rebuilt from lineage."""
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         yield df

@@ -14,6 +14,8 @@ from marketlayers.operators.bronze import snapshots_of
 from marketlayers.operators.gold import Gold
 from marketlayers.runtime import scratch_path
 from marketlayers.schema import LONG, SNAPSHOT, SNAPSHOT_KEY, STRING, record
+from marketlayers.sources.durable import DurableTable
+from marketlayers.sources.revised import RevisedTable
 from marketlayers.sources.table import (
     Layout,
     Table,
@@ -40,13 +42,18 @@ class Lake:
         """Open the lake at `root`, or without one a new lake in the cluster's shared folder."""
         self.spark = spark
         self.root = scratch_path(spark, "lake") if root is None else str(root).rstrip("/")
-        self.bronze = self.table("bronze", record(schema.BRONZE, response_id=LONG))
-        self.silver = self.table(
-            "silver", record(schema.SILVER, response_id=LONG, delivery_id=LONG)
+        self.bronze = self.table("bronze", record(schema.BRONZE, response_id=LONG), durable=True)
+        self.silver = RevisedTable(
+            spark, f"{self.root}/silver", record(schema.SILVER, response_id=LONG, delivery_id=LONG)
         )
         self.top20 = self.table("gold/top20", schema.TOP20)
         self.market_stats = self.table("gold/market_stats", schema.MARKET_STATS)
         self.deliveries = self.table("late_deliveries", schema.DELIVERY, by_ingestion_month)
+        self.restated = self.table(
+            "gold/restated_deliveries",
+            record(ingestion_timestamp=STRING, delivery_id=LONG),
+            by_ingestion_month,
+        )
         self.failed_responses = self.table(
             "quarantine/responses",
             record(schema.RESPONSE, reason=STRING),
@@ -60,8 +67,10 @@ class Lake:
         columns: StructType,
         layout: Layout = by_ingestion_day,
         sort_by: Sequence[str] = (SNAPSHOT,),
+        durable: bool = False,
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", columns, layout, sort_by)
+        kind = DurableTable if durable else Table
+        return kind(self.spark, f"{self.root}/{name}", columns, layout, sort_by)
 
     def write_bronze(self, bronze: DataFrame) -> str:
         """Store whole snapshots, replacing earlier copies of them, and return the location."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -89,6 +90,19 @@ def _write_settings(rows: DataFrame) -> dict[str, str]:
     return values
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark would start a task for every folder that it lists."""
+    return settings(spark, {_LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)})
+
+
+def day_folder(day: date) -> str:
+    return f"{day:year=%Y/month=%m/day=%d}"
+
+
+def folder_day(folder: str) -> date:
+    return date(*(int(level.partition("=")[2]) for level in folder.split("/")))
+
+
 def _is_well_filed(files: int, folders: int, size: int) -> bool:
     """Whether files are large and few enough to be rewritten one by one rather than merged."""
     return size >= files * _MEGABYTE and files <= 4 * folders + size / (25 * _MEGABYTE)
@@ -108,6 +122,10 @@ class Table:
     def levels(self) -> dict[str, Column]:
         return self.layout()
 
+    def plain(self, path: str | None = None) -> Table:
+        """A table of the same form that is nothing but the files here, or at `path`."""
+        return Table(self.spark, path or self.path, self.schema, self.layout, self.sort_by)
+
     def exists(self) -> bool:
         return len(self._folder_statuses()) > 0
 
@@ -130,9 +148,7 @@ class Table:
         if not paths:
             return self._empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # By default Spark would start a task for every folder that it lists.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, {_LISTING_TASKS_SETTING: tasks}):
+        with few_listing_tasks(self.spark):
             return reader.parquet(*paths).select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -141,7 +157,7 @@ class Table:
 
     def read_since(self, day: date | None) -> DataFrame:
         """The rows fetched from `day` on, or all. Earlier days or months are not opened."""
-        first = "" if day is None else f"{day:year=%Y/month=%m/day=%d}"
+        first = "" if day is None else day_folder(day)
         folders = [name for name in self.folders() if name >= first[: len(name)]]
         return fetched_since(self.read(folders), day)
 
@@ -156,11 +172,8 @@ class Table:
     def rebuild(self, rows: DataFrame, folders: Collection[str] | None = None) -> None:
         """Make `rows` the content of the table, or of `folders`. One without rows is emptied."""
         folders = self.folders() if folders is None else folders
-        old_files = set(self.read(folders).inputFiles())
         # A single folder has nothing to gather, wherever its rows lie.
-        self.overwrite_folders(rows, shuffle=self.layout is not in_one_folder)
-        if old_files:
-            self._empty_skipped(folders, old_files)
+        self._swap(rows, folders, shuffle=self.layout is not in_one_folder)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Append the rows whose key is not stored yet, and return the folders of all `rows`.
@@ -205,17 +218,21 @@ class Table:
         if matching(stored, replaced).isEmpty():
             return False
 
-        kept, old_files = not_matching(stored, replaced), set(stored.inputFiles())
-        if few_keys and _is_well_filed(len(old_files), len(touched), estimated_bytes(stored)):
+        kept, files = not_matching(stored, replaced), len(stored.inputFiles())
+        if few_keys and _is_well_filed(files, len(touched), estimated_bytes(stored)):
             gathered = self._filed(rows, shuffle=True).select(*self.schema.names)
-            self.overwrite_folders(kept.unionByName(gathered), shuffle=False)
+            self._swap(kept.unionByName(gathered), touched, shuffle=False)
         else:
-            self.overwrite_folders(kept.unionByName(rows))
-        self._empty_skipped(touched, old_files)
+            self._swap(kept.unionByName(rows), touched, shuffle=True)
         return True
 
-    def _empty_skipped(self, folders: Collection[str], old_files: set[str]) -> None:
-        """An overwrite skips a folder for which it has no rows, which keeps its old files."""
+    def _swap(self, rows: DataFrame, folders: Collection[str], shuffle: bool) -> None:
+        """Overwrite the folders of `rows`, and empty those of `folders` that get none."""
+        old_files = set(self.read(folders).inputFiles())
+        self.overwrite_folders(rows, shuffle)
+        if not old_files:
+            return
+        # An overwrite skips a folder for which it has no rows, which keeps its old files.
         files = set(self.read(folders).inputFiles())
         skipped = set(map(dirname, files)) - set(map(dirname, files - old_files))
         for folder in self._relative(skipped):

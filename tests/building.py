@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
 
@@ -31,6 +31,15 @@ def stamp(at: datetime | float) -> str:
     return (at if isinstance(at, datetime) else moment(at)).replace(tzinfo=None).isoformat()
 
 
+def clock(hours: float, micros: int = 0) -> datetime:
+    """A `moment` as results show it: in UTC, without a zone."""
+    return moment(hours, micros).replace(tzinfo=None)
+
+
+def day(number: int) -> date:
+    return moment(24 * number).date()
+
+
 def coin(coin_id: str | None, price: object = 1.0, cap: object = 100, **fields: object) -> dict:
     """One object of a payload."""
     return {
@@ -52,6 +61,11 @@ def quote(
     return {SNAPSHOT: stamp(at), "last_updated": stamp(at), **coin(coin_id, price, cap, **fields)}
 
 
+def series(coin_id: str, prices: Iterable[float | None], hours: float = 24, **fields) -> list[dict]:
+    """A coin's quotes at even intervals from the start. None leaves one out."""
+    return [quote(n * hours, coin_id, price, **fields) for n, price in enumerate(prices) if price]
+
+
 def response(number: int, hours: float, body: object, status: int | None = 200) -> dict:
     """One saved response. A list is encoded as JSON, and text is taken as it is."""
     return {

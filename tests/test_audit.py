@@ -8,7 +8,6 @@ import pytest
 
 from marketlayers.cli import main
 from marketlayers.plans.audit import audit_layers, damaged_days, rebuild_days
-from marketlayers.plans.catch_up import Outstanding, catch_up
 from marketlayers.plans.late_quotes import merge_into_silver
 from marketlayers.plans.transform import transform
 from marketlayers.schema import CHANGE_24H, DELIVERY
@@ -42,7 +41,6 @@ def test_gold_that_was_not_restated_is_found_and_rebuilt(lake, bronze):
     merge(lake, only_the_mean, quote(25, "a", 2.0), quote(73, "only-late"))
     untouched = {file for file in data_files(lake.root) if "day=08" in file.parts}
 
-    assert catch_up(bronze, lake) == Outstanding(0, 0, 0)
     assert_rows(
         audit_layers(bronze, lake).where("NOT is_intact").drop("is_intact"),
         [

@@ -218,6 +218,49 @@ def test_neither_older_deliveries_nor_a_rerun_undo_a_merge(spark, lake):
         assert_rows(lake.silver.read().select("id", "current_price", "delivery_id"), merged)
 
 
+def test_a_revision_rewrites_nothing_until_it_is_folded_in(spark, lake):
+    store_silver(frame(spark, [quote(1, "a"), quote(1, "b"), quote(25, "c")]), lake)
+    plain = data_files(lake.silver.path)
+    late = [delivery(1, 60, quote(1, "a", 2.0)), delivery(2, 60, quote(25, "c", None))]
+
+    merge_into_silver(frame(spark, late, DELIVERY), lake)
+    merged = data_files(lake.root)
+    merge_into_silver(frame(spark, late, DELIVERY), lake)
+    assert data_files(lake.silver.path) == plain and data_files(lake.root) == merged
+
+    with stopping_after(1), pytest.raises(Stopped):
+        lake.silver.fold()
+    lake.silver.fold()
+    assert lake.silver.revisions.read().isEmpty()
+    for silver in (lake.silver.read(), spark.read.parquet(lake.silver.path)):
+        assert_rows(silver.select("id", "current_price"), [("a", 2.0), ("b", 1.0)])
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_catching_up_finishes_a_stopped_merge(spark, lake, writes):
+    bronze = frame(spark, [quote(1, "a"), quote(2, "a")])
+    late = [delivery(1, 60, quote(1, "a", 7.0)), delivery(2, 60, quote(49, "a", 8.0))]
+    catch_up(bronze, lake)
+    with stopping_after(writes), pytest.raises(Stopped):
+        merge_into_silver(frame(spark, late, DELIVERY), lake)
+
+    assert catch_up(bronze, lake) == Outstanding(0, 2, 2)
+    assert catch_up(bronze, lake) == Outstanding(0, 0, 0)
+    prices = [(stamp(1), 7.0), (stamp(2), 1.0), (stamp(49), 8.0)]
+    assert_rows(lake.silver.read().select(SNAPSHOT, "current_price"), prices)
+    assert_rows(lake.top20.read().select(SNAPSHOT, "current_price"), prices)
+    assert_rows(lake.market_stats.read().select(SNAPSHOT, "highest_price"), prices)
+
+
+def test_a_stopped_upsert_loses_no_current_quote(spark, lake):
+    start_current_quotes(frame(spark, (quote(5, f"c{n}") for n in range(100))), lake)
+    with stopping_after(2, mid_swap=True), pytest.raises(Stopped):
+        upsert_quotes(frame(spark, [quote(6, "c0", 2.0)]), lake)
+
+    upsert_quotes(frame(spark, [quote(7, "c0", 3.0)]), lake)
+    assert_rows(current_quotes(lake).read().groupBy("current_price").count(), [(1.0, 99), (3.0, 1)])
+
+
 def test_restating_gold_replaces_removes_and_adds_snapshots(spark, lake):
     bronze = frame(spark, [quote(1, "a"), quote(2, "a"), quote(25, "a")])
     revised = [quote(1, "b", cap=500), quote(25, "a", price=-1.0), quote(49, "c")]
