@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from marketlayers.analytics import attribution, coins, correlation, market, prices, trends
 from marketlayers.functions.times import iso_text
+from marketlayers.operators.bronze import fetched_since
+from marketlayers.operators.keys import not_matching
 from marketlayers.operators.ranking import greatest_per
+from marketlayers.operators.revisions import QUOTE_KEY
 from marketlayers.operators.series import usable_quotes
 from marketlayers.plans.late_quotes import revised_since
 from marketlayers.quality import completeness
@@ -56,16 +59,30 @@ def closing_quotes(lake: Lake) -> Table:
     return lake.table("gold/closes", columns, sort_by=["id"])
 
 
+def _days_without_bronze(bronze: DataFrame, lake: Lake, since: date | None) -> list[str]:
+    """The days with late quotes that are known to have bronze, although `bronze` has none of it."""
+    if not lake.deliveries.exists():
+        return []
+    table, deliveries = closing_quotes(lake), lake.deliveries.read_since(since)
+    absent = set(table.folders_of(deliveries)).difference(table.folders_of(bronze))
+    fetched_closes = not_matching(table.read(absent), deliveries.select(*QUOTE_KEY))
+    return sorted(absent & {*table.folders_of(fetched_closes), *lake.bronze.folders()})
+
+
 def store_closes(bronze: DataFrame, lake: Lake, since: date | None = None) -> Table:
     """Rebuild the closes of the whole days in `bronze`, with the late quotes merged so far.
 
+    Of the other days, only those that exist through late quotes alone are rebuilt.
+
     Days before `since` are not read and keep their closes, so it must reach back as far as files
     and revisions have landed since the last run. A first run takes all days in any case.
     """
     require_columns(bronze, _COLUMNS, "the closes")
     table = closing_quotes(lake)
     started = table.exists()
-    revised = revised_since(bronze, lake, since if started else None)
+    since = since if started else None
+    left_alone = _days_without_bronze(fetched_since(bronze, since), lake, since)
+    revised = revised_since(bronze, lake, since).where(~table.folder_name().isin(left_alone))
     precedence = ["observed_at", "price", "market_cap", "change_24h"]
     closes = greatest_per(usable_quotes(revised), ["id", "day"], precedence).select(
         iso_text("observed_at").alias(SNAPSHOT),

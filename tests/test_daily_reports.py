@@ -57,3 +57,15 @@ def test_a_report_that_loses_its_last_row_is_published_empty(spark, lake):
         lake.write_bronze(frame(spark, [quote(1, "a"), quote(25, "a", price)]))
         assert main(["report", "--lake", lake.root, "--only", "market_cap_attribution"]) == 0
         assert spark.read.parquet(f"{lake.root}/reports/market_cap_attribution").count() == rows
+
+
+def test_a_rerun_on_the_newest_day_leaves_other_days_closes_as_they_were(spark, lake):
+    first_day, second_day = ([quote(hour, name) for name in "abc"] for hour in (1, 25))
+    store_closes(frame(spark, first_day + second_day), lake)
+
+    for price in (2.0, 3.0):
+        late = [quote(1, "a", price), quote(49, "only late", price)]
+        deliveries = (delivery(int(10 * price) + n, 99 + price, row) for n, row in enumerate(late))
+        merge_into_silver(frame(spark, deliveries, DELIVERY), lake)
+        closes = store_closes(frame(spark, second_day), lake).read().select("id", "current_price")
+        assert_rows(closes, [*[(name, 1.0) for name in "abc"] * 2, ("only late", price)])
