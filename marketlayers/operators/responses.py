@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from marketlayers.operators.bronze import conform, stamp_ingestion
+from marketlayers.operators.keys import MAX_BROADCAST_KEYS, matching, not_matching
 from marketlayers.schema import BRONZE, PAYLOAD_AS_TEXT, RESPONSE, SNAPSHOT, STRING, require_columns
 
 HTTP_OK = 200
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A market cap that is a JSON number with a fraction or an exponent.
+_INEXACT_CAP = (
+    r'("market_cap"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,}])'
+)
+
 
 def _end_mark() -> Column:
     return F.xxhash64("body").cast("string")
@@ -28,15 +34,37 @@ def _parse_with_trailer(element: DataType) -> Column:
     Spark stops reading after the first JSON value and takes a lone object for an array. Inside
     an outer array it does neither: the trailer, which carries the body's hash, comes out as the
     second element only if the body is exactly one value of the wanted type.
+
+    Spark would pass a fractional market cap through a double, so it is quoted to keep its digits.
     """
-    text = F.concat(F.lit("["), F.col("body"), F.lit(","), _trailer(), F.lit("]"))
+    body = F.regexp_replace("body", _INEXACT_CAP, '$1"$2"')
+    text = F.concat(F.lit("["), body, F.lit(","), _trailer(), F.lit("]"))
     return F.from_json(text, ArrayType(element), _STRICT_JSON)
 
 
+def once_each(rows: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct `rows`. Only ids are shuffled to find the repeats, and then only those rows.
+
+    If more than `most` ids repeat, too many to broadcast, all rows are shuffled.
+    """
+    counts = rows.groupBy("response_id").count()
+    repeated = counts.where(F.col("count") > 1).select("response_id").limit(most + 1).toArrow()
+    if len(repeated) > most:
+        return rows.distinct()
+    if not len(repeated):
+        return rows
+    ids = F.broadcast(rows.sparkSession.createDataFrame(repeated))
+    return not_matching(rows, ids).unionByName(matching(rows, ids).distinct())
+
+
+def saved_columns(responses: DataFrame) -> DataFrame:
+    require_columns(responses, RESPONSE.names, "checking responses")
+    return responses.select(*RESPONSE.names)
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once. A response that was saved twice repeats in all columns."""
-    require_columns(responses, RESPONSE.names, "checking responses")
-    return responses.select(*RESPONSE.names).distinct()
+    return once_each(saved_columns(responses))
 
 
 def check_responses(responses: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from marketlayers.operators.responses import (
     check_responses,
-    distinct_responses,
     failed_responses,
+    once_each,
     response_quotes,
+    saved_columns,
 )
-from marketlayers.runtime import cached
+from marketlayers.runtime import staged
 from marketlayers.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -32,20 +33,20 @@ class IngestReport:
 
 def ingest(responses: DataFrame, lake: Lake) -> IngestReport:
     """Store each good response as a bronze snapshot, once, and quarantine the failed ones."""
-    with cached(check_distinct(responses)) as checked:
-        return store_checked(checked, lake)
+    return store_checked(once_each(staged(decoded(responses), "responses")), lake)
 
 
-def check_distinct(responses: DataFrame) -> DataFrame:
-    """Each response once and checked. A decoded body is dropped, which halves what is cached."""
-    checked = check_responses(distinct_responses(responses))
-    return checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+def decoded(responses: DataFrame) -> DataFrame:
+    """The checked responses. Only a failed one keeps its body, so no good body is ever shuffled."""
+    checked = check_responses(saved_columns(responses))
+    body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return checked.withColumns({"body": body, "quotes": F.array_size("coins")})
 
 
 def store_checked(checked: DataFrame, lake: Lake) -> IngestReport:
-    """The writing half of `ingest`, for callers that have more to do with the same responses."""
+    """The writing half of `ingest`, for distinct `decoded` responses that a caller needs again."""
     tally = checked.groupBy("reason").agg(
-        F.count("*").alias("responses"), F.sum(F.array_size("coins")).alias("quotes")
+        F.count("*").alias("responses"), F.sum("quotes").alias("quotes")
     )
     outcomes = {row.reason: row for row in tally.collect()}
     good = outcomes.pop(None, None)

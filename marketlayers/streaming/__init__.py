@@ -1,12 +1,11 @@
 """Jobs that keep tables current as responses, bronze files and storage notices arrive.
 
 Files can land days late, so no job drops a row for being late. What a job must remember for that
-is kept in Spark's state store or carried from batch to batch if it is a row per coin or file. If
-it is a row per snapshot or quote, it is appended to a dated table, of which a batch reads only the
-days that it touches.
+is carried from batch to batch if it is a row per coin. If it is a row per file, snapshot or quote,
+it is appended to a dated table, of which a batch reads only the days that it touches.
 
-A batch never overwrites anything that it reads. So it can be repeated after a stop at any moment,
-even one in the middle of replacing a folder.
+A batch overwrites what it reads only in a durable table. So it can be repeated after a stop at any
+moment, even one in the middle of replacing a folder.
 
 Every `start_*` function returns the running query. Without `interval` the query works off what
 has arrived and stops; started again on the same lake, it goes on where it left off.

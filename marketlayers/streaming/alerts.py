@@ -6,18 +6,20 @@ import math
 import uuid
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlayers.functions.times import ingestion_day, iso_text
+from marketlayers.functions.times import ingestion_day
+from marketlayers.operators.keys import matching, not_matching
 from marketlayers.operators.ranking import greatest_per
-from marketlayers.operators.series import usable_quotes
+from marketlayers.operators.series import observations, usable_quotes
 from marketlayers.operators.timeline import Timeline, previous
+from marketlayers.runtime import cached, staged
 from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table, by_month_of
+from marketlayers.sources.table import Table, by_day_of, by_month_of
 from marketlayers.streaming.carried import CarriedRows
 from marketlayers.streaming.runner import start_storing
 
@@ -30,7 +32,13 @@ _ALERT = record(_OBSERVATION, previous_at=TIMESTAMP, previous_price=DOUBLE, rati
 
 
 def price_alerts(lake: Lake) -> Table:
-    return lake.table("alerts/price_jumps", _ALERT, by_month_of("observed_at"), ["observed_at"])
+    layout = by_month_of("observed_at")
+    return lake.table("alerts/price_jumps", _ALERT, layout, ["observed_at"], durable=True)
+
+
+def _seen_prices(lake: Lake) -> Table:
+    """Every price that a batch has had, from which alerts are corrected when a file lands late."""
+    return lake.table("alerts/prices", _OBSERVATION, by_day_of("observed_at"), ["id"])
 
 
 def _last_prices(lake: Lake) -> CarriedRows:
@@ -49,19 +57,50 @@ def _price_jumps(prices: DataFrame) -> DataFrame:
     )
 
 
+def _marked(prices: DataFrame, is_known: Column | bool) -> DataFrame:
+    return prices.select(*_OBSERVATION.names, F.lit(is_known).alias("is_known"))
+
+
+def _redo_from(late: DataFrame, lake: Lake) -> None:
+    """Work out each coin's alerts anew from the time that it is `late_from`.
+
+    A late price can raise alerts, and can void the one that compared its two neighbours.
+    """
+    alerts, key = price_alerts(lake), ["id", "observed_at"]
+    stands = F.col("observed_at") < F.col("late_from")
+    seen = _seen_prices(lake).read().join(late, "id")
+    before = greatest_per(seen.where(stands), ["id"], ["observed_at", "price"])
+    prices = _marked(before, True).unionByName(_marked(seen.where(~stands), False))
+    with cached(_price_jumps(prices).select(*_ALERT.names)) as due:
+        stored = alerts.read().join(late, "id").where(~stands)
+        alerts.withdraw(not_matching(stored, due).select(key))
+        alerts.insert_new(due, key)
+
+
 def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
     last_prices = _last_prices(lake)
-    arrived = usable_quotes(batch).select(*_OBSERVATION.names, F.lit(False).alias("is_known"))
-    known = last_prices.taken_over(batch_id).withColumn("is_known", F.lit(True))
-    prices = arrived.unionByName(known)
-    price_alerts(lake).insert_new(_price_jumps(prices), ["id", "observed_at"])
-    last_prices.hand_on(greatest_per(prices, ["id"], ["observed_at", "price"]), batch_id)
+    known = last_prices.taken_over(batch_id)
+    with cached(observations(batch)) as arrived:
+        _seen_prices(lake).insert_new(arrived, _OBSERVATION.names)
+        firsts = arrived.groupBy("id").agg(F.min("observed_at").alias("late_from"))
+        behind = firsts.join(known, "id").where(F.col("late_from") <= F.col("observed_at"))
+        late = behind.select("id", "late_from")
+        prices = in_order = _marked(arrived, False).unionByName(_marked(known, True))
+        if not late.isEmpty():
+            _redo_from(late, lake)
+            in_order = not_matching(prices, late.select("id"))
+        price_alerts(lake).insert_new(_price_jumps(in_order), ["id", "observed_at"])
+        last_prices.hand_on(greatest_per(prices, ["id"], ["observed_at", "price"]), batch_id)
 
 
 def start_price_alerts(
     bronze: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each price jump once. `bronze` must deliver whole snapshots in time order."""
+    """Append each price jump once. Any order of arrival ends in the same alerts.
+
+    Prices in time order are only compared with their coin's last one. A batch with an older price
+    also scans the stored prices of that coin, and corrects its alerts.
+    """
     return start_storing(bronze.select(*_NEEDED), _store, lake, "price_alerts", interval)
 
 
@@ -74,7 +113,7 @@ def _deliver(quotes: DataFrame, inbox: str) -> None:
 def replay_history(bronze: DataFrame, lake: Lake, deliveries: int = 2) -> None:
     """Bring the alerts up to date from stored history, whose files are in no particular order.
 
-    The snapshots that are newer than the last prices are copied to the stream's inbox in runs of
+    The prices that the stream has not seen, however old, are copied to its inbox in runs of
     whole days, oldest first, and the stream works off each run before the next one lands.
     """
     quotes, inbox = bronze.select(*_NEEDED), f"{lake.root}/alerts/inbox"
@@ -84,10 +123,11 @@ def replay_history(bronze: DataFrame, lake: Lake, deliveries: int = 2) -> None:
         start_price_alerts(arrivals, lake).awaitTermination()
 
     # An earlier replay may have stopped with rows still in the inbox.
-    if not _last_prices(lake).of_both_turns().isEmpty():
+    if _seen_prices(lake).exists():
         work_off_inbox()
-        newest = _last_prices(lake).of_both_turns().agg(iso_text(F.max("observed_at")))
-        quotes = quotes.where(F.col(SNAPSHOT) > newest.first()[0])
+        unseen = not_matching(observations(quotes), _seen_prices(lake).read())
+        new = matching(usable_quotes(quotes), unseen).withColumnRenamed("price", "current_price")
+        quotes = staged(new.select(*_NEEDED), "unseen-quotes")
 
     days = sorted(row[0] for row in quotes.select(ingestion_day()).distinct().collect())
     step = max(1, math.ceil(len(days) / deliveries))

@@ -24,10 +24,6 @@ class CarriedRows:
     def taken_over(self, batch_id: int) -> DataFrame:
         return self._turns[(batch_id - 1) % 2].read()
 
-    def of_both_turns(self) -> DataFrame:
-        """What the last two batches handed on."""
-        return self.taken_over(0).unionByName(self.taken_over(1))
-
     def hand_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store `rows` for the next batch and return them as stored."""
         self._turns[batch_id % 2].overwrite_folders(rows)

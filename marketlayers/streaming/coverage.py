@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from marketlayers.functions.frames import before
-from marketlayers.functions.times import HOUR, floor_micros, micros_between
+from marketlayers.functions.times import DAY, HOUR, floor_micros, micros_between
 from marketlayers.operators.series import usable_quotes
 from marketlayers.schema import LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table, by_day_of, in_one_folder
-from marketlayers.streaming.carried import CarriedRows
+from marketlayers.sources.table import Table, by_day_of, day_folder, folder_day
 from marketlayers.streaming.runner import start_storing
 
 # Small coins come once a day, so a longer silence means that a daily sweep missed the coin.
@@ -24,18 +25,18 @@ _SESSION = record(id=STRING, started_at=TIMESTAMP, last_seen_at=TIMESTAMP, snaps
 
 
 def coverage_sessions(lake: Lake) -> Table:
-    """The sessions. One is open until the rest of the market is a gap ahead of it."""
-    columns = record(_SESSION, is_open=BooleanType())
-    return lake.table("coverage/sessions", columns, in_one_folder, ["id", "started_at"])
+    """The sessions by their last day. One is open until the market is a gap ahead of it."""
+    columns = record(_SESSION, is_open=BooleanType(), batch_id=LONG)
+    return lake.table("coverage/periods", columns, by_day_of("last_seen_at"), ["id"], durable=True)
 
 
-def _first_seen(sightings: DataFrame, batch_id: int, lake: Lake) -> DataFrame:
-    """Store the sightings, and return those that no earlier batch has had."""
+def _first_seen(sightings: DataFrame, batch_id: int, lake: Lake) -> tuple[DataFrame, list[str]]:
+    """Store the sightings. Return those that no earlier batch has had, and the days of all."""
     columns = record(_SIGHTING, batch_id=LONG)
-    table = lake.table("coverage/sightings", columns, by_day_of("observed_at"), ["observed_at"])
+    table = lake.table("coverage/seen", columns, by_day_of("observed_at"), ["observed_at"])
     arrived = sightings.distinct().withColumn("batch_id", F.lit(batch_id))
     days = table.insert_new(arrived, _SIGHTING.names)
-    return table.read(days).where(F.col("batch_id") == batch_id)
+    return table.read(days).where(F.col("batch_id") == batch_id), days
 
 
 def _pieces(sightings: DataFrame) -> DataFrame:
@@ -68,14 +69,26 @@ def _joined(pieces: DataFrame) -> DataFrame:
 
 
 def _store(batch: DataFrame, batch_id: int, lake: Lake) -> None:
-    carried = CarriedRows(lake, "coverage/carried", _SESSION)
-    pieces = carried.taken_over(batch_id).unionByName(_pieces(_first_seen(batch, batch_id, lake)))
-    sessions = carried.hand_on(_joined(pieces), batch_id)
-    silence = micros_between("last_seen_at", sessions.agg(F.max("last_seen_at")).scalar())
-    coverage_sessions(lake).overwrite_folders(sessions.withColumn("is_open", silence <= MAX_GAP))
+    """Rewrite the sessions that end late enough to be extended by the batch, or closed by it."""
+    sightings, days = _first_seen(batch, batch_id, lake)
+    if not days:
+        return
+    table = coverage_sessions(lake)
+    stored_days = table.folders()
+    reach = timedelta(days=MAX_GAP // DAY + 1)
+    first = day_folder(folder_day(min([*days, *stored_days[-1:]])) - reach)
+    folders = [folder for folder in stored_days if folder >= first]
+    stored = table.read(folders)
+    pieces = stored.select(*_SESSION.names)
+    # A repeated batch may find its sightings counted already.
+    if stored.where(F.col("batch_id") == batch_id).isEmpty():
+        pieces = pieces.unionByName(_pieces(sightings))
+    silence = micros_between("last_seen_at", pieces.agg(F.max("last_seen_at")).scalar())
+    state = {"is_open": silence <= MAX_GAP, "batch_id": F.lit(batch_id)}
+    table.rebuild(_joined(pieces).withColumns(state), folders)
 
 
 def start_coverage(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep the sessions current. A late quote may extend one or join two."""
     sightings = usable_quotes(bronze).select(*_SIGHTING.names)
-    return start_storing(sightings, _store, lake, "coverage", interval)
+    return start_storing(sightings, _store, lake, "coverage_periods", interval)

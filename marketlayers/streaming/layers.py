@@ -9,28 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlayers.functions.times import DAY
 from marketlayers.operators.gold import TOP_SIZE
 from marketlayers.operators.ranking import by_market_cap, top_n
-from marketlayers.operators.responses import response_quotes
+from marketlayers.operators.responses import once_each, response_quotes
 from marketlayers.operators.series import usable_quotes
 from marketlayers.operators.silver import build_silver
-from marketlayers.plans.ingest import check_distinct, store_checked
+from marketlayers.plans.ingest import decoded, store_checked
 from marketlayers.runtime import cached
 from marketlayers.schema import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, in_one_folder
+from marketlayers.streaming.carried import CarriedRows
 from marketlayers.streaming.runner import start_storing
 
-_BOARD = record(
-    position=INT,
-    id=STRING,
-    symbol=STRING,
-    current_price=DOUBLE,
-    market_cap=LONG,
-    quoted_at=TIMESTAMP,
+_QUOTE = record(
+    id=STRING, symbol=STRING, current_price=DOUBLE, market_cap=LONG, quoted_at=TIMESTAMP
 )
+_BOARD = record(record(position=INT), _QUOTE)
 
 
 def _store_responses(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
-    with cached(check_distinct(batch)) as checked:
+    # A batch has a bounded size, and staging each would fill the shared folder for ever.
+    with cached(decoded(batch)) as arrived:
+        checked = once_each(arrived)
         store_checked(checked, lake)
         lake.silver.insert_new(build_silver(response_quotes(checked)), ["response_id"])
 
@@ -44,19 +43,18 @@ def start_ingest(responses: DataFrame, lake: Lake, interval: str | None = None)
     return start_storing(responses, _store_responses, lake, "ingest", interval)
 
 
-def _newest_quotes(bronze: DataFrame) -> DataFrame:
+def _newest_quotes(quotes: DataFrame) -> DataFrame:
     """Each coin's newest quote, then by highest price, highest cap and smallest ticker."""
     # The minimum of this struct is that quote; `~cap` reverses the order without overflow.
     precedence = F.struct(
-        (-F.unix_micros("observed_at")).alias("time"),
-        (-F.col("price")).alias("price"),
+        (-F.unix_micros("quoted_at")).alias("time"),
+        (-F.col("current_price")).alias("price"),
         F.bitwise_not("market_cap").alias("cap"),
         F.isnull("symbol").alias("unnamed"),
-        F.upper("symbol").alias("symbol"),
+        "symbol",
     )
     return (
-        usable_quotes(bronze)
-        .groupBy("id")
+        quotes.groupBy("id")
         .agg(F.min(precedence).alias("first"))
         .select(
             "id",
@@ -68,21 +66,26 @@ def _newest_quotes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _publish_board(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
-    with cached(batch.withColumn("micros", F.unix_micros("quoted_at"))) as quotes:
-        recent = quotes.where(F.col("micros") >= quotes.agg(F.max("micros") - DAY).first()[0])
-        top = top_n(recent, TOP_SIZE, by_market_cap("id"))
-        rounded = top.withColumn("current_price", F.round("current_price", 2))
-        live_board(lake).overwrite_folders(rounded)
+def _publish_board(batch: DataFrame, batch_id: int, lake: Lake) -> None:
+    carried = CarriedRows(lake, "gold/live/recent_quotes", _QUOTE)
+    micros = F.unix_micros("quoted_at")
+    with cached(_newest_quotes(batch.unionByName(carried.taken_over(batch_id)))) as quotes:
+        since = quotes.agg(F.max(micros) - DAY).first()[0]
+        recent = carried.hand_on(quotes.where(micros >= since), batch_id)
+    top = top_n(recent, TOP_SIZE, by_market_cap("id"))
+    live_board(lake).overwrite_folders(top.withColumn("current_price", F.round("current_price", 2)))
 
 
 def start_live_board(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """After every batch, publish the 20 largest coins among those quoted in the last 24 hours.
 
-    All coins stay in the state, so that the next one can move up when a member's cap falls.
+    All of those coins are carried, so that the next one can move up when a member's cap falls. An
+    older quote can never count again, since the newest quote only moves forward.
     """
-    quotes = _newest_quotes(bronze)
-    return start_storing(quotes, _publish_board, lake, "live_board", interval, mode="complete")
+    quotes = usable_quotes(bronze).select(
+        "id", F.upper("symbol"), "price", "market_cap", "observed_at"
+    )
+    return start_storing(quotes.toDF(*_QUOTE.names), _publish_board, lake, "live_top20", interval)
 
 
 def live_board(lake: Lake) -> Table:

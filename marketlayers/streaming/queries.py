@@ -93,7 +93,7 @@ def stream_coverage_sessions(
     """
     lake = Lake(spark, root)
     coverage.start_coverage(BRONZE_QUOTES.stream(spark, data_dir), lake).awaitTermination()
-    return coverage.coverage_sessions(lake).read()
+    return coverage.coverage_sessions(lake).read().drop("batch_id")
 
 
 def stream_upload_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

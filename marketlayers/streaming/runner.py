@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.sources.lake import Lake
 
@@ -13,17 +13,10 @@ from marketlayers.sources.lake import Lake
 Store = Callable[[DataFrame, int, Lake], None]
 
 
-def start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every `interval`, like "5 minutes", or without one until nothing is left."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{lake.root}/streams/{name}"
-    return writer.trigger(**trigger).start(queryName=checkpoint, checkpointLocation=checkpoint)
-
-
 def start_storing(
-    rows: DataFrame, store: Store, lake: Lake, name: str, interval: str | None, mode: str = "append"
+    rows: DataFrame, store: Store, lake: Lake, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand every batch of `rows` to `store`.
+    """Hand a batch of `rows` to `store` every `interval`, like "5 minutes", or until none is left.
 
     The lake is opened in the stream's own session, so that streams which run side by side do not
     change each other's settings.
@@ -32,4 +25,7 @@ def start_storing(
     def run(batch: DataFrame, batch_id: int) -> None:
         store(batch, batch_id, Lake(batch.sparkSession, lake.root))
 
-    return start(rows.writeStream.outputMode(mode).foreachBatch(run), lake, name, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    checkpoint = f"{lake.root}/streams/{name}"
+    writer = rows.writeStream.foreachBatch(run).trigger(**trigger)
+    return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.analytics.prices import candle_prices
 from marketlayers.functions.times import HOUR, floor_micros, micros_between, parse_iso
+from marketlayers.operators.keys import matching
 from marketlayers.operators.series import usable_quotes
+from marketlayers.runtime import cached
 from marketlayers.schema import BRONZE, CHANGE_24H, DOUBLE, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
 from marketlayers.sources.table import Table, by_day_of
@@ -35,7 +37,8 @@ def price_updates(lake: Lake) -> Table:
 
 
 def hourly_candles(lake: Lake) -> Table:
-    return lake.table("candles/hourly", _CANDLE, by_day_of("hour_start"), ["id", "hour_start"])
+    order = ["id", "hour_start"]
+    return lake.table("candles/hourly", _CANDLE, by_day_of("hour_start"), order, durable=True)
 
 
 def quotes_set_aside(lake: Lake) -> Table:
@@ -75,11 +78,14 @@ def _highest_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("id", "updated_at").agg(F.max("current_price").alias("current_price"))
 
 
+def _hour_start() -> Column:
+    return F.timestamp_micros(floor_micros("updated_at", HOUR)).alias("hour_start")
+
+
 def _candles(updates: DataFrame) -> DataFrame:
-    hour_start = F.timestamp_micros(floor_micros("updated_at", HOUR))
     return (
         _highest_prices(updates)
-        .groupBy("id", hour_start.alias("hour_start"))
+        .groupBy("id", _hour_start())
         .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
     )
 
@@ -90,8 +96,17 @@ def _store_candles(batch: DataFrame, batch_id: int, lake: Lake) -> None:
     updates = lake.table("candles/updates", _UPDATE, by_day_of("updated_at"), ["updated_at"])
 
     quotes_set_aside(lake).overwrite_folders(aside)
-    days = updates.insert_new(_highest_prices(timely), _UPDATE.names)
-    hourly_candles(lake).overwrite_folders(_candles(updates.read(days)))
+    with cached(_highest_prices(timely)) as arrived:
+        days = updates.insert_new(arrived, _UPDATE.names)
+        touched = arrived.select("id", _hour_start()).distinct()
+        start = floor_micros("updated_at", HOUR)
+        first, last = arrived.agg(F.min(start), F.max(start) + HOUR).first()
+        if first is None:
+            return
+        # The files are sorted by time, so this range spares most of a day's row groups.
+        hours = F.col("updated_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
+        nearby = updates.read(days).where(hours).select("*", _hour_start())
+        hourly_candles(lake).replace(touched, _candles(matching(nearby, touched)))
 
 
 def start_hourly_candles(
@@ -100,7 +115,7 @@ def start_hourly_candles(
     """Keep hourly candles by update time, the unfinished hours included.
 
     A later batch can raise the price of an update and so lift a candle's low, which a running
-    minimum could not undo. The updates are therefore stored, and the days that a batch touches
+    minimum could not undo. The updates are therefore stored, and the candles that a batch touches
     are rebuilt from them.
     """
     quotes = _timed_quotes(bronze, CANDLE_TOLERANCE)

@@ -2,78 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlayers.functions.times import ingested_at, seconds_between
-from marketlayers.schema import DOUBLE, LONG, SNAPSHOT, STRING, TIMESTAMP, record
+from marketlayers.operators.keys import matching
+from marketlayers.runtime import cached
+from marketlayers.schema import DOUBLE, LONG, STRING, TIMESTAMP, record
 from marketlayers.sources.lake import Lake
-from marketlayers.streaming.runner import start
+from marketlayers.sources.table import Table, by_day_of, by_ingestion_month, day_folder, folder_day
+from marketlayers.streaming.runner import start_storing
 
 # How often the dashboard reloads its data, and the longest delay that is still a late upload.
 REFRESH_SECONDS = 300
 MAX_DELAY_DAYS = 7
 
-_DELAY = record(
-    object_id=LONG,
-    ingestion_timestamp=STRING,
-    object_key=STRING,
-    last_modified=TIMESTAMP,
-    delay_seconds=DOUBLE,
-)
+_FETCH = record(object_id=LONG, ingestion_timestamp=STRING)
+_NOTICE = record(object_id=LONG, object_key=STRING, last_modified=TIMESTAMP)
+_DELAY = record(_FETCH, _NOTICE, delay_seconds=DOUBLE)
 
 
-def _path(lake: Lake) -> str:
-    return f"{lake.root}/upload_delays"
+def _delays(lake: Lake) -> Table:
+    return lake.table("uploads/delays", _DELAY, by_ingestion_month)
 
 
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
+def _within_delay(folders: Iterable[str], direction: int) -> set[str]:
+    """The day folders up to the longest delay after (1) or before (-1) any of `folders`."""
+    steps = [timedelta(days=direction * days) for days in range(MAX_DELAY_DAYS + 1)]
+    return {day_folder(folder_day(folder) + step) for folder in folders for step in steps}
+
+
+def _store(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
+    fetches = lake.table("uploads/fetches", _FETCH)
+    notices = lake.table("uploads/notices", _NOTICE, by_day_of("last_modified"), ["object_id"])
+    with cached(batch.distinct()) as arrived:
+        fetch_days, notice_days = (
+            table.insert_new(arrived.where(F.col("is_notice") == side), table.schema.names)
+            for table, side in ((fetches, False), (notices, True))
+        )
+        files, delay = arrived.select("object_id"), F.col("delay_seconds")
+        fetched = fetches.read({*fetch_days, *_within_delay(notice_days, -1)})
+        listed = notices.read({*notice_days, *_within_delay(fetch_days, 1)})
+        delayed = (
+            matching(fetched, files)
+            .join(matching(listed, files), "object_id")
+            .withColumn("delay_seconds", seconds_between(ingested_at(), "last_modified"))
+            .where((delay > REFRESH_SECONDS) & (delay <= MAX_DELAY_DAYS * 86_400))
+        )
+        _delays(lake).insert_new(delayed, _DELAY.names)
 
 
 def start_upload_delays(
-    bronze: DataFrame,
-    notices: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    bronze: DataFrame, notices: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Join arriving bronze rows with arriving storage notices, and append each delayed file once.
+    """Match arriving bronze rows with arriving storage notices, and append each delayed file once.
 
-    The state holds a row per file. By default it is kept, so that any order of arrival gives the
-    same result; `max_lateness`, like "14 days", lets older state go and ignores later arrivals.
+    Both sides are kept in dated tables with a row per file, so either may come any time after the
+    other. A batch opens only the days that lie within the longest delay of its own.
     """
-    # A stream removes repeats only after its shuffle, which would send a huge file to one task.
-    rows = bronze.select("object_id", SNAPSHOT)
-    rows = rows.mapInArrow(_without_repeats, rows.schema).withColumn("fetched_at", ingested_at())
-    notices = notices.select(F.col("object_id").alias("listed_id"), "object_key", "last_modified")
-    if max_lateness:
-        rows = rows.withWatermark("fetched_at", max_lateness)
-        notices = notices.withWatermark("last_modified", max_lateness)
-    files = rows.distinct()
-
-    # The range tells Spark when state can go. It has a day to spare for changes of the clock.
-    fetched_at = F.col("fetched_at")
-    awaited_until = fetched_at + F.expr(f"INTERVAL {MAX_DELAY_DAYS + 1} DAYS")
-    same_file = F.col("object_id") == F.col("listed_id")
-    delay = F.col("delay_seconds")
-    delayed = (
-        files.join(notices, same_file & F.col("last_modified").between(fetched_at, awaited_until))
-        .withColumn("delay_seconds", seconds_between(fetched_at, "last_modified"))
-        .where((delay > REFRESH_SECONDS) & (delay <= MAX_DELAY_DAYS * 86_400))
-        .select(*_DELAY.names)
-        # A notice may come twice. Removing its repeats here keeps state only for delayed files.
-        .distinct()
-    )
-    writer = delayed.writeStream.format("parquet").option("path", _path(lake))
-    return start(writer, lake, "upload_delays", interval)
+    fetched = bronze.select(*_FETCH.names, F.lit(False).alias("is_notice"))
+    listed = notices.select(*_NOTICE.names, F.lit(True).alias("is_notice"))
+    both = fetched.unionByName(listed.dropna(subset=["last_modified"]), allowMissingColumns=True)
+    return start_storing(both, _store, lake, "uploads", interval)
 
 
 def upload_delays(lake: Lake) -> DataFrame:
-    return lake.spark.read.schema(_DELAY).parquet(_path(lake))
+    return _delays(lake).read()

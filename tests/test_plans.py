@@ -8,10 +8,13 @@ import pytest
 
 from marketlayers.catalog import QUERIES
 from marketlayers.operators.gold import build_top
+from marketlayers.operators.responses import once_each
 from marketlayers.operators.silver import build_silver
 from marketlayers.operators.skew import join_totals
+from marketlayers.plans.ingest import decoded
 from marketlayers.runtime import settings
-from tests.building import frame, quote
+from marketlayers.schema import RESPONSE
+from tests.building import coin, frame, quote, response, write_file
 
 
 @pytest.fixture
@@ -84,6 +87,17 @@ def test_a_good_body_is_parsed_once(query_plan):
     assert query_plan("build_bronze").count("from_json") == 1
 
 
+def test_only_repeated_responses_are_shuffled(spark, tmp_path, plan_of):
+    saved = [response(number, 0, [coin("a")]) for number in (1, 2, 2, 3)]
+    write_file(tmp_path / "responses.parquet", saved, RESPONSE)
+    responses = spark.read.parquet(str(tmp_path))
+
+    passed_on, shuffled = plan_of(once_each(responses)).split("Exchange hashpartitioning")
+    assert "LeftAnti" in passed_on and "BroadcastHashJoin" in shuffled and "LeftSemi" in shuffled
+    assert once_each(responses).count() == once_each(responses, most=0).count() == 3
+    assert decoded(responses).where("body IS NOT NULL").isEmpty()
+
+
 def test_the_latest_snapshot_opens_one_day(spark, lake):
     lake.write_bronze(frame(spark, [quote(24 * day, "a") for day in range(3)]))
     (file,) = lake.read_latest_bronze().inputFiles()

@@ -55,6 +55,19 @@ def test_a_bad_field_spoils_neither_its_neighbours_nor_the_response(spark):
     ]
 
 
+def test_a_fractional_market_cap_keeps_all_its_digits(spark):
+    caps = {
+        "9007199254740993.7": 9007199254740993,
+        "9223372036854775807.0": 2**63 - 1,
+        "-9.007199254740993E+15": -9007199254740993,
+        "9223372036854775808.0": None,
+    }
+    bodies = [f'[{{"market_cap" :\n{cap} }}]' for cap in (*caps, "01.5", "1.", "1.5x")]
+    rows = (response(number, 0, body) for number, body in enumerate(bodies))
+    quotes = response_quotes(check_responses(frame(spark, rows, RESPONSE)))
+    assert_rows(quotes.select("response_id", "market_cap"), list(enumerate(caps.values())))
+
+
 def test_drift_counts_a_repeated_field_by_its_last_value(spark):
     body = '[{"x": "5", "x": 5.0, "X": "5", "y": {"x": 1.5}}]'
     drift = schema_drift(frame(spark, [response(1, 0, body)] * 2, RESPONSE))

@@ -15,7 +15,7 @@ from marketlayers.schema import BRONZE, RESPONSE, SNAPSHOT, STORED_OBJECT
 from marketlayers.sources.inputs import BRONZE_QUOTES, stream_parquet
 from marketlayers.streaming import alerts, coverage, layers, statistics, updates, uploads
 from tests import odd_market
-from tests.building import moment, quote, stamp, stopping_after, write_file
+from tests.building import data_files, frame, moment, quote, stamp, stopping_after, write_file
 from tests.comparing import assert_rows, assert_same, run_sql
 
 
@@ -72,8 +72,9 @@ def assert_as_stated(odd_dir):
         ("stream_market_stats", statistics.start_market_stats, statistics.live_market_stats, 2),
         ("stream_live_top20", layers.start_live_board, layers.live_board, 1),
         ("stream_distinct_updates", updates.start_distinct_updates, updates.price_updates, 1),
-        ("stream_hourly_candles", updates.start_hourly_candles, updates.hourly_candles, 3),
+        ("stream_hourly_candles", updates.start_hourly_candles, updates.hourly_candles, 4),
         ("stream_coverage_sessions", coverage.start_coverage, coverage.coverage_sessions, 3),
+        ("stream_price_jump_alerts", alerts.start_price_alerts, alerts.price_alerts, 4),
     ],
 )
 def test_bronze_in_any_order(inbox, lake, assert_as_stated, name, start, table, writes):
@@ -110,18 +111,63 @@ def test_uploads_match_whichever_side_comes_first(spark, tmp_path, lake, assert_
     assert_as_stated(uploads.upload_delays(lake), "stream_upload_delays")
 
 
-def test_a_limit_on_lateness_lets_old_uploads_leave_the_state(spark, tmp_path, lake):
+def test_uploads_keep_no_state_and_still_match_a_very_late_notice(spark, tmp_path, lake):
     bronze = Inbox(spark, tmp_path / "bronze", BRONZE_QUOTES.columns)
     notices = Inbox(spark, tmp_path / "notices", STORED_OBJECT)
-    hours = [0, 1, 2, 24 * 100]
-    bronze.deliver(quote(hour, "a", object_id=hour) for hour in hours)
-    notices.deliver({"object_id": hour, "last_modified": moment(hour + 1)} for hour in hours)
+    bronze.deliver(quote(hour, "a", object_id=hour) for hour in (0, 23, 24 * 100))
 
-    query = uploads.start_upload_delays(bronze.stream(), notices.stream(), lake, None, "14 days")
-    query.awaitTermination()
+    def start(arrivals, lake):
+        started.append(uploads.start_upload_delays(bronze.stream(), arrivals, lake))
+        return started[-1]
 
-    assert uploads.upload_delays(lake).count() == 4
-    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
+    def listed(*hours):
+        return [{"object_id": hour, "last_modified": moment(hour + 24 * 7)} for hour in hours]
+
+    started = []
+    run_with_stops(start, notices, lake, (listed(0, 24 * 100), listed(0, 23)), writes=3)
+
+    assert not started[0].lastProgress.stateOperators
+    assert_rows(uploads.upload_delays(lake).select("object_id"), [(0,), (23,), (2400,)])
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (updates.start_hourly_candles, updates.hourly_candles),
+        (coverage.start_coverage, coverage.coverage_sessions),
+        (alerts.start_price_alerts, alerts.price_alerts),
+    ],
+)
+def test_a_small_batch_leaves_unrelated_files_untouched(inbox, lake, start, table):
+    inbox.deliver(quote(24 * day, "a", 1.0 + day) for day in (0, 5, 60))
+    start(inbox.stream(), lake).awaitTermination()
+    october = data_files(f"{table(lake).path}/year=2025/month=10")
+    before = data_files(table(lake).path)
+
+    inbox.deliver([quote(24 * 60 + 1, "a", 500.0)])
+    start(inbox.stream(), lake).awaitTermination()
+    assert october and october <= data_files(table(lake).path) != before
+
+
+def test_the_board_carries_only_recent_coins(spark, inbox, lake):
+    for rows in ([quote(0, "old"), quote(1, "edge")], [quote(25, "new"), quote(0.5, "old")]):
+        inbox.deliver(rows)
+        layers.start_live_board(inbox.stream(), lake).awaitTermination()
+
+    carried = spark.read.parquet(f"{lake.root}/gold/live/recent_quotes/odd")
+    for stored in (carried, layers.live_board(lake).read()):
+        assert_rows(stored.select("id"), [("edge",), ("new",)])
+
+
+def test_a_replay_after_late_files_equals_a_fresh_one(spark, lake):
+    early = [quote(0, "a"), quote(48, "a"), quote(0, "b"), quote(48, "b", 1.12), quote(0, "c")]
+    early += [quote(48, "c"), quote(0, "d"), quote(48, "d", 4.0)]
+    late = [quote(24, "a", 2.0), quote(24, "b", 1.06), quote(48, "c", 3.0)]
+
+    for rows in (early, early + late):
+        alerts.replay_history(frame(spark, rows), lake)
+    stored = alerts.price_alerts(lake).read().select("id", "ratio")
+    assert_rows(stored, [("a", 2.0), ("a", 0.5), ("c", 3.0), ("d", 4.0)])
 
 
 def test_streams_run_side_by_side_and_leave_the_session_as_it_was(spark, inbox, lake):
