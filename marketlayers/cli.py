@@ -23,7 +23,12 @@ from marketlayers.plans.refresh import StepFailedError, refresh_layers
 from marketlayers.plans.transform import transform_snapshot
 from marketlayers.schema import RESPONSE, SNAPSHOT, STORED_OBJECT, MissingColumnsError, record
 from marketlayers.session import build_session
-from marketlayers.sources.files import read_drifted, read_newest_file, read_payload_responses
+from marketlayers.sources.files import (
+    IncompatibleColumnsError,
+    read_drifted,
+    read_last_upload,
+    read_payload_responses,
+)
 from marketlayers.sources.inputs import BRONZE_QUOTES, stream_parquet
 from marketlayers.sources.lake import Lake, NoBronzeError
 from marketlayers.sources.table import ForeignTableError
@@ -37,6 +42,7 @@ _BRONZE_STREAMS = {
     "top20": layers.start_live_board,
     "updates": updates.start_distinct_updates,
     "candles": updates.start_hourly_candles,
+    "alerts": alerts.start_price_alerts,
     "coverage": coverage.start_coverage,
 }
 
@@ -45,6 +51,7 @@ _EXPLAINED = (
     AuditFailedError,
     CompactionMismatchError,
     ForeignTableError,
+    IncompatibleColumnsError,
     MissingColumnsError,
     NoBronzeError,
     StepFailedError,
@@ -74,11 +81,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Transform the lake's newest snapshot, or that of the newest file in --bronze."""
     lake = Lake(spark, args.lake)
-    if args.bronze:
-        newest, bronze = read_newest_file(spark, args.bronze), read_drifted(spark, args.bronze)
-    else:
-        newest = bronze = lake.read_latest_bronze()
-    transform_snapshot(bronze, newest.agg(F.max(SNAPSHOT)).first()[0], lake)
+    newest = read_last_upload(spark, args.bronze) if args.bronze else lake.read_latest_bronze()
+    transform_snapshot(newest, newest.agg(F.max(SNAPSHOT)).first()[0], lake)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -116,14 +120,19 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy bronze into a few large files per day and check the copy."""
+    """Copy bronze into a few large files per day and check the copy; fold silver's revisions in."""
     lake = Lake(spark, args.lake)
-    log.info("compacted bronze is in %s", compact(_bronze(lake, args), lake).path)
+    bronze = read_drifted(spark, args.bronze, schema=None) if args.bronze else lake.bronze.read()
+    log.info("compacted bronze is in %s", compact(bronze, lake).path)
+    lake.silver.fold()
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print the headline, the charts' bars and the table of the latest gold."""
-    page = Dashboard.load(Lake(spark, args.lake))
+    if args.gold:
+        page = Dashboard.of_collector(spark, args.gold)
+    else:
+        page = Dashboard.load(Lake(spark, args.lake))
     if page.has_gold:
         for view in (page.headline(), page.charts().orderBy("chart", "position"), page.table()):
             view.show(30, truncate=40)
@@ -136,10 +145,6 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.name == "ingest":
         responses = stream_parquet(spark, args.source, RESPONSE)
         query = layers.start_ingest(responses, lake, args.interval)
-    elif args.name == "alerts":
-        # A limit on the batch size could cut a snapshot in two.
-        snapshots = stream_parquet(spark, args.source, columns, batch_bytes=None)
-        query = alerts.start_price_alerts(snapshots, lake, args.interval)
     else:
         bronze = stream_parquet(spark, args.source, columns)
         query = _BRONZE_STREAMS[args.name](bronze, lake, args.interval)
@@ -151,8 +156,7 @@ def _watch_uploads(spark: SparkSession, args: Namespace) -> None:
     bronze = stream_parquet(spark, args.source, BRONZE_QUOTES.columns)
     notices = stream_parquet(spark, args.notices, STORED_OBJECT)
     lake = Lake(spark, args.lake)
-    query = uploads.start_upload_delays(bronze, notices, lake, args.interval, args.max_lateness)
-    query.awaitTermination()
+    uploads.start_upload_delays(bronze, notices, lake, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -204,12 +208,13 @@ def _parser() -> ArgumentParser:
     for reader in (*readers, merge, audit, report):
         reader.add_argument("--bronze", help="bronze files to read in place of the lake's own")
 
-    job("dashboard", _dashboard)
+    shown = command("dashboard", _dashboard).add_mutually_exclusive_group(required=True)
+    shown.add_argument("--lake", help="the root folder of the stored layers")
+    shown.add_argument("--gold", help="the gold folder that another collector wrote")
 
     stream, watch = job("stream", _stream), job("watch-uploads", _watch_uploads)
-    stream.add_argument("name", choices=["ingest", "alerts", *_BRONZE_STREAMS])
+    stream.add_argument("name", choices=["ingest", *_BRONZE_STREAMS])
     watch.add_argument("--notices", required=True, help="where storage notices arrive")
-    watch.add_argument("--max-lateness", help='like "14 days"; lets older files leave the state')
     for reader in (stream, watch):
         reader.add_argument("--source", required=True, help="where responses or bronze arrive")
         reader.add_argument("--interval", help='like "5 minutes"; without it, stop when caught up')

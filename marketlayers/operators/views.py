@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlayers.functions.formatting import format_percent, format_usd, to_billions
@@ -25,6 +25,14 @@ HEADINGS = {
 }
 
 
+def _positioned(top: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A top table that was stored without `position` gets it from the order of gold."""
+    if "position" in top.columns:
+        return top
+    in_order = Window.partitionBy(*by).orderBy(*by_market_cap(*TIE_BREAKS))
+    return top.withColumn("position", F.row_number().over(in_order))
+
+
 def _gainers() -> Column:
     return F.count_if(F.col(CHANGE_24H) > 0)
 
@@ -49,7 +57,8 @@ def price_by_symbol(
 ) -> DataFrame:
     """The price of the largest coin with each ticker. A ticker outside the top gives no row."""
     return (
-        top.where(F.col("symbol").isin(*symbols))
+        _positioned(top, by)
+        .where(F.col("symbol").isin(*symbols))
         .groupBy(*by, "symbol")
         .agg(F.min_by("current_price", "position").alias("current_price"))
     )
@@ -67,6 +76,7 @@ def mean_top_change(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def headline_figures(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline as numbers, for charting it over time."""
+    top = _positioned(top, by)
     return top.groupBy(*by).agg(
         *(_price_of(symbol).alias(f"{symbol.lower()}_price") for symbol in HEADLINE_SYMBOLS),
         _gainers().alias("gainers"),
@@ -77,6 +87,7 @@ def headline_figures(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def headline_metrics(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline as text. The mean goes to the even hundredth on a tie and keeps its sign."""
+    top = _positioned(top, by)
     return top.groupBy(*by).agg(
         *(
             format_usd(_price_of(symbol), 2).alias(f"{symbol.lower()}_price")
@@ -90,12 +101,13 @@ def headline_metrics(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def market_cap_series(top: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The bars of the market cap chart."""
     billions = to_billions(F.col("market_cap")).alias("market_cap_billions")
-    return top.where(F.col("position") <= n).select(*by, "position", "name", billions)
+    largest = _positioned(top, by).where(F.col("position") <= n)
+    return largest.select(*by, "position", "name", billions)
 
 
 def change_series(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The bars of the 24-hour change chart, unknown changes included."""
-    return top.select(*by, "position", "symbol", CHANGE_24H)
+    return _positioned(top, by).select(*by, "position", "symbol", CHANGE_24H)
 
 
 def chart_bars(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +124,7 @@ def chart_bars(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def formatted_rows(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The table's cells as text. Prices show four decimals although gold keeps only two."""
-    return top.select(
+    return _positioned(top, by).select(
         *by,
         "position",
         "name",

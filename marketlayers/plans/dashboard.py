@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlayers.operators import views
+from marketlayers.schema import SUMMARY
+from marketlayers.sources.files import read_collected_top
 from marketlayers.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -22,6 +27,15 @@ class Dashboard:
         top = lake.read_latest_gold("top20")
         return cls(lake.top20.read([]), False) if top is None else cls(top, True)
 
+    @classmethod
+    def of_collector(cls, spark: SparkSession, folder: str) -> Dashboard:
+        """From the gold that a collector stored under its own date folders."""
+        top = read_collected_top(spark, folder)
+        if top is None:
+            log.warning("%s holds no gold top 20", folder)
+            return cls(spark.createDataFrame([], SUMMARY), False)
+        return cls(top, True)
+
     def headline(self) -> DataFrame:
         return views.headline_metrics(self.top)
 

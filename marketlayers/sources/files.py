@@ -1,24 +1,38 @@
-"""Reading folders that other tools wrote: saved payloads and Parquet with changing schemas."""
+"""Reading folders that other tools wrote: payloads, Parquet with changing schemas, and gold."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+import itertools
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from functools import reduce
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from marketlayers.operators.bronze import conform
 from marketlayers.operators.responses import HTTP_OK, check_responses
-from marketlayers.schema import BRONZE
+from marketlayers.operators.skew import shuffle_partitions
+from marketlayers.runtime import staged
+from marketlayers.schema import BRONZE, SNAPSHOT, STRING, SUMMARY, record
 from marketlayers.sources.lake import NoBronzeError
+from marketlayers.sources.table import few_listing_tasks
 
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2}
+_ALL_PARQUET = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
+
+
+class IncompatibleColumnsError(ValueError):
+    """Files give one column types that no single type can hold without loss."""
 
 
 def read_payloads(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
@@ -59,8 +73,8 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 
 def _parquet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of a folder's non-empty Parquet files. No content is read."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    with few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").load(folder, **_ALL_PARQUET)
     return files.where(F.col("length") > 0).select(
         # Spark takes a path as a pattern, so the characters of patterns are escaped.
         F.regexp_replace("path", r"[\[\]{}*?\\]", r"\\$0").alias("path"),
@@ -77,27 +91,139 @@ def read_newest_file(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(newest.path)
 
 
+def read_last_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot of the most recently modified file, from all files that hold part of it.
+
+    No file is older than its fetch, so those from over a day before it are not opened.
+    """
+    modified = F.unix_seconds(F.col("_metadata.file_modification_time"))
+    snapshot, uploaded = read_newest_file(spark, folder).agg(
+        F.max(SNAPSHOT), F.max(modified)
+    ).first()
+    if snapshot is None:
+        raise NoBronzeError(f"the newest file in {folder} has no rows")
+    fetched = datetime.fromisoformat(snapshot).replace(tzinfo=timezone.utc)
+    since = min(fetched, datetime.fromtimestamp(uploaded, timezone.utc)) - timedelta(days=1)
+    return read_drifted(spark, folder, modified_since=since).where(F.col(SNAPSHOT) == snapshot)
+
+
+def read_collected_top(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The last top 20 of a collector's gold, `year=*/month=*/day=*/top20`; None if there is none.
+
+    A day's runs pile up there as one file each, so this is the newest day's last upload.
+    """
+    day = F.regexp_extract("path", r"/(year=\d{4}/month=\d\d/day=\d\d)/top20/[^/]*$", 1)
+    tops = _parquet_files(spark, folder).where(day != "")
+    last = tops.orderBy(day.desc(), F.desc("modificationTime"), F.desc("path")).first()
+    return None if last is None else conform(spark.read.parquet(last.path), SUMMARY)
+
+
+def _open(uri: str) -> pq.ParquetFile:
+    store, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return pq.ParquetFile(path, filesystem=store, coerce_int96_timestamp_unit="us")
+
+
 def _with_footer_schema(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shapes = []
         for uri in batch["uri"].to_pylist():
-            store, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            fields = pq.read_schema(path, filesystem=store)
-            shapes.append(str(sorted((field.name, str(field.type)) for field in fields)))
-        yield pa.record_batch({"path": batch["path"], "shape": pa.array(shapes, pa.string())})
-
-
-def read_drifted(spark: SparkSession, folder: str, schema: StructType = BRONZE) -> DataFrame:
+            with _open(uri) as file:
+                shapes.append(
+                    str(sorted((each.name, str(each.type)) for each in file.schema_arrow))
+                )
+        yield batch.append_column("shape", pa.array(shapes, pa.string()))
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """The files of one schema: `folders` that hold nothing else, and a listing of `strays`."""
+
+    columns: StructType
+    folders: list[str]
+    strays: DataFrame | None
+
+    def scans(self, spark: SparkSession, wanted: StructType) -> Iterator[DataFrame]:
+        if self.folders:
+            with few_listing_tasks(spark):
+                scan = spark.read.schema(self.columns).parquet(*self.folders, **_ALL_PARQUET)
+            yield conform(scan, wanted)
+        if self.strays is not None:
+            needed = [field for field in self.columns if field.name in wanted.names]
+            yield conform(
+                _read_in_tasks(self.strays, StructType(needed or self.columns.fields[:1])), wanted
+            )
+
+
+def _read_in_tasks(listing: DataFrame, columns: StructType) -> DataFrame:
+    kinds = to_arrow_schema(columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            with _open(uri) as file:
+                for rows in file.iter_batches(columns=kinds.names, use_threads=False):
+                    yield rows.select(kinds.names).cast(kinds)
+
+    tasks = shuffle_partitions(listing.sparkSession)
+    return listing.select("uri").repartition(tasks, "uri").mapInArrow(read, columns)
+
+
+def _shapes(files: DataFrame, whole_folders: bool) -> list[_Shape]:
+    """Tasks read the footers. Only a row per folder and schema is collected, never one per file."""
+    footers = files.select("path", "uri").mapInArrow(
+        _with_footer_schema, "path string, uri string, shape string"
+    )
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    listing = staged(footers.withColumns({"shape": F.md5("shape"), "folder": folder}), "footers")
+    groups = sorted(
+        listing.groupBy("shape", "folder").agg(F.min("path").alias("example")).collect()
+    )
+    schemas_in = Counter(group.folder for group in groups)
+    parents = {parent for name in schemas_in for parent in PurePosixPath(name).parents}
+
+    def shape(own: list[Row]) -> _Shape:
+        names = [group.folder for group in own if whole_folders]
+        uniform = [n for n in names if schemas_in[n] == 1 and PurePosixPath(n) not in parents]
+        strays = listing.where((F.col("shape") == own[0].shape) & ~F.col("folder").isin(uniform))
+        columns = files.sparkSession.read.parquet(own[0].example).schema
+        return _Shape(columns, uniform, strays if len(uniform) < len(own) else None)
+
+    return [shape(list(own)) for _, own in itertools.groupby(groups, lambda group: group.shape)]
+
+
+def _covering(schemas: Sequence[StructType]) -> StructType:
+    """All columns of `schemas`. Numbers of differing types become text, which keeps every digit."""
+    kinds: dict[str, DataType] = {}
+    for field in itertools.chain(*schemas):
+        both = {field.dataType, kinds.get(field.name, field.dataType)}
+        if len(both) > 1 and not all(
+            kind == STRING or isinstance(kind, NumericType) for kind in both
+        ):
+            names = " and ".join(sorted(kind.simpleString() for kind in both))
+            raise IncompatibleColumnsError(f"the column {field.name} is stored as {names}")
+        kinds[field.name] = STRING if len(both) > 1 else field.dataType
+    return record(**kinds)
+
+
+def read_drifted(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | None = BRONZE,
+    modified_since: datetime | None = None,
+) -> DataFrame:
     """Parquet files that differ in columns and types, as one table with `schema`.
 
-    Spark cannot scan a column that is a long in one file and a double or text in another. So
-    tasks read the footers, the files of each schema are scanned together, and the scans are
-    converted and united. Only file names are collected, as for any scan.
+    With None for `schema`, every column and value of the files is kept.
+
+    Spark cannot scan a column that is a long in one file and a double or text in another. So it
+    scans the folders of each schema together, tasks read the files of mixed folders one by one, and
+    all parts are converted and united.
     """
-    files = _parquet_files(spark, folder).select("path", "uri")
-    shapes = files.mapInArrow(_with_footer_schema, "path string, shape string")
-    groups = defaultdict(list)
-    for path, shape in shapes.select("path", F.xxhash64("shape")).collect():
-        groups[shape].append(path)
-    scans = [conform(spark.read.parquet(*paths), schema) for paths in groups.values()]
+    files = _parquet_files(spark, folder)
+    if modified_since is not None:
+        files = files.where(F.col("modificationTime") >= modified_since)
+    # A single file or a pattern may name only some of a folder's files.
+    is_partial = modified_since is not None or re.search(r"[*?\[{]|\.parquet$", str(folder))
+    shapes = _shapes(files, whole_folders=not is_partial)
+    schema = schema or _covering([shape.columns for shape in shapes] or [BRONZE])
+    scans = [scan for shape in shapes for scan in shape.scans(spark, schema)]
     return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)

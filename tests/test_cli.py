@@ -7,10 +7,10 @@ import os
 
 from marketlayers.catalog import QUERIES
 from marketlayers.cli import main
-from marketlayers.schema import DELIVERY, RESPONSE, SNAPSHOT
+from marketlayers.schema import BRONZE, DELIVERY, LONG, RESPONSE, SNAPSHOT, STRING, SUMMARY, record
 from marketlayers.streaming.layers import live_board
 from tests.building import coin, delivery, moment, quote, response, stamp, write_file
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 
 
 def run(*arguments):
@@ -58,6 +58,36 @@ def test_bronze_that_another_tool_wrote(lake, tmp_path):
     assert lake.market_stats.read().count() == 2
 
 
+def test_compacting_a_collectors_bronze_keeps_every_column_and_value(spark, lake, tmp_path):
+    typed, text = record(BRONZE, object_id=LONG), record(BRONZE, market_cap=STRING, note=STRING)
+    write_file(tmp_path / "bronze/1.parquet", [quote(1, "a", cap=2**62 + 1, object_id=7)], typed)
+    write_file(tmp_path / "bronze/2.parquet", [quote(2, "b", cap="n/a", note="odd")], text)
+
+    assert run("compact", "--lake", lake.root, "--bronze", tmp_path / "bronze") == 0
+    copy = spark.read.parquet(f"{lake.root}/bronze_compacted")
+    assert_rows(
+        copy.select("current_price", "market_cap", "object_id", "note"),
+        [(1.0, "4611686018427387905", 7, None), (1.0, "n/a", None, "odd")],
+    )
+
+
+def test_the_dashboard_shows_a_collectors_own_gold(spark, tmp_path, capsys):
+    tops = {
+        "day=06/top20/z.parquet": (9_000, [coin("BTC", 1.0)]),
+        "day=07/top20/z.parquet": (1_000, [coin("BTC", 2.0)]),
+        "day=07/top20/a.parquet": (2_000, [coin("ETH", 3.0, 10**9), coin("BTC", 4.0, 5 * 10**9)]),
+        "day=08/market_stats/a.parquet": (9_000, []),
+    }
+    for name, (modified, rows) in tops.items():
+        write_file(path := tmp_path / "gold/year=2025/month=10" / name, rows, SUMMARY)
+        os.utime(path, (modified, modified))
+
+    assert run("dashboard", "--gold", tmp_path / "gold") == 0
+    page = capsys.readouterr().out.replace(" ", "")
+    assert "|$4.00|$3.00|2/2|1.00%|" in page and "|market_cap_billions|1|Btc|5.0|" in page
+    assert "|Btc|BTC|$4.0000|$5,000,000,000|1.00%|\n|Eth|ETH|" in page
+
+
 def test_a_failure_is_explained_and_sets_the_status(lake, caplog):
     assert run("transform", "--lake", lake.root) == 1
     assert "ingest responses first" in caplog.text

@@ -10,11 +10,11 @@ import pytest
 
 from marketlayers.plans.transform import transform
 from marketlayers.runtime import CHECKPOINT_SETTING, shared_folder
-from marketlayers.schema import BRONZE, CHANGE_7D, LONG, SNAPSHOT, STRING, record
+from marketlayers.schema import BRONZE, CHANGE_7D, LONG, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources import files
 from marketlayers.sources.lake import NoBronzeError
 from marketlayers.sources.table import OWNER_MARK, ForeignTableError, Table
-from tests.building import data_files, frame, quote, stamp, write_file
+from tests.building import Stopped, data_files, frame, quote, stamp, stopping_after, write_file
 from tests.comparing import assert_rows, rows_of
 
 
@@ -89,12 +89,31 @@ def test_large_files_are_rewritten_in_place_if_the_keys_are_few(spark, lake, mos
         lake.bronze.replace(keys, changed)
 
     stored = lake.bronze.read()
-    assert write.call_args.args[2:] == ("overwrite", shuffled)
+    writes = [call.args[2:] for call in write.call_args_list]
+    assert writes == [("append", shuffled), ("overwrite", False)]
     assert stored.count() == stored.select("id").distinct().count() == 100_000
     concerned = stored.where("id IN ('0', '1', 'new')").select("id", "current_price")
     assert_rows(concerned, [("0", 7.0), ("new", 8.0)])
 
 
+@pytest.mark.parametrize(("writes", "left"), [(1, "abc"), (2, "ax")])
+def test_a_stopped_rewrite_of_bronze_happens_wholly_or_not_at_all(spark, lake, writes, left):
+    lake.write_bronze(frame(spark, [quote(1, "a"), quote(2, "b"), quote(24, "c")]))
+    keys = frame(spark, [quote(2, "b"), quote(24, "c")]).select(SNAPSHOT)
+    with stopping_after(writes, mid_swap=True), pytest.raises(Stopped):
+        lake.bronze.replace(keys, frame(spark, [quote(2, "x")]))
+    assert_rows(lake.bronze.read().select("id"), list(zip(left)))
+
+    lake.write_bronze(frame(spark, [quote(3, "z")]))
+    assert_rows(spark.read.parquet(lake.bronze.path).select("id"), list(zip(left + "z")))
+
+
+def test_a_finished_rewrite_leaves_no_copy(spark, lake):
+    for name in "ab":
+        lake.write_bronze(frame(spark, [quote(1, name)]))
+    assert os.listdir(lake.root) == ["bronze"]
+
+
 def test_what_a_killed_write_left_behind_is_not_published(spark, lake):
     task = Path(lake.bronze.path, "_temporary/0/task_1_m_0/year=2025/month=10/day=06")
     write_file(task / "part-0.parquet", [quote(1, "a")])
@@ -136,6 +155,50 @@ def test_files_of_different_schemas_read_as_one_table(spark, tmp_path):
     )
 
 
+def test_thousands_of_files_are_read_without_collecting_a_row_for_each(spark, tmp_path):
+    forms = [
+        (BRONZE, 3.0),
+        (record(id=STRING, total_volume=LONG), 3),
+        (record(total_volume=STRING), "3"),
+    ]
+    contents = []
+    for columns, volume in forms:
+        write_file(tmp_path / "form", [{"id": "a", "total_volume": volume}], columns)
+        contents.append((tmp_path / "form").read_bytes())
+    for day in range(5):
+        (folder := tmp_path / f"bronze/day={day}").mkdir(parents=True)
+        for number in range(420):
+            (folder / f"{number}.parquet").write_bytes(contents[(day if day < 4 else number) % 3])
+
+    kind, collected = type(spark.range(0)), []
+    collect = kind.collect
+
+    def counted(df):
+        collected.extend(rows := collect(df))
+        return rows
+
+    with mock.patch.object(kind, "collect", counted):
+        table = files.read_drifted(spark, str(tmp_path / "bronze"))
+    assert len(collected) == 7
+    assert_rows(table.groupBy("total_volume").count(), [(3.0, 2100)])
+
+
+def test_columns_that_no_type_covers_are_refused(spark, tmp_path):
+    write_file(tmp_path / "1.parquet", [{"at": "soon"}], record(at=STRING))
+    write_file(tmp_path / "2.parquet", [{"at": None}], record(at=TIMESTAMP))
+    with pytest.raises(files.IncompatibleColumnsError, match="string and timestamp"):
+        files.read_drifted(spark, str(tmp_path), schema=None)
+
+
+def test_the_last_upload_is_read_without_opening_older_files(spark, tmp_path):
+    # A made-up corrupt file, which would fail the read if it were opened.
+    (tmp_path / "old.parquet").write_text("not Parquet")
+    os.utime(tmp_path / "old.parquet", (1_000, 1_000))
+    for name in "ab":
+        write_file(tmp_path / f"{name}.parquet", [quote(0, "earlier"), quote(1, name)])
+    assert_rows(files.read_last_upload(spark, str(tmp_path)).select("id"), [("a",), ("b",)])
+
+
 def test_the_newest_plain_file_is_the_one_modified_last(spark, tmp_path):
     with pytest.raises(NoBronzeError):
         files.read_newest_file(spark, str(tmp_path))
