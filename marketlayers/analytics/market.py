@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.frames import throughout
 from marketlayers.functions.numbers import exact_sum
-from marketlayers.functions.times import ingestion_day, week_start
+from marketlayers.functions.times import week_start
 from marketlayers.operators.gold import TOP_SIZE
 from marketlayers.operators.ranking import by_market_cap, greatest_per, ranked, top_n
 from marketlayers.operators.series import (
@@ -20,7 +20,7 @@ from marketlayers.operators.series import (
     day_before,
     usable_quotes,
 )
-from marketlayers.operators.skew import busy_keys
+from marketlayers.operators.skew import fits_one_task
 
 # The smallest change that the dashboard's two decimals show as a gain or a loss.
 VISIBLE_CHANGE = 0.005
@@ -39,8 +39,8 @@ def _valued_closes(bronze: DataFrame) -> DataFrame:
 def _ranked_by_day(
     bronze: DataFrame, closes: DataFrame, order: Sequence[Column], **running: Column
 ) -> DataFrame:
-    """Rank the `closes` of `bronze`, spreading days over tasks if any is too large for one."""
-    return ranked(closes, order, ["day"], running, split=bool(busy_keys(bronze, ingestion_day())))
+    """Rank the `closes` of `bronze`, spreading days over tasks unless all of it fits into one."""
+    return ranked(closes, order, ["day"], running, split=not fits_one_task(bronze))
 
 
 def breadth(bronze: DataFrame) -> DataFrame:

@@ -2,34 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlayers.functions.frames import before
+from marketlayers.functions.frames import before, so_far, throughout
 from marketlayers.operators.series import coin_days, daily_closes
 
 
+def _size_of(ratio: Column) -> Column:
+    """A ratio as a factor of 1 or more, whichever way it points."""
+    return F.greatest(ratio, F.try_divide(F.lit(1.0), ratio))
+
+
 def split_adjusted_prices(
     bronze: DataFrame, min_factor: float = 2.0, max_value_change: float = 1.5
 ) -> DataFrame:
     """Every close with its price in today's units, so that a split does not look like a crash.
 
-    A split is a jump of the supply by `min_factor` or more, either way, that the price offsets:
-    price times supply moves by no more than the factor `max_value_change`. `split_factor` is the
-    new units per old one. Days with an unknown supply are passed over, so a split is dated by the
-    first day that shows it.
+    A split is a jump of the supply by `min_factor` or more, either way, that one step of the price
+    offsets to within the factor `max_value_change`. `split_factor`, the new units per old one,
+    stands on the day of that step. The step may come before the jump, while the supply is unknown,
+    or after it, when a frozen price first moves again. Of several, the one that offsets the jump
+    best counts.
     """
-    price, supply = F.col("close_price"), F.col("circulating_supply")
-    known = F.when(supply > 0, F.struct(price, supply))
-    factor = F.when(supply > 0, supply / F.col("previous.circulating_supply"))
-    value_change = factor * price / F.col("previous.close_price")
-    jumped = (factor >= min_factor) | (factor <= 1 / min_factor)
-    offset = value_change.between(1 / max_value_change, max_value_change)
-    later_days = before(Window.partitionBy("id").orderBy(F.desc("day")))
-    later_splits = F.coalesce(F.product("split_factor").over(later_days), F.lit(1.0))
+    price, day, factor, step = map(F.col, ("close_price", "day", "factor", "step"))
+    supply = F.when(F.col("circulating_supply") > 0, F.col("circulating_supply"))
+    forwards, backwards = coin_days(), Window.partitionBy("id").orderBy(F.desc("day"))
+
+    def last_known(value: Column) -> Column:
+        return F.last(F.when(supply.isNotNull(), value), ignorenulls=True).over(before(forwards))
+
+    def misfit(move: Column) -> Column:
+        return _size_of(factor * move.step)
+
+    def could_offset(move: Column) -> Column:
+        in_reach = (move.day > F.col("known_on")) & (move.day <= F.coalesce("moves_on", day))
+        return in_reach & (misfit(move) <= max_value_change)
+
+    large_step = F.when(_size_of(step) >= min_factor / max_value_change, F.struct(day, step))
+    fits = F.transform(
+        F.filter("steps", could_offset), lambda move: F.struct(misfit(move), move.day.alias("day"))
+    )
+    split = F.when(
+        _size_of(factor) >= min_factor, F.struct(F.array_min(fits).day.alias("day"), factor)
+    )
+    todays = F.filter("splits", lambda each: each.day == day)
+    product = F.aggregate(todays, F.lit(1.0), lambda total, each: total * each.factor)
+    later_splits = F.coalesce(F.product("split_factor").over(before(backwards)), F.lit(1.0))
     return (
         daily_closes(bronze, "circulating_supply")
-        .withColumn("previous", F.last(known, ignorenulls=True).over(before(coin_days())))
-        .withColumn("split_factor", F.when(jumped & offset, factor))
-        .select("id", "day", price, "split_factor", (price / later_splits).alias("adjusted_price"))
+        .withColumns(
+            {
+                "factor": supply / last_known(supply),
+                "known_on": last_known(day),
+                "step": price / F.lag(price).over(forwards),
+            }
+        )
+        .withColumns(
+            {
+                "moves_on": F.min(F.when(step != 1, day)).over(so_far(backwards)),
+                "steps": F.collect_list(large_step).over(throughout(backwards)),
+            }
+        )
+        .withColumn("split", split)
+        .withColumn("splits", F.collect_list("split").over(throughout(backwards)))
+        .withColumn("split_factor", F.when(F.size(todays) > 0, product))
+        .select("id", day, price, "split_factor", (price / later_splits).alias("adjusted_price"))
     )

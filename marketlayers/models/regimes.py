@@ -12,7 +12,7 @@ from marketlayers.operators.series import daily_closes, day_before, log_return
 
 # The daily figures that the model learns from. The first is a level, which may differ between the
 # states. The others swing around zero, and only how widely they do so may differ.
-_SIGNALS = ("dispersion", "mean_return", "breadth", "volume_change")
+_SIGNALS = ("dispersion", "clipped_return", "breadth", "clipped_volume_change")
 # A signal that varies by less than this is not blown up to weigh as much as the others.
 _LEAST_SPREADS = (0.5, 0.005, 0.2, 0.25)
 
@@ -33,28 +33,33 @@ def market_days(bronze: DataFrame) -> DataFrame:
     Moves are measured in units of each coin's own usual move, so that it does not matter which
     coins were quoted. `unrest` is their mean size and `dispersion` their spread around the market.
     `breadth` is the share of risers less that of fallers, and `volume_change` the mean change in
-    log volume from the day before, net of what is usual for the weekday.
+    log volume from the day before, net of what is usual for the weekday. The `clipped_` means limit
+    each coin's figure first, so that a glitch cannot sway the fit.
     """
-    change, volume = F.col("log_return"), F.log("total_volume")
+    change, volume = F.col("clipped_return"), F.log("total_volume")
     usual_move = F.avg(F.abs(change)).over(Window.partitionBy("id"))
     days = (
         daily_closes(bronze, "total_volume")
         .withColumns({"log_return": log_return(), "volume_change": volume - day_before(volume)})
-        .where(change.isNotNull())
-        .withColumn("log_return", clipped(change, 0.3))
+        .where(F.col("log_return").isNotNull())
+        .withColumn("clipped_return", clipped(F.col("log_return"), 0.3))
         .withColumn("move", clipped(F.try_divide(change, usual_move), 6.0))
         .groupBy("day")
         .agg(
             F.count("*").alias("coins"),
-            F.avg(change).alias("mean_return"),
+            F.avg("log_return").alias("mean_return"),
             F.avg(F.abs("move")).alias("unrest"),
             F.stddev_samp("move").alias("dispersion"),
             F.avg(F.signum(change)).alias("breadth"),
-            F.avg(clipped(F.col("volume_change"), 2.0)).alias("volume_change"),
+            F.avg("volume_change").alias("volume_change"),
+            F.avg(change).alias("clipped_return"),
+            F.avg(clipped(F.col("volume_change"), 2.0)).alias("clipped_volume_change"),
         )
     )
-    weekday_effect = F.avg("volume_change").over(Window.partitionBy(F.weekday("day")))
-    return days.withColumn("volume_change", F.col("volume_change") - weekday_effect).fillna(0.0)
+    weekday = Window.partitionBy(F.weekday("day"))
+    volumes = ("volume_change", "clipped_volume_change")
+    net = {name: F.col(name) - F.avg(name).over(weekday) for name in volumes}
+    return days.withColumns(net).fillna(0.0)
 
 
 def _standardised_signals(days: pa.Table) -> np.ndarray:
@@ -129,5 +134,5 @@ def detect_regimes(bronze: DataFrame) -> DataFrame:
         "phase": pa.array(1 + changed.cumsum(), pa.int32()),
         "phase_start": days["day"].take(started),
     }
-    columns = dict(zip(days.column_names, days.columns)) | labels
+    columns = {name: days[name] for name in days.column_names if "clipped" not in name} | labels
     return bronze.sparkSession.createDataFrame(pa.table(columns))

@@ -49,8 +49,9 @@ def _dot_products(at_a: pa.Array, a: pa.Array, at_b: pa.Array, b: pa.Array) -> p
 def plan_bands(vectors: int, threshold: float, miss_rate: float) -> tuple[list[list[int]], int]:
     """The bands' bit masks, and the most bits in which the sketches of a candidate may differ.
 
-    Bands widen with the number of vectors, which keeps chance meetings per vector level. There
-    are enough of them to miss a pair right at `threshold` with probability `miss_rate`.
+    Bands widen with the number of vectors. That slows the growth of chance meetings per vector but
+    does not stop it, least of all if the vectors share a direction. There are enough bands to miss
+    a pair right at `threshold` with probability `miss_rate`.
     """
     width = max(8, math.ceil(math.log2(vectors + 1)) + 1)
     differs = math.acos(threshold) / math.pi

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlayers.runtime import estimated_bytes
+
 # A key with no more rows than this is never split: one task sorts them faster than a split pays.
 BUSY_ROWS_SETTING = "spark.marketlayers.busyKeyRows"
 DEFAULT_BUSY_ROWS = 25_000
@@ -25,6 +27,15 @@ def block_count(spark: SparkSession) -> int:
     return min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
 
 
+def _busy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the files of `rows` are so small, 100 MB by default, that no key needs a split."""
+    return estimated_bytes(rows) <= 4_000 * _busy_rows(rows.sparkSession)
+
+
 def busy_keys(rows: DataFrame, key: Column | str) -> list:
     """The values of `key` that need splitting: those with half a task's share of all rows or more.
 
@@ -32,7 +43,7 @@ def busy_keys(rows: DataFrame, key: Column | str) -> list:
     """
     spark = rows.sparkSession
     shares = block_count(spark) // 2
-    least = int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    least = _busy_rows(spark)
     counts = rows.groupBy(key).count().toDF("key", "rows")
     # Both branches read the same shuffle of counts, so the rows are scanned once.
     is_busy = F.col("rows") * shares >= counts.agg(F.sum("rows")).scalar()

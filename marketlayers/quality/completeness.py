@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlayers.functions.frames import throughout
 from marketlayers.functions.times import dates_between
-from marketlayers.operators.series import coin_days, usable_quotes
+from marketlayers.operators.series import calendar, coin_days, usable_quotes
 
 
-def market_coverage(bronze: DataFrame) -> DataFrame:
+def market_coverage(bronze: DataFrame, grace_days: int = 3) -> DataFrame:
     """Per day, the listed coins and how many of them have a usable quote.
 
-    A coin counts as listed from its first quote to its last. Coins that share a day and the day
-    of their next quote are counted together before the days between are spelled out.
+    A coin counts as listed from its first quote until `grace_days` after its last, so a missed
+    sweep shows on the day that it happens. No day after the history's last is reported. Coins that
+    share a day and the day of their next quote are counted together before the days between are
+    spelled out.
     """
-    until = F.coalesce(F.date_sub(F.lead("day").over(coin_days()), 1), "day")
+    until = F.coalesce(
+        F.date_sub(F.lead("day").over(coin_days()), 1), F.date_add("day", grace_days)
+    )
     stretches = (
         usable_quotes(bronze)
         .select("id", "day")
@@ -25,6 +30,7 @@ def market_coverage(bronze: DataFrame) -> DataFrame:
         .count()
     )
     silent_days = F.datediff("day", "quoted_on")
+    last_day = F.max(F.when(F.col("quoted_coins") > 0, F.col("day"))).over(throughout(calendar()))
     return (
         stretches.withColumn("day", F.explode(dates_between("quoted_on", "until")))
         .groupBy("day")
@@ -33,5 +39,8 @@ def market_coverage(bronze: DataFrame) -> DataFrame:
             F.sum(F.when(silent_days == 0, F.col("count")).otherwise(0)).alias("quoted_coins"),
             F.max(silent_days).alias("longest_silence_days"),
         )
+        .withColumn("last_day", last_day)
+        .where(F.col("day") <= F.col("last_day"))
+        .drop("last_day")
         .withColumn("coverage", F.col("quoted_coins") / F.col("listed_coins"))
     )

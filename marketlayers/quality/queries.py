@@ -64,7 +64,8 @@ def daily_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of the listed coins that was quoted.
 
     Polls go on when the daily sweep fails, so `collection_gaps` sees nothing, yet that day's
-    totals and ranks lack most of the market. A coin is listed from its first quote to its last.
+    totals and ranks lack most of the market. A coin is listed from its first quote until three days
+    after its last.
     """
     return completeness.market_coverage(BRONZE_QUOTES.read(spark, data_dir))
 

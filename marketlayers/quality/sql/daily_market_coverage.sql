@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    SELECT id, unnest(generate_series(
+        min(day), least(max(day) + 3, (SELECT max(day) FROM closes)), INTERVAL 1 DAY))::DATE AS day
     FROM closes
     GROUP BY id
 )
