@@ -1,8 +1,9 @@
 """Gradient-boosted trees for two classes, trained by aggregates and applied as an expression.
 
-Features are cut at quantiles, and rows that then look alike are counted into one cell. Each level of
-a tree is one `groupBy` over the cells, which sums the logistic loss's slopes and curvatures per leaf,
-feature and cut (Chen and Guestrin, 2016). Only these histograms, of a fixed size, are collected.
+Features are cut at quantiles, and rows that then look alike are counted into one cell. Each level
+of a tree is one `groupBy` over the cells, which sums the logistic loss's slopes and curvatures per
+leaf, feature and cut (Chen and Guestrin, 2016). Only these histograms, of a fixed size, are
+collected.
 """
 
 from __future__ import annotations

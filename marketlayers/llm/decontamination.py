@@ -106,7 +106,9 @@ def _stored_hits(docs: DataFrame, shares: list[DataFrame]) -> DataFrame:
     """The `spans` and `item_ids` of the documents that any share hits, by one scan per share."""
 
     def hits(share: DataFrame) -> DataFrame:
-        rows = docs.select("doc_id", frames.text_hash().alias("text_hash"), _scan(share).alias("hit"))
+        rows = docs.select(
+            "doc_id", frames.text_hash().alias("text_hash"), _scan(share).alias("hit")
+        )
         found = rows.where(F.size("hit.spans") > 0).select("doc_id", "text_hash", "hit.*")
         return frames.written(found, "benchmark-hits")
 

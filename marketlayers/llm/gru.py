@@ -45,7 +45,7 @@ class Shape:
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, slopes: bool) -> np.ndarray:
-    """The targets' log-probabilities by column. With `slopes`, `logits` becomes the loss's slope."""
+    """The targets' log-probabilities by column. With `slopes`, `logits` become their slopes."""
     chosen = targets * logits.shape[1] + np.arange(len(targets))
     logits -= logits.max(axis=0)
     own = logits.take(chosen)
@@ -68,7 +68,7 @@ class Network:
 
     @classmethod
     def from_counts(cls, shape: Shape, counts: np.ndarray, seed: int = 0) -> Network:
-        """A random network that predicts the symbols' frequencies, and so starts as a fair model."""
+        """A random network that predicts the symbols' frequencies from the start."""
         network, random = cls(shape), np.random.default_rng(seed)
         for matrix in (network.embedding, network.entry, network.loop):
             matrix[:] = random.normal(0, shape.hidden**-0.5, matrix.shape)
@@ -79,7 +79,9 @@ class Network:
         network.to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return network
 
-    def _advance(self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _advance(
+        self, inputs: np.ndarray, state: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
         """The state after each of `inputs` (step, lane), as (step, unit, lane)."""
         hidden = self.shape.hidden
         entering = self.entry @ self.embedding.take(inputs, axis=0).transpose(0, 2, 1)
@@ -100,7 +102,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Network | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log-probabilities of `targets`; with a `gradient` to fill, also the states' slopes."""
+        """The targets' log-probabilities; with a `gradient` to fill, also the states' slopes."""
         classes, members = np.divmod(targets.ravel(), self.shape.class_size)
         order = np.argsort(classes, kind="stable")
         back = np.empty_like(order)
@@ -133,7 +135,7 @@ class Network:
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """One window's summed loss, its gradient, truncated at the first step, and its last state."""
+        """One window's summed loss, its truncated gradient, and its last state."""
         gradient, tape = Network(self.shape, np.zeros_like(self.weights)), []
         states = self._advance(inputs, state, tape)
         scores, slopes = self._predict(states, targets, gradient)
@@ -175,7 +177,9 @@ class Network:
             done = 0
             while len(lanes):
                 # A window ends where a quarter of its lanes has, to waste little on padding.
-                steps = min(_WINDOW_SYMBOLS // len(lanes), lengths[lanes[len(lanes) * 3 // 4]] - done)
+                steps = min(
+                    _WINDOW_SYMBOLS // len(lanes), lengths[lanes[len(lanes) * 3 // 4]] - done
+                )
                 places = done + np.arange(-1, steps)[:, None]
                 window = symbols.take(starts[lanes] + places, mode="wrap")
                 states = self._advance(window[:-1], state)

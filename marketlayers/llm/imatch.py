@@ -21,15 +21,15 @@ _NOT_A_TERM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _terms() -> Column:
-    """The text's distinct lower-case terms. The array is never empty, but may hold an empty term."""
+    """The text's distinct lower-case terms. There is always one, though it may be empty."""
     return F.array_distinct(F.split(F.lower(frames.whole_text()), _NOT_A_TERM))
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 2.5, max_idf: float = 10.0) -> DataFrame:
     """The hashed `term` and the `idf` of all terms with ln(rows / rows holding it) in the band.
 
-    Every row counts, repeated and empty ones too. However large the corpus grows, the lexicon has at
-    most exp(`max_idf`) times the terms of an average text.
+    Every row counts, repeated and empty ones too. However large the corpus grows, the lexicon has
+    at most exp(`max_idf`) times the terms of an average text.
     """
     words = docs.select(F.explode(_terms()).alias("word")).where(F.col("word") != "")
     holding = words.groupBy(F.xxhash64("word").alias("term")).count()

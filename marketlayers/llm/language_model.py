@@ -79,7 +79,9 @@ class _Reader:
 
     def __init__(self, vocabulary: Vocabulary):
         words, own = as_list(vocabulary.words), vocabulary.own_symbols
-        self.endings, self.log_totals = vocabulary.endings, np.log10(np.maximum(vocabulary.totals, 1))
+        self.endings, self.log_totals = vocabulary.endings, np.log10(
+            np.maximum(vocabulary.totals, 1)
+        )
         self.ranks = dict(zip(words, itertools.count()))
         # The last entries are for words that are not among the common ones.
         self.symbols = np.append(self._ending_symbols(words), np.uint16(_OTHER_ENDING))
@@ -195,7 +197,9 @@ def train_language_model(
     counts = frames.written(count_words(texts), "word-counts")
     vocabulary = _vocabulary(counts, texts.count(), shape, common_words)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    model = LanguageModel(counts, shared, shape, Network.from_counts(shape, vocabulary.totals).weights)
+    model = LanguageModel(
+        counts, shared, shape, Network.from_counts(shape, vocabulary.totals).weights
+    )
     part, passes = F.pmod(F.xxhash64("doc_id"), F.lit(averagings)), epochs * averagings
     for done in range(passes):
         share = texts.where(part == done % averagings)

@@ -82,7 +82,10 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", _MIT_TEXT),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE_HEADER),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_TEXT),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", f"{_BSD_TEXT}\n{_BSD_THIRD_CLAUSE}"),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.",
+        f"{_BSD_TEXT}\n{_BSD_THIRD_CLAUSE}",
+    ),
     "ISC": ("Licensed under the ISC License.", _ISC_TEXT),
     "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0.", _MPL_HEADER),
     "Unlicense": (_UNLICENSE_TEXT,),

@@ -1,8 +1,8 @@
 """Finding the licence of each file in a tree, in built-in expressions only.
 
 A file's header is its sentences that speak of licensing, wherever in the text they stand. Headers,
-and licence files as a whole, are compared with templates by the cosine of sparse TF-IDF vectors. The
-templates are the collection that is searched, so they give the IDF: a term weighs by how few
+and licence files as a whole, are compared with templates by the cosine of sparse TF-IDF vectors.
+The templates are the collection that is searched, so they give the IDF: a term weighs by how few
 licences use it, and one that none uses weighs most. A file without a licence of its own inherits
 that of the nearest folder above it that has a licence file.
 """
@@ -41,7 +41,7 @@ def _is_legal(lower_text: Column) -> Column:
 
 
 def _passages(rows: DataFrame, key: str, whole: Column, each_sentence: bool) -> DataFrame:
-    """`key` with each `passage` to compare: the header, its sentences if asked, the `whole` text."""
+    """`key` with each `passage`: the header and, if asked, its sentences and the `whole` text."""
     lower = rows.select(key, F.lower(frames.whole_text()).alias("text"), whole.alias("whole"))
     text, legal = F.col("text"), F.col("legal")
     sentences = F.when(_is_legal(text), F.filter(F.split(text, _SENTENCE_BREAK), _is_legal))
@@ -112,7 +112,7 @@ def _strongest() -> Column:
 
 
 def stated_licenses(files: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """`path`, `license`, `similarity` and `evidence` of the files that state a licence themselves."""
+    """`path`, `license`, `similarity` and `evidence` of each file that states a licence."""
     passages = _passages(files, "path", _is_license_file(), each_sentence=True)
     passages = frames.written(passages.withColumn("digest", F.md5("passage")), "legal-passages")
     # Most notices are copies, so each different one is compared once.
@@ -139,13 +139,15 @@ def _inherited(paths: DataFrame, stated: DataFrame) -> DataFrame:
     folders = paths.select(_folder().alias("folder")).distinct()
     chains = folders.withColumn("ancestor", F.explode(above))
     nearest = F.max_by("finding", F.length("ancestor")).alias("inherited")
-    return chains.join(frames.written(declared, "folders"), "ancestor").groupBy("folder").agg(nearest)
+    return chains.join(frames.written(declared, "folders"), "ancestor").groupBy("folder").agg(
+        nearest
+    )
 
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, threshold: float = 0.7
 ) -> DataFrame:
-    """Per row of `doc_id`, `path` and `text`: its `license`, `similarity`, `origin`, `license_path`.
+    """Per row of `doc_id`, `path` and `text`: `license`, `similarity`, `origin`, `license_path`.
 
     `origin` is `header` or `license_file` for the file's own statement, `inherited` for that of
     `license_path`, and `none` if there is neither. A licence file that reaches `threshold` with no
@@ -160,7 +162,9 @@ def scan_licenses(
         templates = built_in_templates(files.sparkSession)
     path = F.col("path").cast("string")
     stand_in = F.concat(F.lit("\0"), F.md5(frames.whole_text()))
-    texts = files.select("doc_id", F.coalesce(path, stand_in).alias("path"), "text", path.alias("given"))
+    texts = files.select(
+        "doc_id", F.coalesce(path, stand_in).alias("path"), "text", path.alias("given")
+    )
     stated = frames.written(stated_licenses(texts, templates, threshold), "stated-licenses")
 
     placed = files.select("doc_id", path.alias("path")).where(F.col("path").isNotNull())
@@ -171,7 +175,9 @@ def scan_licenses(
         .unionByName(loose, allowMissingColumns=True)
         .join(stated, "path", "left")
     )
-    rows = rows.withColumn("license", F.coalesce("license", F.when(_is_license_file(), UNRECOGNISED)))
+    rows = rows.withColumn(
+        "license", F.coalesce("license", F.when(_is_license_file(), UNRECOGNISED))
+    )
     own, inherited = F.col("license").isNotNull(), F.col("inherited")
     given = F.when(F.col("folder").isNotNull(), F.col("path"))
     origin = (

@@ -140,7 +140,9 @@ def _pack_shards(items: DataFrame, shard_count: int, capacity: int, search: Evol
 
     fewest = F.min_by("bins", F.struct(F.array_max("bins"), "island")).alias("bins")
     winners = packings.where(F.col("rank") == 0).groupBy("shard").agg(fewest)
-    placed = shards.join(winners, "shard").select("shard", F.inline(F.arrays_zip("members", "bins")))
+    placed = shards.join(winners, "shard").select(
+        "shard", F.inline(F.arrays_zip("members", "bins"))
+    )
     in_bin = Window.partitionBy("shard", "bins").orderBy("members.serial")
     whole_bin = in_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placement = placed.select(
@@ -170,11 +172,14 @@ def _placement(items: DataFrame, capacity: int, search: Evolution) -> DataFrame:
     return placement.where(~is_loose).union(again)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Evolution = Evolution()) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, search: Evolution = Evolution()
+) -> DataFrame:
     """`pieces` with the `sequence_id` of each and its `offset` there, gapless from 0.
 
-    Every row is placed once, repeated ones included, and needs a `length` of 1 to `capacity`. Pieces
-    of equal length are interchangeable, so who shares a sequence follows the input's partitioning.
+    Every row is placed once, repeated ones included, and needs a `length` of 1 to `capacity`.
+    Pieces of equal length are interchangeable, so who shares a sequence follows the input's
+    partitioning.
     """
     serial, place = frames.spare_name(pieces, "serial"), frames.spare_name(pieces, "place")
     length = F.col("length")
@@ -201,7 +206,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
+                "ids"
+            ),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -57,10 +57,14 @@ class QualityModel:
     def predict(self, texts: list[bytes]) -> np.ndarray:
         """The probability of label 1."""
         embeddings, output, bias = self.matrices()
-        means = [shares @ embeddings.take(buckets, axis=0) for buckets, shares in self._shares(texts)]
+        means = [
+            shares @ embeddings.take(buckets, axis=0) for buckets, shares in self._shares(texts)
+        ]
         return _softmax(np.array(means, float) @ output.T + bias)[:, 1]
 
-    def descend(self, texts: list[bytes], labels: np.ndarray, order: np.ndarray, rate: float) -> None:
+    def descend(
+        self, texts: list[bytes], labels: np.ndarray, order: np.ndarray, rate: float
+    ) -> None:
         """One gradient step for each example in `order`."""
         embeddings, output, bias = self.matrices()
         examples = self._shares(texts)

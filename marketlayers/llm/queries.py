@@ -61,7 +61,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good text; a third of the labels is held out."""
     docs, held_out = _documents(spark, data_dir), _fold(3).eqNullSafe(1)
-    model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = quality.train_quality_model(
+        docs, read_table(spark, data_dir, "labels").where(~held_out)
+    )
     scores = quality.score_quality(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

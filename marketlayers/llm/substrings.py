@@ -210,7 +210,7 @@ def remove_repeated_passages(
     lists = spans.groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )
-    found, cut = frames.spare_name(docs, f"{result}_found"), frames.spare_name(docs, f"{result}_cut")
+    found, cut = (frames.spare_name(docs, f"{result}_{name}") for name in ("found", "cut"))
     keys = {"doc_id": F.col("doc_id"), "text_hash": frames.text_hash()}
     own = F.coalesce(F.col(found).spans, F.array())
     rows = frames.attach(docs, frames.broadcast_if_small(lists, spans), found, **keys)

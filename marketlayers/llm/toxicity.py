@@ -209,10 +209,10 @@ def _collect_inputs(
 def train_chain(
     examples: DataFrame, categories: Sequence[str], folds: int = 3, features_per_link: int = 500
 ) -> ToxicityChain:
-    """Fit on a bounded sample of `text` and `labels`, which has a 0 or 1 for each category in order.
+    """Fit on a bounded sample of `text` and `labels`, a 0 or 1 for each category in order.
 
-    `frames.labelled_sample` draws such a sample. A category without a positive example, and so every
-    category of an empty sample, gets a low constant probability.
+    `frames.labelled_sample` draws such a sample. A category without a positive example, and so
+    every category of an empty sample, gets a low constant probability.
     """
     order = F.xxhash64("text")
     examples = examples.withColumns({"order": order, "fold": F.pmod(order, F.lit(folds))})
@@ -226,7 +226,9 @@ def train_chain(
         earlier, out_of_fold = len(features) + np.arange(category), np.zeros(len(fold_of))
         for fold in range(folds + 1):
             own = columns[(of_category == category) & (without == fold)]
-            link = _fit_link(inputs.only(np.append(own, earlier)), labels[:, category], fold_of != fold)
+            link = _fit_link(
+                inputs.only(np.append(own, earlier)), labels[:, category], fold_of != fold
+            )
             out_of_fold = np.where(fold_of == fold, link.predict(inputs), out_of_fold)
         chain.links.append(link)
         inputs = inputs.with_column(out_of_fold)

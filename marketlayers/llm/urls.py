@@ -127,7 +127,9 @@ def train_url_model(labelled: DataFrame, trees: int = 10, depth: int = 3) -> Url
     examples = split_urls(labelled.select("url", "blocked").where(F.col("blocked").isNotNull()))
     suffixes = _Suffixes.of(examples)
     table = frames.written(suffixes.features(examples, "blocked"), "url-features")
-    return UrlModel(suffixes, train_boosted_trees(table, table.columns[1:], "blocked", trees, depth))
+    return UrlModel(
+        suffixes, train_boosted_trees(table, table.columns[1:], "blocked", trees, depth)
+    )
 
 
 def judge_urls(

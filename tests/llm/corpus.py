@@ -43,7 +43,9 @@ AS_IF_LARGE = {
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(_SYLLABLES, k=random.randint(1, 3))) for _ in range(words)
+    )
 
 
 def abusive(random: Random, words: int, *insults: str) -> str:

@@ -54,9 +54,19 @@ def test_whole_and_partial_items_in_odd_rows(spark, any_size, index_bytes):
     random = Random(5)
     long, other, unnamed = (prose(random, count).split() for count in (30, 12, 10))
     benchmark = [(9, " ".join(long)), (10, " ".join(long[5:20])), (11, " ".join(other))]
-    benchmark += [(12, "two, words"), (13, "?!"), (14, None), (None, " ".join(unnamed)), benchmark[0]]
+    benchmark += [
+        (12, "two, words"),
+        (13, "?!"),
+        (14, None),
+        (None, " ".join(unnamed)),
+        benchmark[0],
+    ]
     texts = [
-        *(f"{prose(random, 5)} {' '.join(long[a : a + n])}" for a in (0, 7, 20) for n in (9, 10, 15)),
+        *(
+            f"{prose(random, 5)} {' '.join(long[a : a + n])}"
+            for a in (0, 7, 20)
+            for n in (9, 10, 15)
+        ),
         ",\n".join(other).encode().upper().decode() + " and again: " + "_".join(other),
         " ".join(other[:6]),
         " ".join(other[6:]),
@@ -79,13 +89,20 @@ def test_a_hit_needs_equal_words_and_not_just_an_equal_hash(spark):
 
 def test_spans_or_documents_are_removed(spark):
     long = prose(Random(6), 500_000)
-    rows = [(1, "Keep this: RED, fox! And this."), (2, "A red hen."), (3, None), (4, f"{long} red fox")]
+    rows = [
+        (1, "Keep this: RED, fox! And this."),
+        (2, "A red hen."),
+        (3, None),
+        (4, f"{long} red fox"),
+    ]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     benchmark = items(spark, [(1, "red fox")])
     cut, kept = remove_contaminated_spans(docs, benchmark), drop_contaminated(docs, benchmark)
 
     assert cut.columns == kept.columns == docs.columns
-    assert_rows(cut.select("doc_id", "text"), [(1, "Keep this: And this."), *rows[1:3], (4, f"{long} ")])
+    assert_rows(
+        cut.select("doc_id", "text"), [(1, "Keep this: And this."), *rows[1:3], (4, f"{long} ")]
+    )
     assert_rows(kept.select("doc_id", "text"), rows[1:3])
     corpus.assert_clashing_columns_kept(cut)
 

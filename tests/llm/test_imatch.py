@@ -56,7 +56,11 @@ def test_signatures_hash_the_sorted_terms_of_each_subset(spark, any_size, lexico
 
 def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark, lexicon):
     words = TEXTS[0].split()
-    variants = [TEXTS[0], ", ".join(reversed(words)).upper(), "typo " * 400_000 + " ".join(words[1:])]
+    variants = [
+        TEXTS[0],
+        ", ".join(reversed(words)).upper(),
+        "typo " * 400_000 + " ".join(words[1:]),
+    ]
     prints = fingerprint_texts(documents(spark, enumerate([*variants, TEXTS[1]])), lexicon)
     assert_rows(prints.groupBy(as_hex(F.col("signature"))).count().select("count"), [(3,), (1,)])
 

@@ -63,7 +63,9 @@ def test_the_gradient_is_that_of_the_loss():
     _, gradient, _ = network.backpropagate(window[:-1], window[1:], state)
 
     def loss(nudge):
-        return Network(SMALL, network.weights + nudge).backpropagate(window[:-1], window[1:], state)[0]
+        return Network(SMALL, network.weights + nudge).backpropagate(
+            window[:-1], window[1:], state
+        )[0]
 
     measured = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(gradient))]
     assert (window[1:-1] == END).any() and np.allclose(gradient, measured, atol=1e-6)
@@ -75,20 +77,29 @@ def test_the_state_is_carried_through_every_window_of_a_text():
     texts = [np.append(random.integers(1, SMALL.symbols, length - 1), END) for length in lengths]
 
     expected = [step_by_step(network, text) for text in texts]
-    assert np.allclose(network.log_likelihoods(np.concatenate(texts), lengths), expected, rtol=1e-10)
+    assert np.allclose(
+        network.log_likelihoods(np.concatenate(texts), lengths), expected, rtol=1e-10
+    )
 
 
 @pytest.mark.parametrize("common_words", [250_000, 30, 0])
 def test_scores_of_odd_rows_however_few_words_are_broadcast(spark, common_words):
     random = Random(3)
-    training = [*enumerate([*(prose(random, 40) for _ in range(40)), *ODD_TEXTS]), (None, "ba"), (3, "ba")]
+    training = [
+        *enumerate([*(prose(random, 40) for _ in range(40)), *ODD_TEXTS]),
+        (None, "ba"),
+        (3, "ba"),
+    ]
     rows = [*training, training[0], (70, prose(random, 30)), (71, "unseen words only")]
     model = train_language_model(documents(spark, training), SMALL, common_words=common_words)
     scores = score_documents(corpus.with_clashing_columns(documents(spark, rows)), model)
     assert_rows(scores.drop("score"), list(counted(rows, training)))
 
     vocabulary = model.vocabulary.value
-    own = {word.decode(): n + 2 for n, word in enumerate(vocabulary.words.to_pylist()[: vocabulary.own_symbols])}
+    own = {
+        word.decode(): n + 2
+        for n, word in enumerate(vocabulary.words.to_pylist()[: vocabulary.own_symbols])
+    }
 
     def symbol(word):
         return own.get(word) or vocabulary.endings.get(word.encode()[-3:], 1)
@@ -99,7 +110,9 @@ def test_scores_of_odd_rows_however_few_words_are_broadcast(spark, common_words)
         masses[symbol(word)] += count + 1
 
     def score(words):
-        shares = ((counts[word] + 1) / (masses[symbol(word)] + 1) for word in words if word not in own)
+        shares = (
+            (counts[word] + 1) / (masses[symbol(word)] + 1) for word in words if word not in own
+        )
         natural = step_by_step(Network(SMALL, model.weights), [*map(symbol, words), END])
         return natural / math.log(10) + sum(map(math.log10, shares))
 
@@ -126,7 +139,9 @@ def test_the_model_learns_what_came_several_words_before(spark):
 def test_a_very_long_text_is_scored_whole(spark, any_size):
     rows = [(1, prose(Random(5), 60_000)), *enumerate(["ba be"] * 30, 2)]
     model = train_language_model(documents(spark, rows), SMALL, averagings=1, common_words=100)
-    assert_rows(score_documents(documents(spark, rows), model).drop("score"), list(counted(rows, rows)))
+    assert_rows(
+        score_documents(documents(spark, rows), model).drop("score"), list(counted(rows, rows))
+    )
 
 
 def test_nothing_to_learn_from_or_to_score(spark):

@@ -62,7 +62,9 @@ def test_every_template_is_recognised_when_wrapped_anew_in_a_comment(spark):
     result = scanned(spark, [(f"{n}.c", in_code(text)) for n, (_, text) in enumerate(forms)])
 
     corpus.assert_native(result)
-    assert_rows(result.select("doc_id", "license"), [(n, name) for n, (name, _) in enumerate(forms)])
+    assert_rows(
+        result.select("doc_id", "license"), [(n, name) for n, (name, _) in enumerate(forms)]
+    )
 
 
 def test_the_nearest_licence_file_is_inherited(spark, any_size):
@@ -74,7 +76,12 @@ def test_the_nearest_licence_file_is_inherited(spark, any_size):
         "app/lib/COPYING.txt": (APACHE, "Apache-2.0", "license_file", "app/lib/COPYING.txt"),
         "app/lib/x/y.py": (None, "Apache-2.0", "inherited", "app/lib/COPYING.txt"),
         "app/library/z.py": ("", "MIT", "inherited", "app/LICENSE"),
-        "app/odd/Licence.md": ("Do as you please.", UNRECOGNISED, "license_file", "app/odd/Licence.md"),
+        "app/odd/Licence.md": (
+            "Do as you please.",
+            UNRECOGNISED,
+            "license_file",
+            "app/odd/Licence.md",
+        ),
         "app/odd/w.py": ("pass", UNRECOGNISED, "inherited", "app/odd/Licence.md"),
         "apple/v.py": ("Licensed under the Frobnitz Tribal Covenant.", None, "none", None),
         "top.py": ("pass", None, "none", None),

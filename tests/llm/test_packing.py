@@ -51,7 +51,9 @@ def encoder(request):
 def pieces_of(ids, capacity):
     first = len(ids) % capacity or capacity
     ends = range(first, len(ids) + 1, capacity)
-    return [(n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)]
+    return [
+        (n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)
+    ]
 
 
 def sequence_count(packed, capacity):
@@ -106,7 +108,9 @@ def test_crossover_injects_whole_bins_and_frees_the_displaced():
 
 def test_each_elite_also_goes_to_the_next_island(spark):
     rows = [(0, island, rank, None, [island, rank]) for island in range(3) for rank in range(2)]
-    packings = corpus.table(spark, rows, "shard long, island int, rank int, sizes binary, bins array<int>")
+    packings = corpus.table(
+        spark, rows, "shard long, island int, rank int, sizes binary, bins array<int>"
+    )
     arrivals = migrate(packings, islands=3).exceptAll(packings)
     assert_rows(arrivals.select("island", "bins"), [(1, [0, 0]), (2, [1, 0]), (0, [2, 0])])
 

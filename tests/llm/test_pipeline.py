@@ -53,7 +53,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
     *filters, (_, pack) = corpus_pipeline.STAGES
     left = {doc_id for (doc_id,) in rows_of(docs, "doc_id")}
 
-    for (name, stage), gone in zip(filters, (set(TOXIC), {200, 201, 501}, {301}, {400}), strict=True):
+    for (name, stage), gone in zip(
+        filters, (set(TOXIC), {200, 201, 501}, {301}, {400}), strict=True
+    ):
         kept = written(stage(spark, docs, planted_dir), name)
         assert kept.dtypes == docs.dtypes
         assert {doc_id for (doc_id,) in rows_of(kept, "doc_id")} == left - gone
@@ -61,7 +63,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
 
     expected = CLEAN | {300: OWN_PART, 500: None, None: PLANTED[-1][1]}
     found = rows_of(docs, "doc_id", "text", "n_chars")
-    assert sorted(found, key=repr) == sorted(((i, t, t and len(t)) for i, t in expected.items()), key=repr)
+    assert sorted(found, key=repr) == sorted(
+        ((i, t, t and len(t)) for i, t in expected.items()), key=repr
+    )
     corpus.assert_clashing_columns_kept(docs)
     assert {doc_id for (doc_id,) in rows_of(pack(spark, docs, planted_dir), "doc_id")} == left
 

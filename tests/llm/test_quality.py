@@ -49,7 +49,13 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model):
 
 def test_odd_rows_get_a_score_and_a_long_text_is_read_to_its_end(spark, any_size, model):
     start = prose(Random(3), 20_000)
-    rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "one"), (20, start), (21, start + " ba$$$" * 400_000)]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (3, "one"),
+        (None, "one"),
+        (20, start),
+        (21, start + " ba$$$" * 400_000),
+    ]
     scores = score_quality(corpus.with_clashing_columns(documents(spark, rows)), model)
     found = rows_of(scores)
 

@@ -75,7 +75,9 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, max_bucket):
     random = Random(2)
     values, centre = [random.getrandbits(64) for _ in range(200)], random.getrandbits(64)
     for step in range(90):
-        values.append(values[-1] ^ sum(1 << b for b in random.sample(range(64), 3 + (step % 30 == 0))))
+        values.append(
+            values[-1] ^ sum(1 << b for b in random.sample(range(64), 3 + (step % 30 == 0)))
+        )
     values += [centre ^ sum(1 << 3 * b for b in random.sample(range(20), 5)) for _ in range(400)]
     prints = corpus.table(spark, {(signed(value),) for value in values}, "fingerprint long")
 
@@ -98,7 +100,14 @@ def test_near_copies_and_odd_rows(spark, any_size):
 def test_exactly_one_row_of_a_group_stays(spark, any_size):
     long = prose(Random(4), 500_000)
     kept = [(1, "a b c"), (2, long), (2, "same id"), (5, None), (None, "unnamed"), (9, "x y z")]
-    gone = [(1, "a b c"), (3, "A  B\nC"), (4, f"{long} more"), (6, ""), (None, "unnamed"), (None, "x y z")]
+    gone = [
+        (1, "a b c"),
+        (3, "A  B\nC"),
+        (4, f"{long} more"),
+        (6, ""),
+        (None, "unnamed"),
+        (None, "x y z"),
+    ]
     docs = corpus.with_clashing_columns(documents(spark, kept + gone))
     result = drop_near_duplicates(docs)
 

@@ -46,7 +46,8 @@ def overlapping_texts():
     shared = prose(random, 400).split()
     for _ in range(60):
         start, length = random.randrange(300), random.choice([49, 50, 51, 99])
-        yield f"{prose(random, 20)}\n{'  '.join(shared[start : start + length])}\t{prose(random, 9)}"
+        passage = "  ".join(shared[start : start + length])
+        yield f"{prose(random, 20)}\n{passage}\t{prose(random, 9)}"
     yield from [" ".join(shared)] * 5
     yield from ("la " * count for count in (49, 300, 50, 700))
     yield from (" ".join(random.choices("01", k=200)) for _ in range(10))
@@ -75,7 +76,9 @@ def test_a_repeat_at_the_end_of_a_very_long_text(spark):
 
 def test_the_rest_of_a_text_and_other_columns_stay_as_they_are(spark):
     rows = [(1, " a b\tc "), (2, "x\n\na  b c\ny z "), (3, None), (4, "a b c")]
-    result = remove_repeated_passages(corpus.with_clashing_columns(documents(spark, rows)), window=3)
+    result = remove_repeated_passages(
+        corpus.with_clashing_columns(documents(spark, rows)), window=3
+    )
 
     assert_rows(result.select("doc_id", "text"), [rows[0], (2, "x\n\ny z "), (3, None), (4, "")])
     corpus.assert_clashing_columns_kept(result)

@@ -25,14 +25,18 @@ def examples(seed, count):
     random = Random(seed)
     for _ in range(count):
         insult, threat = random.random() < 0.15, random.random() < 0.15
-        planted = [random.choice(["idiot", "Moron!"])] * insult + [f"zork{prose(random, 1)}"] * threat
+        planted = [random.choice(["idiot", "Moron!"])] * insult + [
+            f"zork{prose(random, 1)}"
+        ] * threat
         text = abusive(random, random.randint(10, 200), *planted)
         yield text, [int(insult), int(threat), int(insult or threat)]
 
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    return train_chain(corpus.table(spark, examples(1, 600), EXAMPLES), ["insult", "threat", "toxic"])
+    return train_chain(
+        corpus.table(spark, examples(1, 600), EXAMPLES), ["insult", "threat", "toxic"]
+    )
 
 
 def test_every_category_is_found_in_new_texts(chain):
@@ -77,7 +81,9 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, any_size, chain)
 
 
 def test_the_sample_is_bounded_and_has_each_text_once(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c"), (5, "d")])
+    docs = documents(
+        spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (None, "c"), (5, "d")]
+    )
     given = [(1, 0), (2, 0), (2, 1), (3, 0), (4, None), (None, 1), (5, 1), (6, 1)]
     labels = corpus.table(spark, given, "doc_id long, toxic int")
 
@@ -97,8 +103,12 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, given):
 def test_held_out_labels_of_the_larger_sample(spark, sample_dir):
     docs, labels = (read_table(spark, f"{sample_dir}/../sf0.1", t) for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
-    scores = score_toxicity(docs.where(held_out), train_on_toxic_flag(docs, labels.where(~held_out)))
-    judged = scores.select("doc_id", F.col("toxic").cast("int").alias("called")).join(labels, "doc_id")
+    scores = score_toxicity(
+        docs.where(held_out), train_on_toxic_flag(docs, labels.where(~held_out))
+    )
+    judged = scores.select("doc_id", F.col("toxic").cast("int").alias("called")).join(
+        labels, "doc_id"
+    )
 
     called = dict(rows_of(judged.groupBy("toxic").avg("called")))
     assert called[0] < 0.01 and called[1] > 0.93
@@ -107,4 +117,6 @@ def test_held_out_labels_of_the_larger_sample(spark, sample_dir):
 def test_the_query_scores_every_document_without_a_shuffle(spark, sample_dir):
     scores = toxicity_scores(spark, sample_dir)
     assert "Exchange" not in corpus.plan_of(scores)
-    assert scores.where("score BETWEEN 0 AND 1").count() == read_table(spark, sample_dir, "documents").count()
+    assert scores.where("score BETWEEN 0 AND 1").count() == read_table(
+        spark, sample_dir, "documents"
+    ).count()

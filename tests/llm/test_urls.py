@@ -29,7 +29,9 @@ def labelled_urls(seed, count):
     """Bad are one suffix, hosts full of digits, and deep paths that also have many parameters."""
     random = Random(seed)
     for _ in range(count):
-        suffix, numbered = random.choice(["test"] * 5 + ["example", "invalid"]), random.random() < 0.15
+        suffix, numbered = random.choice(
+            ["test"] * 5 + ["example", "invalid"]
+        ), random.random() < 0.15
         depth, parameters = random.randrange(6), random.randrange(6)
         host = random.getrandbits(120) if numbered else prose(random, 1)
         path, query = "/".join(prose(random, depth).split()), "&".join(["k=v"] * parameters)
@@ -86,9 +88,13 @@ def test_a_stump_takes_the_newton_step(spark):
 
 
 def test_the_trees_judge_new_urls(spark):
-    model = train_url_model(corpus.table(spark, labelled_urls(1, 3000), "url string, blocked boolean"))
+    model = train_url_model(
+        corpus.table(spark, labelled_urls(1, 3000), "url string, blocked boolean")
+    )
     urls, truth = zip(*labelled_urls(2, 1000))
-    verdicts = rows_of(judge_urls(corpus.table(spark, enumerate(urls), PAGES), [], model), "page_id", "verdict")
+    verdicts = rows_of(
+        judge_urls(corpus.table(spark, enumerate(urls), PAGES), [], model), "page_id", "verdict"
+    )
 
     assert sum((verdict == "block") == truth[page] for page, verdict in verdicts) >= 980
 

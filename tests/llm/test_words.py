@@ -54,7 +54,7 @@ def test_features_are_words_their_marked_ngrams_and_their_pairs():
     features = HashedFeatures(WHITE_SPACE, lower=False, lengths=(3,), bits=30, word_pairs=True)
     rows, buckets, counts = features.count(["éab éab".encode(), b"", b"c c"])
 
-    # The word with its three n-grams twice and one pair; the word with one n-gram twice and one pair.
+    # Either text has one pair, and twice its word with that word's n-grams: three, or one.
     assert sorted(counts[rows == 0]) == [1, 2, 2, 2, 2]
     assert sorted(counts[rows == 2]) == [1, 2, 2]
     assert len(set(buckets[counts == 1])) == 1
