@@ -15,7 +15,7 @@ from marketlayers.llm.frames import read_table, spare_name, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on the `labels` of these documents rejects; without any, nothing."""
+    """Drop what a chain trained on these documents' `labels` rejects; without any, nothing."""
     chain = toxicity.train_on_toxic_flag(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, chain)
 
@@ -38,7 +38,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a `benchmark` item."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
+    return decontamination.drop_contaminated(
+        docs, read_table(spark, sf_dir, "benchmark"), window=10
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored in the shared folder and read again."""
+    """Apply the stages to `documents`. Each result is stored in the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
