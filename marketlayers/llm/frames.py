@@ -10,19 +10,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.llm.words import CHUNK_BYTES, chunks
-from marketlayers.runtime import settings, staged
+from marketlayers.runtime import estimated_bytes, settings, staged
 
 # A lookup table is broadcast only if it has at most so many rows, all of a fixed width.
 BROADCAST_ROWS_SETTING = "spark.marketlayers.llm.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a join's busy keys even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_MEGABYTE = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table. Some megabytes in a single file are dealt out to use all cores."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 4 * _MEGABYTE < estimated_bytes(docs) < 128 * _MEGABYTE and len(docs.inputFiles()) == 1:
+        return docs.repartition(cores, "doc_id")
+    return docs
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -51,7 +65,7 @@ def spare_name(df: DataFrame, name: str) -> str:
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """`df` stored in the shared folder. The shuffle files that led to it are given up at once."""
-    with settings(df.sparkSession, _RELEASE_SHUFFLES):
+    with settings(df.sparkSession, _WRITE_SETTINGS):
         return staged(df, label)
 
 
@@ -109,14 +123,16 @@ def labelled_sample(
     """
     values = F.array(*(F.col(name).cast("int") for name in columns))
     given = labels.select("doc_id", values.alias("labels"))
-    chosen = (
+    eligible = written(
         given.where(~F.exists("labels", F.isnull))
         .groupBy("doc_id")
         .agg(F.max("labels").alias("labels"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"),
+        "labelled-ids",
     )
+    # A generous cut on the hash spares the last step from merging the best rows of every task.
+    draw, share = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(eligible.count(), 1)
+    chosen = eligible.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
     examples = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     one_per_id = examples.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
     return written(one_per_id.groupBy("text").agg(F.max("labels").alias("labels")), "examples")

@@ -19,7 +19,7 @@ from marketlayers.llm import (
     toxicity,
     urls,
 )
-from marketlayers.llm.frames import read_table, texts_of
+from marketlayers.llm.frames import read_documents, read_table, texts_of
 
 URL_RULES = (
     urls.Rule("block", "net", "/"),
@@ -30,7 +30,7 @@ URL_RULES = (
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return texts_of(read_table(spark, data_dir, "documents"))
+    return texts_of(read_documents(spark, data_dir))
 
 
 def _fold(count: int) -> Column:

@@ -34,31 +34,40 @@ def covered_words(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), state(F.lit(0), F.lit(0)), add).words
 
 
+def _merged(spans: list[dict]) -> list[dict]:
+    """Sorted spans, with those that overlap or touch made into one."""
+    merged = spans[:1]
+    for span in spans[1:]:
+        if span["start"] > merged[-1]["end"]:
+            merged.append(span)
+        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+    return merged
+
+
 def _kept_part(words: Words, text: int, spans: list[dict]) -> bytes:
     own = words.starts[words.bounds[text] : words.bounds[text + 1]]
     cuts = np.append(own, words.text_starts[text + 1] - 1)
-    parts, position = [], words.text_starts[text]
-    for span in spans:
-        parts.append(words.data[position : cuts[span["start"]]])
-        position = max(position, cuts[span["end"]])
-    return b"".join([*parts, words.data[position : cuts[-1]]])
+    firsts = [words.text_starts[text], *(cuts[span["end"]] for span in spans)]
+    lasts = [*(cuts[span["start"]] for span in spans), cuts[-1]]
+    return b"".join(words.data[first:last] for first, last in zip(firsts, lasts))
 
 
 def without_spans(spans: Column, separators: bytes) -> Column:
-    """A struct of the text's `n_words` and the `rest` of it, which is null if there is no span.
+    """A struct of the text's `n_words`, the merged `spans`, and its `rest` if there are any.
 
     A word goes with the separators that follow it. Every other byte stays as it is.
     """
 
     def cut(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
-        counts, rests = [], []
+        merged, counts, rests = [_merged(own or []) for own in sorted_spans.to_pylist()], [], []
         for rows, chunk in chunks(texts):
             words = Words(chunk, separators)
             counts.append(words.counts)
-            for text, own in enumerate(sorted_spans[rows].to_pylist()):
+            for text, own in enumerate(merged[rows]):
                 rests.append(_kept_part(words, text, own) if own else None)
         rest = pa.array(rests, pa.binary()).view(pa.string())
-        return pa.StructArray.from_arrays([np.concatenate(counts), rest], ["n_words", "rest"])
+        fields = [np.concatenate(counts), pa.array(merged, sorted_spans.type), rest]
+        return pa.StructArray.from_arrays(fields, ["n_words", "spans", "rest"])
 
-    function = F.arrow_udf(cut, "n_words long, rest string").asNondeterministic()
+    function = F.arrow_udf(cut, f"n_words long, spans {SPANS}, rest string").asNondeterministic()
     return function(whole_text(), F.sort_array(spans))

@@ -71,8 +71,10 @@ def _frequent_runs(texts: DataFrame, width: int, least: int) -> np.ndarray:
 
     counts = texts.select("text").mapInArrow(count, "run long, times long")
     totals = counts.groupBy("run").agg(F.sum("times").alias("times"))
-    top = totals.where(F.col("times") >= least).orderBy(F.desc("times"), "run")
-    return top.limit(_MAX_FREQUENT_RUNS).toArrow()["run"].to_numpy().view(np.uint64)
+    totals = frames.written(totals.where(F.col("times") >= least), "frequent-runs")
+    # No more than so many runs can each have that share of the sum.
+    is_top = F.col("times") >= totals.agg(F.sum("times") / _MAX_FREQUENT_RUNS).scalar()
+    return totals.where(is_top).toArrow()["run"].to_numpy().view(np.uint64)
 
 
 @dataclass
@@ -201,26 +203,25 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """`docs` with the `repeated_spans` cut out of `text`, all judged on the input.
 
-    The column `result` gets the text's `n_words`, `n_removed` and `spans`. Every row stays. A text
-    that loses nothing, such as a null or one shorter than a window, is unchanged. A document never
-    repeats itself: rows that share an id do not count against each other. A null id is neither
-    earlier nor later than another, so its text loses nothing and takes nothing away.
+    The column `result` gets the text's `n_words`, `n_removed` and disjoint `spans`. Every row
+    stays. A text that loses nothing, such as a null or one shorter than a window, is unchanged. A
+    document never repeats itself: rows that share an id do not count against each other. A null id
+    is neither earlier nor later than another, so its text loses nothing and takes nothing away.
     """
     spans = frames.written(repeated_spans(docs, window, frequent_from), "repeated-spans")
     lists = spans.groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
     found, cut = (frames.spare_name(docs, f"{result}_{name}") for name in ("found", "cut"))
     keys = {"doc_id": F.col("doc_id"), "text_hash": frames.text_hash()}
-    own = F.coalesce(F.col(found).spans, F.array())
     rows = frames.attach(docs, frames.broadcast_if_small(lists, spans), found, **keys)
     report = F.struct(
         F.col(cut).n_words.alias("n_words"),
-        covered_words(own).alias("n_removed"),
-        own.alias("spans"),
+        covered_words(F.col(cut).spans).alias("n_removed"),
+        F.col(cut).spans.alias("spans"),
     )
     return (
-        rows.withColumn(cut, without_spans(own, WHITE_SPACE))
+        rows.withColumn(cut, without_spans(F.col(found).spans, WHITE_SPACE))
         .withColumns({"text": F.coalesce(F.col(cut).rest, "text"), result: report})
         .drop(found, cut)
     )

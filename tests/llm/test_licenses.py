@@ -72,7 +72,7 @@ def test_the_nearest_licence_file_is_inherited(spark, any_size):
         "app/LICENSE": (MIT, "MIT", "license_file", "app/LICENSE"),
         "app/a/b/c.py": ("pass", "MIT", "inherited", "app/LICENSE"),
         "app/own.py": (APACHE, "Apache-2.0", "header", "app/own.py"),
-        "app/license.py": ("the license of a driver", "MIT", "inherited", "app/LICENSE"),
+        "app/license.py": ("the license of a pilot", "MIT", "inherited", "app/LICENSE"),
         "app/lib/COPYING.txt": (APACHE, "Apache-2.0", "license_file", "app/lib/COPYING.txt"),
         "app/lib/x/y.py": (None, "Apache-2.0", "inherited", "app/lib/COPYING.txt"),
         "app/library/z.py": ("", "MIT", "inherited", "app/LICENSE"),

@@ -84,6 +84,14 @@ def test_the_rest_of_a_text_and_other_columns_stay_as_they_are(spark):
     corpus.assert_clashing_columns_kept(result)
 
 
+def test_a_long_repeat_is_reported_as_one_span(spark):
+    passage = prose(Random(5), 400)
+    result = remove_repeated_passages(
+        documents(spark, [(1, passage), (2, f"A {passage} B {passage}")])
+    )
+    assert_rows(result.selectExpr("doc_id", "inline(repeats.spans)"), [(2, 1, 401), (2, 402, 802)])
+
+
 def test_boilerplate_floods_no_bucket():
     random = Random(4)
     line, passage = prose(random, 30), prose(random, 120)
