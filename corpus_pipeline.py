@@ -7,11 +7,15 @@ rows are treated as each stage's operator in `marketlayers.llm` says, and no row
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.llm import decontamination, packing, simhash, substrings, toxicity
-from marketlayers.llm.frames import read_table, spare_name, written
+from marketlayers.llm.frames import read_documents, read_table, spare_name, written
+from marketlayers.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +64,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored in the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    packing.assemble_sequences(run(build_session(), args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
