@@ -70,6 +70,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
     assert {doc_id for (doc_id,) in rows_of(pack(spark, docs, planted_dir), "doc_id")} == left
 
 
-def test_no_documents(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
-    assert packed.isEmpty() and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
+def test_the_command_with_no_documents(spark, tmp_path):
+    out = str(tmp_path / "sequences")
+    corpus_pipeline.main(["--data", write_tables(spark, tmp_path, []), "--out", out])
+
+    sequences = spark.read.parquet(out)
+    assert sequences.isEmpty() and sequences.columns == ["sequence_id", "ids", "doc_ids", "lengths"]
