@@ -19,8 +19,9 @@ from marketlayers.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain trained on these documents' `labels` rejects; without any, nothing."""
-    chain = toxicity.train_on_toxic_flag(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what a chain trained on the labelled `documents` rejects; without labels, nothing."""
+    labels = read_table(spark, sf_dir, "labels")
+    chain = toxicity.train_on_toxic_flag(read_table(spark, sf_dir, "documents"), labels)
     return toxicity.drop_toxic(docs, chain)
 
 
