@@ -1,4 +1,4 @@
-"""The usual notices and opening paragraphs of common licences, by their SPDX identifiers."""
+"""The usual notices, titles and opening paragraphs of common licences, by SPDX identifier."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from __future__ import annotations
 RESERVED = "LicenseRef-Proprietary"
 
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
 
 _CREATIVE_COMMONS = {
@@ -80,7 +80,11 @@ binary, for any purpose, commercial or non-commercial, and by any means."""
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", _MIT_TEXT),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", _APACHE_HEADER),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/",
+        _APACHE_HEADER,
+    ),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_TEXT),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
@@ -89,14 +93,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "ISC": ("Licensed under the ISC License.", _ISC_TEXT),
     "MPL-2.0": ("Licensed under the Mozilla Public License, version 2.0.", _MPL_HEADER),
     "Unlicense": (_UNLICENSE_TEXT,),
-    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.",),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
     RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
     **{
         key: (
             f"This work is licensed under the {name}, version {version}.",
+            f"{name}\nVersion {version}, {issued}",
             _GNU_HEADER.format(name, version),
         )
-        for key, (name, version) in _GNU.items()
+        for key, (name, version, issued) in _GNU.items()
     },
     **{
         f"CC-{code}-4.0": (

@@ -21,8 +21,9 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 # Parts of the words that mark a sentence as legal.
-_CUES = ("licen", "copyright", "rights", "permi", "distribut", "warrant", "public", "software")
+_CUES = "licen copyright rights permi distribut warrant public software cc0".split()
 _SENTENCE_BREAK = r"\n|(?<=\S\S[.!?]) "
+_PARAGRAPH_BREAK = r"\n\s*\n"
 _TERM = r"[0-9]+(?:\.[0-9]+)?|\p{L}+"
 
 
@@ -40,15 +41,20 @@ def _is_legal(lower_text: Column) -> Column:
     return F.greatest(*(lower_text.contains(cue) for cue in _CUES))
 
 
-def _passages(rows: DataFrame, key: str, whole: Column, each_sentence: bool) -> DataFrame:
-    """`key` with each `passage`: the header and, if asked, its sentences and the `whole` text."""
+def _passages(rows: DataFrame, key: str, whole: Column, in_parts: bool) -> DataFrame:
+    """`key` with each `passage` to compare: the header, and the text itself where `whole` holds.
+
+    `in_parts` adds the header's sentences and the paragraphs of such a text, so that a long
+    licence is also known by its title or by the notice in its appendix.
+    """
     lower = rows.select(key, F.lower(frames.whole_text()).alias("text"), whole.alias("whole"))
     text, legal = F.col("text"), F.col("legal")
     sentences = F.when(_is_legal(text), F.filter(F.split(text, _SENTENCE_BREAK), _is_legal))
     found = lower.select(key, F.when(F.col("whole"), text).alias("text"), sentences.alias("legal"))
     passages = F.array(F.array_join(legal, "\n"), text)
-    if each_sentence:
-        passages = F.concat(passages, F.coalesce(legal, F.array()))
+    if in_parts:
+        paragraphs = F.split(text, _PARAGRAPH_BREAK)
+        passages = F.flatten(F.array_compact(F.array(passages, legal, paragraphs)))
     exploded = found.select(key, F.explode_outer(F.array_distinct(passages)).alias("passage"))
     return exploded.where(F.col("passage").isNotNull())
 
@@ -69,11 +75,12 @@ def _unit_vectors(terms: DataFrame, key: str) -> DataFrame:
 def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per distinct `digest` and lower-case `passage`: the closest `license`, and how close it is.
 
-    `similarity` is the cosine, and `evidence` that times the weight of the shared terms. A tie goes
-    to the first licence by name. A passage that shares no term with a template has no row.
+    `similarity` is the cosine, and a tie goes to the first licence by name. `evidence` is the
+    weight of the shared terms, discounted steeply for a loose match, since related licences share
+    whole paragraphs. A passage that shares no term with a template has no row.
     """
     named = templates.where(F.col("license").isNotNull())
-    forms = _passages(named, "license", F.lit(True), each_sentence=False).distinct()
+    forms = _passages(named, "license", F.lit(True), in_parts=False).distinct()
     forms = forms.withColumn("template", F.xxhash64("license", "passage"))
     form_terms = frames.written(_term_frequencies(forms, "license", "template"), "template-terms")
     rarest = math.log(1 + max(form_terms.select("license").distinct().count(), 1))
@@ -89,7 +96,7 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         _unit_vectors(terms, "digest")
         .join(frames.broadcast_if_small(postings, form_terms), "term")
         .groupBy("digest", "license", "template")
-        .agg(cosine.alias("similarity"), F.round(cosine * F.sum("idf"), 6).alias("evidence"))
+        .agg(cosine.alias("similarity"), F.round(cosine**8 * F.sum("idf"), 6).alias("evidence"))
     )
     best = F.min(F.struct(-F.col("similarity"), "license", "similarity", "evidence")).alias("best")
     closest = cosines.groupBy("digest").agg(best)
@@ -113,7 +120,7 @@ def _strongest() -> Column:
 
 def stated_licenses(files: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """`path`, `license`, `similarity` and `evidence` of each file that states a licence."""
-    passages = _passages(files, "path", _is_license_file(), each_sentence=True)
+    passages = _passages(files, "path", _is_license_file(), in_parts=True)
     passages = frames.written(passages.withColumn("digest", F.md5("passage")), "legal-passages")
     # Most notices are copies, so each different one is compared once.
     closest = closest_templates(passages.select("digest", "passage").distinct(), templates)
@@ -139,9 +146,8 @@ def _inherited(paths: DataFrame, stated: DataFrame) -> DataFrame:
     folders = paths.select(_folder().alias("folder")).distinct()
     chains = folders.withColumn("ancestor", F.explode(above))
     nearest = F.max_by("finding", F.length("ancestor")).alias("inherited")
-    return chains.join(frames.written(declared, "folders"), "ancestor").groupBy("folder").agg(
-        nearest
-    )
+    covered = chains.join(frames.written(declared, "folders"), "ancestor")
+    return covered.groupBy("folder").agg(nearest)
 
 
 def scan_licenses(
@@ -152,7 +158,7 @@ def scan_licenses(
     `origin` is `header` or `license_file` for the file's own statement, `inherited` for that of
     `license_path`, and `none` if there is neither. A licence file that reaches `threshold` with no
     template counts as `UNRECOGNISED`, and hides the licences further up. Of several statements in
-    one file or folder, the grant with the most matching wording wins, then the first by name.
+    one file or folder, the best attested grant wins, then the first by name.
 
     Rows that share a path are one file and get the same answer. A row without a path is in no
     folder, and has only what its own text states. `templates` has `license` and `text`; pass the

@@ -27,7 +27,7 @@ from marketlayers.llm.words import offsets_of, ranges, slices
 from marketlayers.operators.skew import shuffle_partitions
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PACKINGS = "shard long, island int, rank int, sizes binary, bins array<int>"
+_PACKINGS = "shard long, island int, rank int, sizes array<long>, bins array<int>"
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,9 @@ def _breed(rows: pa.Table, capacity: int, search: Evolution, epoch: int) -> pa.T
     """One epoch on one island. Seeds and order are fixed, so a task that is run again agrees."""
     rows = rows.sort_by("rank")
     shard, number = rows["shard"][0].as_py(), rows["island"][0].as_py()
-    sizes = rows["sizes"].drop_null()[0].as_py()
+    sizes = rows["sizes"].drop_null()[0].values.to_numpy()
     random = np.random.default_rng([search.seed, shard, number, epoch])
-    island = Island(np.frombuffer(sizes, ">i4").astype(np.int64), capacity, random)
+    island = Island(sizes, capacity, random)
     packings = [bins.values.to_numpy() for bins in rows["bins"].drop_null()]
     packings = island.evolve(
         packings or island.founders(search.population), search.population, search.generations
@@ -97,7 +97,7 @@ def _breed(rows: pa.Table, capacity: int, search: Evolution, epoch: int) -> pa.T
             "shard": np.full(count, shard),
             "island": np.full(count, number, np.int32),
             "rank": np.arange(count, dtype=np.int32),
-            "sizes": [sizes] + [None] * (count - 1),
+            "sizes": pa.array([sizes] + [None] * (count - 1), pa.list_(pa.int64())),
             "bins": pa.array(packings, pa.list_(pa.int32())),
         }
     )
@@ -126,12 +126,11 @@ def _pack_shards(items: DataFrame, shard_count: int, capacity: int, search: Evol
     members = F.sort_array(F.collect_list(F.struct("length", "serial"))).alias("members")
     shards = frames.written(items.groupBy(shard).agg(members), "shards")
 
-    digits = F.transform("members.length", lambda length: F.lpad(F.hex(length), 8, "0"))
     packings = shards.select(
         "shard",
         F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island"),
         F.lit(0).alias("rank"),
-        F.unhex(F.concat_ws("", digits)).alias("sizes"),
+        F.col("members.length").alias("sizes"),
         F.lit(None).cast("array<int>").alias("bins"),
     )
     for epoch in range(search.epochs):
@@ -201,15 +200,11 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias(
-                "ids"
-            ),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda earlier, more: F.concat(earlier, more))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select(
+        "sequence_id",
+        ids.alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
     )

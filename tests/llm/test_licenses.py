@@ -67,6 +67,13 @@ def test_every_template_is_recognised_when_wrapped_anew_in_a_comment(spark):
     )
 
 
+def test_a_long_licence_is_known_by_its_title_and_not_by_a_shared_paragraph(spark):
+    _, title, header = TEMPLATES["GPL-2.0"]
+    warranty = header[header.index("This program is distributed") :]
+    text = "\n\n".join([title.upper(), prose(Random(4), 2000), warranty])
+    assert rows_of(scanned(spark, [("COPYING", text)]), "license") == [("GPL-2.0",)]
+
+
 def test_the_nearest_licence_file_is_inherited(spark, any_size):
     tree = {
         "app/LICENSE": (MIT, "MIT", "license_file", "app/LICENSE"),

@@ -109,7 +109,7 @@ def test_crossover_injects_whole_bins_and_frees_the_displaced():
 def test_each_elite_also_goes_to_the_next_island(spark):
     rows = [(0, island, rank, None, [island, rank]) for island in range(3) for rank in range(2)]
     packings = corpus.table(
-        spark, rows, "shard long, island int, rank int, sizes binary, bins array<int>"
+        spark, rows, "shard long, island int, rank int, sizes array<long>, bins array<int>"
     )
     arrivals = migrate(packings, islands=3).exceptAll(packings)
     assert_rows(arrivals.select("island", "bins"), [(1, [0, 0]), (2, [1, 0]), (0, [2, 0])])
