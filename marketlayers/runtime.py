@@ -54,7 +54,10 @@ def estimated_bytes(df: DataFrame) -> int:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache `df` for the actions inside the block. Lost blocks are rebuilt from lineage."""
+    """Cache `df` for the actions inside the block. Lost blocks are rebuilt from lineage.
+
+    Blocks may nest: only the outermost one lets go of the cache.
+    """
     if df.is_cached:
         yield df
         return

@@ -97,9 +97,8 @@ def read_last_upload(spark: SparkSession, folder: str) -> DataFrame:
     No file is older than its fetch, so those from over a day before it are not opened.
     """
     modified = F.unix_seconds(F.col("_metadata.file_modification_time"))
-    snapshot, uploaded = read_newest_file(spark, folder).agg(
-        F.max(SNAPSHOT), F.max(modified)
-    ).first()
+    newest = read_newest_file(spark, folder)
+    snapshot, uploaded = newest.agg(F.max(SNAPSHOT), F.max(modified)).first()
     if snapshot is None:
         raise NoBronzeError(f"the newest file in {folder} has no rows")
     fetched = datetime.fromisoformat(snapshot).replace(tzinfo=timezone.utc)
@@ -128,9 +127,8 @@ def _with_footer_schema(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         shapes = []
         for uri in batch["uri"].to_pylist():
             with _open(uri) as file:
-                shapes.append(
-                    str(sorted((each.name, str(each.type)) for each in file.schema_arrow))
-                )
+                fields = file.schema_arrow
+            shapes.append(str(sorted((field.name, str(field.type)) for field in fields)))
         yield batch.append_column("shape", pa.array(shapes, pa.string()))
 
 
@@ -149,9 +147,9 @@ class _Shape:
             yield conform(scan, wanted)
         if self.strays is not None:
             needed = [field for field in self.columns if field.name in wanted.names]
-            yield conform(
-                _read_in_tasks(self.strays, StructType(needed or self.columns.fields[:1])), wanted
-            )
+            # Without any column, the rows themselves would be lost.
+            columns = StructType(needed or self.columns.fields[:1])
+            yield conform(_read_in_tasks(self.strays, columns), wanted)
 
 
 def _read_in_tasks(listing: DataFrame, columns: StructType) -> DataFrame:
@@ -195,9 +193,7 @@ def _covering(schemas: Sequence[StructType]) -> StructType:
     kinds: dict[str, DataType] = {}
     for field in itertools.chain(*schemas):
         both = {field.dataType, kinds.get(field.name, field.dataType)}
-        if len(both) > 1 and not all(
-            kind == STRING or isinstance(kind, NumericType) for kind in both
-        ):
+        if len(both) > 1 and not all(isinstance(kind, NumericType) for kind in both - {STRING}):
             names = " and ".join(sorted(kind.simpleString() for kind in both))
             raise IncompatibleColumnsError(f"the column {field.name} is stored as {names}")
         kinds[field.name] = STRING if len(both) > 1 else field.dataType

@@ -6,11 +6,11 @@ import math
 import uuid
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlayers.functions.times import ingestion_day
+from marketlayers.functions.times import ingestion_day, utc_date
 from marketlayers.operators.keys import matching, not_matching
 from marketlayers.operators.ranking import greatest_per
 from marketlayers.operators.series import observations, usable_quotes
@@ -19,7 +19,7 @@ from marketlayers.runtime import cached, staged
 from marketlayers.schema import DOUBLE, SNAPSHOT, STRING, TIMESTAMP, record
 from marketlayers.sources.inputs import stream_parquet
 from marketlayers.sources.lake import Lake
-from marketlayers.sources.table import Table, by_day_of, by_month_of
+from marketlayers.sources.table import Table, by_day_of, by_month_of, day_folder
 from marketlayers.streaming.carried import CarriedRows
 from marketlayers.streaming.runner import start_storing
 
@@ -57,10 +57,26 @@ def _price_jumps(prices: DataFrame) -> DataFrame:
     )
 
 
-def _marked(prices: DataFrame, is_known: Column | bool) -> DataFrame:
+def _marked(prices: DataFrame, is_known: bool) -> DataFrame:
     return prices.select(*_OBSERVATION.names, F.lit(is_known).alias("is_known"))
 
 
+def _history_of(late: DataFrame, lake: Lake) -> DataFrame:
+    """The stored prices of the `late` coins, back to at least the last before `late_from`.
+
+    Days over a week earlier are opened only for a coin that has no such price within that week.
+    """
+    table = _seen_prices(lake)
+    first = day_folder(late.agg(F.date_sub(F.min(utc_date("late_from")), 7)).first()[0])
+    recent = table.read([day for day in table.folders() if day >= first]).join(late, "id")
+    anchored = recent.where(F.col("observed_at") < F.col("late_from")).select("id").distinct()
+    silent = late.join(anchored, "id", "left_anti")
+    if silent.isEmpty():
+        return recent
+    older = table.read([day for day in table.folders() if day < first])
+    return recent.unionByName(older.join(silent, "id"))
+
+
 def _redo_from(late: DataFrame, lake: Lake) -> None:
     """Work out each coin's alerts anew from the time that it is `late_from`.
 
@@ -68,7 +84,7 @@ def _redo_from(late: DataFrame, lake: Lake) -> None:
     """
     alerts, key = price_alerts(lake), ["id", "observed_at"]
     stands = F.col("observed_at") < F.col("late_from")
-    seen = _seen_prices(lake).read().join(late, "id")
+    seen = _history_of(late, lake)
     before = greatest_per(seen.where(stands), ["id"], ["observed_at", "price"])
     prices = _marked(before, True).unionByName(_marked(seen.where(~stands), False))
     with cached(_price_jumps(prices).select(*_ALERT.names)) as due:
@@ -99,7 +115,7 @@ def start_price_alerts(
     """Append each price jump once. Any order of arrival ends in the same alerts.
 
     Prices in time order are only compared with their coin's last one. A batch with an older price
-    also scans the stored prices of that coin, and corrects its alerts.
+    also reads the stored prices of that coin from there on, and corrects its alerts.
     """
     return start_storing(bronze.select(*_NEEDED), _store, lake, "price_alerts", interval)
 

@@ -104,8 +104,9 @@ def _store_candles(batch: DataFrame, batch_id: int, lake: Lake) -> None:
         if first is None:
             return
         # The files are sorted by time, so this range spares most of a day's row groups.
-        hours = F.col("updated_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
-        nearby = updates.read(days).where(hours).select("*", _hour_start())
+        hours = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
+        nearby = updates.read(days).where(F.col("updated_at").between(*hours))
+        nearby = nearby.select("*", _hour_start())
         hourly_candles(lake).replace(touched, _candles(matching(nearby, touched)))
 
 

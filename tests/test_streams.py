@@ -160,7 +160,13 @@ def test_the_board_carries_only_recent_coins(spark, inbox, lake):
 
 
 def test_a_replay_after_late_files_equals_a_fresh_one(spark, lake):
-    early = [quote(0, "a"), quote(48, "a"), quote(0, "b"), quote(48, "b", 1.12), quote(0, "c")]
+    early = [
+        quote(0, "a"),
+        quote(48, "a"),
+        quote(-999, "b"),
+        quote(48, "b", 1.12),
+        quote(-999, "c"),
+    ]
     early += [quote(48, "c"), quote(0, "d"), quote(48, "d", 4.0)]
     late = [quote(24, "a", 2.0), quote(24, "b", 1.06), quote(48, "c", 3.0)]
 
