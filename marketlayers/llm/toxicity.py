@@ -36,7 +36,7 @@ CATEGORY_SEEDS = {
 _FEATURES = HashedFeatures(
     NOT_ALPHANUMERIC, lower=True, lengths=(4, 5, 6, 7, 8), bits=31, stems_only=True
 )
-_FIT_STEPS = 400
+_FIT_PASSES, _STEPS_PER_PASS = 7, 80
 _SPARSITY = 0.2
 _SHRINKAGE = 0.002
 
@@ -92,21 +92,41 @@ class Link:
         return _sigmoid(inputs.times(self.weights) + self.bias)
 
 
-def _fit_link(inputs: _Sparse, labels: np.ndarray, used: np.ndarray) -> Link:
-    """Elastic-net logistic regression on the `used` rows, by accelerated projected gradients.
+def _slopes(inputs: _Sparse, labels: np.ndarray, used: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The gradient of the penalised loss at `point`, which is the weights and then the bias."""
+    errors = used * (Link(point[:-1], point[-1]).predict(inputs) - labels)
+    penalties = _SPARSITY + _SHRINKAGE * point[:-1]
+    return np.append(inputs.transposed_times(errors) + penalties, errors.sum())
 
-    No weight is negative, so padding a text with harmless words cannot cancel its abuse.
-    """
+
+def _descend(
+    inputs: _Sparse, labels: np.ndarray, used: np.ndarray, point: np.ndarray
+) -> np.ndarray:
+    """Accelerated projected gradient steps from `point`."""
     row_sums = used * (inputs.times(np.ones(inputs.shape[1])) + 1) / 4
     curvature = np.append(inputs.transposed_times(row_sums), row_sums.sum()) + _SHRINKAGE
-    prior = np.log((labels[used].sum() + 0.1) / ((1 - labels[used]).sum() + 1))
-    point = ahead = np.append(np.zeros(inputs.shape[1]), prior)
-    for step in range(_FIT_STEPS if labels[used].any() else 0):
-        errors = used * (Link(ahead[:-1], ahead[-1]).predict(inputs) - labels)
-        slopes = inputs.transposed_times(errors) + _SPARSITY + _SHRINKAGE * ahead[:-1]
-        moved = ahead - np.append(slopes, errors.sum()) / curvature
+    ahead = point
+    for step in range(_STEPS_PER_PASS):
+        moved = ahead - _slopes(inputs, labels, used, ahead) / curvature
         moved[:-1] = np.maximum(moved[:-1], 0)
         point, ahead = moved, moved + step / (step + 3) * (moved - point)
+    return point
+
+
+def _fit_link(inputs: _Sparse, labels: np.ndarray, used: np.ndarray) -> Link:
+    """Elastic-net logistic regression on the `used` rows.
+
+    No weight is negative, so padding a text with harmless words cannot cancel its abuse. Most stay
+    zero, so each pass works only on those in use and on the most promising others.
+    """
+    prior = np.log((labels[used].sum() + 0.1) / ((1 - labels[used]).sum() + 1))
+    point = np.append(np.zeros(inputs.shape[1]), prior)
+    sizes = np.sqrt(inputs.transposed_times(used) + 1)
+    for _ in range(_FIT_PASSES if labels[used].any() else 0):
+        in_use = np.flatnonzero(point[:-1])
+        promising = np.argsort(_slopes(inputs, labels, used, point)[:-1] / sizes, kind="stable")
+        working = np.append(in_use, promising[: max(len(in_use), 32)])
+        point = _descend(inputs.only(working), labels, used, point)
     return Link(point[:-1], float(point[-1]))
 
 
