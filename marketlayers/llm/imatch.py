@@ -11,6 +11,7 @@ agree on falls gradually as they are edited apart, whatever their length.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +39,26 @@ def build_lexicon(docs: DataFrame, min_idf: float = 2.5, max_idf: float = 10.0)
     return frames.written(in_band, "lexicon")
 
 
-def _signature(terms: Column, text_hash: Column, subsets: int, sparsest: float) -> Column:
+def subset_masks(subsets: int, most_bits: int) -> list[int]:
+    """A term is in a subset if its hash has none of that mask's bits; each bit halves the share."""
+
+    def mask(number: int) -> int:
+        # Drawn by a digest, so that stored signatures stay comparable in any Python version.
+        bits = sorted(range(63), key=lambda bit: sha256(f"{number} {bit}".encode()).digest())
+        return sum(1 << bit for bit in bits[: 1 + number * most_bits // subsets])
+
+    return list(map(mask, range(subsets)))
+
+
+def _signature(terms: Column, text_hash: Column, masks: Sequence[int]) -> Column:
     def hashed(some: Column) -> Column:
         return F.when(F.size(some) > 0, F.xxhash64(some))
 
-    def subset(number: int) -> Column:
-        share = 0.5 * (2 * sparsest) ** (number / max(subsets - 1, 1))
-        below = F.lit(int(share * 2**64) - 2**63)
-        return F.filter(terms, lambda term: F.xxhash64(term, F.lit(number)) < below)
+    def subset(mask: int) -> Column:
+        return F.filter(terms, lambda term: term.bitwiseAND(mask) == 0)
 
     whole = F.coalesce(hashed(terms), text_hash)
-    return F.concat(F.array(whole), F.transform(F.array(*map(subset, range(subsets))), hashed))
+    return F.concat(F.array(whole), F.transform(F.array(*map(subset, masks)), hashed))
 
 
 def fingerprint_texts(
@@ -56,15 +66,15 @@ def fingerprint_texts(
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
     carry: Sequence[str] = (),
-    subsets: int = 32,
-    sparsest: float = 1 / 512,
+    subsets: int = 63,
+    most_bits: int = 9,
 ) -> DataFrame:
     """`keys`, the `carry` columns and a `signature` for each different pair of keys and `text`.
 
     The signature has the hash for the whole lexicon, then those of `subsets` that keep from a half
-    down to the share `sparsest` of it; null where the text has no term of a subset. A text without
-    any lexicon term, such as an empty one, has the hash of its bytes first, and so matches only its
-    copies. Null is a key like any other, and repeated rows give one row.
+    down to the share `2 ** -most_bits` of it; null where the text has no term of a subset. A text
+    without any lexicon term, such as an empty one, has the hash of its bytes first, and so matches
+    only its copies. Null is a key like any other, and repeated rows give one row.
 
     Only the terms' hashes are gathered, and without a shuffle if `rows` are partitioned by some of
     the `keys` and the lexicon is small enough to broadcast.
@@ -91,7 +101,7 @@ def fingerprint_texts(
         .groupBy(*keys, text_hash)
         .agg(F.sort_array(F.collect_set(terms)).alias(terms), F.max(carried).alias(carried))
     )
-    signature = _signature(F.col(terms), F.col(text_hash), subsets, sparsest)
+    signature = _signature(F.col(terms), F.col(text_hash), subset_masks(subsets, most_bits))
     return gathered.select(*keys, f"{carried}.*", signature.alias("signature"))
 
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marketlayers.llm.imatch import as_hex, build_lexicon, fingerprint_texts, likeness
+from marketlayers.llm.imatch import as_hex, build_lexicon, fingerprint_texts, likeness, subset_masks
 from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -31,12 +31,11 @@ def hashed(*parts):
 
 def brute_force(text):
     ordered = sorted(hashed(word.encode()) for word in set(text.split()) if word in IN_BAND)
-    terms = [term.to_bytes(8, "little", signed=True) for term in ordered]
     subsets = (
-        [term for term in terms if hashed(term, n.to_bytes(4, "little")) < share * 2**64 - 2**63]
-        for n, share in enumerate((1 / 2, 1 / 32, 1 / 512))
+        [term.to_bytes(8, "little", signed=True) for term in ordered if not term & mask]
+        for mask in (0, *subset_masks(3, 9))
     )
-    return [hashed(*own) if own else None for own in (terms, *subsets)]
+    return [hashed(*own) if own else None for own in subsets]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +47,11 @@ def test_the_lexicon_is_the_band(lexicon):
     assert_rows(lexicon, [(hashed(word.encode()), idf) for word, idf in IN_BAND.items()])
 
 
+def test_the_subsets_differ_and_grow_sparser():
+    masks = subset_masks(6, 3)
+    assert len(set(masks)) == 6 and [mask.bit_count() for mask in masks] == [1, 1, 2, 2, 3, 3]
+
+
 def test_signatures_hash_the_sorted_terms_of_each_subset(spark, any_size, lexicon):
     prints = fingerprint_texts(documents(spark, enumerate(TEXTS)), lexicon, subsets=3)
     corpus.assert_native(prints)
