@@ -97,7 +97,7 @@ class _Index:
 
 
 def _scan(windows: DataFrame) -> Column:
-    index = windows.sparkSession.sparkContext.broadcast(_Index(windows))
+    index = frames.share(windows.sparkSession, _Index(windows))
     kind = f"n_words long, spans {SPANS}, item_ids array<string>"
     return frames.per_text(lambda texts: index.value.scan(texts), kind)
 

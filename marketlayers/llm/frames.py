@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import string
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,21 @@ def written(df: DataFrame, label: str) -> DataFrame:
         return staged(df, label)
 
 
+class _WithItsCode:
+    """Unpickles as `value`. A broadcast's own pickle would only name the value's class."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size to executors that need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def broadcast_if_small(table: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast if `table`, or the `source` that it gathers, has few enough narrow rows.
 
@@ -131,8 +148,8 @@ def labelled_sample(
         "labelled-ids",
     )
     # A generous cut on the hash spares the last step from merging the best rows of every task.
-    draw, share = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(eligible.count(), 1)
-    chosen = eligible.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(max_rows)
+    draw, fraction = F.xxhash64("doc_id"), (2 * max_rows + 100) / max(eligible.count(), 1)
+    chosen = eligible.where(draw / 2.0**64 + 0.5 <= fraction).orderBy(draw).limit(max_rows)
     examples = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     one_per_id = examples.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
     return written(one_per_id.groupBy("text").agg(F.max("labels").alias("labels")), "examples")

@@ -196,7 +196,7 @@ def train_language_model(
     texts = frames.texts_of(docs)
     counts = frames.written(count_words(texts), "word-counts")
     vocabulary = _vocabulary(counts, texts.count(), shape, common_words)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = frames.share(docs.sparkSession, vocabulary)
     model = LanguageModel(
         counts, shared, shape, Network.from_counts(shape, vocabulary.totals).weights
     )

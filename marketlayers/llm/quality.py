@@ -82,7 +82,7 @@ class QualityModel:
 
 
 def _trained_further(model: QualityModel, shards: DataFrame, rate: float, seed: int) -> np.ndarray:
-    start = shards.sparkSession.sparkContext.broadcast(model)
+    start = frames.share(shards.sparkSession, model)
 
     def learn(rows: pa.Table) -> pa.Table:
         rows, random = rows.sort_by("order"), np.random.default_rng(seed)
@@ -135,7 +135,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text counts, so null ids and repeated rows are scored like any other. A text without
     words gets the score of the classes' biases alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = frames.share(docs.sparkSession, model)
     score = frames.per_text(
         lambda texts: pa.array(shared.value.predict(texts)), "double", FEATURE_CHUNK_BYTES
     )

@@ -188,8 +188,10 @@ def repeated_spans(docs: DataFrame, window: int = 50, frequent_from: int = 50) -
     seen `frequent_from` times counts as boilerplate, which changes only where the work is done.
     """
     texts = frames.texts_of(docs).where(F.col("doc_id").isNotNull())
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        HashSet(_frequent_runs(texts, min(_MINIMISER_WORDS, window), frequent_from))
+    frequent = frames.share(
+        docs.sparkSession, HashSet(
+            _frequent_runs(texts, min(_MINIMISER_WORDS, window), frequent_from)
+        )
     )
     super_kmers = texts.withColumn("text_hash", frames.text_hash()).mapInArrow(
         lambda batches: _Cutter(window, frequent.value)(batches), _SUPER_KMERS
