@@ -19,7 +19,7 @@ from marketlayers.llm.words import (
 )
 
 # A text has a dozen or more features per word, so these chunks are smaller than the usual ones.
-FEATURE_CHUNK_BYTES = 2**20
+FEATURE_CHUNK_BYTES = 2**19
 
 _SPACE = ord(" ")
 

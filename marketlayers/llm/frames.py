@@ -24,6 +24,13 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_BUFFER_SETTINGS = {
+    # An executor and its Python worker hold a batch of texts several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Parallel range reads gain little on one large column, yet each thread keeps a buffer for it.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 _MEGABYTE = 2**20
 
 
@@ -31,8 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def limit_buffers(spark: SparkSession) -> None:
+    """Keep what executors hold outside their heap small, unless the session has its own settings.
+
+    The settings have to stay, because results are computed after the functions here return.
+    """
+    for name, value in _BUFFER_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table. Some megabytes in a single file are dealt out to use all cores."""
+    """The `documents` table, with `limit_buffers`. Some megabytes in one file go to all cores."""
+    limit_buffers(spark)
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     if 4 * _MEGABYTE < estimated_bytes(docs) < 128 * _MEGABYTE and len(docs.inputFiles()) == 1:
         return docs.repartition(cores, "doc_id")
@@ -128,6 +145,8 @@ def text_chunks(
     for batch in batches:
         for rows, texts in chunks(batch["text"], size):
             yield batch[rows], texts
+    # A worker outlives its task, and Arrow would keep its freed buffers from the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def labelled_sample(

@@ -195,13 +195,15 @@ class Trainer:
     """Adam on a network, by backpropagation that is truncated after `steps`."""
 
     def __init__(self, network: Network, rate: float, steps: int):
-        self.network, self.rate, self.steps, self.updates = network, rate, steps, 0
+        self.network, self.rate, self.steps = network, rate, steps
+        self.lanes, self.updates = 1, 0
         self.mean, self.square = np.zeros_like(network.weights), np.zeros_like(network.weights)
 
     def learn(self, symbols: np.ndarray) -> None:
         """One pass over texts in a row. It wraps around to fill the last window."""
         per_window = min(_WINDOW_SYMBOLS, len(symbols) // _LEAST_UPDATES)
-        lanes = max(per_window // self.steps, 1)
+        # A short last run must not make many noisy updates, so the lanes never become fewer.
+        lanes = self.lanes = max(per_window // self.steps, self.lanes)
         length = -(-len(symbols) // lanes)
         state = np.zeros((self.network.shape.hidden, lanes), np.float32)
         for done in range(0, length, self.steps):

@@ -26,11 +26,14 @@ from marketlayers.llm import frames
 from marketlayers.llm.averaging import WEIGHT_BLOCKS, averaged, weight_blocks
 from marketlayers.llm.frames import text_chunks
 from marketlayers.llm.gru import END, Network, Shape, Trainer
-from marketlayers.llm.words import WHITE_SPACE, Words, as_list, chunks, distinct, offsets_of
+from marketlayers.llm.words import WHITE_SPACE, Words, as_list, distinct, offsets_of
 
+# Enough text to fill all lanes of the network.
+_CHUNK_BYTES = 2**21
 _ENDING_BYTES = 3
 _MAX_BROADCAST_WORD_BYTES = 64
 _COUNTS_PER_FLUSH = 1_500_000
+_SYMBOLS_AT_ONCE = 5_000_000
 _OTHER_ENDING = 1
 
 _PARTIAL_SCORES = (
@@ -49,13 +52,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for _, chunk in text_chunks(batches):
+        for _, chunk in text_chunks(batches, _CHUNK_BYTES):
             words = Words(chunk, WHITE_SPACE, lower=True).array().cast(pa.binary())
             parts.append(pa.RecordBatch.from_struct_array(words.value_counts()))
             if sum(map(len, parts)) > _COUNTS_PER_FLUSH:
                 yield from summed(parts)
                 parts = []
-        yield from summed(parts) if parts else ()
+        if parts:
+            yield from summed(parts)
 
     partial = texts.select("text").mapInArrow(count, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
@@ -167,7 +171,7 @@ def _trained_further(model: LanguageModel, texts: DataFrame, rate: float, steps:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, reader, seen = Trainer(Network(shape, weights), rate, steps), None, 0
-        for _, chunk in text_chunks(batches):
+        for _, chunk in text_chunks(batches, _CHUNK_BYTES):
             reader = reader or _Reader(vocabulary.value)
             words, _, symbols = reader.read(chunk)
             trainer.learn(np.insert(symbols, words.bounds[1:], END))
@@ -216,14 +220,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary, shape, weights = model.vocabulary, model.shape, model.weights
 
+    def with_network(parts: list[tuple[np.ndarray, pa.RecordBatch]]) -> pa.RecordBatch:
+        symbols, sums = zip(*parts)
+        sums = pa.concat_batches(sums)
+        lengths = sums["n_tokens"].to_numpy()
+        natural = Network(shape, weights).log_likelihoods(np.concatenate(symbols), lengths)
+        return sums.append_column("network", pa.array(natural / math.log(10)))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, reader = Network(shape, weights), None
-        for batch in batches:
+        reader, parts = None, []
+        for rows, texts in text_chunks(batches, _CHUNK_BYTES):
             reader = reader or _Reader(vocabulary.value)
-            symbols, sums = zip(*(reader.partial_scores(c) for _, c in chunks(batch["text"])))
-            sums = pa.concat_batches(sums).add_column(0, "doc_id", batch["doc_id"])
-            natural = network.log_likelihoods(np.concatenate(symbols), sums["n_tokens"].to_numpy())
-            yield sums.append_column("network", pa.array(natural / math.log(10)))
+            symbols, sums = reader.partial_scores(texts)
+            parts.append((symbols, sums.add_column(0, "doc_id", rows["doc_id"])))
+            # Many texts at once let the longest ones share their steps.
+            if sum(len(symbols) for symbols, _ in parts) > _SYMBOLS_AT_ONCE:
+                yield with_network(parts)
+                parts = []
+        if parts:
+            yield with_network(parts)
 
     partial = frames.texts_of(docs).mapInArrow(score, _PARTIAL_SCORES)
     partial = frames.written(partial.withColumn("row", F.monotonically_increasing_id()), "scores")

@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,14 @@ def cut_into_pieces(
     to `byte_bpe_50k.json` in the folder `TOKENIZER_DIR`.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # Sent as bytes, so that each task's encoder and its remembered words go when the task ends.
+    blank = cloudpickle.dumps(Encoder(path.read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast(blank)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for rows, texts in text_chunks(batches):
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or cloudpickle.loads(shared.value)
             ids, bounds = encoder.encode(texts)
             totals = np.diff(bounds) + 1
             counts = -(-totals // capacity)

@@ -88,7 +88,7 @@ def _trained_further(model: QualityModel, shards: DataFrame, rate: float, seed:
         rows, random = rows.sort_by("order"), np.random.default_rng(seed)
         own = replace(start.value, weights=start.value.weights.copy())
         labels, repeats = rows["label"].to_numpy(), math.ceil(_UPDATES_PER_PASS / len(rows))
-        for part, texts in chunks(rows["text"].combine_chunks(), FEATURE_CHUNK_BYTES):
+        for part, texts in chunks(rows["text"].combine_chunks()):
             order = random.permutation(repeats * len(texts)) % len(texts)
             own.descend(texts, labels[part], order, rate)
         return pa.table(weight_blocks(own.weights, len(rows)))

@@ -8,11 +8,12 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from marketlayers.llm.words import distinct, offsets_of, slices
+from marketlayers.llm.words import as_list, offsets_of, slices
 
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 64
 # The first bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -32,6 +33,17 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     )
 
 
+def _is_blank(raw: np.ndarray) -> np.ndarray:
+    return (raw == ord(" ")) | (raw == ord("\n"))
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the offsets of an unsliced array of large binaries."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
@@ -40,8 +52,6 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # A task has one core; the tokenizer's own threads would only take those of other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -53,7 +63,7 @@ class Encoder:
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.begins_word = np.arange(256) > 32
         self.begins_word[list(_WIDE_SPACE_LEADS)] = False
-        self.known: dict[bytes, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and the offsets of each text's ids."""
@@ -62,15 +72,29 @@ class Encoder:
             return self._encode_whole(texts)
         edges = offsets_of(list(map(len, texts)))
         cuts = self._cuts(np.frombuffer(data, np.uint8), edges)
-        words, codes = distinct(slices(data, cuts))
-        if len(self.known) > _MAX_REMEMBERED_WORDS:
+        words = slices(data, cuts).dictionary_encode()
+        places = self._places(words.dictionary)
+        ids, offsets = _contents(self.known_ids.take(places[words.indices.to_numpy()]))
+        return ids.view("<u4"), offsets[np.searchsorted(cuts, edges)] // 4
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the different `words` are among the known ones, after learning the new."""
+        if self.known_words.nbytes + self.known_ids.nbytes > _MAX_REMEMBERED_BYTES:
             # The commonest words came first, so the older half is the one worth keeping.
-            self.known = dict(itertools.islice(self.known.items(), _MAX_REMEMBERED_WORDS // 2))
-        self._learn(list(itertools.filterfalse(self.known.__contains__, words)))
-        encoded = pa.array(list(map(self.known.get, words)), pa.large_binary()).take(codes)
-        _, offsets, ids = encoded.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, edges)] // 4
-        return np.frombuffer(ids, "<u4", bounds[-1]), bounds
+            older = slice(len(self.known_words) // 2)
+            self.known_words, self.known_ids = self.known_words[older], self.known_ids[older]
+        found, places = pc.index_in(self.known_words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid())
+
+        raw, offsets = _contents(words)
+        first, second = raw[offsets[:-1]], raw.take(offsets[:-1] + 1, mode="clip")
+        has_blank = _is_blank(first) & self.begins_word[second] & (np.diff(offsets) > 1)
+        # Words that begin with their own blank can be joined, and so share a call.
+        for group, per_call in ((has_blank, _WORDS_PER_CALL), (~has_blank, 1)):
+            if len(new := np.flatnonzero(group & (places < 0))):
+                places[new] = len(self.known_words) + np.arange(len(new))
+                self._learn(words.take(new), per_call)
+        return places
 
     def _cuts(self, raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Places at which the tokenizer's own pattern splits too, whatever surrounds them.
@@ -79,7 +103,7 @@ class Encoder:
         and before a stop or comma that follows a small letter.
         """
         is_cut = np.zeros(len(raw) + 1, bool)
-        blanks = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
+        blanks = np.flatnonzero(_is_blank(raw[:-1]))
         is_cut[blanks[self.begins_word[raw[blanks + 1]]]] = True
         is_cut[edges[edges > 0] - 1] = False
         before = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(",")))
@@ -88,21 +112,16 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _encode_whole(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # A task has one core; the tokenizer's own threads would only take those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = self.tokenizer.encode_batch_fast
         lists = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
         ids = np.fromiter(itertools.chain.from_iterable(lists), "<u4")
         return ids, offsets_of(list(map(len, lists)))
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. Those that begin with their own blank can share a call."""
-        begins = self.begins_word.tolist()
-        inner = [len(word) > 1 and word[0] in b" \n" and begins[word[1]] for word in words]
-        joinable = list(itertools.compress(words, inner))
-        alone = [word for word, joins in zip(words, inner) if not joins]
-        firsts = range(0, len(joinable), _WORDS_PER_CALL)
-        calls = [b"".join(joinable[first : first + _WORDS_PER_CALL]) for first in firsts]
-        ids, _ = self._encode_whole(calls + alone)
-        words, packed = joinable + alone, ids.tobytes()
-        edges = offsets_of(list(map(len, words)))
-        cuts = (4 * np.searchsorted(offsets_of(self.token_bytes[ids]), edges)).tolist()
-        self.known.update(zip(words, [packed[a:b] for a, b in itertools.pairwise(cuts)]))
+    def _learn(self, words: pa.Array, per_call: int) -> None:
+        raw, edges = _contents(words)
+        ids, _ = self._encode_whole(as_list(slices(raw, np.append(edges[:-1:per_call], edges[-1]))))
+        cuts = np.searchsorted(offsets_of(self.token_bytes[ids]), edges)
+        self.known_words = pa.concat_arrays([self.known_words, words])
+        self.known_ids = pa.concat_arrays([self.known_ids, slices(ids, 4 * cuts)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Work arrays are some tens of times the size of their text, so this bounds a task's memory.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,11 +29,12 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, li
     """Runs of rows of about `size` bytes, with their whole texts. Null becomes empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     totals = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(totals, totals[first] + size))
+    if not len(texts):
+        return
+    count = max(round(totals[-1] / size), 1)
+    ends = np.unique(np.searchsorted(totals, totals[-1] * np.arange(1, count + 1) // count) + 1)
+    for first, last in itertools.pairwise([0, *ends.tolist()]):
         yield slice(first, last), as_list(texts[first:last])
-        first = last
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

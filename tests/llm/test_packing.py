@@ -74,6 +74,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_forgetting_words_changes_no_id(plain_ids, monkeypatch):
+    monkeypatch.setattr("marketlayers.llm.tokenizing._MAX_REMEMBERED_BYTES", 2000)
+    encoder, random = Encoder(tokenizer_file().read_text(encoding="utf-8")), Random(2)
+    for text in (prose(random, 40) for _ in range(20)):
+        assert encoder.encode([text.encode()])[0].tolist() == plain_ids(text)
+    assert len(encoder.known_words) < 150
+
+
 def test_sequences_give_back_every_document(spark, any_size, plain_ids):
     random = Random(1)
     texts = [*(prose(random, random.randint(1, 60)) for _ in range(60)), *ODD_TEXTS]
