@@ -15,30 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlayers.llm import decontamination, packing, simhash, substrings, toxicity
-from marketlayers.llm.frames import read_documents, read_table, spare_name, written
+from marketlayers.llm.frames import limit_buffers, read_documents, read_table, spare_name, written
 from marketlayers.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-
-def _in_small_batches(stage: Stage) -> Stage:
-    """Lower the session's Arrow batches to 8 MB, unless it has a setting of its own.
-
-    Executors and their Python workers live through all stages and hold a batch several times over,
-    outside the heap. The setting stays, because a stage's result is computed after it returns.
-    """
+def _with_small_buffers(stage: Stage) -> Stage:
+    """A stage may be run on its own, so each sees to the session's buffers itself."""
 
     @wraps(stage)
     def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
+        limit_buffers(spark)
         return stage(spark, docs, sf_dir)
 
     return limited
 
 
-@_in_small_batches
+@_with_small_buffers
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain trained on the labelled `documents` rejects; without labels, nothing."""
     labels = read_table(spark, sf_dir, "labels")
@@ -46,13 +40,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.drop_toxic(docs, chain)
 
 
-@_in_small_batches
+@_with_small_buffers
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints link within three bits."""
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
-@_in_small_batches
+@_with_small_buffers
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out 50-word repeats and correct `n_chars`. A document that loses every word goes."""
     name = spare_name(docs, "repeats")
@@ -64,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.where(untouched | (repeats.n_removed < repeats.n_words)).drop(name)
 
 
-@_in_small_batches
+@_with_small_buffers
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a `benchmark` item."""
     return decontamination.drop_contaminated(
@@ -72,7 +66,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     )
 
 
-@_in_small_batches
+@_with_small_buffers
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token `ids`, their checksum and their place."""
     pieces = packing.cut_into_pieces(docs, capacity=2048)
