@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -42,29 +44,24 @@ def _parse_with_trailer(element: DataType) -> Column:
     return F.from_json(text, ArrayType(element), _STRICT_JSON)
 
 
-def once_each(rows: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The distinct `rows`. Only ids are shuffled to find the repeats, and then only those rows.
+def distinct_responses(
+    responses: DataFrame,
+    decode: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    most: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Each response once, passed through `decode`. One that was saved twice repeats in all columns.
 
-    If more than `most` ids repeat, too many to broadcast, all rows are shuffled.
+    Only ids are shuffled to find the repeats, and then only those responses. If more than `most`
+    ids repeat, too many to broadcast, all rows are compared, but only after `decode`.
     """
-    counts = rows.groupBy("response_id").count()
-    repeated = counts.where(F.col("count") > 1).select("response_id").limit(most + 1).toArrow()
-    if len(repeated) > most:
-        return rows.distinct()
-    if not len(repeated):
-        return rows
-    ids = F.broadcast(rows.sparkSession.createDataFrame(repeated))
-    return not_matching(rows, ids).unionByName(matching(rows, ids).distinct())
-
-
-def saved_columns(responses: DataFrame) -> DataFrame:
     require_columns(responses, RESPONSE.names, "checking responses")
-    return responses.select(*RESPONSE.names)
-
-
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once. A response that was saved twice repeats in all columns."""
-    return once_each(saved_columns(responses))
+    rows = responses.select(*RESPONSE.names)
+    counts = rows.groupBy("response_id").count()
+    repeated = counts.where(F.col("count") > 1).select("response_id")
+    if repeated.count() > most:
+        return decode(rows).distinct()
+    ids = F.broadcast(repeated)
+    return decode(not_matching(rows, ids).unionByName(matching(rows, ids).distinct()))
 
 
 def check_responses(responses: DataFrame) -> DataFrame:

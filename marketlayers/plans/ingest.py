@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlayers.operators.responses import (
     check_responses,
+    distinct_responses,
     failed_responses,
-    once_each,
     response_quotes,
-    saved_columns,
 )
 from marketlayers.runtime import staged
 from marketlayers.sources.lake import Lake
@@ -33,12 +32,12 @@ class IngestReport:
 
 def ingest(responses: DataFrame, lake: Lake) -> IngestReport:
     """Store each good response as a bronze snapshot, once, and quarantine the failed ones."""
-    return store_checked(once_each(staged(decoded(responses), "responses")), lake)
+    return store_checked(staged(distinct_responses(responses, decoded), "responses"), lake)
 
 
 def decoded(responses: DataFrame) -> DataFrame:
-    """The checked responses. Only a failed one keeps its body, so no good body is ever shuffled."""
-    checked = check_responses(saved_columns(responses))
+    """The checked responses. Only a failed one keeps its body."""
+    checked = check_responses(responses)
     body = F.when(F.col("reason").isNotNull(), F.col("body"))
     return checked.withColumns({"body": body, "quotes": F.array_size("coins")})
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlayers.functions.times import DAY
 from marketlayers.operators.gold import TOP_SIZE
 from marketlayers.operators.ranking import by_market_cap, top_n
-from marketlayers.operators.responses import once_each, response_quotes
+from marketlayers.operators.responses import distinct_responses, response_quotes
 from marketlayers.operators.series import usable_quotes
 from marketlayers.operators.silver import build_silver
 from marketlayers.plans.ingest import decoded, store_checked
@@ -28,8 +28,7 @@ _BOARD = record(record(position=INT), _QUOTE)
 
 def _store_responses(batch: DataFrame, _batch_id: int, lake: Lake) -> None:
     # A batch has a bounded size, and staging each would fill the shared folder for ever.
-    with cached(decoded(batch)) as arrived:
-        checked = once_each(arrived)
+    with cached(distinct_responses(batch, decoded)) as checked:
         store_checked(checked, lake)
         lake.silver.insert_new(build_silver(response_quotes(checked)), ["response_id"])
 

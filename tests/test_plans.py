@@ -8,7 +8,7 @@ import pytest
 
 from marketlayers.catalog import QUERIES
 from marketlayers.operators.gold import build_top
-from marketlayers.operators.responses import once_each
+from marketlayers.operators.responses import distinct_responses
 from marketlayers.operators.silver import build_silver
 from marketlayers.operators.skew import join_totals
 from marketlayers.plans.ingest import decoded
@@ -92,10 +92,12 @@ def test_only_repeated_responses_are_shuffled(spark, tmp_path, plan_of):
     write_file(tmp_path / "responses.parquet", saved, RESPONSE)
     responses = spark.read.parquet(str(tmp_path))
 
-    passed_on, shuffled = plan_of(once_each(responses)).split("Exchange hashpartitioning")
+    plan = plan_of(distinct_responses(responses))
+    passed_on, shuffled = re.split(r"Exchange hashpartitioning.*body", plan)
     assert "LeftAnti" in passed_on and "BroadcastHashJoin" in shuffled and "LeftSemi" in shuffled
-    assert once_each(responses).count() == once_each(responses, most=0).count() == 3
-    assert decoded(responses).where("body IS NOT NULL").isEmpty()
+    for most in (1, 0):
+        bodies = distinct_responses(responses, decoded, most).select("response_id", "body")
+        assert sorted(bodies.collect()) == [(1, None), (2, None), (3, None)]
 
 
 def test_the_latest_snapshot_opens_one_day(spark, lake):
