@@ -1,18 +1,24 @@
-"""Finding and joining the keys whose rows are too many for one task."""
+"""Sizing tasks, and finding and joining the keys whose rows are too many for one."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlayers.runtime import estimated_bytes
+from marketlayers.runtime import estimated_bytes, settings, staged
 
 # A key with no more rows than this is never split: one task sorts them faster than a split pays.
 BUSY_ROWS_SETTING = "spark.marketlayers.busyKeyRows"
 DEFAULT_BUSY_ROWS = 25_000
 
+# Spark sizes tasks by compressed bytes, of which narrow rows take many times as much in memory.
+# Steps that hold their rows are therefore given about this many a task.
+TASK_ROWS_SETTING = "spark.marketlayers.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # Blocks reach the shuffle partitions by hash, so it takes several in each to even them out.
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 50_000
@@ -31,6 +37,29 @@ def _busy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks it takes to hold so many `rows`, and to use the cores where a split pays."""
+    cores = min(spark.sparkContext.defaultParallelism, rows // max(_busy_rows(spark), 1))
+    return max(math.ceil(rows / _task_rows(spark)), cores, 1)
+
+
+def staged_in_tasks(df: DataFrame, rows: int, label: str) -> DataFrame:
+    """Like `staged`, with each of the shuffles in `df` sized for so many `rows`.
+
+    Unlike a repartition, this lets an aggregate combine a frequent key before its shuffle.
+    """
+    sized = {
+        "spark.sql.shuffle.partitions": str(task_count(df.sparkSession, rows)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(df.sparkSession, sized):
+        return staged(df, label)
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the files of `rows` are so small, 100 MB by default, that no key needs a split."""
     return estimated_bytes(rows) <= 4_000 * _busy_rows(rows.sparkSession)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -21,7 +23,8 @@ from marketlayers.operators.keys import narrowed_to
 from marketlayers.operators.responses import check_responses, distinct_responses
 from marketlayers.operators.series import calendar
 from marketlayers.operators.silver import blank_nans, build_silver
-from marketlayers.schema import DOUBLE, LONG, PAYLOAD, SNAPSHOT, STRING
+from marketlayers.operators.skew import staged_in_tasks
+from marketlayers.schema import PAYLOAD, SNAPSHOT, STRING
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -86,35 +89,45 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(bronze: DataFrame) -> DataFrame:
-    """Per day and payload column: missing values, exact distinct values and extremes."""
-    # Longs have a slot of their own, since distinct ones can be the same double.
-    slots = {"text": STRING, "number": DOUBLE, "whole": LONG}
-
-    def cell(field: StructField) -> Column:
-        filled = (
-            (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
-            for slot, kind in slots.items()
+def _value_counts(rows: DataFrame, field: StructField) -> DataFrame:
+    """How often each value of one column came on each day, with its `length` or as a `number`."""
+    value = F.col(field.name)
+    is_text = field.dataType == STRING
+    return (
+        rows.groupBy("day", value)
+        .count()
+        .select(
+            "day",
+            F.lit(field.name).alias("column_name"),
+            "count",
+            value.isNull().alias("is_missing"),
+            # Longs are cast only now, since distinct ones can be the same double.
+            F.length(value).alias("length") if is_text else value.cast("double").alias("number"),
         )
-        return F.struct(F.lit(field.name).alias("column_name"), *filled)
+    )
 
-    values = (
-        blank_nans(conform(bronze, by=[SNAPSHOT]))
-        .withColumn("day", ingestion_day())
-        .select("day", F.inline(F.array(*map(cell, PAYLOAD))))
-        .groupBy("day", "column_name", *slots)
-        .count()
+
+def column_profile(bronze: DataFrame) -> DataFrame:
+    """Per day and payload column: missing values, exact distinct values and extremes.
+
+    Most figures occur only once, so counting them holds about as many values as there are rows.
+    Each column is therefore read and counted by tasks of its own, as many as the rows need.
+    """
+    rows = blank_nans(conform(bronze, by=[SNAPSHOT])).withColumn("day", ingestion_day())
+    values = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        (_value_counts(rows, field) for field in PAYLOAD),
     )
-    number = F.coalesce("number", F.col("whole").cast("double"))
-    missing = F.col("text").isNull() & number.isNull()
-    return values.groupBy("day", "column_name").agg(
+    missing = F.col("is_missing")
+    profile = values.groupBy("day", "column_name").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(missing, F.col("count")).otherwise(0)).alias("missing"),
         F.count_if(~missing).alias("distinct_values"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.max(F.length("text")).alias("max_length"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.max("length").alias("max_length"),
     )
+    return staged_in_tasks(profile, bronze.count(), "column-profile")
 
 
 def repeated_coins(bronze: DataFrame) -> DataFrame:

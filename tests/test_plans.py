@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from marketlayers.catalog import QUERIES
+from marketlayers.operators import skew
 from marketlayers.operators.gold import build_top
 from marketlayers.operators.responses import distinct_responses
 from marketlayers.operators.silver import build_silver
-from marketlayers.operators.skew import join_totals
+from marketlayers.operators.skew import TASK_ROWS_SETTING, join_totals
 from marketlayers.plans.ingest import decoded
+from marketlayers.quality.feed import column_profile
 from marketlayers.runtime import settings
-from marketlayers.schema import RESPONSE
-from tests.building import coin, frame, quote, response, write_file
+from marketlayers.schema import PAYLOAD, RESPONSE, SNAPSHOT
+from tests.building import coin, frame, quote, response, series, write_file
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -83,6 +87,32 @@ def test_matching_by_time_pairs_no_rows(query_plan, split_keys, name):
     assert not re.search(r"Cartesian|NestedLoop|Join .* (<=|>=) ", query_plan(name))
 
 
+def test_a_profile_task_combines_the_values_of_one_column(sample_bronze, plan_of):
+    with mock.patch.object(skew, "staged", lambda df, _: df):
+        plan = plan_of(column_profile(sample_bronze))
+
+    read = [re.findall(r"(\w+):", scan) for scan in re.findall(r"ReadSchema: struct<(.*?)>", plan)]
+    assert read == [[name, SNAPSHOT] for name in PAYLOAD.names]
+    assert plan.count("partial_count(1)") == len(PAYLOAD) and "Generate" not in plan
+
+
+@pytest.mark.parametrize("rows", [250, 500])
+def test_a_profile_takes_more_tasks_for_more_rows(spark, request, rows):
+    bronze = frame(spark, series("a", range(1, rows + 1), hours=0.01)).coalesce(2)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", request.node.name)
+    request.addfinalizer(lambda: context.setLocalProperty("spark.jobGroup.id", None))
+    with settings(spark, {TASK_ROWS_SETTING: "50"}):
+        profile = column_profile(bronze)
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == len(PAYLOAD) * rows // 50
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    prices = profile.where("column_name = 'current_price'").drop("day", "column_name")
+    assert_rows(prices, [(rows, 0, rows, 1.0, float(rows), None)])
+
+
 def test_a_good_body_is_parsed_once(query_plan):
     assert query_plan("build_bronze").count("from_json") == 1
 
