@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlayers.functions.frames import so_far
+from marketlayers.operators.skew import spread
 from marketlayers.operators.timeline import BLOCK, Aggregate, Timeline
 
 Measure = tuple[Aggregate, Column]
@@ -30,7 +31,8 @@ def runs(timeline: Timeline, state: str, **measures: Measure) -> DataFrame:
     if timeline.busy is None:
         return whole
 
-    pieces = _runs_within(timeline.busy_in_blocks(), [key, BLOCK], time, state, measures)
+    blocks = spread(timeline.busy_in_blocks(), timeline.busy_rows, key, BLOCK)
+    pieces = _runs_within(blocks, [key, BLOCK], time, state, measures)
     stitched = (
         _numbered_across_blocks(pieces, key, state)
         .groupBy(key, "run", state)

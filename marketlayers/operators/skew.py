@@ -28,9 +28,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def block_count(spark: SparkSession) -> int:
-    """Into how many blocks of equal size a table is cut to keep all tasks of a shuffle busy."""
-    return min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
+def block_count(spark: SparkSession, rows: int = 0) -> int:
+    """Into how many blocks of equal size a table is cut to keep all tasks of a shuffle busy.
+
+    If its number of `rows` is given, several blocks also fit into a task.
+    """
+    tasks = max(shuffle_partitions(spark), task_count(spark, rows))
+    return min(_BLOCKS_PER_PARTITION * tasks, _MAX_BLOCKS)
 
 
 def _busy_rows(spark: SparkSession) -> int:
@@ -47,6 +51,11 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / _task_rows(spark)), cores, 1)
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Shuffle `df` by `keys` into as many tasks as its `rows` need. Spark does not merge them."""
+    return df.repartition(task_count(df.sparkSession, rows), *keys)
+
+
 def staged_in_tasks(df: DataFrame, rows: int, label: str) -> DataFrame:
     """Like `staged`, with each of the shuffles in `df` sized for so many `rows`.
 
@@ -65,19 +74,23 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= 4_000 * _busy_rows(rows.sparkSession)
 
 
-def busy_keys(rows: DataFrame, key: Column | str) -> list:
-    """The values of `key` that need splitting: those with half a task's share of all rows or more.
+def busy_keys(rows: DataFrame, key: Column | str) -> tuple[dict, int]:
+    """The row counts of the values of `key` that need splitting, and the number of other rows.
 
-    Only counts are shuffled, and fewer than `block_count` keys are collected at any table size.
+    Those are the values with half a shuffle partition's share of all rows, or half the rows that
+    a task should hold. Only counts are shuffled, and fewer than `_MAX_BLOCKS` keys are collected
+    at any table size.
     """
-    spark = rows.sparkSession
-    shares = block_count(spark) // 2
-    least = _busy_rows(spark)
+    spark, size = rows.sparkSession, F.col("rows")
     counts = rows.groupBy(key).count().toDF("key", "rows")
     # Both branches read the same shuffle of counts, so the rows are scanned once.
-    is_busy = F.col("rows") * shares >= counts.agg(F.sum("rows")).scalar()
-    found = counts.where(F.col("rows") > least).where(is_busy).collect()
-    return sorted(row.key for row in found if row.key is not None)
+    total = counts.agg(F.sum(size)).scalar()
+    blocks = F.when(2 * size > _task_rows(spark), _MAX_BLOCKS).otherwise(block_count(spark))
+    is_busy = (size > _busy_rows(spark)) & (size * blocks >= 2 * total)
+    pooled = counts.withColumn("key", F.when(is_busy, F.col("key")))
+    sizes = dict(pooled.groupBy("key").agg(F.sum(size)).collect())
+    others = sizes.pop(None, 0)
+    return sizes, others
 
 
 def join_totals(

@@ -8,6 +8,7 @@ the data in a single task. A `Timeline` therefore counts the keys' rows and trea
   burst of polls is spread out too. Each block is summarised in one row, the summaries are
   combined in order, and each block is then finished alone with what the others contribute.
 
+The counts also size the shuffles, since a task holds its rows once for every sort that follows.
 Which keys are busy and where the cuts fall changes only the division of work, never the result.
 """
 
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlayers.functions.frames import before
 from marketlayers.functions.times import shifted
-from marketlayers.operators.skew import block_count, busy_keys
-from marketlayers.runtime import staged
+from marketlayers.operators.skew import block_count, busy_keys, spread, staged_in_tasks
 
 BLOCK = "_block"
 _EDGE = "_edge"
@@ -72,7 +72,7 @@ class Timeline:
     """Rows in the order of `time` and then `ties` within each `key`; none of these is ever null.
 
     `quiet` holds the rows of the keys that fit into a task. `busy` holds the others, if there are
-    any, which are cut at `cuts`, in microseconds since the epoch.
+    any: at most `busy_rows`, which are cut at `cuts`, in microseconds since the epoch.
     """
 
     key: str
@@ -81,6 +81,7 @@ class Timeline:
     busy: DataFrame | None = None
     cuts: Sequence[int] = ()
     ties: Sequence[str] = ()
+    busy_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, time: str, **figures: Column) -> Timeline:
@@ -89,19 +90,19 @@ class Timeline:
         def reduced(part: DataFrame) -> DataFrame:
             return part.groupBy(key, time).agg(*(f.alias(name) for name, f in figures.items()))
 
-        keys = busy_keys(rows, key)
-        if not keys:
-            return cls(key, time, reduced(rows.repartition(key)))
+        sizes, quiet_rows = busy_keys(rows, key)
+        if not sizes:
+            return cls(key, time, reduced(spread(rows, quiet_rows, key)))
 
-        is_busy = F.col(key).isin(keys)
+        is_busy, busy_rows = F.col(key).isin(sorted(sizes)), sum(sizes.values())
         # The cuts, the summaries and the blocks all read these rows.
-        busy = staged(reduced(rows.where(is_busy)), "busy-keys")
-        blocks = block_count(rows.sparkSession)
+        busy = staged_in_tasks(reduced(rows.where(is_busy)), busy_rows, "busy-keys")
+        blocks = block_count(rows.sparkSession, busy_rows)
         cuts = busy.select(F.unix_micros(time).alias("micros")).approxQuantile(
             "micros", [n / blocks for n in range(1, blocks)], relativeError=0.1 / blocks
         )
-        quiet = reduced(rows.where(~is_busy).repartition(key))
-        return cls(key, time, quiet, busy, sorted(set(map(int, cuts))))
+        quiet = reduced(spread(rows.where(~is_busy), quiet_rows, key))
+        return cls(key, time, quiet, busy, sorted(set(map(int, cuts))), busy_rows=busy_rows)
 
     def rows(self) -> DataFrame:
         return self.quiet if self.busy is None else self.quiet.unionByName(self.busy)
@@ -119,7 +120,8 @@ class Timeline:
         time = F.when(F.col("is_original"), F.col(self.time)).otherwise(shifted(self.time, micros))
         doubled = self.with_columns(is_original=F.explode(F.lit([False, True])))
         cuts = sorted({*self.cuts, *(cut + micros for cut in self.cuts)})
-        return replace(doubled.with_columns(**{self.time: time}), cuts=cuts, ties=["is_original"])
+        moved = doubled.with_columns(**{self.time: time})
+        return replace(moved, cuts=cuts, ties=["is_original"], busy_rows=2 * self.busy_rows)
 
     def scan(self, within: Sequence[str] = (), **scans: Scan) -> Timeline:
         """Add a column for each of `scans`. A row sees only rows with equal `within` columns."""
@@ -150,9 +152,9 @@ class Timeline:
             .withColumns(looks(series, [BLOCK]))
             .withColumn(_EDGE, F.explode(F.lit([-1, 1])))
         )
+        framed = blocks.withColumn(_EDGE, F.lit(0)).unionByName(edges, allowMissingColumns=True)
         busy = (
-            blocks.withColumn(_EDGE, F.lit(0))
-            .unionByName(edges, allowMissingColumns=True)
+            spread(framed, self.busy_rows, *series, BLOCK)
             .withColumns(looks([*series, BLOCK], [_EDGE, *order]))
             .where(F.col(_EDGE) == 0)
             .drop(BLOCK, _EDGE)

@@ -16,6 +16,7 @@ from marketlayers.operators.keys import narrowed_to
 from marketlayers.operators.ranking import ranked
 from marketlayers.operators.runs import runs
 from marketlayers.operators.similarity import similar_pairs
+from marketlayers.operators.skew import TASK_ROWS_SETTING
 from marketlayers.operators.sliding import trailing_extremes
 from marketlayers.operators.timeline import Timeline, following, of_earlier, of_later, previous
 from marketlayers.runtime import settings
@@ -129,6 +130,21 @@ def test_trailing_extremes(timeline, hours):
     assert_rows(found.select("key", "minute", "high", "low", "rows"), expected)
 
 
+@pytest.mark.parametrize("keys", [1, 10, 400])
+def test_a_task_holds_few_rows_whatever_the_size_of_the_keys(spark, split_keys, keys):
+    rising = spark.range(4000).selectExpr(f"id % {keys} AS key", f"id DIV {keys} AS value")
+    rising = rising.withColumn("at", F.timestamp_seconds(60 * F.col("value")))
+    merging = {TASK_ROWS_SETTING: "200", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, merging):
+        timeline = Timeline.of(rising, "key", "at", value=F.max("value"))
+        found = trailing_extremes(timeline, "value", HOUR)
+        found = found.withColumn("task", F.spark_partition_id()).toArrow()
+
+    assert np.bincount(found["task"]).max() < 3 * 200
+    expected = [(n, n, max(n - 59, 0), min(n + 1, 60)) for n in range(4000 // keys)]
+    assert_rows(found.select(["value", "high", "low", "rows"]), expected * keys)
+
+
 @pytest.mark.parametrize("split", [True, False])
 def test_ranks_and_running_sums_with_many_ties(events, split):
     expected = []
