@@ -175,17 +175,18 @@ def max_drawdown(bronze: DataFrame) -> DataFrame:
         time.alias("trough_at"),
         price.alias("trough_price"),
     )
-    falls = (
-        price_timeline(usable_quotes(bronze))
-        .scan(
-            peak=of_earlier(F.max, F.struct(price, earliness)),
-            last_at_peak=of_earlier(F.max, F.struct(price, time)),
+
+    def worst_fall(rows: DataFrame) -> DataFrame:
+        falls = rows.groupBy("id", F.col("last_at_peak.observed_at").alias("fall")).agg(
+            F.max(F.when(fell, trough)).alias("trough"), F.max(F.when(~fell, time)).alias("ended")
         )
-        .rows()
-        .groupBy("id", F.col("last_at_peak.observed_at").alias("fall"))
-        .agg(F.max(F.when(fell, trough)).alias("trough"), F.max(F.when(~fell, time)).alias("ended"))
+        return greatest_per(falls, ["id"], ["trough", "ended"])
+
+    peaks = price_timeline(usable_quotes(bronze)).scan(
+        peak=of_earlier(F.max, F.struct(price, earliness)),
+        last_at_peak=of_earlier(F.max, F.struct(price, time)),
     )
-    return greatest_per(falls, ["id"], ["trough", "ended"]).select(
+    return peaks.per_key(worst_fall).select(
         "id",
         F.coalesce("trough.drawdown", F.lit(0.0)).alias("max_drawdown"),
         *(f"trough.{name}" for name in ("peak_at", "peak_price", "trough_at", "trough_price")),

@@ -107,6 +107,16 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.quiet if self.busy is None else self.quiet.unionByName(self.busy)
 
+    def per_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of `summarise`, which aggregates each key's rows apart from the others'.
+
+        Unlike on `rows`, the quiet keys stay in place and the busy ones get the tasks they need.
+        """
+        quiet = summarise(self.quiet)
+        if self.busy is None:
+            return quiet
+        return quiet.unionByName(staged_in_tasks(summarise(self.busy), self.busy_rows, "per-key"))
+
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns that each row computes for itself."""
         busy = None if self.busy is None else self.busy.withColumns(columns)

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from marketlayers.analytics.prices import max_drawdown
 from marketlayers.catalog import QUERIES
 from marketlayers.operators import skew
 from marketlayers.operators.gold import build_top
@@ -17,7 +18,7 @@ from marketlayers.plans.ingest import decoded
 from marketlayers.quality.feed import column_profile
 from marketlayers.runtime import settings
 from marketlayers.schema import PAYLOAD, RESPONSE, SNAPSHOT
-from tests.building import coin, frame, quote, response, series, write_file
+from tests.building import clock, coin, frame, quote, response, series, write_file
 from tests.comparing import assert_rows
 
 
@@ -82,6 +83,17 @@ def test_quiet_coins_are_shuffled_once(query_plan, name):
     assert query_plan(name).count("Exchange") == 1
 
 
+def test_drawdowns_of_quiet_coins_stay_in_their_tasks_beside_a_busy_one(spark, split_keys, plan_of):
+    steady = [row for n in range(200) for row in series(f"c{n}", [1.0] * 5)]
+    bronze = frame(spark, [*steady, *series("busy", [4.0, *[3.0] * 200, 1.0, 4.0], hours=1)])
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        found = max_drawdown(bronze)
+
+    assert re.findall(r"Exchange \w+\((\w+)#.*, (\d+)\)", plan_of(found)) == [("id", "10")]
+    fall = ("busy", 0.75, clock(0), 4.0, clock(201), 1.0, clock(202))
+    assert_rows(found, [fall, *((f"c{n}", 0.0, *[None] * 5) for n in range(200))])
+
+
 @pytest.mark.parametrize("name", ["price_lookups_as_of", "reported_change_audit"])
 def test_matching_by_time_pairs_no_rows(query_plan, split_keys, name):
     assert not re.search(r"Cartesian|NestedLoop|Join .* (<=|>=) ", query_plan(name))
