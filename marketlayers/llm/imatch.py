Match frequent I-Match terms inside each text's row

Symptom: The I-Match query (imatch_fingerprints) spilled more to disk than the size of its input.
Evidence: Every term of every text became a row, 154.6 million on 0.51 GB, and the aggregate that gathers them again fell back to sorting in all 51 tasks; all of the spill came from that sort.
Fix: fingerprint_texts finds the lexicon's 50,000 most frequent terms with an IN filter on the text's own array, and explodes and joins only the other terms; signatures are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1105 -> 1012 s, shuffle 0.78 -> 0.78 GB, spill 1.43 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 68 -> 61 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7984 -> 7841 s, shuffle 7.46 -> 7.46 GB, spill 14.33 -> 0.00 GB, read 12.12 -> 12.13 GB, longest task 71 -> 68 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 0.6 GB of input CPU 561 -> 561 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -20,6 +20,9 @@ from marketlayers.llm import frames
 
 _NOT_A_TERM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# So many terms make a set of a few megabytes and, by Zipf's law, most of what a text holds.
+FREQUENT_TERMS = 50_000
+
 
 def _terms() -> Column:
     """The text's distinct lower-case terms. There is always one, though it may be empty."""
@@ -61,6 +64,15 @@ def _signature(terms: Column, text_hash: Column, masks: Sequence[int]) -> Column
     return F.concat(F.array(whole), F.transform(F.array(*map(subset, masks)), hashed))
 
 
+def _frequent_among(hashes: str, lexicon: DataFrame) -> Column:
+    """The terms in the array column `hashes` that are among the lexicon's `FREQUENT_TERMS`."""
+    ordered = lexicon.orderBy("idf") if "idf" in lexicon.columns else lexicon
+    leading = ordered.limit(FREQUENT_TERMS).select("term").collect()
+    # As SQL, because `isin` would call the JVM for each value.
+    listed = ", ".join(f"{row.term:d}L" for row in leading if row.term is not None)
+    return F.expr(f"filter({hashes}, term -> term IN ({listed or 'NULL'}))")
+
+
 def fingerprint_texts(
     rows: DataFrame,
     lexicon: DataFrame,
@@ -76,30 +88,31 @@ def fingerprint_texts(
     without any lexicon term, such as an empty one, has the hash of its bytes first, and so matches
     only its copies. Null is a key like any other, and repeated rows give one row.
 
-    Only the terms' hashes are gathered, and without a shuffle if `rows` are partitioned by some of
-    the `keys` and the lexicon is small enough to broadcast.
+    The lexicon's most frequent terms are found within a text's own row. Only the other terms get
+    a row each, to be joined with the lexicon, because a task must sort such rows to gather them.
+    That needs no shuffle if `rows` are partitioned by some of the `keys` and the lexicon is small
+    enough to broadcast.
     """
-    place, term, terms, text_hash, carried = (
-        frames.spare_name(rows, name) for name in ("place", "term", "terms", "text_hash", "carried")
-    )
+    names = ("place", "term", "terms", "frequent", "text_hash", "carried")
+    place, term, terms, frequent, text_hash, carried = (frames.spare_name(rows, n) for n in names)
     texts = rows.select(
         *keys,
         frames.text_hash().alias(text_hash),
         F.struct(*carry).alias(carried),
-        _terms().alias(terms),
-    )
-    words = texts.select("*", F.posexplode_outer(terms).alias(place, term)).drop(terms)
+        F.transform(_terms(), lambda word: F.xxhash64(word)).alias(terms),
+    ).withColumn(frequent, _frequent_among(terms, lexicon))
+    others = F.posexplode_outer(F.array_except(terms, frequent)).alias(place, term)
+    # A text's first row stays in any case, and alone holds its carried columns and frequent terms.
+    is_first = F.coalesce(place, F.lit(0)) == 0
+    once = {name: F.when(is_first, F.col(name)) for name in (carried, frequent)}
+    words = texts.select("*", others).drop(terms).withColumns(once)
     known = frames.broadcast_if_small(lexicon.select(F.col("term").alias(terms)))
-    looked_up = words.withColumn(term, F.xxhash64(term)).join(
-        known, F.col(term) == F.col(terms), "left"
-    )
-    # A text's first row stays in any case, and is the only one to hold the carried columns.
-    is_first = F.col(place) == 0
-    kept = looked_up.where(is_first | F.col(terms).isNotNull())
+    found = F.array_union(F.flatten(F.collect_set(frequent)), F.collect_set(terms))
     gathered = (
-        kept.withColumn(carried, F.when(is_first, F.col(carried)))
+        words.join(known, F.col(term) == F.col(terms), "left")
+        .where(is_first | F.col(terms).isNotNull())
         .groupBy(*keys, text_hash)
-        .agg(F.sort_array(F.collect_set(terms)).alias(terms), F.max(carried).alias(carried))
+        .agg(F.sort_array(found).alias(terms), F.max(carried).alias(carried))
     )
     signature = _signature(F.col(terms), F.col(text_hash), subset_masks(subsets, most_bits))
     return gathered.select(*keys, f"{carried}.*", signature.alias("signature"))

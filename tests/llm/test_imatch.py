@@ -10,7 +10,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from marketlayers.llm import imatch
 from marketlayers.llm.imatch import as_hex, build_lexicon, fingerprint_texts, likeness, subset_masks
+from marketlayers.runtime import settings
 from tests.comparing import assert_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -58,6 +60,43 @@ def test_signatures_hash_the_sorted_terms_of_each_subset(spark, any_size, lexico
     assert_rows(prints, list(enumerate(map(brute_force, TEXTS))))
 
 
+def test_frequent_terms_get_no_row_of_their_own(spark, lexicon):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        prints = fingerprint_texts(documents(spark, enumerate(TEXTS)), lexicon, subsets=1)
+        prints.collect()
+    step = prints._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+
+    outside = sum(n for word, n in HOLDING.items() if word not in IN_BAND)
+    assert step.metrics().apply("numOutputRows").value() == outside < HOLDING.total()
+
+
+@pytest.mark.parametrize("frequent", [0, len(IN_BAND) // 2, len(IN_BAND)])
+def test_it_does_not_matter_which_terms_count_as_frequent(
+    spark, any_size, lexicon, monkeypatch, frequent
+):
+    monkeypatch.setattr(imatch, "FREQUENT_TERMS", frequent)
+    only_known = " ".join(list(IN_BAND)[:40])
+    rows = [(1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[0]), (2, only_known), (3, None), (4, "the")]
+    docs = documents(spark, rows * 2).withColumn("frequent", F.lit("kept"))
+    prints = fingerprint_texts(docs, lexicon, carry=["frequent"], subsets=3)
+
+    def signature(text):
+        whole, *subsets = brute_force(text)
+        return [whole or hashed(text.encode()), *subsets]
+
+    expected = [(doc_id, "kept", signature(text or "")) for doc_id, text in rows]
+    assert sorted(rows_of(prints), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_lexicon_of_bare_terms_with_nulls_and_repeats(spark):
+    terms = [(hashed(word.encode()),) for word in IN_BAND] * 2 + [(None,)]
+    lexicon = corpus.table(spark, terms, "term long")
+    prints = fingerprint_texts(documents(spark, [(0, TEXTS[0])]), lexicon, subsets=3)
+    assert_rows(prints, [(0, brute_force(TEXTS[0]))])
+
+
 def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark, lexicon):
     words = TEXTS[0].split()
     variants = [
