Build hourly candles from a single read of each batch

Symptom: stream_hourly_candles read every batch three times: for the quotes set aside, for the updates, and again from the updates table it had just written.
Evidence: On 1.79 million quotes, two stages each scanned all of bronze, and a third read back 1.63 million updates to join and deduplicate them a second time.
Fix: The batch is parsed once into a narrow cache that feeds both tables, and candles come from the arrived updates, merged only with what earlier batches stored for the same coins and hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 748 s, shuffle 3.18 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.25 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3472 -> 2517 s, shuffle 16.99 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 21.27 -> 19.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 991 -> 817 s, shuffle 3.18 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.26 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -83,31 +83,43 @@ def _hour_start() -> Column:
 
 
 def _candles(updates: DataFrame) -> DataFrame:
-    return (
-        _highest_prices(updates)
-        .groupBy("id", _hour_start())
-        .agg(*candle_prices("updated_at", "current_price"), F.count("*").alias("updates"))
-    )
+    """The candles of `updates`, which have one row per coin and update time."""
+    prices = candle_prices("updated_at", "current_price")
+    return updates.groupBy("id", _hour_start()).agg(*prices, F.count("*").alias("updates"))
+
+
+def _with_stored(arrived: DataFrame, touched: DataFrame, updates: Table) -> DataFrame:
+    """The updates that have `arrived`, merged with those stored so far for the `touched` hours."""
+    if not updates.exists():
+        return arrived
+    start, day = floor_micros("updated_at", HOUR), updates.folder_name()
+    days, first, last = arrived.agg(F.collect_set(day), F.min(start), F.max(start) + HOUR).first()
+    if set(days).isdisjoint(updates.folders()):
+        return arrived
+    # The files are sorted by time, so this range spares most of a day's row groups.
+    hours = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
+    nearby = updates.read(days).where(F.col("updated_at").between(*hours))
+    stored = matching(nearby.select("*", _hour_start()), touched)
+    return _highest_prices(arrived.unionByName(stored.select(*_UPDATE.names)))
 
 
 def _store_candles(batch: DataFrame, batch_id: int, lake: Lake) -> None:
-    timely = batch.where(F.col("reason").isNull())
-    aside = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
     updates = lake.table("candles/updates", _UPDATE, by_day_of("updated_at"), ["updated_at"])
-
-    quotes_set_aside(lake).overwrite_folders(aside)
-    with cached(_highest_prices(timely)) as arrived:
-        days = updates.insert_new(arrived, _UPDATE.names)
+    # The batch is read once. Only the quotes set aside keep more than an update's columns.
+    whole = F.struct("reason", *(name for name in BRONZE.names if name in batch.columns))
+    quotes = batch.select(*_UPDATE.names, F.when(F.col("reason").isNotNull(), whole).alias("aside"))
+    timely = quotes.where(F.col("aside").isNull())
+    aside = quotes.where(F.col("aside").isNotNull()).select("aside.*")
+
+    with cached(quotes), cached(_highest_prices(timely)) as arrived:
+        quotes_set_aside(lake).overwrite_folders(aside.withColumn("batch_id", F.lit(batch_id)))
         touched = arrived.select("id", _hour_start()).distinct()
-        start = floor_micros("updated_at", HOUR)
-        first, last = arrived.agg(F.min(start), F.max(start) + HOUR).first()
-        if first is None:
-            return
-        # The files are sorted by time, so this range spares most of a day's row groups.
-        hours = (F.timestamp_micros(F.lit(micros)) for micros in (first, last))
-        nearby = updates.read(days).where(F.col("updated_at").between(*hours))
-        nearby = nearby.select("*", _hour_start())
-        hourly_candles(lake).replace(touched, _candles(matching(nearby, touched)))
+        # This lists the stored files before the batch adds its own, so those are not read back.
+        complete = _with_stored(arrived, touched, updates)
+        days = updates.insert_new(arrived, _UPDATE.names)
+        quotes.unpersist()
+        if days:
+            hourly_candles(lake).replace(touched, _candles(complete))
 
 
 def start_hourly_candles(

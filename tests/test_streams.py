@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from marketlayers.definitions import sql_definitions
 from marketlayers.functions.times import ingested_at
 from marketlayers.schema import BRONZE, RESPONSE, SNAPSHOT, STORED_OBJECT
 from marketlayers.sources.inputs import BRONZE_QUOTES, stream_parquet
+from marketlayers.sources.table import Table
 from marketlayers.streaming import alerts, coverage, layers, statistics, updates, uploads
 from tests import odd_market
 from tests.building import data_files, frame, moment, quote, stamp, stopping_after, write_file
@@ -214,3 +216,39 @@ def test_a_later_batch_can_lift_a_candles_low(inbox, lake):
     assert_rows(updates.hourly_candles(lake).read(), [candle])
     reasons = updates.quotes_set_aside(lake).read().select("reason")
     assert_rows(reasons, [("too_late",), ("no_update_time",)])
+
+
+def test_candles_read_a_batch_once_and_do_not_read_back_its_updates(inbox, lake):
+    for hours in ([0, 0.5, 1], [48, 49]):
+        inbox.deliver([*(quote(hour, "a") for hour in hours), quote(0, "b", last_updated="soon")])
+        with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+            query = updates.start_hourly_candles(inbox.stream(), lake)
+            query.awaitTermination()
+
+        assert query.lastProgress.numInputRows == len(hours) + 1
+        opened = [call for call in read.call_args_list if call.args[0].path.endswith("/updates")]
+        # From the second batch on, the insert looks for keys that are already stored.
+        assert len(opened) == query.lastProgress.batchId
+    assert_rows(updates.hourly_candles(lake).read().select("updates"), [(2,), (1,), (1,), (1,)])
+
+
+def test_candles_of_null_repeated_and_unusable_quotes(inbox, lake):
+    undated = quote(0, "a", 3.0, last_updated=None, symbol=None, total_volume=float("nan"))
+    unusable = [quote(0, None), quote(0, "a", None), quote(0, "a", float("nan"))]
+    first = [quote(0, "a", 1.0), quote(0, "a", 1.0), quote(0, "a", 2.0), quote(0, "")]
+    second = [quote(0, "a", 1.5), quote(0.5, "a", 4.0), quote(24, "a")]
+    for rows in ([undated, undated], first + unusable, [], unusable, [*second, undated]):
+        inbox.deliver(rows)
+        updates.start_hourly_candles(inbox.stream(), lake).awaitTermination()
+
+    assert_rows(
+        updates.hourly_candles(lake).read(),
+        [
+            ("a", datetime(2025, 10, 6), 2.0, 4.0, 2.0, 4.0, 2),
+            ("a", datetime(2025, 10, 7), 1.0, 1.0, 1.0, 1.0, 1),
+            ("", datetime(2025, 10, 6), 1.0, 1.0, 1.0, 1.0, 1),
+        ],
+    )
+    whole = [{**undated, "total_volume": None}.get(name) for name in BRONZE.names]
+    aside = [(*whole, "no_update_time", batch) for batch in (0, 0, 4)]
+    assert_rows(updates.quotes_set_aside(lake).read(), aside)
