@@ -78,19 +78,24 @@ def busy_keys(rows: DataFrame, key: Column | str) -> tuple[dict, int]:
     """The row counts of the values of `key` that need splitting, and the number of other rows.
 
     Those are the values with half a shuffle partition's share of all rows, or half the rows that
-    a task should hold. Only counts are shuffled, and fewer than `_MAX_BLOCKS` keys are collected
+    a task should hold. Only counts are shuffled, and at most `_MAX_BLOCKS` keys are collected
     at any table size.
     """
     spark, size = rows.sparkSession, F.col("rows")
     counts = rows.groupBy(key).count().toDF("key", "rows")
-    # Both branches read the same shuffle of counts, so the rows are scanned once.
-    total = counts.agg(F.sum(size)).scalar()
-    blocks = F.when(2 * size > _task_rows(spark), _MAX_BLOCKS).otherwise(block_count(spark))
-    is_busy = (size > _busy_rows(spark)) & (size * blocks >= 2 * total)
-    pooled = counts.withColumn("key", F.when(is_busy, F.col("key")))
-    sizes = dict(pooled.groupBy("key").agg(F.sum(size)).collect())
-    others = sizes.pop(None, 0)
-    return sizes, others
+    pooled = counts.withColumn("key", F.when(size > _busy_rows(spark), F.col("key")))
+    # The rollup's largest row is the total. A subquery for it would scan cached rows twice.
+    sums = pooled.rollup("key").agg(F.sum(size).alias("rows"))
+    # No busy key is missed: at most half as many keys can have a busy key's share.
+    largest = sums.orderBy(size.desc()).limit(_MAX_BLOCKS).collect()
+    total = largest[0].rows if largest else 0
+    task_rows, blocks = _task_rows(spark), block_count(spark)
+
+    def is_busy(count: int) -> bool:
+        return count * (_MAX_BLOCKS if 2 * count > task_rows else blocks) >= 2 * total
+
+    sizes = {value: count for value, count in largest if value is not None and is_busy(count)}
+    return sizes, total - sum(sizes.values())
 
 
 def join_totals(

@@ -16,7 +16,7 @@ from marketlayers.operators.silver import build_silver
 from marketlayers.operators.skew import TASK_ROWS_SETTING, join_totals
 from marketlayers.plans.ingest import decoded
 from marketlayers.quality.feed import column_profile
-from marketlayers.runtime import settings
+from marketlayers.runtime import cached, settings
 from marketlayers.schema import PAYLOAD, RESPONSE, SNAPSHOT
 from tests.building import clock, coin, frame, quote, response, series, write_file
 from tests.comparing import assert_rows
@@ -159,3 +159,30 @@ def test_a_busy_key_is_split_when_rows_meet_their_totals(spark, plan_of):
         joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.toArrow()) == 50_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_busy_keys_are_found_in_one_scan_of_cached_rows(spark, split_keys):
+    with cached(spark.range(100).selectExpr("greatest(id, 79) AS key")) as rows:
+        kind = type(rows)
+        with mock.patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+            assert skew.busy_keys(rows, "key") == ({79: 80}, 20)
+
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan() for call in collect.call_args_list]
+    assert sum(plan.toString().count("InMemoryRelation") for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    ("counts", "busy"),
+    [
+        ({}, []),
+        ({None: 9}, []),
+        ({"a": 9}, ["a"]),
+        ({"a": 5, "b": 1}, []),
+        ({None: 60, "": 73, "at the share": 20, "below it": 6, "few": 1}, ["", "at the share"]),
+    ],
+)
+def test_busy_keys_among_null_empty_and_no_keys(spark, split_keys, counts, busy):
+    keys = [(key,) for key, count in counts.items() for _ in range(count)]
+    sizes = {key: counts[key] for key in busy}
+    found = skew.busy_keys(spark.createDataFrame(keys, "key string"), "key")
+    assert found == (sizes, len(keys) - sum(sizes.values()))

@@ -252,3 +252,15 @@ def test_candles_of_null_repeated_and_unusable_quotes(inbox, lake):
     whole = [{**undated, "total_volume": None}.get(name) for name in BRONZE.names]
     aside = [(*whole, "no_update_time", batch) for batch in (0, 0, 4)]
     assert_rows(updates.quotes_set_aside(lake).read(), aside)
+
+
+def test_alerts_of_a_busy_coin_among_null_repeated_and_unusable_quotes(inbox, lake, split_keys):
+    unusable = [quote(1, None), quote(1, "a", None), quote(1, "a", float("nan"))]
+    first = [*(quote(hour, "a") for hour in range(10)), quote(9, "a", 2.0), quote(0, "")]
+    second = [*(quote(hour, "a") for hour in range(10, 20)), quote(10, "", 3.0)]
+    for rows in (unusable, first * 2 + unusable, [], second * 2):
+        inbox.deliver(rows)
+        alerts.start_price_alerts(inbox.stream(), lake).awaitTermination()
+
+    stored = alerts.price_alerts(lake).read().select("id", "ratio")
+    assert_rows(stored, [("a", 2.0), ("a", 0.5), ("", 3.0)])
